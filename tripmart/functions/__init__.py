@@ -1 +1,5 @@
-"""Column expressions. All are built-in Spark functions, so they run inside generated code."""
+"""Column expressions made of built-in Spark functions, so that they run inside generated code.
+
+Each takes column names or SQL expressions as text. Composing text costs one call into the JVM per
+function where composing ``Column`` objects costs hundreds, and these are in every plan.
+"""

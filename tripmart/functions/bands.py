@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripmart.functions.quoting import text_literal
+
 # First and last pickup hour of each block. Every other hour, and a missing one, is late night.
 TIME_BLOCK_HOURS = {
     "EARLY_MORNING": (5, 8),
@@ -22,23 +24,25 @@ FARE_CEILINGS = {"ZERO_OR_NEGATIVE": 0, "LOW": 10, "MEDIUM": 30, "HIGH": 60}
 OTHER_FARE_CATEGORY = "PREMIUM"
 
 
-def first_label(cases: Iterable[tuple[str, Column]], otherwise: str | None = None) -> Column:
-    """The label of the first case whose condition holds."""
-    return F.coalesce(*(F.when(condition, label) for label, condition in cases), F.lit(otherwise))
+def first_label(conditions: Mapping[str, str], otherwise: str | None = None) -> Column:
+    """The first label whose condition holds."""
+    cases = " ".join(f"WHEN {condition} THEN {text_literal(label)}" for label, condition in conditions.items())
+    return F.expr(f"CASE {cases} ELSE {text_literal(otherwise)} END")
 
 
-def time_block(hour: Column) -> Column:
+def time_block(hour: str) -> Column:
     """The time of day that ``hour`` belongs to."""
-    cases = ((block, hour.between(*hours)) for block, hours in TIME_BLOCK_HOURS.items())
-    return first_label(cases, OTHER_TIME_BLOCK)
+    conditions = {block: f"{hour} >= {first} AND {hour} <= {last}" for block, (first, last) in TIME_BLOCK_HOURS.items()}
+    return first_label(conditions, OTHER_TIME_BLOCK)
 
 
-def fare_category(fare: Column) -> Column:
+def fare_category(fare: str) -> Column:
     """The price band that ``fare`` belongs to."""
-    cases = ((category, fare <= ceiling) for category, ceiling in FARE_CEILINGS.items())
-    return first_label(cases, OTHER_FARE_CATEGORY)
+    conditions = {category: f"{fare} <= {ceiling}" for category, ceiling in FARE_CEILINGS.items()}
+    return first_label(conditions, OTHER_FARE_CATEGORY)
 
 
-def relabel(label: Column, replacements: Mapping[str, str]) -> Column:
+def relabel(label: str, replacements: Mapping[str, str]) -> Column:
     """``label`` replaced as listed, or unchanged if it is not listed."""
-    return F.coalesce(first_label((new, label == old) for old, new in replacements.items()), label)
+    cases = " ".join(f"WHEN {text_literal(old)} THEN {text_literal(new)}" for old, new in replacements.items())
+    return F.expr(f"CASE {label} {cases} ELSE {label} END")

@@ -7,10 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripmart.functions.quoting import identifier
+
 
 def row_hash(columns: Iterable[str]) -> Column:
     """A 64-bit hash that, unlike plain ``xxhash64``, tells (1, null) from (null, 1)."""
-    return F.xxhash64(*(part for name in columns for part in (F.isnull(name), F.col(name))))
+    parts = ", ".join(f"isnull({name}), {name}" for name in map(identifier, columns))
+    return F.expr(f"xxhash64({parts})")
 
 
 def checksum(columns: Iterable[str]) -> Column:

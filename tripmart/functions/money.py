@@ -10,61 +10,54 @@ All aggregates skip nulls and are null without values, unless they say otherwise
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LARGEST_SPLIT_AMOUNT = 1e13
+_INFINITY = "double('inf')"
 
 
-def is_finite(amount: Column) -> Column:
+def is_finite(amount: str) -> Column:
     """Whether ``amount`` is neither NaN nor infinite; null for null."""
-    return F.abs(amount) < math.inf
-
-
-def or_zero(amount: Column) -> Column:
-    """``amount`` with zero in place of null."""
-    return F.coalesce(amount, F.lit(0))
+    return F.expr(f"abs({amount}) < {_INFINITY}")
 
 
-def money_sum(amount: Column | str) -> Column:
+def money_sum(amount: str) -> Column:
     """The unrounded sum, which for amounts in cents is the same in any row order."""
     cents, remainder = _summed_parts(amount)
-    return cents / 100 + remainder
+    return F.expr(f"{cents} / 100 + {remainder}")
 
 
-def rounded_sum(amount: Column | str, places: int = 2, over: WindowSpec | None = None) -> Column:
-    """The sum of a group or of the window ``over``, with halves rounded away from zero."""
-    return F.round(_total_cents(amount, over), places - 2) / 100
+def rounded_sum(amount: str, places: int = 2, over: str | None = None) -> Column:
+    """The sum of a group, or of the window defined by ``over``, with halves rounded away from zero."""
+    return F.expr(f"round({_total_cents(amount, over)}, {places - 2}) / 100")
 
 
-def rounded_mean(amount: Column | str) -> Column:
+def rounded_mean(amount: str) -> Column:
     """The mean to two places, with halves rounded away from zero."""
-    return F.round(F.try_divide(_total_cents(amount), F.count(amount))) / 100
+    return F.expr(f"round(try_divide({_total_cents(amount)}, count({amount}))) / 100")
 
 
-def rounded_balance(amount: Column, sign: Column) -> Column:
+def rounded_balance(amount: str, sign: str) -> Column:
     """What is left, to two places, when rows with ``sign`` -1 take back equal rows with +1.
 
-    NaN and infinities cannot be subtracted, so they are counted and spread only if some remain.
-    The balance is zero without values.
+    NaN and infinities cannot be subtracted, so they are counted and spread only if some remain. A
+    NaN counts as both infinities, whose sum it is. The balance is zero without values.
     """
-    balance = or_zero(rounded_sum(F.when(is_finite(amount), amount * sign)))
-    for infinity in (math.inf, -math.inf):
-        remaining = F.sum(F.when(F.isnan(amount) | (amount == infinity), sign))
-        balance += F.when(remaining > 0, infinity).otherwise(0.0)
-    return balance
+    finite = _total_cents(f"if(abs({amount}) < {_INFINITY}, {amount} * {sign}, NULL)")
+    remaining = (
+        f"if(sum(if(isnan({amount}) OR {amount} = {infinity}, {sign}, 0)) > 0, {infinity}, 0)"
+        for infinity in (_INFINITY, f"-{_INFINITY}")
+    )
+    return F.expr(" + ".join([f"coalesce(round({finite}) / 100, 0)", *remaining]))
 
 
-def _summed_parts(amount: Column | str, over: WindowSpec | None = None) -> tuple[Column, Column]:
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    cents = F.when(F.abs(amount) < _LARGEST_SPLIT_AMOUNT, F.rint(amount * 100)).otherwise(0.0)
-    all_cents, remainder = F.sum(cents), F.sum(amount - cents / 100)
-    return (all_cents, remainder) if over is None else (all_cents.over(over), remainder.over(over))
+def _summed_parts(amount: str, over: str | None = None) -> tuple[str, str]:
+    cents = f"if(abs({amount}) < 1e13, rint(({amount}) * 100), 0)"
+    window = "" if over is None else f" OVER ({over})"
+    return f"sum({cents}){window}", f"sum({amount} - {cents} / 100){window}"
 
 
-def _total_cents(amount: Column | str, over: WindowSpec | None = None) -> Column:
+def _total_cents(amount: str, over: str | None = None) -> str:
     cents, remainder = _summed_parts(amount, over)
     # Rounding the remainder far down removes binary noise, so that 1.005 is 100.5 cents.
-    return cents + F.round(remainder * 100, 7)
+    return f"({cents} + round({remainder} * 100, 7))"

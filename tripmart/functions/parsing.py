@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, TimestampNTZType
@@ -10,53 +12,60 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, Ti
 _NUMERAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _TIME = r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d++)?\z"
 _PLAIN_NUMERAL = r"\A[+-]?\d++(?:\.\d*+)?\z"
+_SHAPES = {DoubleType(): _NUMERAL, TimestampNTZType(): _TIME}
 
 # A comma and the field after it. Quotes count only at the start of a field.
 _FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 
-def parse(text: Column, kind: DataType) -> Column:
+def parse(text: str, kind: DataType) -> Column:
     """``text`` as a value of ``kind``, ignoring outer spaces."""
     if isinstance(kind, StringType):
-        return text
-    text = F.trim(text)
+        return F.expr(text)
+    text, target = f"trim({text})", kind.simpleString()
     if isinstance(kind, IntegralType):
-        return _parse_integer(text, kind)
-    if isinstance(kind, DoubleType):
-        return F.when(text.rlike(_NUMERAL), text.try_cast(kind))
-    if isinstance(kind, TimestampNTZType):
-        return F.when(text.rlike(_TIME), text.try_cast(kind))
-    return text.try_cast(kind)
+        return _parse_integer(text, target)
+    value = f"try_cast({text} AS {target})"
+    shape = _SHAPES.get(kind)
+    return F.expr(f"if({text} RLIKE r'{shape}', {value}, NULL)" if shape else value)
 
 
-def _parse_integer(text: Column, kind: DataType) -> Column:
+def _parse_integer(text: str, target: str) -> Column:
     """Drop any fraction. Ids need all 64 bits, so the digits never pass through a double."""
-    magnitude = F.abs(text.try_cast("double"))
-    return (
-        F.when(text.rlike(_PLAIN_NUMERAL), F.substring_index(text, ".", 1).try_cast(kind))
-        .when(~text.rlike(_NUMERAL), None)
-        .when(magnitude < 1, F.lit(0).cast(kind))
-        .when(magnitude < 1e19, text.try_cast("decimal(38,19)").try_cast(kind))
-    )
+    magnitude = f"abs(try_cast({text} AS DOUBLE))"
+    return F.expr(f"""CASE
+        WHEN {text} RLIKE r'{_PLAIN_NUMERAL}' THEN try_cast(substring_index({text}, '.', 1) AS {target})
+        WHEN {text} NOT RLIKE r'{_NUMERAL}' THEN NULL
+        WHEN {magnitude} < 1 THEN CAST(0 AS {target})
+        WHEN {magnitude} < 1e19 THEN try_cast(try_cast({text} AS DECIMAL(38, 19)) AS {target})
+    END""")
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> Column:
     """The fields of a comma-separated ``line``, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    return F.expr(f"""if(contains({line}, '"'), regexp_extract_all(',' || {line}, r'{_FIELD}'), split({line}, ','))""")
+
+
+def field_value(field: str) -> Column:
+    """What a CSV ``field`` holds: no outer quotes, doubled inner quotes made single, and null if empty."""
+    return F.expr(f"""if({field} IN ('', '""'), NULL, {_unquoted(field)})""")
+
 
+def header_names(fields: str) -> Column:
+    """The column names in a header's ``fields``, in lower case.
 
-def unquote(field: Column) -> Column:
-    """A CSV ``field`` without its outer quotes, and with doubled inner quotes made single."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    ASCII names avoid ``lower``, whose first call makes each executor spend seconds on Unicode tables.
+    """
+    name = _unquoted("field")
+    ascii_lower = f"translate({name}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return F.expr(f"transform({fields}, field -> if(octet_length(field) = length(field), {ascii_lower}, lower({name})))")
 
 
-def header_names(line: Column) -> Column:
-    """The column names in a header ``line``, in lower case."""
-    return F.transform(split_fields(F.lower(line)), unquote)
+def has_content(line: str) -> Column:
+    """Whether ``line`` holds more than spaces and control characters; CSV readers skip other lines."""
+    return F.expr(rf"{line} RLIKE r'[^\x00-\x20]'")
 
 
-def is_blank(line: Column) -> Column:
-    """Whether ``line`` holds only spaces and control characters, as lines that CSV readers skip."""
-    return ~line.rlike(r"[^\x00-\x20]")
+def _unquoted(field: str) -> str:
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""if(startswith({field}, '"') AND endswith({field}, '"'), {inner}, {field})"""

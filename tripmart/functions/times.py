@@ -20,45 +20,42 @@ def utc_now() -> datetime:
 
 def wall_clock(moment: datetime) -> Column:
     """``moment`` as a literal without a zone; ``F.lit`` would read it in the machine's zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
-def utc_instant(time: Column) -> Column:
+def utc_instant(time: str) -> Column:
     """The instant at which a clock in UTC shows ``time``."""
-    return F.concat(time.cast("string"), F.lit("Z")).cast("timestamp")
+    return F.expr(f"to_timestamp_ltz(CAST({time} AS STRING) || 'Z')")
 
 
-def whole_seconds(time: Column) -> Column:
-    """Whole seconds from a fixed midnight to ``time``."""
-    return (time - F.expr(_ORIGIN)).cast("bigint")
-
-
-def microseconds(time: Column) -> Column:
+def microseconds(time: str) -> Column:
     """Microseconds from a fixed midnight to ``time``."""
-    return ((time - F.expr(_ORIGIN)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    return F.expr(f"CAST(CAST({time} - {_ORIGIN} AS DECIMAL(18, 6)) * 1000000 AS BIGINT)")
 
 
-def minutes_between(start: Column, end: Column) -> Column:
+def minutes_between(start: str, end: str) -> Column:
     """Minutes from ``start`` to ``end``, each cut to whole seconds, rounded to two places.
 
     Hundredths of a minute fall on thirds and never on a half, so ``rint`` rounds exactly and
     spares the decimal arithmetic of ``round``.
     """
-    return F.rint((whole_seconds(end) - whole_seconds(start)) * 100 / 60) / 100
+    seconds = f"CAST({end} - {_ORIGIN} AS BIGINT) - CAST({start} - {_ORIGIN} AS BIGINT)"
+    return F.expr(f"rint(({seconds}) * 100 / 60) / 100")
 
 
-def date_key(day: Column) -> Column:
+def date_key(day: str) -> Column:
     """``day`` as the integer yyyyMMdd."""
-    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
-def day_name(day: Column) -> Column:
+def day_name(day: str) -> Column:
     """The English weekday of ``day``, in full."""
-    return F.get(F.lit(list(DAY_NAMES)), F.weekday(day))
+    return F.expr(f"get(array{DAY_NAMES}, weekday({day}))")
 
 
-def period_start(day: Column, grain: str) -> Column:
-    """The first day of the ``day``, ``week`` (from Monday) or ``month`` that holds ``day``."""
+def period_start(time: str, grain: str) -> Column:
+    """The first day of the ``day``, ``week`` (from Monday) or ``month`` that holds a date or ``time``."""
     if grain not in ("day", "week", "month"):
         raise ValueError(f"grain must be day, week or month, not {grain!r}")
-    return day if grain == "day" else F.trunc(day, grain)
+    day = f"CAST({time} AS DATE)"
+    return F.expr(day if grain == "day" else f"trunc({day}, '{grain}')")

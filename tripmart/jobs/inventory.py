@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.money import money_sum
+from tripmart.functions.quoting import identifier, identifiers, text_literal
 from tripmart.jobs.lakehouse import Lakehouse
 from tripmart.operators.columns import union_all
 from tripmart.schemas import TEXT, schema_of
@@ -17,10 +18,10 @@ from tripmart.sources.records import from_records
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, its rows and those of them with a null in any column."""
     return union_all(
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.call_function("count", *rows.columns)).alias("rows_with_null"),
+        rows.selectExpr(
+            f"{text_literal(name)} AS table_name",
+            "count(*) AS row_count",
+            f"count(*) - count({identifiers(rows.columns)}) AS rows_with_null",
         )
         for name, rows in tables.items()
     )
@@ -29,20 +30,23 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 def describe_columns(tables: Mapping[str, DataFrame], count_distinct: bool = False) -> DataFrame:
     """Per table and column, its type and its rows, filled values and, on request, distinct values."""
 
-    def describe(column: str, kind: str) -> Column:
-        return F.struct(
-            F.lit(column.lower()).alias("column_name"),
-            F.lit(kind).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count(column).alias("non_null_count"),
-            *([F.count_distinct(column).alias("distinct_count")] if count_distinct else []),
-        )
+    def describe(table: str, column: str, kind: str) -> str:
+        measures = [
+            f"{text_literal(table)} AS table_name",
+            f"{text_literal(column.lower())} AS column_name",
+            f"{text_literal(kind)} AS data_type",
+            "count(*) AS row_count",
+            f"count({identifier(column)}) AS non_null_count",
+        ]
+        if count_distinct:
+            measures.append(f"count(DISTINCT {identifier(column)}) AS distinct_count")
+        return f"struct({', '.join(measures)})"
 
     described = union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.array(*(describe(*column) for column in rows.dtypes)).alias("columns"))
+        rows.selectExpr(f"array({', '.join(describe(name, *column) for column in rows.dtypes)}) AS described")
         for name, rows in tables.items()
     )
-    return described.select("table_name", F.inline("columns"))
+    return described.selectExpr("inline(described)")
 
 
 def count_batches(lake: Lakehouse, batch_ids: Sequence[str] = ()) -> DataFrame:

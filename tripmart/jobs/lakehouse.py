@@ -20,7 +20,7 @@ from tripmart.schemas import (
 )
 from tripmart.sources.releases import Releases
 from tripmart.sources.scratch import scratch_folder
-from tripmart.sources.tables import DatedTable, Table
+from tripmart.sources.tables import DatedTable, Periods, Table
 
 
 @dataclass(frozen=True)
@@ -41,11 +41,11 @@ class Star:
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """The bronze, silver, gold and audit tables under ``root``. Silver trips are split by ``grain``."""
+    """The bronze, silver, gold and audit tables under ``root``. Silver trips are split into ``periods``."""
 
     spark: SparkSession
     root: str
-    grain: str = "month"
+    periods: Periods = Periods()
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Lakehouse:
@@ -65,7 +65,7 @@ class Lakehouse:
     @property
     def silver_trips(self) -> DatedTable:
         """One row per trip. All copies of a trip share its date, so they meet in one period."""
-        return DatedTable(self.spark, f"{self.root}/silver/trips", SILVER_TRIPS, self.grain)
+        return DatedTable(self.spark, f"{self.root}/silver/trips", SILVER_TRIPS, self.periods)
 
     def silver_lookup(self, name: str) -> Table:
         """One cleaned lookup."""

@@ -36,7 +36,7 @@ def bronze_ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.in_scratch(spark)
     bronze.ingest_trips(lake, land_trip_files(Mart(spark, data_dir).source("trip_file_lines"), f"{lake.root}/landing"))
     shown = schema_of(TEXT_TRIP, batch_id=TEXT, source_file=TEXT, loaded_at=WALL_CLOCK)
-    return conform(lake.bronze_trips.read_merged(), shown).withColumn("loaded_at", utc_instant(F.col("loaded_at")))
+    return conform(lake.bronze_trips.read_merged(), shown).withColumn("loaded_at", utc_instant("loaded_at"))
 
 
 def bronze_ingest_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

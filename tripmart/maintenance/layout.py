@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.bands import first_label
 from tripmart.functions.hashing import checksum
-from tripmart.functions.money import money_sum, or_zero
+from tripmart.functions.money import money_sum
 from tripmart.operators.joins import join_unique
 from tripmart.parallel import together
 from tripmart.plans.silver import SORT_KEY
@@ -35,8 +35,11 @@ def export_changed_partitions(rows: DataFrame, export: Table) -> DataFrame:
             F.count("*").alias(f"rows_{when}"), checksum(export.schema.names).alias(f"checksum_{when}")
         )
 
-    same = (F.col("rows_before") == F.col("rows_wanted")) & (F.col("checksum_before") == F.col("checksum_wanted"))
-    actions = [("NEW", F.isnull("rows_before")), ("REMOVED", F.isnull("rows_wanted")), ("UNCHANGED", same)]
+    actions = {
+        "NEW": "rows_before IS NULL",
+        "REMOVED": "rows_wanted IS NULL",
+        "UNCHANGED": "rows_before = rows_wanted AND checksum_before = checksum_wanted",
+    }
     compared = join_unique(fingerprints(rows, "wanted"), fingerprints(export.read_or_empty(), "before"), [partition], "full")
     plan = stage(compared.select(partition, "rows_before", first_label(actions, "REWRITTEN").alias("export_action")))
 
@@ -45,7 +48,7 @@ def export_changed_partitions(rows: DataFrame, export: Table) -> DataFrame:
         export.replace_partitions(rows.where(is_among(F.col(partition), changed)).hint("rebalance", partition), changed)
 
     return join_unique(plan, fingerprints(export.read_or_empty(), "after"), [partition]).select(
-        partition, *(or_zero(F.col(name)).alias(name) for name in ("rows_before", "rows_after")), "export_action"
+        partition, *(F.zeroifnull(name).alias(name) for name in ("rows_before", "rows_after")), "export_action"
     )
 
 

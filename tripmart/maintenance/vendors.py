@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.bands import first_label
-from tripmart.functions.money import or_zero
 from tripmart.operators.joins import join_lookup, join_unique
 from tripmart.operators.keys import number_rows
 from tripmart.operators.versions import merge_versions
@@ -30,11 +29,11 @@ def merge_name_changes(dimension: ReleasedTable, changes: DataFrame) -> DataFram
     known = stored.select(*_VERSION_KEY, "vendor_sk", F.col("is_current").alias("was_current"))
     versions = stage(join_unique(merge_versions(stored, name_changes(changes), "vendor_id", "vendor_name"), known, _VERSION_KEY))
 
-    last_key = stored.agg(or_zero(F.max("vendor_sk"))).first()[0]
+    last_key = stored.agg(F.max("vendor_sk")).first()[0] or 0
     added = number_rows(versions.where(F.isnull("vendor_sk")).drop("vendor_sk"), _VERSION_KEY, "vendor_sk")
     dimension.replace(versions.dropna(subset=["vendor_sk"]).unionByName(added.withColumn("vendor_sk", F.col("vendor_sk") + last_key)))
 
-    actions = [("INSERTED", F.isnull("was_current")), ("CLOSED", F.col("was_current") > F.col("is_current"))]
+    actions = {"INSERTED": "was_current IS NULL", "CLOSED": "was_current > is_current"}
     compared = join_unique(dimension.read(), known.drop("vendor_sk"), _VERSION_KEY)
     return compared.withColumn("merge_action", first_label(actions, "KEPT")).drop("was_current")
 

@@ -19,25 +19,22 @@ def conform(rows: DataFrame, schema: StructType, lenient: bool = True) -> DataFr
     A value that does not fit its type becomes null if ``lenient``; otherwise it is cast plainly,
     which fails the job under Spark's default ANSI mode.
     """
+    if rows.schema == schema:
+        return rows
     positions: dict[str, int] = {}
     for position, name in enumerate(rows.columns):
         positions.setdefault(name.lower(), position)
 
     def value(field: StructField) -> Column:
-        position = positions.get(field.name.lower())
+        position, target = positions.get(field.name.lower()), field.dataType.simpleString()
         if position is None:
-            return F.lit(None).cast(field.dataType)
-        found, found_type = F.col(f"_{position}"), rows.schema[position].dataType
-        if found_type == field.dataType:
-            return found
-        if not lenient:
-            return found.cast(field.dataType)
-        return parse(found, field.dataType) if isinstance(found_type, StringType) else found.try_cast(field.dataType)
+            return F.expr(f"CAST(NULL AS {target})")
+        if lenient and isinstance(rows.schema[position].dataType, StringType):
+            return parse(f"_{position}", field.dataType)
+        return F.expr(f"{'try_cast' if lenient else 'cast'}(_{position} AS {target})")
 
-    if rows.schema == schema:
-        return rows
     by_position = rows.toDF(*(f"_{position}" for position in range(len(rows.columns))))
-    return by_position.select(*(value(field).alias(field.name) for field in schema))
+    return by_position.select(*map(value, schema)).toDF(*schema.names)
 
 
 def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:

@@ -9,26 +9,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.quoting import identifier, identifiers
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
     """Per key, the row that is smallest in ``prefer`` and then in the other columns, nulls last."""
-    order = [F.asc_nulls_last(name) for name in _preference(rows, keys, prefer) or keys]
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    order = ", ".join(f"{identifier(name)} NULLS LAST" for name in _preference(rows, keys, prefer) or keys)
+    rank = F.expr(f"row_number() OVER (PARTITION BY {identifiers(keys)} ORDER BY {order})")
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def keep_first_and_aggregate(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
     """Per key, the columns ``order`` of the row that is smallest in them, and ``aggregates`` of all."""
-    sortable = F.struct(*(part for name in order for part in (F.isnull(name).alias(f"_no_{name}"), F.col(name))))
+    sortable = ", ".join(f"isnull({name}), {name}" for name in map(identifier, order))
     return (
         rows.groupBy(*keys)
-        .agg(F.min(sortable).alias("_first"), *(value.alias(name) for name, value in aggregates.items()))
-        .select(*keys, *(f"_first.{name}" for name in order), *aggregates)
+        .agg(F.expr(f"min(struct({sortable})) AS _first"), *(value.alias(name) for name, value in aggregates.items()))
+        .selectExpr(*map(identifier, keys), *(f"_first.{identifier(name)}" for name in order), *aggregates)
     )
 
 

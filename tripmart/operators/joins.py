@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.quoting import identifier
 from tripmart.operators.sizes import is_small
 
 # No more than this many keys count as hot, however many shuffle partitions there are.
@@ -17,36 +16,28 @@ VERSIONS_PER_PAGE = 64
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", condition: Column | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", condition: str = "TRUE"
 ) -> DataFrame:
-    """Join on ``keys``, which both sides name alike, and on an optional further ``condition``.
+    """Join on ``keys``, which both sides name alike, and on a further SQL ``condition``.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``, and null keys match nothing. A
     lookup that passes the size check is broadcast and ``rows`` are not shuffled. Otherwise both
     sides are shuffled, with the rows of each hot key spread over many tasks.
     """
-    further = [] if condition is None else [condition]
     if is_small(lookup):
-        return _join(rows, F.broadcast(lookup), keys, how, operator.eq, *further)
-    return _join(*_salt_hot_keys(rows, lookup, keys), [*keys, "_salt"], how, operator.eq, *further).drop("_salt")
+        return _join(rows, lookup.hint("broadcast"), keys, how, "=", condition)
+    return _join(*_salt_hot_keys(rows, lookup, keys), [*keys, "_salt"], how, "=", condition).drop("_salt")
 
 
 def join_unique(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join two tables that are both unique in ``keys``, so that no key can be hot. Nulls are equal."""
-    return _join(left, right, keys, how, lambda ours, theirs: ours.eqNullSafe(theirs))
+    return _join(left, right, keys, how, "<=>", "TRUE")
 
 
-def _join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    equal: Callable[[Column, Column], Column],
-    *further: Column,
-) -> DataFrame:
-    aliases = {key: f"_other_{key}" for key in keys}
-    terms = [*(equal(F.col(key), F.col(alias)) for key, alias in aliases.items()), *further]
-    joined = left.join(right.withColumnsRenamed(aliases), reduce(operator.and_, terms), how)
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, equals: str, condition: str) -> DataFrame:
+    aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
+    same_keys = " AND ".join(f"{identifier(key)} {equals} {alias}" for key, alias in aliases.items())
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(f"{same_keys} AND ({condition})"), how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})
     return joined.drop(*aliases.values())
@@ -78,18 +69,11 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, take: S
     every version of its key. Instead a row first finds its page of a long history, and then its
     version on that page.
     """
-    on_day = F.col(day).between(F.col("_from"), F.col("_until"))
-    paged = versions.select(
-        key,
-        *take,
-        F.floor((F.col("version_no") - 1) / VERSIONS_PER_PAGE).alias("_page"),
-        F.col("effective_date").alias("_from"),
-        F.col("end_date").alias("_until"),
-    )
-    later_pages = (
-        paged.where(F.col("_page") > 0)
-        .groupBy(key, "_page")
-        .agg(F.min("_from").alias("_from"), F.max("_until").alias("_until"))
+    on_day = f"_from <= {day} AND {day} <= _until"
+    paged = versions.selectExpr(
+        key, *take, f"(version_no - 1) div {VERSIONS_PER_PAGE} AS _page", "effective_date AS _from", "end_date AS _until"
     )
+    page_bounds = (F.expr("min(_from) AS _from"), F.expr("max(_until) AS _until"))
+    later_pages = paged.where("_page > 0").groupBy(key, "_page").agg(*page_bounds)
     with_page = join_lookup(rows, later_pages, [key], condition=on_day).drop("_from", "_until").fillna({"_page": 0})
     return join_lookup(with_page, paged, [key, "_page"], condition=on_day).drop("_page", "_from", "_until")

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.hashing import row_hash
+from tripmart.functions.quoting import text_literal
 from tripmart.operators.sizes import is_small
 from tripmart.sources.scratch import stage
 
 
 def position_in_partition() -> Column:
-    """A row's position from 0, which Spark keeps in the low 33 bits of its increasing id."""
-    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    """A row's position from 1. Spark counts it in the low 33 bits of its increasing id."""
+    return F.expr(f"(monotonically_increasing_id() & {2**33 - 1}) + 1")
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -24,7 +25,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     side by side, and each range is then shifted by the number of rows before it.
     """
     if is_small(rows):
-        return rows.repartition(1).sortWithinPartitions(*order).withColumn(name, position_in_partition() + 1)
+        return rows.repartition(1).sortWithinPartitions(*order).withColumn(name, position_in_partition())
 
     # Range bounds come from a sample, so the ranges are fixed on storage before they are counted.
     ranged = stage(
@@ -35,7 +36,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     # One row per shuffle partition, whatever the size of the table.
     offsets = ranged.groupBy("_range").count().select("_range", rows_before.alias("_offset"))
-    number = F.col("_offset") + F.col("_position") + 1
+    number = F.col("_offset") + F.col("_position")
     return ranged.join(F.broadcast(offsets), "_range").select(*rows.columns, number.alias(name))
 
 
@@ -48,13 +49,10 @@ def with_hash_key(
     billions of rows some hashes do collide; the low ``spare_bits`` then number the rows that share
     one, by ``seniority`` and then by key.
     """
-    slot = F.row_number().over(Window.partitionBy(name).orderBy(*seniority, *keys)) - 1
-    checked = F.when(F.col("_slot") < 2**spare_bits, F.col("_slot")).otherwise(
-        F.raise_error(f"too many rows share one hash of {', '.join(keys)}")
-    )
+    crowded = text_literal(f"too many rows share one hash of {', '.join(keys)}")
     return (
-        rows.withColumn(name, F.shiftleft(row_hash(keys), spare_bits))
-        .withColumn("_slot", slot)
-        .withColumn(name, F.col(name) + checked)
-        .drop("_slot")
+        rows.withColumn("_hash", F.shiftleft(row_hash(keys), spare_bits))
+        .withColumn("_slot", F.row_number().over(Window.partitionBy("_hash").orderBy(*seniority, *keys)))
+        .withColumn(name, F.expr(f"_hash + if(_slot <= {2**spare_bits}, _slot - 1, raise_error({crowded}))"))
+        .drop("_hash", "_slot")
     )

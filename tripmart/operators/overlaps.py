@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.quoting import identifiers
+
 
 def daily_peak_overlap(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Per ``keys`` and ``day`` on which an interval starts, the ``peak`` and its first time ``peak_at``.
@@ -15,25 +17,23 @@ def daily_peak_overlap(intervals: DataFrame, keys: Sequence[str], start: str, en
     A running sum over a whole key would put that key in one task. Here each hour is swept on its own
     from zero, and only the one row per hour is then raised by what earlier hours left open.
     """
-    at = F.col("at")
-    events = F.array(*(F.struct(F.col(time).alias("at"), F.lit(step).alias("step")) for time, step in ((start, 1), (end, -1))))
-    hour = [*keys, "day", "hour"]
-    open_at_start = F.when(F.col("has_start"), F.sum("step").over(Window.partitionBy(*hour).orderBy(at)))
-    left_open = F.sum("net").over(Window.partitionBy(*keys).orderBy("day", "hour")) - F.col("net")
+    group = identifiers(keys)
+    in_hour = f"OVER (PARTITION BY {group}, day, hour ORDER BY instant)"
+    over_hours = f"OVER (PARTITION BY {group} ORDER BY day, hour)"
     # Structs compare field by field, so the smallest has the highest count at the earliest time.
-    highest = F.min(F.when(F.col("open").isNotNull(), F.struct((-F.col("open")).alias("negated"), at))).alias("top")
+    highest = F.expr("min(struct(-open AS negated, instant)) FILTER (WHERE open IS NOT NULL) AS top")
     return (
-        intervals.where(F.col(end) > F.col(start))
-        .select(*keys, F.inline(events))
-        .groupBy(*keys, at)
-        .agg(F.sum("step").alias("step"), (F.max("step") > 0).alias("has_start"))
-        .withColumns({"day": at.cast("date"), "hour": F.hour(at)})
-        .withColumn("open", open_at_start)
-        .groupBy(*hour)
-        .agg(F.sum("step").alias("net"), highest)
-        .select(*keys, "day", (left_open - F.col("top.negated")).alias("open"), "top.at")
+        intervals.where(f"{end} > {start}")
+        .selectExpr(*keys, f"inline(array(struct({start} AS instant, 1 AS step), struct({end} AS instant, -1 AS step)))")
+        .groupBy(*keys, "instant")
+        .agg(F.expr("sum(step) AS step"), F.expr("max(step) > 0 AS has_start"))
+        .selectExpr("*", "CAST(instant AS DATE) AS day", "hour(instant) AS hour")
+        .selectExpr("*", f"if(has_start, sum(step) {in_hour}, NULL) AS open")
+        .groupBy(*keys, "day", "hour")
+        .agg(F.expr("sum(step) AS net"), highest)
+        .selectExpr(*keys, "day", f"sum(net) {over_hours} - net - top.negated AS open", "top.instant")
         .groupBy(*keys, "day")
         .agg(highest)
-        .where(F.col("top").isNotNull())
-        .select(*keys, "day", (-F.col("top.negated")).alias("peak"), F.col("top.at").alias("peak_at"))
+        .where("top IS NOT NULL")
+        .selectExpr(*keys, "day", "-top.negated AS peak", "top.instant AS peak_at")
     )

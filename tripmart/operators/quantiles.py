@@ -8,31 +8,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.quoting import identifiers
 
-def ranked_histogram(rows: DataFrame, keys: Sequence[str], value: Column, **aggregates: Column) -> DataFrame:
+
+def ranked_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct ``value``, to be grouped by ``keys`` again for ``quantile``.
 
-    ``value_count`` is the number of non-null values in the group. ``aggregates`` are partial
-    results that ride along, so that other measures need no second pass.
+    ``value`` is a SQL expression. ``value_count`` is the number of non-null values in the group.
     """
-    ascending = Window.partitionBy(*keys).orderBy("_value")
-    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    from_lowest = f"PARTITION BY {identifiers(keys)} ORDER BY _value ROWS BETWEEN UNBOUNDED PRECEDING"
     return (
-        rows.withColumn("_value", value)
+        rows.withColumn("_value", F.expr(value))
         .groupBy(*keys, "_value")
-        .agg(F.count("_value").alias("_copies"), *(partial.alias(name) for name, partial in aggregates.items()))
-        .withColumns({"_reached": F.sum("_copies").over(so_far), "value_count": F.sum("_copies").over(whole_group)})
+        .agg(F.count("_value").alias("_copies"))
+        .selectExpr(
+            "*",
+            f"sum(_copies) OVER ({from_lowest} AND CURRENT ROW) AS _reached",
+            f"sum(_copies) OVER ({from_lowest} AND UNBOUNDED FOLLOWING) AS value_count",
+        )
     )
 
 
 def quantile(share: float) -> Column:
     """Over a ranked histogram, the value at position ``share`` × (n - 1), interpolated linearly."""
-    position = (F.col("value_count") - 1) * share
-    below = F.min(F.when(F.col("_reached") > F.floor(position), F.col("_value")))
-    above = F.min(F.when(F.col("_reached") > F.ceil(position), F.col("_value")))
-    weight = F.max(position - F.floor(position))
-    return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
+    position = f"(value_count - 1) * double({share})"
+    below, above = (f"min(_value) FILTER (WHERE _reached > {side}({position}))" for side in ("floor", "ceil"))
+    weight = f"max({position} - floor({position}))"
+    return F.expr(f"if({below} = {above}, {below}, {below} * (1 - {weight}) + {above} * {weight})")

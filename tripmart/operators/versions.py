@@ -23,25 +23,27 @@ def build_versions(members: DataFrame, changes: DataFrame, key: str, attribute:
     history. Version 1 takes the first change's old value, or the member's own without changes.
     Changes without a date or a member are ignored.
     """
-    origins = members.select(key, F.col(attribute).alias("new_value"))
-    dated = changes.select(key, "change_date", "old_value", "new_value").dropna(subset=[key, "change_date"])
-    history = Window.partitionBy(key).orderBy(F.asc_nulls_first("change_date"))
-    is_origin = F.col("change_date").isNull()
-    next_change = F.lead("change_date").over(history)
-    value = F.when(is_origin & next_change.isNotNull(), F.lead("old_value").over(history)).otherwise(F.col("new_value"))
+    origins = members.selectExpr(key, f"{attribute} AS new_value")
+    dated = changes.selectExpr(key, "change_date", "old_value", "new_value").dropna(subset=[key, "change_date"])
+    history = f"OVER (PARTITION BY {key} ORDER BY change_date NULLS FIRST)"
     return (
         origins.unionByName(dated, allowMissingColumns=True)
-        .select(
+        .selectExpr(
+            "*",
+            f"row_number() {history} AS version_no",
+            f"lead(change_date) {history} AS next_change",
+            f"lead(old_value) {history} AS replaced_value",
+            f"first(change_date IS NULL) {history} AS is_member",
+        )
+        .where("is_member")
+        .selectExpr(
             key,
-            F.row_number().over(history).alias("version_no"),
-            value.alias(attribute),
-            F.coalesce("change_date", F.lit(BEGINNING)).alias("effective_date"),
-            F.coalesce(F.date_sub(next_change, 1), F.lit(FOREVER)).alias("end_date"),
-            next_change.isNull().cast("int").alias("is_current"),
-            F.first(is_origin).over(history).alias("_is_member"),
+            "version_no",
+            f"if(version_no = 1 AND next_change IS NOT NULL, replaced_value, new_value) AS {attribute}",
+            f"coalesce(change_date, DATE '{BEGINNING}') AS effective_date",
+            f"coalesce(date_sub(next_change, 1), DATE '{FOREVER}') AS end_date",
+            "CAST(next_change IS NULL AS INT) AS is_current",
         )
-        .where("_is_member")
-        .drop("_is_member")
     )
 
 

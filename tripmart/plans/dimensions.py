@@ -21,13 +21,13 @@ KEYED_DIMENSIONS = ("dim_vendor", "dim_taxi_zone", "dim_rate_code", "dim_payment
 
 def dim_date(trips: DataFrame) -> DataFrame:
     """One row per ``trip_date`` that occurs, with its calendar fields and ISO week."""
-    day = F.col("trip_date")
+    day = "trip_date"
     return (
         trips.select(day)
         .dropna()
         .distinct()
         .select(
-            day.alias("date_actual"),
+            F.col(day).alias("date_actual"),
             date_key(day).alias("date_key"),
             F.year(day).alias("year"),
             F.month(day).alias("month"),
@@ -43,9 +43,11 @@ def dim_time_block(trips: DataFrame) -> DataFrame:
 
     Gathering the few blocks into one row shows the optimizer that the result is tiny.
     """
-    blocks = trips.agg(F.sort_array(F.collect_set("time_block")).alias("blocks"))
-    numbered = blocks.select(F.posexplode("blocks").alias("position", "time_block"))
-    return numbered.select("time_block", (F.col("position") + 1).alias("time_block_sk"))
+    return (
+        trips.selectExpr("sort_array(collect_set(time_block)) AS blocks")
+        .selectExpr("posexplode(blocks) AS (position, time_block)")
+        .selectExpr("time_block", "position + 1 AS time_block_sk")
+    )
 
 
 def name_changes(changes: DataFrame) -> DataFrame:
@@ -92,6 +94,6 @@ def build_dimension(name: str, lookup: Callable[[str], DataFrame], trips: DataFr
 
 
 def _numbered(members: DataFrame, dimension: str, *order: str) -> DataFrame:
-    key, *attributes = GOLD[dimension]
-    numbered = number_rows(members, order, key.name)
-    return numbered.select(F.col(key.name).cast(key.dataType), *(field.name for field in attributes))
+    """The ``dimension``, whose first column is its surrogate key."""
+    schema = GOLD[dimension]
+    return number_rows(members, order, schema.names[0]).to(schema)

@@ -50,7 +50,7 @@ def with_time_block(rows: DataFrame, dim_time_block: DataFrame, how: str = "left
 
 
 def _attach(rows: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
-    shared = [name for name in dimension.columns if name in rows.columns]
+    shared = sorted(set(dimension.columns) & set(rows.columns))
     if len(shared) != 1:
         raise ValueError(f"rows must have exactly one of {dimension.columns} to join on, but have {shared}")
     return join_lookup(rows, dimension, shared, how)

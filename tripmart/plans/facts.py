@@ -22,7 +22,7 @@ def keyed_trips(trips: DataFrame, dimension: Dimensions) -> DataFrame:
     These are the facts while they still know their batch and trip key, which the checks need.
     """
     return (
-        trips.withColumn("date_key", date_key(F.col("trip_date")))
+        trips.withColumn("date_key", date_key("trip_date"))
         .transform(with_vendor, dimension("dim_vendor"), "vendor_sk")
         .transform(with_both_zones, dimension("dim_taxi_zone"))
         .transform(with_rate_code, dimension("dim_rate_code"))
@@ -38,7 +38,7 @@ def fact_trips(trips: DataFrame, dimension: Dimensions) -> DataFrame:
     one, so that neither quarantine nor a later batch changes a published key.
     """
     identified = with_hash_key(trips, TRIP_KEY, "trip_fact_sk", seniority=[STANDARD_RULES.is_broken(), "loaded_at"])
-    return keyed_trips(identified, dimension).select(*GOLD["fact_trips"].names)
+    return keyed_trips(identified, dimension).to(GOLD["fact_trips"])
 
 
 def daily_zone_summary(trips: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def denormalize(trips: DataFrame, dimension: Dimensions) -> DataFrame:
         .transform(with_both_zones, dimension("dim_taxi_zone"))
         .transform(with_rate_code, dimension("dim_rate_code"))
         .transform(with_payment_type, dimension("dim_payment_type"))
-        .select(
+        .selectExpr(
             *TRIP_KEY,
             "trip_date",
             "time_block",

@@ -5,17 +5,15 @@ A comparison with null breaks no rule, so every trip lands on exactly one side.
 
 from __future__ import annotations
 
-import operator
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.times import utc_instant, wall_clock
+from tripmart.functions.times import utc_instant
+from tripmart.schemas import LAST_TRIP_DATE
 
-RULE_NAMES = ("zero_fare", "impossible_distance", "zero_passengers", "future_date", "negative_fare")
 QUARANTINE_REASON = "failed_dq_checks"
 
 
@@ -24,26 +22,26 @@ class RowRules:
     """The five rules, with the longest possible trip in miles and the last possible trip date."""
 
     max_distance: float = 200
-    horizon: date = date(2019, 12, 31)
+    horizon: date = LAST_TRIP_DATE
 
-    def violations(self) -> dict[str, Column]:
-        """By rule name, the condition under which a trip breaks it."""
-        fare = F.col("fare_amount")
+    def violations(self) -> dict[str, str]:
+        """By rule name, the SQL condition under which a trip breaks it."""
         return {
-            "zero_fare": (fare == 0) & (F.col("total_amount") > 0),
-            "impossible_distance": F.col("trip_distance") > self.max_distance,
-            "zero_passengers": F.col("passenger_count") == 0,
-            "future_date": F.col("trip_date") > F.lit(self.horizon),
-            "negative_fare": fare < 0,
+            "zero_fare": "fare_amount = 0 AND total_amount > 0",
+            "impossible_distance": f"trip_distance > double('{self.max_distance}')",
+            "zero_passengers": "passenger_count = 0",
+            "future_date": f"trip_date > DATE '{self.horizon}'",
+            "negative_fare": "fare_amount < 0",
         }
 
     def is_broken(self) -> Column:
         """Whether a trip breaks any rule; never null."""
-        return F.coalesce(reduce(operator.or_, self.violations().values()), F.lit(False))
+        return F.expr(f"({' OR '.join(self.violations().values())}) IS TRUE")
 
     def failed_rules(self) -> Column:
         """The names of the rules that a trip breaks, joined with commas; empty if none."""
-        return F.concat_ws(",", *(F.when(broken, name) for name, broken in self.violations().items()))
+        names = ", ".join(f"if({broken}, '{name}', NULL)" for name, broken in self.violations().items())
+        return F.expr(f"concat_ws(',', {names})")
 
     def passing(self, trips: DataFrame) -> DataFrame:
         """The trips that may be published."""
@@ -55,15 +53,12 @@ class RowRules:
             {
                 "failed_rules": self.failed_rules(),
                 "quarantine_reason": F.lit(QUARANTINE_REASON),
-                "quarantine_timestamp": utc_instant(wall_clock(run_time)),
+                "quarantine_timestamp": utc_instant(f"'{run_time}'"),
             }
         )
 
 
 STANDARD_RULES = RowRules()
 
-
-def has_plausible_motion() -> Column:
-    """Whether a trip covered some distance in at most three hours, so that its speed means something."""
-    minutes = F.col("trip_duration_min")
-    return (F.col("trip_distance") > 0) & (minutes > 0) & (minutes <= 180)
+# A trip's speed means something only if it covered some distance in at most three hours.
+PLAUSIBLE_MOTION = "trip_distance > 0 AND trip_duration_min > 0 AND trip_duration_min <= 180"

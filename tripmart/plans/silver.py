@@ -22,27 +22,29 @@ FIRST_LOAD = ("loaded_at", *TRIP_VALUES, "batch_id", "source_file")
 # The same choice among copies that have no load time yet, as batches are loaded in ascending order.
 FIRST_BATCH = ("batch_id", *TRIP_VALUES, "source_file")
 
+# How the legacy columns fill the current ones.
+REPAIRS = {
+    "pickup_location_id": "coalesce(pickup_location_id, pu_location_id)",
+    "dropoff_location_id": "coalesce(dropoff_location_id, do_location_id)",
+    "extra": "coalesce(surcharge, extra)",
+}
+
 
 def conform_trips(bronze: DataFrame) -> DataFrame:
     """Typed trip rows under the current column names, from text or typed rows of any layout."""
-    repairs = {
-        "pickup_location_id": F.coalesce("pickup_location_id", "pu_location_id"),
-        "dropoff_location_id": F.coalesce("dropoff_location_id", "do_location_id"),
-        "extra": F.coalesce("surcharge", "extra"),
-    }
-    return conform(bronze, RAW_TRIPS).withColumns(repairs).select(*CONFORMED_TRIP.names)
+    return conform(bronze, RAW_TRIPS).selectExpr(*(f"{REPAIRS.get(name, name)} AS {name}" for name in CONFORMED_TRIP.names))
 
 
 def with_derived_columns(trips: DataFrame) -> DataFrame:
     """Add date, hour, duration, time block and fare category."""
-    pickup = F.col("pickup_datetime")
-    return trips.withColumns(
+    dated = trips.selectExpr("*", "CAST(pickup_datetime AS DATE) AS trip_date", "hour(pickup_datetime) AS pickup_hour")
+    return dated.withColumns(
         {
-            "trip_date": pickup.cast("date"),
-            "pickup_hour": F.hour(pickup),
-            "trip_duration_min": minutes_between(pickup, F.col("dropoff_datetime")),
+            "trip_duration_min": minutes_between("pickup_datetime", "dropoff_datetime"),
+            "time_block": time_block("pickup_hour"),
+            "fare_category": fare_category("fare_amount"),
         }
-    ).withColumns({"time_block": time_block(F.col("pickup_hour")), "fare_category": fare_category(F.col("fare_amount"))})
+    )
 
 
 def trip_copies(bronze: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def trip_copies(bronze: DataFrame) -> DataFrame:
 
 def first_copies(trips: DataFrame, prefer: Sequence[str] = FIRST_LOAD) -> DataFrame:
     """Silver trips from conformed rows, in a single shuffle."""
-    return with_derived_columns(keep_first(trips.select(*CONFORMED_TRIP.names), SORT_KEY, prefer))
+    return with_derived_columns(keep_first(trips.selectExpr(*CONFORMED_TRIP.names), SORT_KEY, prefer))
 
 
 def clean_trips(bronze: DataFrame, prefer: Sequence[str] = FIRST_LOAD) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.bands import first_label
 from tripmart.functions.hashing import row_hash
-from tripmart.functions.money import or_zero, rounded_balance
+from tripmart.functions.money import rounded_balance
 from tripmart.operators.columns import union_all
 from tripmart.operators.joins import join_lookup
 from tripmart.plans.rules import STANDARD_RULES, RowRules
@@ -35,23 +35,21 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame, rules: RowRules = STA
     This is double-entry bookkeeping in place of a join: every delivered row is first booked as a
     duplicate, and each survivor then moves itself from there to its real fate.
     """
-    fate = F.col("fate")
     entries = ["batch_id", "source_file", "total_amount"]
     survivors = silver.select(*entries, F.when(rules.is_broken(), "quarantined").otherwise("published").alias("fate"))
     signs = {
-        "raw": F.when(fate == "raw", 1),
-        "duplicate": F.when(fate == "raw", 1).otherwise(-1),
-        "quarantined": F.when(fate == "quarantined", 1),
-        "published": F.when(fate == "published", 1),
+        "raw": "if(fate = 'raw', 1, 0)",
+        "duplicate": "if(fate = 'raw', 1, -1)",
+        "quarantined": "if(fate = 'quarantined', 1, 0)",
+        "published": "if(fate = 'published', 1, 0)",
     }
     return (
         bronze.select(*entries, F.lit("raw").alias("fate"))
         .unionByName(survivors)
-        .withColumns(signs)
         .groupBy("batch_id", "source_file")
         .agg(
-            *(or_zero(F.sum(account)).alias(f"{account}_rows") for account in signs),
-            *(rounded_balance(F.col("total_amount"), F.col(account)).alias(f"{account}_amount") for account in signs),
+            *(F.expr(f"sum({sign}) AS {account}_rows") for account, sign in signs.items()),
+            *(rounded_balance("total_amount", sign).alias(f"{account}_amount") for account, sign in signs.items()),
         )
     )
 
@@ -98,15 +96,14 @@ def repeated_trips(copies: DataFrame) -> DataFrame:
 
 def late_arrivals(trips: DataFrame) -> DataFrame:
     """Per batch and band of delay, how many trips arrived and how many trip dates they touch."""
-    delay = F.col("delay")
-    bands = [("UNDATED", delay.isNull()), *((band, delay <= days) for band, days in DELAY_CEILINGS.items())]
+    bands = {"UNDATED": "delay IS NULL", **{band: f"delay <= {days}" for band, days in DELAY_CEILINGS.items()}}
     return (
         trips.withColumn("delay", F.datediff(F.col("loaded_at").cast("date"), "trip_date"))
         .groupBy("batch_id", first_label(bands, "OLDER").alias("delay_band"))
         .agg(
             F.count("*").alias("trip_count"),
             F.count_distinct("trip_date").alias("date_count"),
-            F.max(delay).alias("max_delay_days"),
+            F.max("delay").alias("max_delay_days"),
         )
         .withColumn("batch_share", F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy("batch_id")))
         .select("batch_id", "delay_band", "trip_count", "batch_share", "date_count", "max_delay_days")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.money import or_zero
-from tripmart.functions.parsing import is_blank, parse, split_fields
+from tripmart.functions.parsing import has_content, parse, split_fields
 from tripmart.operators.columns import conform
 from tripmart.schemas import DELIVERED_TRIP, DOCUMENTED_TRIP, LEGACY_TRIP, TEXT, schema_of
 from tripmart.sources.csv_files import FILE_KEY, line_headers
@@ -21,21 +20,23 @@ class UnreadableValues(ValueError):
 def cast_failures(text_rows: DataFrame) -> DataFrame:
     """Per batch and trip column, how many values there are and how many cannot be typed."""
     texts = conform(text_rows, schema_of(TEXT_TRIP, batch_id=TEXT))
-    failing = {
-        f"{field.name}_failed": F.when(parse(F.col(field.name), field.dataType).isNull(), F.col(field.name))
+    cells = ", ".join(
+        f"struct('{field.name}' AS column_name, '{field.dataType.simpleString()}' AS kind, {field.name} AS text)"
         for field in DELIVERED_TRIP
-    }
-    per_column = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.count(f"{name}_failed").alias("failed_count"),
-            F.min(f"{name}_failed").alias("smallest_failed"),
+    )
+    kinds = dict.fromkeys(field.dataType for field in DELIVERED_TRIP)
+    fails = F.coalesce(*(F.when(F.col("kind") == kind.simpleString(), F.isnull(parse("text", kind))) for kind in kinds))
+    return (
+        texts.selectExpr("batch_id", f"inline(array({cells}))")
+        .groupBy("batch_id", "column_name", F.when(fails, F.col("text")).alias("failed"))
+        .agg(F.count("text").alias("texts"))
+        .groupBy("batch_id", "column_name")
+        .agg(
+            F.expr("sum(texts) AS value_count"),
+            F.expr("sum(if(failed IS NULL, 0, texts)) AS failed_count"),
+            F.expr("min(failed) AS smallest_failed"),
         )
-        for name in DELIVERED_TRIP.names
     )
-    measured = texts.withColumns(failing).groupBy("batch_id").agg(F.array(*per_column).alias("columns"))
-    return measured.select("batch_id", F.inline("columns"))
 
 
 def require_readable(text_rows: DataFrame) -> None:
@@ -64,8 +65,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         _listed(repeated).alias("repeated_columns"),
     )
     widths = (
-        lines.where(~is_blank(F.col("line_text")))
-        .groupBy(*FILE_KEY, F.size(split_fields(F.col("line_text"))).alias("width"))
+        lines.where(has_content("line_text"))
+        .groupBy(*FILE_KEY, F.size(split_fields("line_text")).alias("width"))
         .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line_no"))
     )
     data_lines = F.col("lines") - (F.col("first_line_no") == F.col("header_line_no")).cast("int")
@@ -73,9 +74,9 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         headers.join(widths, list(FILE_KEY), "left")
         .groupBy(*headers.drop("header_line_no").columns)
         .agg(
-            or_zero(F.sum(data_lines)).alias("data_lines"),
-            or_zero(F.sum(F.when(width < F.col("header_fields"), data_lines))).alias("short_lines"),
-            or_zero(F.sum(F.when(width > F.col("header_fields"), data_lines))).alias("long_lines"),
+            F.zeroifnull(F.sum(data_lines)).alias("data_lines"),
+            F.zeroifnull(F.sum(F.when(width < F.col("header_fields"), data_lines))).alias("short_lines"),
+            F.zeroifnull(F.sum(F.when(width > F.col("header_fields"), data_lines))).alias("long_lines"),
         )
     )
 

@@ -17,9 +17,9 @@ from tripmart.sources.scratch import stage
 def overpriced_trips(trips: DataFrame, factor: float = 3, min_route_trips: int = 5) -> DataFrame:
     """The trips that cost more than ``factor`` times the exact median fare of their route."""
     fare = F.col("fare_amount")
-    priced = stage(trips.dropna(subset=ROUTE).where(is_finite(fare) & (fare > 0)).select(*TRIP_KEY, fare))
+    priced = stage(trips.dropna(subset=ROUTE).where(is_finite("fare_amount") & (fare > 0)).select(*TRIP_KEY, fare))
     routes = stage(
-        ranked_histogram(priced, ROUTE, fare)
+        ranked_histogram(priced, ROUTE, "fare_amount")
         .groupBy(*ROUTE)
         .agg(F.max("value_count").alias("route_trips"), quantile(0.5).alias("median_fare"))
         .where(F.col("route_trips") >= min_route_trips)
@@ -38,7 +38,8 @@ def shifted_copies(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     two or more is returned with the cluster's size and the times of its first trip.
     """
     pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
-    points = trips.select(*TRIP_KEY).dropna().withColumns({"x": microseconds(pickup), "y": microseconds(dropoff)})
+    coordinates = {"x": microseconds("pickup_datetime"), "y": microseconds("dropoff_datetime")}
+    points = trips.select(*TRIP_KEY).dropna().withColumns(coordinates)
     members = stage(cluster_nearby(points, ["vendor_id", *ROUTE], tolerance_seconds * 1_000_000))
     clusters = (
         members.groupBy("cluster")

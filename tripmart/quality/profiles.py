@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.money import or_zero
 from tripmart.sources.scratch import stage
 
 PROFILED_MEASURES = (
@@ -34,7 +33,7 @@ def profile_measures(rows: DataFrame, columns: Sequence[str] = PROFILED_MEASURES
         .groupBy("batch_id", "column_name")
         .agg(
             F.sum(count).alias("row_count"),
-            *(or_zero(F.sum(F.when(holds, count))).alias(name) for name, holds in kinds.items()),
+            *(F.sum(F.when(holds, count).otherwise(0)).alias(name) for name, holds in kinds.items()),
             F.count(value).alias("distinct_count"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),

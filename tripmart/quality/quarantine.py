@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.plans.rules import RULE_NAMES, RowRules
+from tripmart.plans.rules import STANDARD_RULES, RowRules
 
 
 def summarize_quarantine(quarantine: DataFrame) -> DataFrame:
     """Quarantined trips per batch, reason and run, and under each rule they broke; newest first."""
     per_rule = (
-        F.count_if(F.find_in_set(F.lit(rule), F.col("failed_rules")) > 0).alias(f"{rule}_rows") for rule in RULE_NAMES
+        F.expr(f"count_if(find_in_set('{rule}', failed_rules) > 0) AS {rule}_rows")
+        for rule in STANDARD_RULES.violations()
     )
     return (
         quarantine.groupBy("batch_id", "quarantine_reason", "quarantine_timestamp")

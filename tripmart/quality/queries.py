@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart.functions.times import date_key, utc_now
 from tripmart.plans.enrich import with_vendor, with_zone
@@ -44,7 +43,7 @@ def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of facts that share day, vendor version and pickup zone, a coarse sign of repeats."""
     mart = Mart(spark, data_dir)
     facts = (
-        mart.silver_trips.withColumn("date_key", date_key(F.col("trip_date")))
+        mart.silver_trips.withColumn("date_key", date_key("trip_date"))
         .transform(with_vendor, mart.dimension("dim_vendor"), "vendor_sk")
         .transform(with_zone, mart.dimension("dim_taxi_zone"), "pickup")
     )

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.bands import first_label
 from tripmart.schemas import BIGINT, TEXT, schema_of
 
 PASS, FAIL, ERROR = "PASS", "FAIL", "ERROR"
@@ -36,9 +37,9 @@ class CheckResult(NamedTuple):
         return cls(name, -1, ERROR)
 
 
-def status_of(value: Column) -> Column:
+def status_of(value: str) -> Column:
     """The status of a measured ``value``."""
-    return F.when(value == 0, PASS).otherwise(FAIL)
+    return first_label({PASS: f"{value} = 0"}, FAIL)
 
 
 def summarize_results(results: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.money import or_zero
+from tripmart.functions.quoting import identifier, text_literal
 from tripmart.plans.rules import STANDARD_RULES, RowRules
 from tripmart.quality.results import SPARK_ERRORS, CheckResult, status_of
 from tripmart.schemas import TEXT, TRIP_KEY, schema_of
@@ -69,15 +69,14 @@ class Suite:
         measures = batches.join(self._fact_measures(tables.facts, names), "batch_id", "left")
         if ROW_COUNT_CHECK in names:
             silver_counts = tables.trips.groupBy("batch_id").agg(F.count("*").alias("silver_rows"))
-            gap = F.abs(or_zero(F.col("fact_rows")) - or_zero(F.col("silver_rows")))
+            gap = F.expr("abs(coalesce(fact_rows, 0) - coalesce(silver_rows, 0))")
             measures = measures.join(silver_counts, "batch_id", "left").withColumn(ROW_COUNT_CHECK, gap)
         if CURRENT_VERSION_CHECK in names:
             stranded = vendors_without_current_version(tables.dim_vendor).agg(F.count("*"))
             measures = measures.withColumn(CURRENT_VERSION_CHECK, stranded.scalar())
-        checks = (F.struct(F.lit(name).alias("test_name"), or_zero(F.col(name)).alias("result_value")) for name in names)
-        return measures.select("batch_id", F.inline(F.array(*checks))).withColumn(
-            "status", status_of(F.col("result_value"))
-        )
+        values = ", ".join(f"{text_literal(name)}, coalesce({identifier(name)}, 0L)" for name in names)
+        results = measures.selectExpr("batch_id", f"stack({len(names)}, {values}) AS (test_name, result_value)")
+        return results.withColumn("status", status_of("result_value"))
 
     def run(self, tables: CheckedTables, batch_ids: Sequence[str]) -> dict[str, list[CheckResult]]:
         """The outcomes by batch. If the joint pass fails, each check runs alone to find the culprit."""
@@ -104,23 +103,18 @@ class Suite:
     def _fact_measures(self, facts: DataFrame, names: Collection[str]) -> DataFrame:
         """Per batch, ``fact_rows`` and a column for each check in ``names`` that reads only facts."""
         violations = self.rules.violations()
-        conditions: dict[str, Column] = {
-            **{name: F.isnull(key) for name, key in NULL_KEY_CHECKS.items() if name in names},
+        conditions = {
+            **{name: f"{key} IS NULL" for name, key in NULL_KEY_CHECKS.items() if name in names},
             **{name: violations[rule] for name, rule in ROW_RULE_CHECKS.items() if name in names},
-            **{name: F.expr(condition) for name, condition in self.row_checks.items() if name in names},
+            **{name: condition for name, condition in self.row_checks.items() if name in names},
         }
-        counts = [F.count("*").alias("fact_rows"), *(F.count_if(met).alias(name) for name, met in conditions.items())]
+        conditions["fact_rows"] = "TRUE"
+        counts = [F.expr(f"count_if({met}) AS {identifier(name)}") for name, met in conditions.items()]
         if DUPLICATE_CHECK not in names:
             return facts.groupBy("batch_id").agg(*counts)
-        return (
-            facts.groupBy("batch_id", *self.duplicate_keys)
-            .agg(*counts)
-            .groupBy("batch_id")
-            .agg(
-                F.count_if(F.col("fact_rows") > 1).alias(DUPLICATE_CHECK),
-                *(F.sum(name).alias(name) for name in ("fact_rows", *conditions)),
-            )
-        )
+        totals = [F.expr(f"sum({name}) AS {name}") for name in map(identifier, conditions)]
+        per_key = facts.groupBy("batch_id", *self.duplicate_keys).agg(*counts)
+        return per_key.groupBy("batch_id").agg(F.expr(f"count_if(fact_rows > 1) AS {DUPLICATE_CHECK}"), *totals)
 
 
 STANDARD_SUITE = Suite()

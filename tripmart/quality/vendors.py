@@ -15,13 +15,12 @@ def suspect_changes(changes: DataFrame, vendors: DataFrame) -> DataFrame:
     """The cleaned name changes that the dimension ignores or that contradict the change before."""
     history = Window.partitionBy("vendor_id").orderBy(F.asc_nulls_first("change_date"))
     follows_another = F.col("vendor_id").isNotNull() & F.lag("change_date").over(history).isNotNull()
-    old_name = F.col("old_name")
-    issues = [
-        ("UNKNOWN_VENDOR", F.isnull("is_listed")),
-        ("NO_DATE", F.isnull("change_date")),
-        ("BROKEN_CHAIN", F.col("follows_another") & ~old_name.eqNullSafe(F.col("previous_name"))),
-        ("SAME_NAME", old_name.eqNullSafe(F.col("new_name"))),
-    ]
+    issues = {
+        "UNKNOWN_VENDOR": "is_listed IS NULL",
+        "NO_DATE": "change_date IS NULL",
+        "BROKEN_CHAIN": "follows_another AND NOT old_name <=> previous_name",
+        "SAME_NAME": "old_name <=> new_name",
+    }
     return (
         changes.withColumns(
             {

@@ -63,13 +63,13 @@ def trips_by_payment_type(trips: DataFrame, payment_types: DataFrame) -> DataFra
 
 def trips_by_time_block(trips: DataFrame) -> DataFrame:
     """Trips per label of their ``time_block``."""
-    return _largest_first(trips, relabel(F.col("time_block"), TIME_BLOCK_LABELS), "time_block")
+    return _largest_first(trips, relabel("time_block", TIME_BLOCK_LABELS), "time_block")
 
 
 def trips_by_fare_category(trips: DataFrame) -> DataFrame:
     """Trips per label of their fare band."""
-    banded = trips.withColumn("fare_category", fare_category(F.col("fare_amount")))
-    return _largest_first(banded, relabel(F.col("fare_category"), FARE_LABELS), "fare_category")
+    banded = trips.withColumn("fare_category", fare_category("fare_amount"))
+    return _largest_first(banded, relabel("fare_category", FARE_LABELS), "fare_category")
 
 
 def top_pickup_zones(trips: DataFrame, zones: DataFrame, count: int = 10) -> DataFrame:

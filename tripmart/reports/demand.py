@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from tripmart.functions.times import day_name
 from tripmart.operators.overlaps import daily_peak_overlap
 from tripmart.plans.enrich import with_borough
-from tripmart.plans.rules import has_plausible_motion
+from tripmart.plans.rules import PLAUSIBLE_MOTION
 
 
 def weekday_hour_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and traffic speed per pickup borough and hour of the week."""
-    miles, minutes = (F.sum(F.when(has_plausible_motion(), F.col(name))) for name in ("trip_distance", "trip_duration_min"))
+    moving = f"FILTER (WHERE {PLAUSIBLE_MOTION})"
+    speed = F.expr(f"60 * sum(trip_distance) {moving} / sum(trip_duration_min) {moving}")
     share = F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy("borough"))
     return (
         with_borough(trips.dropna(subset=["trip_date"]), zones)
-        .groupBy("borough", day_name(F.col("trip_date")).alias("day_name"), "pickup_hour")
-        .agg(F.count("*").alias("trip_count"), (60 * miles / minutes).alias("avg_mph"))
+        .groupBy("borough", day_name("trip_date").alias("day_name"), "pickup_hour")
+        .agg(F.count("*").alias("trip_count"), speed.alias("avg_mph"))
         .select("borough", "day_name", "pickup_hour", "trip_count", share.alias("borough_share"), "avg_mph")
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from tripmart.functions.hashing import row_hash
-from tripmart.functions.money import is_finite, or_zero
+from tripmart.functions.money import is_finite
 from tripmart.functions.times import period_start
 from tripmart.plans.enrich import with_borough
 from tripmart.schemas import DATE, ROUTE, TEXT, TRIP_KEY, schema_of
@@ -23,7 +23,7 @@ def fare_quantiles(rows: DataFrame, zones: DataFrame, accuracy: int = 2000) -> D
     """Median, 90th and 99th percentile fares per borough and time block, to a rank of 1 / ``accuracy``."""
     shares = {"fare_p50": 0.5, "fare_p90": 0.9, "fare_p99": 0.99}
     return (
-        with_borough(rows.where(is_finite(F.col("fare_amount"))), zones)
+        with_borough(rows.where(is_finite("fare_amount")), zones)
         .groupBy("borough", "time_block")
         .agg(
             F.count("*").alias("row_count"),
@@ -46,7 +46,7 @@ def batch_cardinalities(rows: DataFrame) -> DataFrame:
         *(F.hll_sketch_agg(value, BATCH_SKETCH_BITS).alias(name) for name, value in counted.items()),
     )
     overall = per_batch.agg(
-        or_zero(F.sum("row_count")).alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in counted)
+        F.zeroifnull(F.sum("row_count")).alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in counted)
     )
     sketches = per_batch.unionByName(overall, allowMissingColumns=True)
     return sketches.withColumns({name: F.hll_sketch_estimate(name) for name in counted})
@@ -61,7 +61,7 @@ def daily_vendor_sketches(rows: DataFrame, zones: DataFrame) -> DataFrame:
 def active_vendors(sketches: DataFrame) -> DataFrame:
     """Active days and estimated active vendors per borough, by week and by month, from daily sketches."""
     periods = (
-        F.struct(F.lit(grain.upper()).alias("period_kind"), period_start(F.col("trip_date"), grain).alias("period_start"))
+        F.struct(F.lit(grain.upper()).alias("period_kind"), period_start("trip_date", grain).alias("period_start"))
         for grain in ("week", "month")
     )
     return (

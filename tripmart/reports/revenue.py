@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.money import money_sum, or_zero, rounded_sum
+from tripmart.functions.money import money_sum, rounded_sum
 from tripmart.plans.enrich import with_borough, with_payment_type, with_vendor
 
 
@@ -14,17 +14,20 @@ def revenue_by_vendor_version(trips: DataFrame, versions: DataFrame) -> DataFram
     earned = (
         with_vendor(trips.select("vendor_id", "trip_date", "total_amount"), versions, "version_no")
         .groupBy("vendor_id", "version_no")
-        .agg(F.count("*").alias("trip_count"), money_sum("total_amount").alias("amount"))
+        .agg(
+            F.count("*").alias("trip_count"),
+            rounded_sum("total_amount").alias("revenue"),
+            money_sum("total_amount").alias("unrounded"),
+        )
     )
-    vendor = Window.partitionBy("vendor_id")
     return versions.join(earned, ["vendor_id", "version_no"], "left").select(
         "vendor_id",
         "version_no",
         "vendor_name",
-        F.max_by("vendor_name", "version_no").over(vendor).alias("current_name"),
-        or_zero(F.col("trip_count")).alias("trip_count"),
-        or_zero(rounded_sum("amount", over=Window.partitionBy("vendor_id", "version_no"))).alias("revenue"),
-        or_zero(rounded_sum("amount", over=vendor)).alias("vendor_revenue"),
+        F.expr("max_by(vendor_name, version_no) OVER (PARTITION BY vendor_id) AS current_name"),
+        F.zeroifnull("trip_count").alias("trip_count"),
+        F.zeroifnull("revenue").alias("revenue"),
+        F.zeroifnull(rounded_sum("unrounded", over="PARTITION BY vendor_id")).alias("vendor_revenue"),
     )
 
 
@@ -35,7 +38,7 @@ def revenue_rollup(trips: DataFrame, zones: DataFrame, payment_types: DataFrame)
     so that trips are not copied once per level.
     """
     levels = ("trip_month", "borough", "payment_type_name")
-    can_tip = F.col("tip_amount").isNotNull() & (F.col("fare_amount") > 0)
+    can_tip = "tip_amount IS NOT NULL AND fare_amount > 0"
     finest = (
         trips.withColumn("trip_month", F.trunc("trip_date", "month"))
         .transform(with_borough, zones, how="left")
@@ -44,8 +47,8 @@ def revenue_rollup(trips: DataFrame, zones: DataFrame, payment_types: DataFrame)
         .agg(
             F.count("*").alias("trips"),
             money_sum("total_amount").alias("amount"),
-            money_sum(F.when(can_tip, F.col("tip_amount"))).alias("tips"),
-            money_sum(F.when(can_tip, F.col("fare_amount"))).alias("fares"),
+            money_sum(f"if({can_tip}, tip_amount, NULL)").alias("tips"),
+            money_sum(f"if({can_tip}, fare_amount, NULL)").alias("fares"),
         )
     )
     return (
@@ -68,17 +71,17 @@ def rolling_zone_revenue(trips: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("trips"),
             money_sum("total_amount").alias("amount"),
-            or_zero(rounded_sum("total_amount")).alias("revenue"),
+            F.zeroifnull(rounded_sum("total_amount")).alias("revenue"),
         )
         .withColumn("day_no", F.unix_date("trip_date"))
     )
-    calendar = Window.partitionBy("pickup_location_id").orderBy("day_no")
-    this_week, prior_week = calendar.rangeBetween(-6, 0), calendar.rangeBetween(-13, -7)
+    days_back = "PARTITION BY pickup_location_id ORDER BY day_no RANGE BETWEEN {} PRECEDING AND {} PRECEDING"
+    this_week, prior_week = days_back.format(6, 0), days_back.format(13, 7)
     return days.select(
         "pickup_location_id",
         "trip_date",
         "revenue",
         F.sum("trips").over(this_week).alias("trips_7d"),
-        or_zero(rounded_sum("amount", over=this_week)).alias("revenue_7d"),
-        or_zero(rounded_sum("amount", over=prior_week)).alias("prior_revenue_7d"),
+        F.zeroifnull(rounded_sum("amount", over=this_week)).alias("revenue_7d"),
+        F.zeroifnull(rounded_sum("amount", over=prior_week)).alias("prior_revenue_7d"),
     ).withColumn("week_ratio", F.try_divide("revenue_7d", "prior_revenue_7d"))

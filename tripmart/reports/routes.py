@@ -16,9 +16,8 @@ from tripmart.sources.scratch import stage
 def route_statistics(trips: DataFrame) -> DataFrame:
     """The origin and destination matrix with volume, revenue and exact quantiles of travel time."""
     routed = trips.dropna(subset=ROUTE)
-    minutes = F.col("trip_duration_min")
     durations = (
-        ranked_histogram(routed, ROUTE, F.when(minutes > 0, minutes))
+        ranked_histogram(routed, ROUTE, "if(trip_duration_min > 0, trip_duration_min, NULL)")
         .groupBy(*ROUTE)
         .agg(quantile(0.5).alias("median_minutes"), quantile(0.9).alias("p90_minutes"))
     )
@@ -70,10 +69,9 @@ def flow_rank(trips: DataFrame) -> DataFrame:
 
 def fastest_paths(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     """The least travel time between locations, chaining the median times of well-travelled routes."""
-    minutes = F.col("trip_duration_min")
-    moving = trips.where((minutes > 0) & (F.col("pickup_location_id") != F.col("dropoff_location_id")))
+    moving = trips.where("trip_duration_min > 0 AND pickup_location_id != dropoff_location_id")
     legs = stage(
-        ranked_histogram(moving, ROUTE, minutes)
+        ranked_histogram(moving, ROUTE, "trip_duration_min")
         .where(F.col("value_count") >= min_trips)
         .groupBy(*ROUTE)
         .agg(quantile(0.5))

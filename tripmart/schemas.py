@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql.types import (
     DataType,
@@ -41,6 +42,9 @@ def columns_of(schema: StructType, names: Iterable[str]) -> StructType:
 TRIP_KEY = ("vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id")
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 
+# The last day on which the feed can have trips. It is the default horizon of rules and layouts.
+LAST_TRIP_DATE = date(2019, 12, 31)
+
 TRIP_MEASURES = schema_of(
     passenger_count=INT,
     trip_distance=DOUBLE,

@@ -7,13 +7,14 @@ each column stands. Values stay text, so that files can never conflict over a ty
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmart.functions.parsing import header_names, is_blank, split_fields, unquote
+from tripmart.functions.parsing import field_value, has_content, header_names, split_fields
+from tripmart.functions.quoting import identifier, text_literal
 from tripmart.operators.joins import join_lookup
 from tripmart.schemas import LINEAGE
 from tripmart.sources.scratch import stage
@@ -38,35 +39,34 @@ def read_drifting_csv(spark: SparkSession, folder: str) -> DataFrame:
     width = 1 + max((position for _, position in last_positions), default=0)
 
     # With one column left unread, Spark takes lines of any length without its slow error path.
-    positions = ", ".join(f"_{position} string" for position in range(width + 1))
-    lines = spark.read.csv(folder, positions, header=True, escape='"', recursiveFileLookup=True).select(
-        F.array(*(f"_{position}" for position in range(width))).alias("fields"),
-        F.col("_metadata.file_path").alias("source_path"),
+    slots = [f"_{position}" for position in range(width + 1)]
+    lines = spark.read.csv(
+        folder, ", ".join(f"{slot} STRING" for slot in slots), header=True, escape='"', recursiveFileLookup=True
+    ).selectExpr(f"array({', '.join(slots[:-1])}) AS fields", "_metadata.file_path AS source_path")
+    described = headers.withColumn("source_file", _file_name("source_path"))
+    return _with_layout(lines, described, ["source_path"], names).selectExpr(
+        *_named_fields(names), "source_path", "source_file"
     )
-    described = headers.withColumn("source_file", _file_name(F.col("source_path")))
-    return _name_fields(_with_layout(lines, described, ["source_path"], names), names, ["source_path", "source_file"])
 
 
 def parse_csv_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The columns ``names`` of a table of lines, read as ``read_drifting_csv`` reads files."""
-    data = (
-        _with_layout(lines.where(~is_blank(F.col("line_text"))), stage(line_headers(lines)), FILE_KEY, names)
-        .where(F.col("line_no") > F.col("header_line_no"))
-        .withColumn("fields", split_fields(F.col("line_text")))
+    return (
+        _with_layout(lines.where(has_content("line_text")), stage(line_headers(lines)), FILE_KEY, names)
+        .where("line_no > header_line_no")
+        .withColumn("fields", split_fields("line_text"))
+        .selectExpr(*_named_fields(names), *FILE_KEY)
+        .withColumns({name: field_value(identifier(name)) for name in names})
     )
-    return _name_fields(data, names, FILE_KEY, lambda field: F.nullif(unquote(field), F.lit("")))
-
-
-def first_lines(lines: DataFrame) -> DataFrame:
-    """The header row of each file in a table of lines."""
-    starts = lines.groupBy(*FILE_KEY).agg(F.min("line_no").alias("line_no"))
-    return lines.join(starts, [*FILE_KEY, "line_no"], "left_semi")
 
 
 def line_headers(lines: DataFrame) -> DataFrame:
     """Per file in a table of lines, ``header_line_no`` and the array of names in its ``header``."""
-    return first_lines(lines).select(
-        *FILE_KEY, F.col("line_no").alias("header_line_no"), header_names(F.col("line_text")).alias("header")
+    starts = lines.groupBy(*FILE_KEY).agg(F.min("line_no").alias("line_no"))
+    return (
+        lines.join(starts, [*FILE_KEY, "line_no"], "left_semi")
+        .select(*FILE_KEY, F.col("line_no").alias("header_line_no"), split_fields("line_text").alias("header"))
+        .withColumn("header", header_names("header"))
     )
 
 
@@ -83,38 +83,34 @@ def _file_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The first non-blank line of each file. Only the first split of a large file can hold it."""
     return (
         spark.read.text(folder, recursiveFileLookup=True)
-        .where((F.col("_metadata.file_block_start") == 0) & ~is_blank(F.col("value")))
-        .select("value", F.col("_metadata.file_path").alias("source_path"), F.monotonically_increasing_id().alias("no"))
+        .where("_metadata.file_block_start = 0")
+        .where(has_content("value"))
+        .selectExpr("value", "_metadata.file_path AS source_path", "monotonically_increasing_id() AS position")
         .groupBy("source_path")
-        .agg(header_names(F.min_by("value", "no")).alias("header"))
+        .agg(F.expr("min_by(value, position) AS header"))
+        .withColumn("header", split_fields("header"))
+        .withColumn("header", header_names("header"))
     )
 
 
-def _file_name(uri: Column) -> Column:
+def _file_name(uri: str) -> Column:
     """A file's name without folders. The pieces in a folder ``source_file=NAME`` all go by NAME."""
-    path = _unescape(uri)
-    whole_file = F.regexp_extract(path, r".*/source_file=([^/]+)/", 1)
-    return F.substring_index(F.when(whole_file != "", _unescape(whole_file)).otherwise(path), "/", -1)
 
+    def unescaped(text: str) -> str:
+        return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
 
-def _unescape(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    path = unescaped(uri)
+    whole_file = f"nullif(regexp_extract({path}, '.*/source_file=([^/]+)/'), '')"
+    return F.expr(f"substring_index(coalesce({unescaped(whole_file)}, {path}), '/', -1)")
 
 
 def _with_layout(lines: DataFrame, headers: DataFrame, file_key: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Give each line the ``layout`` of its file: the position of each name, or -1."""
-    layout = F.array(*(F.array_position("header", name) - 1 for name in names)).cast("array<int>")
-    return join_lookup(lines, headers.withColumn("layout", layout).drop("header"), file_key, how="inner")
-
-
-def _name_fields(
-    lines: DataFrame,
-    names: Sequence[str],
-    lineage: Sequence[str],
-    decode: Callable[[Column], Column] = lambda field: field,
-) -> DataFrame:
-    values = [
-        decode(F.get("fields", F.get("layout", index))).alias(f"delivered_{name}" if name in _RESERVED_NAMES else name)
-        for index, name in enumerate(names)
-    ]
-    return lines.select(*values, *lineage)
+    positions = ", ".join(f"array_position(header, {text_literal(name)}) - 1" for name in names)
+    layouts = headers.withColumn("layout", F.expr(f"CAST(array({positions}) AS ARRAY<INT>)")).drop("header")
+    return join_lookup(lines, layouts, file_key, how="inner")
+
+
+def _named_fields(names: Sequence[str]) -> list[str]:
+    columns = (f"delivered_{name}" if name in _RESERVED_NAMES else name for name in names)
+    return [f"get(fields, layout[{index}]) AS {identifier(column)}" for index, column in enumerate(columns)]

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,7 +22,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     store, location = _locate(spark, folder)
     if not store.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in store.listStatus(location))
+    entries = store.listStatus(location)
+    return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path fits the glob ``pattern``."""
+    store, location = _locate(spark, pattern)
+    return bool(store.globStatus(location))
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:

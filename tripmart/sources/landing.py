@@ -8,6 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.quoting import identifier
 from tripmart.operators.keys import position_in_partition
 from tripmart.parallel import for_each
 from tripmart.sources import files
@@ -49,12 +50,11 @@ def land_lookup_files(spark: SparkSession, lookups: Mapping[str, DataFrame], fol
 def _write_crlf_csv(rows: DataFrame, path: str) -> None:
     """CSV with upper-case names and CRLF. Spark's writer would also change line breaks in values."""
     header = ",".join(rows.columns).upper() + CRLF
-    record = F.concat_ws(",", *(_as_field(F.col(name)) for name in rows.columns))
-    text = F.concat(F.when(position_in_partition() == 0, header).otherwise(""), record)
+    record = F.concat_ws(",", *map(_as_field, rows.columns))
+    text = F.concat(F.when(position_in_partition() == 1, header).otherwise(""), record)
     rows.select(text).write.option("maxRecordsPerFile", 0).text(path, lineSep=CRLF)
 
 
-def _as_field(value: Column) -> Column:
-    text = F.coalesce(value.cast("string"), F.lit(""))
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+def _as_field(column: str) -> Column:
+    text = f"coalesce(CAST({identifier(column)} AS STRING), '')"
+    return F.expr(rf"""if({text} RLIKE r'[",\r\n]', '"' || replace({text}, '"', '""') || '"', {text})""")

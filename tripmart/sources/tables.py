@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.functions.times import period_start
-from tripmart.schemas import DATE, schema_of
+from tripmart.schemas import DATE, LAST_TRIP_DATE, schema_of
 from tripmart.sources import files
 from tripmart.sources.records import from_records
 
@@ -85,7 +85,7 @@ class Table:
 
     def empty_partition(self, value: Any) -> None:
         """Overwrite one partition with no rows, which a dynamic overwrite cannot do."""
-        if not any(name.startswith(f"{self.partition}=") for name in files.list_names(self.spark, self.path)):
+        if not files.any_match(self.spark, f"{self.path}/{self.partition}=*"):
             return
         table = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static").parquet(self.path)
         self.spark.sql(
@@ -111,22 +111,36 @@ class Table:
 
 
 @dataclass(frozen=True)
-class DatedTable:
-    """A table partitioned by the day, week or month of a date, so that updates rewrite few files.
+class Periods:
+    """How dates are cut into partitions. It is part of a table's layout; to change it, overwrite the table.
 
-    A period is named by its first day, and undated rows form the period ``None``. Choose the
-    ``grain`` by volume: a finer one rewrites less per update but makes more folders.
+    A period is named by its first day. Choose the ``grain`` by volume: a finer one rewrites less per
+    update but makes more folders. Undated rows share the period ``None`` with those past the
+    ``horizon``, so that runaway clocks do not scatter tiny folders over decades.
     """
 
+    grain: str = "month"
+    horizon: date = LAST_TRIP_DATE
+
+    def of(self, column: str) -> Column:
+        """The period of the date or time in ``column``."""
+        day = f"CAST({column} AS DATE)"
+        return period_start(f"if({day} <= DATE '{self.horizon}', {day}, NULL)", self.grain)
+
+
+@dataclass(frozen=True)
+class DatedTable:
+    """A table partitioned by the period of a date, so that an update rewrites few files."""
+
     spark: SparkSession
     path: str
     schema: StructType
-    grain: str = "month"
+    periods: Periods = Periods()
     date_column: str = "trip_date"
 
     def period(self) -> Column:
         """The period that a row belongs to."""
-        return period_start(F.col(self.date_column).cast("date"), self.grain)
+        return self.periods.of(self.date_column)
 
     def periods_of(self, rows: DataFrame) -> set[date | None]:
         """The periods that ``rows`` fall in; the calendar bounds their number."""

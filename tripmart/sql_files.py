@@ -1,16 +1,15 @@
 """Load the DuckDB statements that say what a query returns.
 
 Each package keeps them in its ``sql`` folder, one file per result, and the tests compare the Spark
-queries with them. A first line ``-- uses: plans.silver_trips, ...`` names other statements, which
-are put in front as common table expressions.
+queries with them. A line ``-- uses: plans.silver_trips, ...`` names other statements, which are put
+in front as common table expressions; ``raw_trips=plans.csv_rows`` lets one stand in for a table.
 """
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
-_USES = "-- uses:"
-
 
 def load_sql(name: str) -> str:
     """The self-contained statement for ``name``, written ``package.result``."""
@@ -23,19 +22,17 @@ def with_dependencies(statement: str) -> str:
     _gather(statement, used)
     if not used:
         return statement
-    tables = ",\n".join(f"{name.split('.')[1]} AS (\n{text})" for name, text in used.items())
+    tables = ",\n".join(f"{table} AS (\n{text})" for table, text in used.items())
     return f"WITH {tables}\nSELECT * FROM (\n{statement})"
 
 
 def _gather(statement: str, used: dict[str, str]) -> None:
-    first_line = statement.partition("\n")[0]
-    if not first_line.startswith(_USES):
-        return
-    for name in first_line.removeprefix(_USES).replace(",", " ").split():
-        if name not in used:
+    listed = " ".join(re.findall(r"^-- uses:(.*)", statement, re.MULTILINE))
+    for alias, name, result in re.findall(r"(?:(\w+)=)?(\w+\.(\w+))", listed):
+        if (alias or result) not in used:
             text = _read(name)
             _gather(text, used)
-            used[name] = text
+            used[alias or result] = text
 
 
 def _read(name: str) -> str:

@@ -96,7 +96,7 @@ class FactEnricher(IncrementalJob):
         """Write the increment to a partition of its own, which a repeat overwrites."""
         self._table().replace_partitions(
             self.rules.passing(trip_copies(rows))
-            .withColumns({"date_key": date_key(F.col("trip_date")), "increment": F.lit(increment)})
+            .withColumns({"date_key": date_key("trip_date"), "increment": F.lit(increment)})
             .transform(with_vendor, self.dim_vendor, "vendor_sk", "vendor_name")
             .transform(with_both_zones, self.dim_taxi_zone)
         )

@@ -20,7 +20,7 @@ from tripmart.plans.silver import FIRST_LOAD, SORT_KEY, trip_copies, with_derive
 from tripmart.schemas import BIGINT, GOLD, SILVER_TRIPS, TEXT, TRIP_KEY, WALL_CLOCK, columns_of, schema_of
 from tripmart.sources.releases import ReleasedTable
 from tripmart.sources.scratch import stage
-from tripmart.sources.tables import DatedTable, is_among
+from tripmart.sources.tables import DatedTable, Periods, is_among
 from tripmart.streaming.feed import IncrementalJob
 
 DEMAND_WINDOWS = schema_of(borough=TEXT, window_start=WALL_CLOCK, window_end=WALL_CLOCK, trip_count=BIGINT)
@@ -30,7 +30,7 @@ DEMAND_WINDOWS = schema_of(borough=TEXT, window_start=WALL_CLOCK, window_end=WAL
 class SilverUpserter(IncrementalJob):
     """Keep one row per trip, with the number of copies seen. The earliest load wins, not the first to arrive."""
 
-    grain: str = "month"
+    periods: Periods = Periods()
 
     def add(self, rows: DataFrame, increment: int) -> None:
         """Let the increment's rows compete with the stored trips of the periods that they fall in."""
@@ -45,7 +45,7 @@ class SilverUpserter(IncrementalJob):
 
     def _table(self) -> DatedTable:
         schema = schema_of(SILVER_TRIPS, copy_count=BIGINT, increment=BIGINT)
-        return DatedTable(self.spark, f"{self.root}/trips", schema, self.grain)
+        return DatedTable(self.spark, f"{self.root}/trips", schema, self.periods)
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class SummaryUpdater(IncrementalJob):
     """Keep the daily zone summary of the valid trips current."""
 
     rules: RowRules = STANDARD_RULES
-    grain: str = "month"
+    periods: Periods = Periods()
 
     @property
     def summary(self) -> ReleasedTable:
@@ -66,7 +66,7 @@ class SummaryUpdater(IncrementalJob):
         Counting those again costs less than the merge that has just rewritten them. It withdraws a
         displaced copy without subtracting, which NaN would not allow, and drops emptied groups.
         """
-        trips = DatedTable(self.spark, f"{self.root}/trips", SILVER_TRIPS, self.grain)
+        trips = DatedTable(self.spark, f"{self.root}/trips", SILVER_TRIPS, self.periods)
         periods = upsert_trips(trips, rows)
         recounted = (
             self.rules.passing(trips.read(periods))
@@ -85,12 +85,12 @@ class DemandWatcher(IncrementalJob):
     length: str = "60 minutes"
     slide: str = "15 minutes"
     horizon: date = STANDARD_RULES.horizon
-    grain: str = "month"
+    periods: Periods = Periods()
 
     def add(self, rows: DataFrame, increment: int) -> None:
         """Find the trips that no earlier increment had, remember them, and add them to their windows."""
         seen_schema = schema_of(columns_of(SILVER_TRIPS, TRIP_KEY), increment=BIGINT)
-        seen = DatedTable(self.spark, f"{self.root}/seen", seen_schema, self.grain, "pickup_datetime")
+        seen = DatedTable(self.spark, f"{self.root}/seen", seen_schema, self.periods, "pickup_datetime")
         keys = trip_copies(rows).where(F.col("trip_date") <= self.horizon).select(*TRIP_KEY)
         earlier = seen.read(seen.periods_of(keys)).where(F.col("increment") < increment)
         new_trips = stage(join_unique(keys.distinct(), earlier, TRIP_KEY, "left_anti"))
@@ -120,7 +120,7 @@ class DemandWatcher(IncrementalJob):
 
     def _windows(self) -> DatedTable:
         schema = schema_of(DEMAND_WINDOWS, increment=BIGINT)
-        return DatedTable(self.spark, f"{self.root}/windows", schema, self.grain, "window_start")
+        return DatedTable(self.spark, f"{self.root}/windows", schema, self.periods, "window_start")
 
 
 def _added_once(count: str, increment: int) -> Column:
