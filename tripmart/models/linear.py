@@ -57,10 +57,10 @@ class LinearModel:
         return F.expr(" + ".join(f"double('{weight}') * {_as_number(term)}" for term, weight in self.weights.items()))
 
 
-def common_values(rows: DataFrame, column: str, most: int = 16) -> list[str]:
+def common_values(rows: DataFrame, column: str, most: int = 16, row_weight: str = "1") -> list[str]:
     """A condition for each of the commonest ids in ``column``. Any other id gets the shared baseline."""
-    counts = rows.dropna(subset=[column]).groupBy(column).count().orderBy(F.desc("count"), column)
-    return [f"{column} = {row[column]}" for row in counts.take(most)]
+    counts = rows.dropna(subset=[column]).groupBy(column).agg(F.expr(f"sum({row_weight}) AS weight"))
+    return [f"{column} = {row[column]}" for row in counts.orderBy(F.desc("weight"), column).take(most)]
 
 
 def _as_number(term: str) -> str:

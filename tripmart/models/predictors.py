@@ -123,10 +123,10 @@ class TipPredictor(Predictor):
         return known.withColumn("tipped", F.expr("tip_amount > 0"))
 
     def fit(self, training: DataFrame) -> LinearModel:
-        """Count equal trips first, so that the iterations run over counts instead of trips."""
-        cells = stage(training.groupBy(*self.inputs, "tipped").count())
-        terms = [term for column in self.inputs for term in common_values(training, column)]
-        return LinearModel.fit(cells, "tipped", terms, family="binomial", row_weight="count")
+        """Fit the tipped share of each kind of trip, so that the iterations need not reread the trips."""
+        kinds = stage(training.groupBy(*self.inputs).agg(F.expr("avg(int(tipped)) AS share"), F.expr("count(*) AS trips")))
+        terms = [term for column in self.inputs for term in common_values(kinds, column, row_weight="trips")]
+        return LinearModel.fit(kinds, "share", terms, family="binomial", row_weight="trips")
 
     def predict(self, model: LinearModel) -> Column:
         return 1 / (1 + F.exp(-model.score()))

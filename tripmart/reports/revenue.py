@@ -81,7 +81,7 @@ def rolling_zone_revenue(trips: DataFrame) -> DataFrame:
         "pickup_location_id",
         "trip_date",
         "revenue",
-        F.sum("trips").over(this_week).alias("trips_7d"),
+        F.expr(f"sum(trips) OVER ({this_week}) AS trips_7d"),
         F.zeroifnull(rounded_sum("amount", over=this_week)).alias("revenue_7d"),
         F.zeroifnull(rounded_sum("amount", over=prior_week)).alias("prior_revenue_7d"),
     ).withColumn("week_ratio", F.try_divide("revenue_7d", "prior_revenue_7d"))
