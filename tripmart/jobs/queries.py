@@ -88,7 +88,7 @@ def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_clean_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact of all trips, then replace it with that of the valid ones under the same keys."""
     mart, star = Mart(spark, data_dir), Star(spark, scratch_folder(spark, "star"))
-    trips, _ = together(spark, lambda: stage(mart.silver_trips), lambda: gold.store_dimensions(star, mart.dimension))
+    trips, _ = together(spark, lambda: stage(mart.lean_silver_trips), lambda: gold.store_dimensions(star, mart.dimension))
     gold.store_trip_fact(star, trips)
     gold.store_trip_fact(star, STANDARD_RULES.passing(trips))
     return star.read("fact_trips")
@@ -184,7 +184,7 @@ def lakehouse_with_silver(mart: Mart) -> Lakehouse:
 def published_star(mart: Mart) -> Star:
     """A freshly stored star schema whose facts and dates come from the valid trips only."""
     star = Star(mart.spark, scratch_folder(mart.spark, "star"))
-    trips, _ = together(mart.spark, lambda: stage(mart.valid_trips), lambda: gold.store_dimensions(star, mart.dimension))
+    trips, _ = together(mart.spark, lambda: stage(mart.lean_valid_trips), lambda: gold.store_dimensions(star, mart.dimension))
     gold.store_facts(star, trips)
     return star
 

@@ -14,30 +14,30 @@ from tripmart.sources.scratch import scratch_folder
 
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted fares of the trips after the training months."""
-    return FarePredictor().train_and_score(Mart(spark, data_dir).valid_trips, scratch_folder(spark, "fare_model"))
+    return FarePredictor().train_and_score(Mart(spark, data_dir).lean_valid_trips, scratch_folder(spark, "fare_model"))
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual minutes of the trips after the training months, and those predicted at pickup."""
-    trips = Mart(spark, data_dir).valid_trips
+    trips = Mart(spark, data_dir).lean_valid_trips
     return DurationPredictor().train_and_score(trips, scratch_folder(spark, "duration_model"))
 
 
 def tip_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each trip after the training months was tipped, and how likely that was."""
-    return TipPredictor().train_and_score(Mart(spark, data_dir).valid_trips, scratch_folder(spark, "tip_model"))
+    return TipPredictor().train_and_score(Mart(spark, data_dir).lean_valid_trips, scratch_folder(spark, "tip_model"))
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trips per pickup location in May 2019, forecast from January to April."""
-    return forecast_demand(Mart(spark, data_dir).valid_trips)
+    return forecast_demand(Mart(spark, data_dir).lean_valid_trips)
 
 
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup locations in four groups, by the hours at which their trips begin."""
-    return cluster_zones(Mart(spark, data_dir).valid_trips)
+    return cluster_zones(Mart(spark, data_dir).lean_valid_trips)
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each published trip is, and in which respect."""
-    return anomaly_scores(Mart(spark, data_dir).valid_trips)
+    return anomaly_scores(Mart(spark, data_dir).lean_valid_trips)

@@ -28,15 +28,16 @@ def cluster_zones(trips: DataFrame, clusters: int = 4, min_trips: int = 20, star
     """Each profiled location with its k-means cluster and its distance from that cluster's centre.
 
     K-means can settle in a poor spot or lose a cluster, so the best of several ``starts`` is kept.
-    Clusters are numbered from 1 by their smallest location id.
+    Clusters are numbered from 1 by their smallest location id, and never outnumber distinct profiles.
     """
     profiles = stage(hourly_profiles(trips, min_trips)).withColumn("features", array_to_vector(F.col("shares")))
-    if profiles.isEmpty():
+    clusters = min(clusters, profiles.select("shares").distinct().count())
+    if clusters <= 1:
         return profiles.selectExpr("pickup_location_id", "trip_count", "1 AS cluster_no", "0D AS centre_distance")
 
     def fit(seed: int) -> tuple[KMeansModel, list[int]]:
         """A converged model, and its non-empty clusters in the order of their numbers."""
-        model = KMeans(k=clusters, seed=seed, maxIter=500, tol=1e-9).fit(profiles)
+        model = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=500, tol=1e-9).fit(profiles)
         firsts = model.transform(profiles).groupBy("prediction").min("pickup_location_id").collect()
         return model, [cluster for cluster, _ in sorted(firsts, key=lambda row: row[1])]
 

@@ -1,53 +1,60 @@
 """Connected components by randomized contraction.
 
 In each pass every node joins the neighbour that comes first in a fresh pseudo-random order, and the
-graph shrinks to the links between the groups so formed. A constant share of the nodes goes each
-time, so even one long chain takes a logarithmic number of passes over ever smaller tables. See
+graph shrinks to the links between the groups so formed. A star collapses at once, and even one long
+chain takes only a logarithmic number of passes over ever smaller tables. The idea follows
 Bögeholz, Brand and Todor, "In-database connected component analysis", 2020.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import join_lookup
 from tripmart.sources.scratch import stage
 
+_HOPS = 4
+
 
-def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node that the edges ``src``, ``dst`` link to another.
 
     A component goes by the id of one of its nodes.
     """
-    edges = stage(
-        edges.where(F.col("src") != F.col("dst"))
-        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        .distinct()
-    )
-    if edges.isEmpty():
-        return edges.toDF("node", "component").limit(0)
-    groups = stage(_group_with_neighbours(edges, seed))
-    contracted = _rename(_rename(edges, "src", groups), "dst", groups)
-    return stage(_rename(groups, "component", connected_components(contracted, seed + 1)))
+    passes: list[DataFrame] = []
+    while not (edges := stage(_proper_edges(edges))).isEmpty():
+        passes.append(stage(_group_with_neighbours(edges, seed=len(passes))))
+        edges = _rename(_rename(edges, "src", passes[-1]), "dst", passes[-1])
+    if not passes:
+        return edges.toDF("node", "component")
+    return stage(reduce(lambda groups, coarser: _rename(groups, "component", coarser), passes))
+
+
+def _proper_edges(edges: DataFrame) -> DataFrame:
+    return edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
 def _group_with_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Point each node at the first of itself and its neighbours, then follow the pointers onward."""
-    ends = F.array("src", "dst")
+    """Point each node at its first neighbour, and follow the pointers for a few hops.
+
+    They soon lead to two nodes that point at each other, the smaller of which names the group.
+    """
     pointers = (
-        edges.select(F.explode(ends).alias("node"), "src", "dst")
-        .select("node", F.explode(ends).alias("choice"))
+        edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
         .groupBy("node")
-        .agg(F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("component"))
+        .agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS component"))
     )
     groups = pointers
-    for _ in range(3):
-        groups = _rename(groups, "component", pointers)
-    return groups
+    for _ in range(_HOPS):
+        groups = _rename(groups.selectExpr("node", "component", "component AS previous"), "component", pointers)
+    return groups.selectExpr("node", "least(previous, component) AS component")
 
 
 def _rename(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace each node in ``column`` by its component, if it has one."""
-    new_names = components.select(F.col("node").alias(column), F.col("component").alias("_new_name"))
-    return join_lookup(rows, new_names, [column]).withColumn(column, F.coalesce("_new_name", column)).drop("_new_name")
+    new_names = components.selectExpr(f"node AS {column}", "component AS _new_name")
+    renamed = (f"coalesce(_new_name, {name}) AS {name}" if name == column else name for name in rows.columns)
+    return join_lookup(rows, new_names, [column]).selectExpr(*renamed)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.plans import dimensions
 from tripmart.plans.rules import STANDARD_RULES
-from tripmart.plans.silver import clean_lookup, clean_trips, trip_copies
+from tripmart.plans.silver import FIRST_LOAD_LEAN, clean_lookup, clean_trips, trip_copies
 from tripmart.schemas import RAW_LOOKUPS, RAW_TRIPS, TRIP_FILE_LINES
 
 SOURCE_SCHEMAS = {"raw_trips": RAW_TRIPS, "trip_file_lines": TRIP_FILE_LINES, **RAW_LOOKUPS}
@@ -64,6 +64,16 @@ class Mart:
         """The silver trips that pass every row rule."""
         return STANDARD_RULES.passing(self.silver_trips)
 
+    @cached_property
+    def lean_silver_trips(self) -> DataFrame:
+        """The silver trips without batch and file, which makes their shuffle lighter."""
+        return clean_trips(self.raw_trips, prefer=FIRST_LOAD_LEAN)
+
+    @cached_property
+    def lean_valid_trips(self) -> DataFrame:
+        """The valid trips without batch and file."""
+        return STANDARD_RULES.passing(self.lean_silver_trips)
+
     @cached_property
     def zones(self) -> DataFrame:
         """The cleaned zones, for reports that need names but no surrogate keys."""

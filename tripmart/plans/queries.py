@@ -19,7 +19,7 @@ def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_trips_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver trips from the lines of drifting CSV files; unreadable values become null."""
     text_rows = parse_csv_lines(Mart(spark, data_dir).source("trip_file_lines"), DELIVERED_TRIP.names)
-    return clean_trips(text_rows, prefer=FIRST_BATCH).drop("loaded_at")
+    return clean_trips(text_rows, prefer=FIRST_BATCH)
 
 
 def silver_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,15 +66,15 @@ def dim_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fact per silver trip, bad trips included, keyed to the vendor version of its date."""
     mart = Mart(spark, data_dir)
-    return facts.fact_trips(mart.silver_trips, mart.dimension)
+    return facts.fact_trips(mart.lean_silver_trips, mart.dimension)
 
 
 def daily_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver trips and their revenue per day and pickup location."""
-    return facts.daily_zone_summary(Mart(spark, data_dir).silver_trips)
+    return facts.daily_zone_summary(Mart(spark, data_dir).lean_silver_trips)
 
 
 def trips_denormalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated trips with vendor, zone, rate and payment names."""
     mart = Mart(spark, data_dir)
-    return facts.denormalize(mart.valid_trips, mart.dimension)
+    return facts.denormalize(mart.lean_valid_trips, mart.dimension)

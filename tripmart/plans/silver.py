@@ -21,6 +21,8 @@ SORT_KEY = ("pickup_datetime", *(name for name in TRIP_KEY if name != "pickup_da
 FIRST_LOAD = ("loaded_at", *TRIP_VALUES, "batch_id", "source_file")
 # The same choice among copies that have no load time yet, as batches are loaded in ascending order.
 FIRST_BATCH = ("batch_id", *TRIP_VALUES, "source_file")
+# The same choice for consumers that need neither batch nor file, which are a third of a row's bytes.
+FIRST_LOAD_LEAN = ("loaded_at", *TRIP_VALUES)
 
 # How the legacy columns fill the current ones.
 REPAIRS = {
@@ -53,8 +55,9 @@ def trip_copies(bronze: DataFrame) -> DataFrame:
 
 
 def first_copies(trips: DataFrame, prefer: Sequence[str] = FIRST_LOAD) -> DataFrame:
-    """Silver trips from conformed rows, in a single shuffle."""
-    return with_derived_columns(keep_first(trips.selectExpr(*CONFORMED_TRIP.names), SORT_KEY, prefer))
+    """Silver trips from conformed rows, in one shuffle. Lineage that ``prefer`` omits is left out."""
+    kept = (name for name in CONFORMED_TRIP.names if name in (*TRIP_KEY, *prefer))
+    return with_derived_columns(keep_first(trips.selectExpr(*kept), SORT_KEY, prefer))
 
 
 def clean_trips(bronze: DataFrame, prefer: Sequence[str] = FIRST_LOAD) -> DataFrame:
@@ -84,4 +87,4 @@ def clean_lookup(name: str, bronze: DataFrame) -> DataFrame:
     """The lookup ``name`` typed and trimmed, with the smallest row of each key."""
     cleaning = LOOKUP_CLEANING[name]
     typed = conform(bronze.withColumnsRenamed(dict(cleaning.renamed)), SILVER_LOOKUPS[name])
-    return keep_first(typed.withColumns({column: F.trim(column) for column in cleaning.trimmed}), cleaning.keys)
+    return keep_first(typed.withColumns({column: F.expr(f"trim({column})") for column in cleaning.trimmed}), cleaning.keys)

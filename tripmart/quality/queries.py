@@ -43,7 +43,7 @@ def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of facts that share day, vendor version and pickup zone, a coarse sign of repeats."""
     mart = Mart(spark, data_dir)
     facts = (
-        mart.silver_trips.withColumn("date_key", date_key("trip_date"))
+        mart.lean_silver_trips.withColumn("date_key", date_key("trip_date"))
         .transform(with_vendor, mart.dimension("dim_vendor"), "vendor_sk")
         .transform(with_zone, mart.dimension("dim_taxi_zone"), "pickup")
     )
@@ -81,7 +81,7 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in published trips that no lookup lists; such trips drop out of reports."""
     mart = Mart(spark, data_dir)
     lookups = {name: mart.source(name) for name, _ in audits.FOREIGN_KEYS.values()}
-    return audits.orphan_keys(mart.valid_trips, lookups)
+    return audits.orphan_keys(mart.lean_valid_trips, lookups)
 
 
 def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +113,12 @@ def vendor_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors ranked by bad trips, with their repeats and the longest gap in their feed."""
     mart = Mart(spark, data_dir)
-    return vendors.vendor_scorecard(mart.raw_trips, mart.silver_trips, mart.vendor_versions)
+    return vendors.vendor_scorecard(mart.raw_trips, mart.lean_silver_trips, mart.vendor_versions)
 
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published trips that cost over three times the median of their route."""
-    return outliers.overpriced_trips(Mart(spark, data_dir).valid_trips)
+    return outliers.overpriced_trips(Mart(spark, data_dir).lean_valid_trips)
 
 
 def near_duplicate_trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,40 +12,40 @@ from tripmart.sources.tables import Table
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, passengers and revenue in total, and the mean fare, distance and tip."""
-    return dashboard.kpi_summary(Mart(spark, data_dir).valid_trips)
+    return dashboard.kpi_summary(Mart(spark, data_dir).lean_valid_trips)
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per day."""
-    return dashboard.daily_revenue(Mart(spark, data_dir).valid_trips)
+    return dashboard.daily_revenue(Mart(spark, data_dir).lean_valid_trips)
 
 
 def trips_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pickup borough."""
     mart = Mart(spark, data_dir)
-    return dashboard.trips_by_borough(mart.valid_trips, mart.zones)
+    return dashboard.trips_by_borough(mart.lean_valid_trips, mart.zones)
 
 
 def trips_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per way of paying."""
     mart = Mart(spark, data_dir)
-    return dashboard.trips_by_payment_type(mart.valid_trips, mart.lookup("payment_types"))
+    return dashboard.trips_by_payment_type(mart.lean_valid_trips, mart.lookup("payment_types"))
 
 
 def trips_by_time_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per time of day."""
-    return dashboard.trips_by_time_block(Mart(spark, data_dir).valid_trips)
+    return dashboard.trips_by_time_block(Mart(spark, data_dir).lean_valid_trips)
 
 
 def trips_by_fare_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per fare band."""
-    return dashboard.trips_by_fare_category(Mart(spark, data_dir).valid_trips)
+    return dashboard.trips_by_fare_category(Mart(spark, data_dir).lean_valid_trips)
 
 
 def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest pickup zones."""
     mart = Mart(spark, data_dir)
-    return dashboard.top_pickup_zones(mart.valid_trips, mart.zones)
+    return dashboard.top_pickup_zones(mart.lean_valid_trips, mart.zones)
 
 
 def vendor_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,57 +56,57 @@ def vendor_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most recent trips with vendor and zone names."""
     mart = Mart(spark, data_dir)
-    return dashboard.latest_trips(mart.valid_trips, mart.vendor_versions, mart.zones)
+    return dashboard.latest_trips(mart.lean_valid_trips, mart.vendor_versions, mart.zones)
 
 
 def vendor_revenue_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue under the name that a vendor had at the time."""
     mart = Mart(spark, data_dir)
-    return revenue.revenue_by_vendor_version(mart.valid_trips, mart.vendor_versions)
+    return revenue.revenue_by_vendor_version(mart.lean_valid_trips, mart.vendor_versions)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and tipping by month, borough and way of paying, with subtotals."""
     mart = Mart(spark, data_dir)
-    return revenue.revenue_rollup(mart.valid_trips, mart.zones, mart.lookup("payment_types"))
+    return revenue.revenue_rollup(mart.lean_valid_trips, mart.zones, mart.lookup("payment_types"))
 
 
 def zone_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pickup location's trailing week against the week before."""
-    return revenue.rolling_zone_revenue(Mart(spark, data_dir).valid_trips)
+    return revenue.rolling_zone_revenue(Mart(spark, data_dir).lean_valid_trips)
 
 
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand and traffic speed per borough and hour of the week."""
     mart = Mart(spark, data_dir)
-    return demand.weekday_hour_demand(mart.valid_trips, mart.zones)
+    return demand.weekday_hour_demand(mart.lean_valid_trips, mart.zones)
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most cabs on a trip at once, per borough and day."""
     mart = Mart(spark, data_dir)
-    return demand.peak_concurrent_trips(mart.valid_trips, mart.zones)
+    return demand.peak_concurrent_trips(mart.lean_valid_trips, mart.zones)
 
 
 def route_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, revenue and typical travel time of every route."""
-    return routes.route_statistics(Mart(spark, data_dir).valid_trips)
+    return routes.route_statistics(Mart(spark, data_dir).lean_valid_trips)
 
 
 def top_routes_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five busiest routes from each borough in each month."""
     mart = Mart(spark, data_dir)
-    return routes.top_routes_per_borough(mart.valid_trips, mart.zones)
+    return routes.top_routes_per_borough(mart.lean_valid_trips, mart.zones)
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations ranked by where cabs end up when they follow the flow of trips."""
-    return routes.flow_rank(Mart(spark, data_dir).valid_trips)
+    return routes.flow_rank(Mart(spark, data_dir).lean_valid_trips)
 
 
 def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Travel times between all connected locations, also those with too few direct trips."""
-    return routes.fastest_paths(Mart(spark, data_dir).valid_trips)
+    return routes.fastest_paths(Mart(spark, data_dir).lean_valid_trips)
 
 
 def vendor_name_families(spark: SparkSession, data_dir: str) -> DataFrame:

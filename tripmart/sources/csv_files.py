@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tripmart.functions.parsing import field_value, has_content, header_names, split_fields
 from tripmart.functions.quoting import identifier, text_literal
+from tripmart.operators.dedupe import keep_first
 from tripmart.operators.joins import join_lookup
 from tripmart.schemas import LINEAGE
 from tripmart.sources.scratch import stage
@@ -60,14 +61,16 @@ def parse_csv_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The first row of each file in a table of lines. Only lines that could be one are shuffled."""
+    latest_start = lines.groupBy(*FILE_KEY).agg(F.min("line_no").alias("start")).agg(F.max("start")).scalar()
+    return keep_first(lines.where(F.col("line_no") <= latest_start), FILE_KEY, prefer=["line_no"])
+
+
 def line_headers(lines: DataFrame) -> DataFrame:
     """Per file in a table of lines, ``header_line_no`` and the array of names in its ``header``."""
-    starts = lines.groupBy(*FILE_KEY).agg(F.min("line_no").alias("line_no"))
-    return (
-        lines.join(starts, [*FILE_KEY, "line_no"], "left_semi")
-        .select(*FILE_KEY, F.col("line_no").alias("header_line_no"), split_fields("line_text").alias("header"))
-        .withColumn("header", header_names("header"))
-    )
+    headers = first_lines(lines).select(*FILE_KEY, "line_no", split_fields("line_text").alias("header"))
+    return headers.withColumn("header", header_names("header")).withColumnRenamed("line_no", "header_line_no")
 
 
 def read_declared_csv(spark: SparkSession, path: str, schema: StructType, line_end: str = CRLF) -> DataFrame:

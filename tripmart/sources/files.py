@@ -44,6 +44,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     store.create(location, False).close()
 
 
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a working ``folder`` that this application has just created removed when it ends."""
+    store, location = _locate(spark, folder)
+    store.deleteOnExit(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to the new path ``target``, creating the folders above it."""
     store, origin = _locate(spark, source)

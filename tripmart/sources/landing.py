@@ -12,7 +12,7 @@ from tripmart.functions.quoting import identifier
 from tripmart.operators.keys import position_in_partition
 from tripmart.parallel import for_each
 from tripmart.sources import files
-from tripmart.sources.csv_files import CRLF, FILE_KEY
+from tripmart.sources.csv_files import CRLF, FILE_KEY, first_lines
 
 LINES_PER_PIECE = 500_000
 
@@ -22,12 +22,10 @@ def land_trip_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_
 
     A long file is cut into pieces that each begin with its header, so no task writes all of it.
     """
-    pieces = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
-    starts = pieces.groupBy(*FILE_KEY).agg(F.min("line_no").alias("line_no"), F.collect_set("piece").alias("pieces"))
+    piece = F.expr(f"line_no div {lines_per_piece}")
+    pieces = lines.withColumn("piece", piece)
     repeated_headers = (
-        pieces.join(starts, [*FILE_KEY, "line_no"])
-        .withColumn("piece", F.explode(F.array_remove("pieces", F.col("piece"))))
-        .drop("pieces")
+        pieces.select(*FILE_KEY, "piece").distinct().join(first_lines(lines), list(FILE_KEY)).where(F.col("piece") > piece)
     )
     (
         pieces.unionByName(repeated_headers)

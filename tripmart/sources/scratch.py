@@ -10,6 +10,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.sources import files
+
 _choosing_folder = threading.Lock()
 
 
@@ -22,11 +24,13 @@ def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage and read them back.
 
     This cuts the lineage in a way that survives lost executors, lets several consumers share one
-    computation, and gives the optimizer the true size of the result.
+    computation, and gives the optimizer the true size of the result. The files last as long as
+    the application.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
+    files.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
