@@ -19,26 +19,30 @@ _FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 
 def parse(text: str, kind: DataType) -> Column:
-    """``text`` as a value of ``kind``, ignoring outer spaces."""
+    """``text`` as a value of ``kind``, ignoring outer spaces.
+
+    The lambda trims once, and keeps Spark from fusing the parsing of a whole row into one generated
+    method, which would be too long for the JVM to compile.
+    """
     if isinstance(kind, StringType):
         return F.expr(text)
-    text, target = f"trim({text})", kind.simpleString()
-    if isinstance(kind, IntegralType):
-        return _parse_integer(text, target)
-    value = f"try_cast({text} AS {target})"
-    shape = _SHAPES.get(kind)
-    return F.expr(f"if({text} RLIKE r'{shape}', {value}, NULL)" if shape else value)
+    return F.expr(f"transform(array(trim({text})), bare -> {_typed('bare', kind)})[0]")
+
 
+def _typed(text: str, kind: DataType) -> str:
+    target = kind.simpleString()
+    if not isinstance(kind, IntegralType):
+        value = f"try_cast({text} AS {target})"
+        return f"if({text} RLIKE r'{_SHAPES[kind]}', {value}, NULL)" if kind in _SHAPES else value
 
-def _parse_integer(text: str, target: str) -> Column:
-    """Drop any fraction. Ids need all 64 bits, so the digits never pass through a double."""
+    # Any fraction is dropped. Ids need all 64 bits, so the digits never pass through a double.
     magnitude = f"abs(try_cast({text} AS DOUBLE))"
-    return F.expr(f"""CASE
+    return f"""CASE
         WHEN {text} RLIKE r'{_PLAIN_NUMERAL}' THEN try_cast(substring_index({text}, '.', 1) AS {target})
         WHEN {text} NOT RLIKE r'{_NUMERAL}' THEN NULL
         WHEN {magnitude} < 1 THEN CAST(0 AS {target})
         WHEN {magnitude} < 1e19 THEN try_cast(try_cast({text} AS DECIMAL(38, 19)) AS {target})
-    END""")
+    END"""
 
 
 def split_fields(line: str) -> Column:
@@ -46,9 +50,9 @@ def split_fields(line: str) -> Column:
     return F.expr(f"""if(contains({line}, '"'), regexp_extract_all(',' || {line}, r'{_FIELD}'), split({line}, ','))""")
 
 
-def field_value(field: str) -> Column:
-    """What a CSV ``field`` holds: no outer quotes, doubled inner quotes made single, and null if empty."""
-    return F.expr(f"""if({field} IN ('', '""'), NULL, {_unquoted(field)})""")
+def field_values(fields: str) -> Column:
+    """What CSV ``fields`` hold: no outer quotes, doubled inner quotes made single, and null if empty."""
+    return F.expr(f"""transform({fields}, field -> if(field IN ('', '""'), NULL, {_unquoted("field")}))""")
 
 
 def header_names(fields: str) -> Column:

@@ -126,7 +126,7 @@ def store_quarantine(
 ) -> None:
     """Replace the quarantined trips of these batches, also where none are left."""
     bad = rules.quarantined(trips.where(F.col("batch_id").isin(list(batch_ids))), run_time or utc_now())
-    lake.quarantine.replace_partitions(bad.hint("rebalance", "batch_id"), including=batch_ids)
+    lake.quarantine.replace_partitions(bad.hint("rebalance"), including=batch_ids)
 
 
 def reroute_changed_batches(lake: Lakehouse, rules: RowRules = STANDARD_RULES) -> list[str]:

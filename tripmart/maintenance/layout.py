@@ -16,9 +16,11 @@ from tripmart.plans.silver import SORT_KEY
 from tripmart.sources import files
 from tripmart.sources.releases import ReleasedTable
 from tripmart.sources.scratch import stage
-from tripmart.sources.tables import Table, is_among
+from tripmart.sources.tables import Table, gathered_by, is_among
 
 TARGET_FILE_BYTES = 128 * 2**20
+# A table too small to give every core a full file gets smaller ones, down to this size.
+SMALLEST_FILE_BYTES = 4 * 2**20
 
 
 def export_changed_partitions(rows: DataFrame, export: Table) -> DataFrame:
@@ -45,7 +47,7 @@ def export_changed_partitions(rows: DataFrame, export: Table) -> DataFrame:
 
     changed = [row[partition] for row in plan.where(F.col("export_action") != "UNCHANGED").collect()]
     if changed:
-        export.replace_partitions(rows.where(is_among(F.col(partition), changed)).hint("rebalance", partition), changed)
+        export.replace_partitions(gathered_by(rows.where(is_among(F.col(partition), changed)), partition), changed)
 
     return join_unique(plan, fingerprints(export.read_or_empty(), "after"), [partition]).select(
         partition, *(F.zeroifnull(name).alias(name) for name in ("rows_before", "rows_after")), "export_action"
@@ -60,7 +62,9 @@ def compact_by_date(scattered: Table, compacted: ReleasedTable, target_file_byte
     """
     trips = scattered.read()
     order = ("trip_date", *SORT_KEY)
-    file_count = max(1, math.ceil(files.size_in_bytes(scattered.spark, scattered.path) / target_file_bytes))
+    size = files.size_in_bytes(scattered.spark, scattered.path)
+    busy_cores = min(scattered.spark.sparkContext.defaultParallelism, size // SMALLEST_FILE_BYTES)
+    file_count = max(1, busy_cores, math.ceil(size / target_file_bytes))
     with compacted.release() as folder:
         rewritten = compacted.table_in(folder)
         rewritten.overwrite(trips.repartitionByRange(file_count, *order).sortWithinPartitions(*order))

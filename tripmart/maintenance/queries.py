@@ -24,7 +24,7 @@ from tripmart.schemas import BIGINT, DATE, GOLD, SILVER_TRIPS, schema_of
 from tripmart.sources.records import from_records
 from tripmart.sources.releases import ReleasedTable
 from tripmart.sources.scratch import scratch_folder, stage
-from tripmart.sources.tables import DatedTable, Table
+from tripmart.sources.tables import DatedTable, Table, gathered_by
 
 CHANGES_KNOWN_BEFORE = date(2019, 3, 1)
 EXPORTED_LOADS_BEFORE = date(2019, 5, 1)
@@ -91,7 +91,7 @@ def export_changed_partitions(spark: SparkSession, data_dir: str, loaded_before:
     """Export by trip date the valid trips loaded before a day, then bring that export up to date."""
     trips = stage(Mart(spark, data_dir).valid_trips)
     export = Table(spark, scratch_folder(spark, "export"), SILVER_TRIPS, "trip_date")
-    export.overwrite(trips.where(F.col("loaded_at").cast("date") < loaded_before).hint("rebalance", "trip_date"))
+    export.overwrite(gathered_by(trips.where(F.col("loaded_at").cast("date") < loaded_before), "trip_date"))
     return layout.export_changed_partitions(trips, export)
 
 
@@ -99,7 +99,7 @@ def fact_compact_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid trips as daily loads leave them, compact them, and compare the files per month."""
     scattered = Table(spark, scratch_folder(spark, "loads"), schema_of(SILVER_TRIPS, load_date=DATE), "load_date")
     loads = Mart(spark, data_dir).valid_trips.withColumn("load_date", F.col("loaded_at").cast("date"))
-    scattered.overwrite(loads.hint("rebalance", "load_date"))
+    scattered.overwrite(gathered_by(loads, "load_date"))
     compacted = ReleasedTable(spark, scratch_folder(spark, "compacted"), SILVER_TRIPS)
     layout.compact_by_date(scattered, compacted)
 

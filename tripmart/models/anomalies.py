@@ -20,7 +20,7 @@ SIGNALS = {
     "fare": "asinh(fare_amount) - asinh(expected_fare)",
     "duration": "asinh(trip_duration_min) - asinh(expected_minutes)",
     "distance": "asinh(trip_distance) - asinh(route_distance)",
-    "tip": "tip_amount / greatest(fare_amount, 1)",
+    "tip": "tip_amount / (abs(fare_amount) + 1)",
     "total": "asinh(total_amount - fare_amount - tip_amount - coalesce(extra, 0) - coalesce(tolls_amount, 0))",
 }
 

@@ -8,60 +8,82 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tripmart.schemas import DOUBLE, TEXT, schema_of
 from tripmart.sources.records import from_records
 from tripmart.sources.tables import Table
 
-_WEIGHTS = schema_of(term=TEXT, weight=DOUBLE)
+_WEIGHTS = schema_of(value=TEXT, level=TEXT, weights=ArrayType(DOUBLE))
 
 # Just enough shrinkage to settle terms that repeat each other.
 _RIDGE = 1e-4
 
 
+class Term(NamedTuple):
+    """A SQL ``value`` with a weight of its own for each ``level``, which counts from 0. Null counts as 0."""
+
+    value: str
+    level: str = "0"
+    levels: int = 1
+
+    def features(self) -> str:
+        """SQL for an array that holds the value at its level and zeros elsewhere."""
+        level = f"coalesce(int({self.level}), 0)"
+        value = f"array(coalesce(double({self.value}), 0))"
+        return f"concat(array_repeat(0D, {level}), {value}, array_repeat(0D, {self.levels - 1} - {level}))"
+
+
 @dataclass(frozen=True)
 class LinearModel:
-    """A weight per term. A term that is null or false counts as zero, so scores are never null."""
+    """The weights of each term, one per level."""
 
-    weights: Mapping[str, float]
+    weights: Mapping[Term, Sequence[float]]
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, target: str, terms: Sequence[str], family: str = "gaussian", row_weight: str = "1"
+        cls, rows: DataFrame, target: str, terms: Sequence[Term], family: str = "gaussian", row_weight: str = "1"
     ) -> LinearModel:
         """Fit the SQL expression ``target`` on at least one row; ``binomial`` gives log-odds."""
         examples = rows.select(
-            array_to_vector(F.expr(f"array({', '.join(map(_as_number, terms))})")).alias("features"),
+            array_to_vector(F.expr(f"concat({', '.join(term.features() for term in terms)})")).alias("features"),
             F.expr(f"double({target}) AS label"),
             F.expr(f"double({row_weight}) AS weight"),
         )
         fitted = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3, weightCol="weight").fit(examples)
-        return cls({"1": fitted.intercept, **dict(zip(terms, fitted.coefficients.toArray().tolist()))})
+        coefficients = iter(fitted.coefficients.toArray().tolist())
+        return cls({Term("1"): [fitted.intercept], **{term: list(islice(coefficients, term.levels)) for term in terms}})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
         """The model that was saved at ``path``."""
-        return cls(dict(Table(spark, path, _WEIGHTS).read().collect()))
+        records = Table(spark, path, _WEIGHTS).read().collect()
+        return cls({Term(value, level, len(weights)): weights for value, level, weights in records})
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a table."""
-        Table(spark, path, _WEIGHTS).overwrite(from_records(spark, self.weights.items(), _WEIGHTS).coalesce(1))
+        records = ((term.value, term.level, weights) for term, weights in self.weights.items())
+        Table(spark, path, _WEIGHTS).overwrite(from_records(spark, records, _WEIGHTS).coalesce(1))
 
     def score(self) -> Column:
-        """The weighted sum of the terms."""
-        return F.expr(" + ".join(f"double('{weight}') * {_as_number(term)}" for term, weight in self.weights.items()))
+        """The weighted sum of the terms; never null."""
 
+        def weighted(term: Term) -> str:
+            weights = ", ".join(f"{weight}D" for weight in self.weights[term])
+            return f"coalesce(({term.value}) * get(array({weights}), coalesce(int({term.level}), 0)), 0)"
 
-def common_values(rows: DataFrame, column: str, most: int = 16, row_weight: str = "1") -> list[str]:
-    """A condition for each of the commonest ids in ``column``. Any other id gets the shared baseline."""
-    counts = rows.dropna(subset=[column]).groupBy(column).agg(F.expr(f"sum({row_weight}) AS weight"))
-    return [f"{column} = {row[column]}" for row in counts.orderBy(F.desc("weight"), column).take(most)]
+        return F.expr(" + ".join(map(weighted, self.weights)))
 
 
-def _as_number(term: str) -> str:
-    return f"coalesce(double({term}), 0)"
+def per_id(rows: DataFrame, column: str, most: int = 16, row_weight: str = "1") -> Term:
+    """A constant with a level for each of the commonest ids in ``column``, and level 0 for all others."""
+    counts = rows.dropna(subset=[column]).groupBy(column).agg(F.expr(f"sum({row_weight}) AS weight"))
+    ids = [str(row[column]) for row in counts.orderBy(F.desc("weight"), column).take(most)]
+    return Term("1", f"array_position(CAST(array({', '.join(ids)}) AS ARRAY<BIGINT>), {column})", len(ids) + 1)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.money import is_finite
-from tripmart.models.linear import LinearModel, common_values
+from tripmart.models.linear import LinearModel, Term, per_id
 from tripmart.models.metrics import absolute_errors, ranking_quality
 from tripmart.plans.rules import PLAUSIBLE_MOTION
 from tripmart.schemas import TRIP_KEY
@@ -81,8 +81,9 @@ class FarePredictor(Predictor):
 
     def fit(self, training: DataFrame) -> LinearModel:
         """Minimize the relative error, so that inflated fares have next to no pull on the meter."""
-        meter = ["trip_distance", "trip_duration_min"]
-        tariffs = [f"if({code}, {part}, 0)" for code in common_values(training, "rate_code_id") for part in ("1", *meter)]
+        tariff = per_id(training, "rate_code_id")
+        meter = [Term("trip_distance"), Term("trip_duration_min")]
+        tariffs = [tariff, *(tariff._replace(value=term.value) for term in meter)]
         fare = "least(fare_amount, 1e6)"
         return LinearModel.fit(training, fare, meter + tariffs, row_weight=f"pow(greatest({fare}, 10), -2)")
 
@@ -102,10 +103,13 @@ class DurationPredictor(Predictor):
 
     def fit(self, training: DataFrame) -> LinearModel:
         """Fit the logarithm, which aims at the median and so suits an absolute error."""
-        hours = [f"pickup_hour = {hour}" for hour in range(24)]
-        weekends = [f"weekday(trip_date) >= 5 AND pickup_hour div 6 = {quarter}" for quarter in range(4)]
-        distances = ["ln(trip_distance + 0.1)", "ln(trip_distance + 1)"]
-        return LinearModel.fit(training, "ln(trip_duration_min)", distances + hours + weekends)
+        terms = [
+            Term("ln(trip_distance + 0.1)"),
+            Term("ln(trip_distance + 1)"),
+            Term("1", level="pickup_hour + 1", levels=25),
+            Term("int(weekday(trip_date) >= 5)", level="pickup_hour div 6", levels=4),
+        ]
+        return LinearModel.fit(training, "ln(trip_duration_min)", terms)
 
     def predict(self, model: LinearModel) -> Column:
         return F.least(F.greatest(F.exp(model.score()), F.lit(0.01)), F.lit(180.0))
@@ -125,7 +129,7 @@ class TipPredictor(Predictor):
     def fit(self, training: DataFrame) -> LinearModel:
         """Fit the tipped share of each kind of trip, so that the iterations need not reread the trips."""
         kinds = stage(training.groupBy(*self.inputs).agg(F.expr("avg(int(tipped)) AS share"), F.expr("count(*) AS trips")))
-        terms = [term for column in self.inputs for term in common_values(kinds, column, row_weight="trips")]
+        terms = [per_id(kinds, column, row_weight="trips") for column in self.inputs]
         return LinearModel.fit(kinds, "share", terms, family="binomial", row_weight="trips")
 
     def predict(self, model: LinearModel) -> Column:

@@ -24,6 +24,11 @@ def is_among(column: Column, values: Collection[Any]) -> Column:
     return listed | column.isNull() if None in values else listed
 
 
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Prepare a write to many partitions: thin ones get one file each, and a crowded one is shared out."""
+    return rows.repartitionByRange(column, F.spark_partition_id())
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table, optionally partitioned by one column.
@@ -167,5 +172,5 @@ class DatedTable:
         return Table(self.spark, self.path, schema_of(self.schema, period=DATE), "period")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Gather thin periods into few files and split full ones, rather than a file per task each."""
-        return rows.withColumn("period", self.period()).hint("rebalance", "period")
+        """Rows are written from the tasks that hold them; gathering periods would take a skewed shuffle."""
+        return rows.withColumn("period", self.period())
