@@ -95,7 +95,7 @@ def test_parsing_gives_null_for_unreadable_text(spark, kind, expected):
 
 
 def test_only_commas_outside_quotes_separate_fields(spark):
-    expected = {",a,": ["", "a", ""], '"a,""b""",c': ['"a,""b"""', "c"], '5" tall,6" wide': ['5" tall', '6" wide']}
+    expected = {",a,": ["", "a", ""], '"a,""b""",c': ['a,"b"', "c"], '5" tall,6" wide': ['5" tall', '6" wide']}
     assert evaluate(spark, "string", expected, parsing.split_fields("x")) == list(expected.values())
 
 

@@ -53,6 +53,15 @@ def test_runaway_dates_share_the_period_of_undated_rows(spark, tmp_path):
     assert stored.read([None]).count() == 3
 
 
+def test_a_dated_table_keeps_the_periods_that_it_was_created_with(spark, tmp_path):
+    rows = table(spark, "trip_date date", [(date(2019, 1, 9),)])
+    DatedTable(spark, f"{tmp_path}/t", rows.schema, Periods("day")).append(rows)
+    reopened = DatedTable(spark, f"{tmp_path}/t", rows.schema, Periods("month"))
+    assert reopened.read(reopened.periods_of(rows)).count() == 1
+    reopened.overwrite(rows)
+    assert reopened.periods_of(rows) == {date(2019, 1, 1)}
+
+
 def test_a_release_is_invisible_until_it_is_complete(spark, tmp_path):
     released = ReleasedTable(spark, str(tmp_path), BATCHED)
     released.replace(from_records(spark, [("a", 1)], BATCHED))

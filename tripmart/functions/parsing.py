@@ -19,14 +19,14 @@ _FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 
 def parse(text: str, kind: DataType) -> Column:
-    """``text`` as a value of ``kind``, ignoring outer spaces.
-
-    The lambda trims once, and keeps Spark from fusing the parsing of a whole row into one generated
-    method, which would be too long for the JVM to compile.
-    """
+    """``text`` as a value of ``kind``, ignoring outer spaces."""
     if isinstance(kind, StringType):
         return F.expr(text)
-    return F.expr(f"transform(array(trim({text})), bare -> {_typed('bare', kind)})[0]")
+    if isinstance(kind, TimestampNTZType):
+        # A lambda anywhere in a projection makes Spark split its code into short methods. Without
+        # one, parsing a whole trip becomes a single method that is too long for the JVM to compile.
+        return F.expr(f"transform(array(trim({text})), bare -> {_typed('bare', kind)})[0]")
+    return F.expr(_typed(f"trim({text})", kind))
 
 
 def _typed(text: str, kind: DataType) -> str:
@@ -46,30 +46,22 @@ def _typed(text: str, kind: DataType) -> str:
 
 
 def split_fields(line: str) -> Column:
-    """The fields of a comma-separated ``line``, still in their quotes."""
-    return F.expr(f"""if(contains({line}, '"'), regexp_extract_all(',' || {line}, r'{_FIELD}'), split({line}, ','))""")
-
-
-def field_values(fields: str) -> Column:
-    """What CSV ``fields`` hold: no outer quotes, doubled inner quotes made single, and null if empty."""
-    return F.expr(f"""transform({fields}, field -> if(field IN ('', '""'), NULL, {_unquoted("field")}))""")
+    """The fields of a comma-separated ``line``, without outer quotes and with inner ones made single."""
+    inner = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
+    unquoted = f"""if(field LIKE '"%"', {inner}, field)"""
+    with_quotes = f"transform(regexp_extract_all(',' || {line}, r'{_FIELD}'), field -> {unquoted})"
+    return F.expr(f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))""")
 
 
 def header_names(fields: str) -> Column:
-    """The column names in a header's ``fields``, in lower case.
+    """The ``fields`` of a header in lower case.
 
     ASCII names avoid ``lower``, whose first call makes each executor spend seconds on Unicode tables.
     """
-    name = _unquoted("field")
-    ascii_lower = f"translate({name}, '{ascii_uppercase}', '{ascii_lowercase}')"
-    return F.expr(f"transform({fields}, field -> if(octet_length(field) = length(field), {ascii_lower}, lower({name})))")
+    ascii_lower = f"translate(name, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return F.expr(f"transform({fields}, name -> if(octet_length(name) = length(name), {ascii_lower}, lower(name)))")
 
 
 def has_content(line: str) -> Column:
     """Whether ``line`` holds more than spaces and control characters; CSV readers skip other lines."""
     return F.expr(rf"{line} RLIKE r'[^\x00-\x20]'")
-
-
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""if(startswith({field}, '"') AND endswith({field}, '"'), {inner}, {field})"""

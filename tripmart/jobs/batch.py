@@ -1,15 +1,16 @@
-"""Take one batch from CSV files all the way to the serving tables."""
+"""Take batches from CSV files all the way to the serving tables."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from tripmart.jobs import bronze, gold, silver
 from tripmart.jobs.export import export_gold
 from tripmart.jobs.lakehouse import Lakehouse, Star
-from tripmart.jobs.validation import Verdict, reroute_changed_batches, validate_batch
+from tripmart.jobs.validation import GO, BatchStopped, Verdict, reroute_changed_batches, validate_batch
 from tripmart.jobs.warehouse import Warehouse
 from tripmart.parallel import together
 from tripmart.quality.suite import STANDARD_SUITE, Suite
@@ -44,14 +45,39 @@ class BatchJob:
         trip, or with a check that cannot run, raises ``BatchStopped`` and leaves gold, the export and
         the warehouse as they were.
         """
+        (verdict,) = self.catch_up({batch_id: trips_folder}, lookups_folder)
+        if verdict.decision != GO:
+            raise BatchStopped(verdict)
+        return verdict
+
+    def catch_up(self, trips_folders: Mapping[str, str], lookups_folder: str | None = None) -> list[Verdict]:
+        """Process a backlog, given as folders by batch id, in ascending order; stops do not end it.
+
+        The files are landed in bronze together. Each batch is then cleaned, validated and published
+        on its own, and is exported and served while the next one is being cleaned.
+        """
+        if not trips_folders:
+            return []
+        spark, batch_ids = self.lake.spark, sorted(trips_folders)
         together(
-            self.lake.spark,
-            lambda: self._clean_trips(batch_id, trips_folder),
-            lambda: self._clean_lookups(batch_id, lookups_folder),
+            spark,
+            lambda: bronze.ingest_trips(self.lake, trips_folders, self.strict),
+            lambda: self._load_lookups(batch_ids[0], lookups_folder),
         )
-        verdict = self.release_gold(batch_id)
-        self.serve_gold()
-        return verdict
+        self.on_step("ingested")
+
+        verdicts, serving = [], []
+        for batch_id in batch_ids:
+            together(spark, partial(silver.refresh_batch, self.lake, batch_id), *serving)
+            self.on_step("cleaned")
+            try:
+                verdicts.append(self.release_gold(batch_id))
+                serving = [self.serve_gold]
+            except BatchStopped as stop:
+                verdicts.append(stop.verdict)
+                serving = []
+        together(spark, *serving)
+        return verdicts
 
     def release_gold(self, batch_id: str) -> Verdict:
         """Validate a stored silver batch, and release a star with the good trips of all batches."""
@@ -66,21 +92,24 @@ class BatchJob:
         self.on_step("modelled")
         return verdict
 
+    def republish(self) -> None:
+        """Release and serve a star of the stored good trips, after maintenance has changed them."""
+        gold.build_gold(self.lake, self.lake.valid_trips.read())
+        self.serve_gold()
+
     def serve_gold(self) -> None:
-        """Export the live star and load it into the warehouse, creating the tables the first time."""
+        """Export the live star and load it into the warehouse."""
         export_gold(self.lake.star(), self.export_folder)
         self.on_step("exported")
+        self.load_warehouse()
+
+    def load_warehouse(self) -> None:
+        """Reload the serving tables from the export, or create them the first time."""
         load = self.warehouse.reload if self.warehouse.count() else self.warehouse.create
         load(self.export_folder, on_loaded=lambda table: self.on_step(f"loaded {table}"))
         self.on_step("served")
 
-    def _clean_trips(self, batch_id: str, folder: str) -> None:
-        bronze.ingest_trips(self.lake, {batch_id: folder}, self.strict)
-        self.on_step("ingested")
-        silver.refresh_batch(self.lake, batch_id)
-        self.on_step("cleaned")
-
-    def _clean_lookups(self, batch_id: str, folder: str | None) -> None:
+    def _load_lookups(self, batch_id: str, folder: str | None) -> None:
         if folder is not None:
             bronze.ingest_lookups(self.lake, batch_id, folder)
             silver.store_lookups(self.lake, silver.stored_bronze_lookups(self.lake))

@@ -12,12 +12,12 @@ from tripmart.plans.dimensions import KEYED_DIMENSIONS, Dimensions, build_dimens
 from tripmart.plans.facts import daily_zone_summary, fact_trips
 
 
-def build_gold(lake: Lakehouse) -> None:
-    """Release all eight gold tables, built from stored silver before any quarantine."""
+def build_gold(lake: Lakehouse, trips: DataFrame | None = None) -> None:
+    """Release all eight gold tables, with the facts of ``trips`` or else of all stored silver trips."""
     with lake.gold.release() as folder:
         star = Star(lake.spark, folder)
         store_dimensions(star, silver_dimensions(lake))
-        store_facts(star, lake.silver_trips.read())
+        store_facts(star, lake.silver_trips.read() if trips is None else trips)
 
 
 def silver_dimensions(lake: Lakehouse) -> Dimensions:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +25,6 @@ from tripmart.sources.landing import land_lookup_files, land_trip_files
 from tripmart.sources.records import from_records
 from tripmart.sources.scratch import scratch_folder, stage
 
-log = logging.getLogger(__name__)
-
 
 def bronze_ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived CSV files, load every batch, and return the text rows of bronze."""
@@ -161,17 +156,26 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every archived batch from CSV to the warehouse in turn, and return the served trip fact."""
     job = BatchJob.beside(Lakehouse.in_scratch(spark))
-    _process_archive(job, Mart(spark, data_dir))
+    job.catch_up(*_restored_files(Mart(spark, data_dir)))
     return _served_facts(job)
 
 
 def process_batch_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process every archived batch, with a recovery drill on the last that publishes; count each layer."""
     job = BatchJob.beside(Lakehouse.in_scratch(spark))
-    last_published = STANDARD_RULES.passing(silver_trips_from_csv(spark, data_dir)).agg(F.max("batch_id")).first()[0]
-    batch_ids = _process_archive(job, Mart(spark, data_dir), drilled=last_published)
+    (folders, lookups), drilled = together(
+        spark,
+        lambda: _restored_files(Mart(spark, data_dir)),
+        lambda: STANDARD_RULES.passing(silver_trips_from_csv(spark, data_dir)).agg(F.max("batch_id")).first()[0],
+    )
+    if drilled is None:
+        job.catch_up(folders, lookups)
+    else:
+        earlier = job.catch_up({batch: folder for batch, folder in folders.items() if batch < drilled}, lookups)
+        process_with_restarts(job, drilled, folders[drilled], None if earlier else lookups)
+        job.catch_up({batch: folder for batch, folder in folders.items() if batch > drilled})
     served_rows = _served_facts(job).agg(F.count("*")).scalar()
-    return inventory.count_batches(job.lake, batch_ids).drop("log_rows").withColumn("served_rows", served_rows)
+    return inventory.count_batches(job.lake, list(folders)).drop("log_rows").withColumn("served_rows", served_rows)
 
 
 def lakehouse_with_silver(mart: Mart) -> Lakehouse:
@@ -195,22 +199,15 @@ def _exported_star(mart: Mart) -> str:
     return folder
 
 
-def _process_archive(job: BatchJob, mart: Mart, drilled: str | None = None) -> list[str]:
-    """Restore the archived files and process each batch in ascending order; return the batch ids."""
-    lookups_folder = f"{job.lake.root}/landing/lookups"
+def _restored_files(mart: Mart) -> tuple[dict[str, str], str]:
+    """The archived deliveries as CSV files: each batch's folder of trips, and the folder of lookups."""
+    landing = scratch_folder(mart.spark, "landing")
     folders, _ = together(
         mart.spark,
-        lambda: land_trip_files(mart.source("trip_file_lines"), f"{job.lake.root}/landing/trips"),
-        lambda: land_lookup_files(mart.spark, mart.raw_lookups, lookups_folder),
+        lambda: land_trip_files(mart.source("trip_file_lines"), f"{landing}/trips"),
+        lambda: land_lookup_files(mart.spark, mart.raw_lookups, f"{landing}/lookups"),
     )
-    for run_no, (batch_id, folder) in enumerate(folders.items()):
-        process = partial(process_with_restarts, job) if batch_id == drilled else job.process
-        try:
-            # The archive has one delivery of the lookups, which comes with the first batch.
-            process(batch_id, folder, lookups_folder if run_no == 0 else None)
-        except validation.BatchStopped as stop:
-            log.warning("%s", stop)
-    return list(folders)
+    return folders, f"{landing}/lookups"
 
 
 def _served_facts(job: BatchJob) -> DataFrame:

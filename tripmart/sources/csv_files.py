@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmart.functions.parsing import field_values, has_content, header_names, split_fields
+from tripmart.functions.parsing import has_content, header_names, split_fields
 from tripmart.functions.quoting import identifier, text_literal
 from tripmart.operators.dedupe import keep_first
 from tripmart.operators.joins import join_lookup
@@ -56,7 +56,6 @@ def parse_csv_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         _with_layout(lines.where(has_content("line_text")), stage(line_headers(lines)), FILE_KEY, names)
         .where("line_no > header_line_no")
         .withColumn("fields", split_fields("line_text"))
-        .withColumn("fields", field_values("fields"))
         .selectExpr(*_named_fields(names), *FILE_KEY)
     )
 
@@ -116,4 +115,4 @@ def _with_layout(lines: DataFrame, headers: DataFrame, file_key: Sequence[str],
 
 def _named_fields(names: Sequence[str]) -> list[str]:
     columns = (f"delivered_{name}" if name in _RESERVED_NAMES else name for name in names)
-    return [f"get(fields, layout[{index}]) AS {identifier(column)}" for index, column in enumerate(columns)]
+    return [f"nullif(get(fields, layout[{index}]), '') AS {identifier(name)}" for index, name in enumerate(columns)]

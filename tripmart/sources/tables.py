@@ -117,7 +117,7 @@ class Table:
 
 @dataclass(frozen=True)
 class Periods:
-    """How dates are cut into partitions. It is part of a table's layout; to change it, overwrite the table.
+    """How dates are cut into partitions.
 
     A period is named by its first day. Choose the ``grain`` by volume: a finer one rewrites less per
     update but makes more folders. Undated rows share the period ``None`` with those past the
@@ -135,7 +135,11 @@ class Periods:
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A table partitioned by the period of a date, so that an update rewrites few files."""
+    """A table partitioned by the period of a date, so that an update rewrites few files.
+
+    The table remembers the ``periods`` that it was created with and keeps them until it is
+    overwritten, because an update that cut dates differently would miss the stored rows.
+    """
 
     spark: SparkSession
     path: str
@@ -145,7 +149,7 @@ class DatedTable:
 
     def period(self) -> Column:
         """The period that a row belongs to."""
-        return self.periods.of(self.date_column)
+        return (self._stored_periods() or self.periods).of(self.date_column)
 
     def periods_of(self, rows: DataFrame) -> set[date | None]:
         """The periods that ``rows`` fall in; the calendar bounds their number."""
@@ -158,7 +162,8 @@ class DatedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
-        self._table().overwrite(self._laid_out(rows))
+        self._table().overwrite(rows.withColumn("period", self.periods.of(self.date_column)))
+        self._remember_periods()
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` and leave the existing files alone."""
@@ -173,4 +178,15 @@ class DatedTable:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rows are written from the tasks that hold them; gathering periods would take a skewed shuffle."""
+        self._remember_periods()
         return rows.withColumn("period", self.period())
+
+    def _stored_periods(self) -> Periods | None:
+        for marker in files.list_names(self.spark, f"{self.path}/_periods"):
+            grain, horizon = marker.split("_until_")
+            return Periods(grain, date.fromisoformat(horizon))
+        return None
+
+    def _remember_periods(self) -> None:
+        if self._stored_periods() is None:
+            files.create_marker(self.spark, f"{self.path}/_periods/{self.periods.grain}_until_{self.periods.horizon}")
