@@ -129,7 +129,8 @@ def _file_lines() -> list[dict]:
             "1,2019-01-05 08:00:00,2019-01-05 08:10:00,1,2.5,10,20,1,1,9.5,0,0.5,1,0.00,11.00,0",
             "1,2019-01-05T08:00:00,2019-01-05 08:10:00.0,1.0,2.5,10.0,20,1,1,8.5,0,0.5,1,0.00,10.00,0",
             "",
-            f'{WIDE_ID}, 2019-03-10 02:30:00 ,2019-03-10 03:30:00.1234567,"2",1e1,1.9e1,+2e1,-1.9,.5,5.,"",,x,NaN,1d,  ',
+            f'{WIDE_ID}, 2019-03-10 02:30:00 ,2019-03-10 03:30:00.1234567,"2",'
+            '1e1,1.9e1,+2e1,-1.9,.5,5.,"",,x,NaN,1d,  ',
             "9223372036854775808,2019-02-30 10:00:00,2019-01-05 24:00:00,2147483648,Infinity,\t1,0x1,1e-400,1e400,$3",
             "#4,2019-01-05,2019-1-5 1:2:3",
             ",,,",
@@ -137,7 +138,8 @@ def _file_lines() -> list[dict]:
             ",".join(DOCUMENTED_TRIP.names).upper(),
         ],
         ("007", "odd name+%20=[1]é.csv"): [
-            'Total_Amount,"Note, free",PU_LOCATION_ID,do_location_id,Surcharge,extra,total_amount,,Pickup_Datetime,ÉTAT',
+            'Total_Amount,"Note, free",PU_LOCATION_ID,do_location_id,Surcharge,extra,'
+            "total_amount,,Pickup_Datetime,ÉTAT",
             f'7.25,"said ""stop, here"" {"and more " * 2000}",10,20,0.75,0.5,999,,2019-01-12 23:59:59,ok',
             '"1,5",5" of snow,30,,,0.5,999,,2019-01-12 05:00:00,',
         ],

@@ -18,7 +18,8 @@ def data_dir(request) -> str:
 
 
 def exact(data_dir: str, statement: str) -> list[tuple]:
-    return run_sql(data_dir, with_dependencies(f"-- uses: jobs.valid_trips, plans.dim_taxi_zone\n{statement}")).fetchall()
+    complete = with_dependencies(f"-- uses: jobs.valid_trips, plans.dim_taxi_zone\n{statement}")
+    return run_sql(data_dir, complete).fetchall()
 
 
 def test_fare_quantiles_are_fares_of_nearly_the_right_rank(spark, data_dir):
@@ -34,7 +35,8 @@ def test_fare_quantiles_are_fares_of_nearly_the_right_rank(spark, data_dir):
         count, *quantiles = estimates[borough, block]
         assert count == len(fares)
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            assert estimate in {fare for rank, fare in enumerate(fares, 1) if abs(rank - share * count) <= 0.002 * count + 1}
+            near = {fare for rank, fare in enumerate(fares, 1) if abs(rank - share * count) <= 0.002 * count + 1}
+            assert estimate in near
 
 
 def test_batch_cardinalities_are_within_three_percent(spark, data_dir):

@@ -102,7 +102,8 @@ def test_only_commas_outside_quotes_separate_fields(spark):
 def test_sum_of_cents_is_exact(spark):
     pick = random.Random(1)
     cents = [pick.randint(-(10**9), 10**9) for _ in range(5000)]
-    assert evaluate(spark, "double", [c / 100 for c in cents], money.money_sum("x")) == [float(Decimal(sum(cents)) / 100)]
+    amounts = [count / 100 for count in cents]
+    assert evaluate(spark, "double", amounts, money.money_sum("x")) == [float(Decimal(sum(cents)) / 100)]
 
 
 @pytest.mark.parametrize(

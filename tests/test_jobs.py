@@ -13,7 +13,7 @@ from tripmart.jobs import queries
 from tripmart.jobs.batch import BatchJob
 from tripmart.jobs.bronze import ingest_trips
 from tripmart.jobs.drill import Interrupted, cut_off_after
-from tripmart.jobs.export import export_gold, export_manifest, read_tables
+from tripmart.jobs.export import export_gold, read_tables, summarize_export
 from tripmart.jobs.inventory import count_batches
 from tripmart.jobs.validation import BatchStopped
 from tripmart.jobs.warehouse import Warehouse
@@ -32,7 +32,8 @@ def deliver(folder: Path, *trips: tuple[int, object]) -> str:
     """A folder with one made-up CSV file of trips, each given as its pickup hour and fare."""
     folder.mkdir()
     lines = (f"1,2019-01-05 {hour:02}:00:00,10,{fare},{fare}\n" for hour, fare in trips)
-    (folder / "trips.csv").write_text("VENDOR_ID,PICKUP_DATETIME,PU_LOCATION_ID,FARE_AMOUNT,TOTAL_AMOUNT\n" + "".join(lines))
+    header = "VENDOR_ID,PICKUP_DATETIME,PU_LOCATION_ID,FARE_AMOUNT,TOTAL_AMOUNT\n"
+    (folder / "trips.csv").write_text(header + "".join(lines))
     return str(folder)
 
 
@@ -105,11 +106,17 @@ def test_an_export_replaces_the_previous_one_and_can_be_one_file_per_table(spark
     for name, rows in read_tables(spark, str(tmp_path)).items():
         assert rows.dtypes == star.read(name).dtypes
         assert_same_rows(rows_of(rows), rows_of(star.read(name)))
-    for name, file_count, size_kb in rows_of(export_manifest(spark, str(tmp_path)), "table_name", "file_count", "size_kb"):
+    for name, *_, file_count, size_kb in rows_of(summarize_export(spark, str(tmp_path))):
         (file,) = (tmp_path / name).glob("*.parquet")
         assert (file_count, size_kb) == (1, pytest.approx(file.stat().st_size / 1024, abs=0.051))
 
 
+def test_every_exported_file_is_listed_with_its_size(spark, awkward_dir):
+    listed = rows_of(queries.export_manifest(spark, awkward_dir))
+    assert {name for name, _, _ in listed} == set(GOLD)
+    assert all(Path(path.removeprefix("file:")).stat().st_size == size for _, path, size in listed)
+
+
 def test_nothing_is_exported_if_a_table_is_missing(star, tmp_path):
     incomplete = replace(star, folder=f"{tmp_path}/star")
     incomplete.table("dim_date").overwrite(star.read("dim_date"))
@@ -139,7 +146,8 @@ def test_a_reload_matches_columns_by_name_and_keeps_the_serving_schema(spark, st
 
 def test_manifest_and_views_describe_the_published_tables(spark, awkward_dir, star):
     stored = {name: rows_of(star.read(name)) for name in GOLD}
-    assert_same_rows([row[1:] for row in stored["fact_trips"]], run_sql(awkward_dir, load_sql("jobs.published_facts")).fetchall())
+    expected_facts = run_sql(awkward_dir, load_sql("jobs.published_facts")).fetchall()
+    assert_same_rows([row[1:] for row in stored["fact_trips"]], expected_facts)
     assert {row[0] for row in stored["dim_date"]} == {row[8] for row in stored["fact_trips"]} - {None}
 
     manifest = rows_of(queries.gold_parquet_export(spark, awkward_dir), "table_name", "row_count", "column_count")

@@ -49,7 +49,8 @@ def layer_counts(lake):
 
 
 def test_an_earlier_load_displaces_a_stored_trip_and_other_periods_stay_untouched(spark, lake):
-    rows, silver = bronze(spark, trip(JANUARY, batch=2), trip(MARCH, batch=2), trip(MARCH), trip(MARCH)), lake.silver_trips
+    rows = bronze(spark, trip(JANUARY, batch=2), trip(MARCH, batch=2), trip(MARCH), trip(MARCH))
+    silver = lake.silver_trips
     assert merge_batch(silver, rows, "batch_02") == ("batch_02", 2, 2, 0, 0, 2, 20.0)
     january = {path for path in silver.read().inputFiles() if "2019-01-01" in path}
     assert merge_batch(silver, rows, "batch_01") == ("batch_01", 2, 0, 1, 1, 2, 20.0)
@@ -95,9 +96,9 @@ def test_a_late_rename_moves_only_the_facts_after_it(spark, tmp_path):
     trips = trip_copies(bronze(spark, trip(JANUARY), trip(MARCH), trip(MARCH, vendor_id=2), trip(None)))
     facts.overwrite(with_vendor(trips, before, "vendor_sk"))
 
-    shown = ("vendor_sk", "vendor_name", "merge_action")
-    assert rows_of(merge_name_changes(dimension, changes), *shown) == [(1, "A", "CLOSED"), (2, "B", "KEPT"), (3, "C", "INSERTED")]
-    assert rows_of(merge_name_changes(dimension, changes), *shown) == [(1, "A", "KEPT"), (2, "B", "KEPT"), (3, "C", "KEPT")]
+    for actions in (("CLOSED", "KEPT", "INSERTED"), ("KEPT", "KEPT", "KEPT")):
+        merged = rows_of(merge_name_changes(dimension, changes), "vendor_sk", "vendor_name", "merge_action")
+        assert merged == list(zip((1, 2, 3), "ABC", actions))
     assert rows_of(rekey_facts(facts, before, dimension.read()), "old_vendor_name", "new_vendor_name") == [("A", "C")]
     assert rows_of(facts.read()) == rows_of(with_vendor(trips, dimension.read(), "vendor_sk"))
     assert rekey_facts(facts, before, dimension.read()).isEmpty()

@@ -69,7 +69,8 @@ def test_scored_fares_do_not_influence_their_prediction(spark, tmp_path):
 def test_one_training_trip_is_enough_and_none_gives_no_rows(spark, tmp_path, predictor):
     later = trip("2019-05-02 08:00:00")
     assert predictor.train_and_score(trip_copies(bronze(spark, later)), str(tmp_path)).isEmpty()
-    ((*_, actual, predicted),) = rows_of(predictor.train_and_score(trip_copies(bronze(spark, trip(), later)), str(tmp_path)))
+    scored = predictor.train_and_score(trip_copies(bronze(spark, trip(), later)), str(tmp_path))
+    ((*_, actual, predicted),) = rows_of(scored)
     assert predicted == pytest.approx(float(actual), abs=0.01)
 
 
@@ -83,10 +84,10 @@ def test_the_forecast_beats_repeating_last_week(spark, sample_dir):
 def test_the_forecast_covers_every_day_of_every_location_with_history(spark, awkward_dir):
     days = """-- uses: jobs.valid_trips
         SELECT location AS pickup_location_id, DATE '2019-05-01' + n AS trip_date,
-            (SELECT count(*) FROM valid_trips WHERE pickup_location_id = location AND trip_date = DATE '2019-05-01' + n)
-                AS actual_trips,
-            (SELECT count(*) FROM valid_trips WHERE pickup_location_id = location AND trip_date = DATE '2019-04-24' + n % 7)
-                AS naive_trips
+            (SELECT count(*) FROM valid_trips WHERE pickup_location_id = location
+                AND trip_date = DATE '2019-05-01' + n) AS actual_trips,
+            (SELECT count(*) FROM valid_trips WHERE pickup_location_id = location
+                AND trip_date = DATE '2019-04-24' + n % 7) AS naive_trips
         FROM (
             SELECT DISTINCT pickup_location_id AS location, unnest(range(31))::INTEGER AS n FROM valid_trips
             WHERE location IS NOT NULL AND trip_date BETWEEN DATE '2019-01-01' AND DATE '2019-04-30')"""

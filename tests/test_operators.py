@@ -126,7 +126,8 @@ def test_as_of_join_finds_every_version_of_a_long_history(spark):
     changes = table(spark, CHANGES, [(1, day, "", "") for day in days[2::2]])
     versions = build_versions(table(spark, "id int, name string", [(1, "")]), changes, "id", "name")
     unmatched = [(None, days[0]), (1, None), (2, days[0])]
-    joined = join_as_of(table(spark, "id int, day date", unmatched + [(1, day) for day in days]), versions, "id", "day", ["version_no"])
+    rows = table(spark, "id int, day date", unmatched + [(1, day) for day in days])
+    joined = join_as_of(rows, versions, "id", "day", ["version_no"])
     expected = [(*row, None) for row in unmatched] + [(1, day, offset // 2 + 1) for offset, day in enumerate(days)]
     assert_same_rows(rows_of(joined), expected)
 
@@ -143,14 +144,16 @@ def test_quantiles_equal_numpy(spark):
 def test_peak_overlap_equals_counting_at_every_start(spark):
     pick = random.Random(5)
     starts = [datetime(2019, 3, 9) + timedelta(minutes=30 * pick.randrange(150)) for _ in range(200)]
-    records = [(pick.choice(["a", None]), at, at + timedelta(minutes=pick.choice([-30, 0, 30, 90, 3000]))) for at in starts]
+    lengths = [timedelta(minutes=minutes) for minutes in (-30, 0, 30, 90, 3000)]
+    records = [(pick.choice(["a", None]), at, at + pick.choice(lengths)) for at in starts]
     proper = [record for record in records if record[2] > record[1]]
     peaks = {}
     for key, at, _ in sorted(proper, key=lambda record: record[1]):
         open_now = sum(other == key and start <= at < end for other, start, end in proper)
         if open_now > peaks.get((key, at.date()), (0,))[0]:
             peaks[key, at.date()] = (open_now, at)
-    result = daily_peak_overlap(table(spark, "key string, a timestamp_ntz, b timestamp_ntz", records), ["key"], "a", "b")
+    intervals = table(spark, "key string, a timestamp_ntz, b timestamp_ntz", records)
+    result = daily_peak_overlap(intervals, ["key"], "a", "b")
     assert_same_rows(rows_of(result), [(*group, *peak) for group, peak in peaks.items()])
 
 

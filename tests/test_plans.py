@@ -30,7 +30,8 @@ from tripmart.reports import queries as reports
 )
 def test_every_trip_is_either_good_or_quarantined(spark, changes, failed):
     trips = trip_copies(bronze(spark, trip(**changes)))
-    assert rows_of(STANDARD_RULES.quarantined(trips, datetime(2020, 1, 1)), "failed_rules") == [(failed,)] * bool(failed)
+    quarantined = STANDARD_RULES.quarantined(trips, datetime(2020, 1, 1))
+    assert rows_of(quarantined, "failed_rules") == ([(failed,)] if failed else [])
     assert STANDARD_RULES.passing(trips).isEmpty() == bool(failed)
 
 
@@ -51,7 +52,7 @@ def test_fact_keys_are_unique_and_survive_reordering_and_quarantine(spark, awkwa
 
 def test_cleaning_takes_one_shuffle_and_thins_copies_before_it(spark, sample_dir):
     plan = plan_of(plans.silver_trips(spark, sample_dir))
-    after_shuffle, before_shuffle = plan.split("Exchange")
+    _, before_shuffle = plan.split("Exchange")
     assert "WindowGroupLimit" in before_shuffle
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import bronze, rows_of, table, trip
 from tripmart.plans.rules import STANDARD_RULES, RowRules
@@ -19,7 +18,7 @@ from tripmart.quality.suite import CheckedTables, Suite
 def tables(spark):
     """Two trips of one vendor, the first with two facts, and a vendor whose history is closed."""
     trips = trip_copies(bronze(spark, trip("2019-01-01 08:00:00"), trip("2019-02-01 08:00:00", trip_distance=60.0)))
-    facts = trips.unionByName(trips.where("trip_distance < 60")).withColumns({"date_key": F.lit(1), "vendor_sk": F.lit(1)})
+    facts = trips.unionByName(trips.where("trip_distance < 60")).selectExpr("*", "1 AS date_key", "1 AS vendor_sk")
     return CheckedTables(trips, facts, table(spark, "vendor_id int, is_current int", [(1, 0), (1, 1), (2, 0)]))
 
 
@@ -72,8 +71,8 @@ def test_a_sql_check_must_yield_one_number(spark):
 
 def test_sql_checks_leave_the_views_of_the_session_as_they_were(spark):
     spark.range(7).createOrReplaceTempView("mine")
-    results = run_sql_checks(spark, {"rows": "SELECT count(*) FROM mine"}, {"mine": spark.range(2), "other": spark.range(1)})
-    assert results == [("rows", 2, "FAIL")]
+    exposed = {"mine": spark.range(2), "other": spark.range(1)}
+    assert run_sql_checks(spark, {"rows": "SELECT count(*) FROM mine"}, exposed) == [("rows", 2, "FAIL")]
     assert spark.table("mine").count() == 7
     assert not spark.catalog.tableExists("other")
 

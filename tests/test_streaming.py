@@ -82,7 +82,8 @@ def test_a_late_change_splits_a_version_and_the_preferred_one_of_a_day_wins(spar
 
     job = VersionKeeper(spark, str(tmp_path), from_records(spark, [(1, "Listed", None)], RAW_LOOKUPS["taxi_vendors"]))
     job.add(changes(("B", "Z", date(2019, 6, 1))), 0)
-    add_twice(job, changes(("A", "B", date(2019, 2, 1)), (" B ", "C", date(2019, 6, 1)), ("X", "A", date(2019, 6, 1))), 1)
+    late = changes(("A", "B", date(2019, 2, 1)), (" B ", "C", date(2019, 6, 1)), ("X", "A", date(2019, 6, 1)))
+    add_twice(job, late, 1)
     assert rows_of(job.versions.read()) == [
         (1, 1, "A", BEGINNING, date(2019, 1, 31), 0),
         (1, 2, "B", date(2019, 2, 1), date(2019, 5, 31), 0),

@@ -13,7 +13,7 @@ from pathlib import Path
 from tripmart.jobs import bronze, gold, silver
 from tripmart.jobs.batch import BatchJob
 from tripmart.jobs.dashboard import refresh_dashboard
-from tripmart.jobs.export import export_gold, export_manifest
+from tripmart.jobs.export import export_gold, summarize_export
 from tripmart.jobs.inventory import count_batches
 from tripmart.jobs.lakehouse import Lakehouse
 from tripmart.jobs.validation import BatchStopped, read_history
@@ -59,7 +59,7 @@ def validate(job: BatchJob, options: Options) -> None:
 def export(job: BatchJob, options: Options) -> None:
     """Export gold as Parquet and list what was written."""
     export_gold(job.lake.star(), job.export_folder, options.single_file)
-    export_manifest(job.lake.spark, job.export_folder).show(truncate=False)
+    summarize_export(job.lake.spark, job.export_folder).show(truncate=False)
 
 
 def reload(job: BatchJob, options: Options) -> None:

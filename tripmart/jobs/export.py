@@ -45,10 +45,10 @@ def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def exported_files(spark: SparkSession, folder: str) -> DataFrame:
     """The table, path and size in bytes of every exported file. No file is opened."""
     listing = spark.read.load([f"{folder}/{name}" for name in GOLD], "binaryFile", pathGlobFilter="*.parquet")
-    return listing.select(F.element_at(F.split("path", "/"), -2).alias("table_name"), "path", F.col("length").alias("bytes"))
+    return listing.selectExpr("element_at(split(path, '/'), -2) AS table_name", "path", "length AS bytes")
 
 
-def export_manifest(spark: SparkSession, folder: str) -> DataFrame:
+def summarize_export(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, columns, files and kilobytes per exported table, read back from the export."""
     contents = union_all(
         rows.agg(

@@ -59,8 +59,9 @@ def count_batches(lake: Lakehouse, batch_ids: Sequence[str] = ()) -> DataFrame:
         "log_rows": lake.dq_log.read_or_empty().select("batch_id"),
     }
     expected = from_records(lake.spark, zip(batch_ids), schema_of(batch_id=TEXT))
-    rows = union_all([expected, *(rows.withColumn("layer", F.lit(layer)) for layer, rows in layers.items())], fill_missing=True)
-    return rows.groupBy("batch_id").agg(
+    tagged = (rows.withColumn("layer", F.lit(layer)) for layer, rows in layers.items())
+    everything = union_all([expected, *tagged], fill_missing=True)
+    return everything.groupBy("batch_id").agg(
         *(F.count_if(F.col("layer") == layer).alias(layer) for layer in layers),
         money_sum("total_amount").alias("good_revenue"),
     )

@@ -38,6 +38,10 @@ class Star:
         """The rows of one of the tables."""
         return self.table(name).read()
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The rows of all tables, by name."""
+        return {name: self.read(name) for name in GOLD}
+
 
 @dataclass(frozen=True)
 class Lakehouse:
@@ -71,6 +75,10 @@ class Lakehouse:
         """One cleaned lookup."""
         return Table(self.spark, f"{self.root}/silver/{name}", SILVER_LOOKUPS[name])
 
+    def silver_tables(self) -> dict[str, DataFrame]:
+        """The rows of the six cleaned tables, by name."""
+        return {"trips": self.silver_trips.read(), **{name: self.silver_lookup(name).read() for name in SILVER_LOOKUPS}}
+
     @property
     def valid_trips(self) -> Table:
         """The silver trips that passed validation, by batch."""

@@ -50,9 +50,7 @@ def silver_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the six silver tables, and count the rows that went into and came out of each."""
     mart = Mart(spark, data_dir)
     lake = lakehouse_with_silver(mart)
-    stored = {"trips": lake.silver_trips.read(), **{name: lake.silver_lookup(name).read() for name in RAW_LOOKUPS}}
-    rows_in = inventory.count_rows({"trips": mart.raw_trips, **mart.raw_lookups})
-    rows_out = inventory.count_rows(stored)
+    rows_in, rows_out = inventory.count_rows(mart.bronze_tables), inventory.count_rows(lake.silver_tables())
     return rows_in.select("table_name", F.col("row_count").alias("rows_in")).join(
         rows_out.select("table_name", F.col("row_count").alias("rows_out")), "table_name"
     )
@@ -62,8 +60,19 @@ def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and, from it, the eight gold tables; count their rows and their incomplete rows."""
     lake = lakehouse_with_silver(Mart(spark, data_dir))
     gold.build_gold(lake)
-    star = lake.star()
-    return inventory.count_rows({name: star.read(name) for name in GOLD})
+    return inventory.count_rows(lake.star().tables())
+
+
+def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver and gold, and count the rows of every table in all three layers in one action."""
+    mart = Mart(spark, data_dir)
+    lake = lakehouse_with_silver(mart)
+    gold.build_gold(lake)
+    layers = {"bronze": mart.bronze_tables, "silver": lake.silver_tables(), "gold": lake.star().tables()}
+    return union_all(
+        inventory.count_rows(tables).select(F.lit(layer).alias("layer"), "table_name", "row_count")
+        for layer, tables in layers.items()
+    )
 
 
 def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +91,8 @@ def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_clean_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact of all trips, then replace it with that of the valid ones under the same keys."""
-    mart, star = Mart(spark, data_dir), Star(spark, scratch_folder(spark, "star"))
-    trips, _ = together(spark, lambda: stage(mart.lean_silver_trips), lambda: gold.store_dimensions(star, mart.dimension))
+    mart = Mart(spark, data_dir)
+    star, trips = dimensions_and_trips(mart, mart.lean_silver_trips)
     gold.store_trip_fact(star, trips)
     gold.store_trip_fact(star, STANDARD_RULES.passing(trips))
     return star.read("fact_trips")
@@ -126,7 +135,12 @@ def dq_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_parquet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the published star schema and list the rows, columns, files and size of each table."""
-    return export.export_manifest(spark, _exported_star(Mart(spark, data_dir)))
+    return export.summarize_export(spark, _exported_star(Mart(spark, data_dir)))
+
+
+def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the published star schema and list every file with its table, path and size in bytes."""
+    return export.exported_files(spark, _exported_star(Mart(spark, data_dir)))
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +154,8 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all nine panels from one published star; give each one's rows and the trips that it counts."""
-    star = published_star(Mart(spark, data_dir))
-    for name in GOLD:
-        star.read(name).createOrReplaceTempView(name)
+    for name, rows in published_star(Mart(spark, data_dir)).tables().items():
+        rows.createOrReplaceTempView(name)
 
     def summarize(panel: str, result: DataFrame) -> DataFrame:
         counts = (F.col(name) for name in ("total_trips", "trip_count", "cnt") if name in result.columns)
@@ -185,10 +198,16 @@ def lakehouse_with_silver(mart: Mart) -> Lakehouse:
     return lake
 
 
+def dimensions_and_trips(mart: Mart, trips: DataFrame) -> tuple[Star, DataFrame]:
+    """A fresh star that holds only the keyed dimensions, and ``trips`` staged to become its facts."""
+    star = Star(mart.spark, scratch_folder(mart.spark, "star"))
+    staged, _ = together(mart.spark, lambda: stage(trips), lambda: gold.store_dimensions(star, mart.dimension))
+    return star, staged
+
+
 def published_star(mart: Mart) -> Star:
     """A freshly stored star schema whose facts and dates come from the valid trips only."""
-    star = Star(mart.spark, scratch_folder(mart.spark, "star"))
-    trips, _ = together(mart.spark, lambda: stage(mart.lean_valid_trips), lambda: gold.store_dimensions(star, mart.dimension))
+    star, trips = dimensions_and_trips(mart, mart.lean_valid_trips)
     gold.store_facts(star, trips)
     return star
 

@@ -135,15 +135,17 @@ def reroute_changed_batches(lake: Lakehouse, rules: RowRules = STANDARD_RULES) -
     They are found from stored state alone, so an interrupted run is repaired too: a batch's trip
     keys in silver must cancel out against those in its good and quarantined rows.
     """
-    layers = (lake.silver_trips.read(), lake.valid_trips.read_or_empty(), lake.quarantine.read_or_empty())
-    balances = union_all(rows.select("batch_id", *TRIP_KEY) for rows in layers).groupBy("batch_id").agg(checksum(TRIP_KEY))
+    trips = lake.silver_trips.read()
+    layers = (trips, lake.valid_trips.read_or_empty(), lake.quarantine.read_or_empty())
+    keys = union_all(rows.select("batch_id", *TRIP_KEY) for rows in layers)
+    balances = keys.groupBy("batch_id").agg(checksum(TRIP_KEY))
     unbalanced = {batch_id for batch_id, balance in balances.collect() if balance != 0}
     changed = sorted(unbalanced & _checked_batches(lake)) if unbalanced else []
     if changed:
         together(
             lake.spark,
-            lambda: store_valid_trips(lake, layers[0], changed, rules),
-            lambda: store_quarantine(lake, layers[0], changed, rules),
+            lambda: store_valid_trips(lake, trips, changed, rules),
+            lambda: store_quarantine(lake, trips, changed, rules),
         )
     return changed
 

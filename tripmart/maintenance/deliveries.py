@@ -61,7 +61,9 @@ def merge_batch(silver: DatedTable, bronze: DataFrame, batch_id: str) -> MergeRe
     return MergeReport(batch_id, rows_in, inserted, accepted - inserted, rows_in - accepted, size, revenue)
 
 
-def replace_batch(lake: Lakehouse, star: Star, batch_id: str, rows: DataFrame, suite: Suite = STANDARD_SUITE) -> Verdict:
+def replace_batch(
+    lake: Lakehouse, star: Star, batch_id: str, rows: DataFrame, suite: Suite = STANDARD_SUITE
+) -> Verdict:
     """Put corrected bronze ``rows`` in place of a batch and validate it again.
 
     The batch's old quarantine is cleared and the log grows. Copies in other batches take over from
@@ -93,4 +95,5 @@ def roll_back_batch(lake: Lakehouse, batch_id: str, rules: RowRules = STANDARD_R
     details = {name: f"new_{name}" for name in ("batch_id", "loaded_at", "total_amount")}
     successors = silver.read(silver.periods_of(withdrawn)).select(*TRIP_KEY, *details).withColumnsRenamed(details)
     outcome = F.when(F.isnull("new_batch_id"), "REMOVED").otherwise("REPLACED").alias("outcome")
-    return join_unique(withdrawn, successors, TRIP_KEY).select(*TRIP_KEY, "old_total_amount", outcome, *details.values())
+    fates = join_unique(withdrawn, successors, TRIP_KEY)
+    return fates.select(*TRIP_KEY, "old_total_amount", outcome, *details.values())

@@ -42,7 +42,8 @@ def export_changed_partitions(rows: DataFrame, export: Table) -> DataFrame:
         "REMOVED": "rows_wanted IS NULL",
         "UNCHANGED": "rows_before = rows_wanted AND checksum_before = checksum_wanted",
     }
-    compared = join_unique(fingerprints(rows, "wanted"), fingerprints(export.read_or_empty(), "before"), [partition], "full")
+    exported = fingerprints(export.read_or_empty(), "before")
+    compared = join_unique(fingerprints(rows, "wanted"), exported, [partition], "full")
     plan = stage(compared.select(partition, "rows_before", first_label(actions, "REWRITTEN").alias("export_action")))
 
     changed = [row[partition] for row in plan.where(F.col("export_action") != "UNCHANGED").collect()]

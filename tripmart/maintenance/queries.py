@@ -56,7 +56,9 @@ def quarantine_release(spark: SparkSession, data_dir: str, rules: RowRules = REL
     return release_quarantine(lake, rules)
 
 
-def dim_vendor_incremental_merge(spark: SparkSession, data_dir: str, known_before: date = CHANGES_KNOWN_BEFORE) -> DataFrame:
+def dim_vendor_incremental_merge(
+    spark: SparkSession, data_dir: str, known_before: date = CHANGES_KNOWN_BEFORE
+) -> DataFrame:
     """Store the vendor dimension as it was known on a day, then merge in the later name changes."""
     dimension, later_changes = _earlier_dimension(Mart(spark, data_dir), known_before)
     return merge_name_changes(dimension, later_changes)
@@ -87,7 +89,9 @@ def daily_zone_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read()
 
 
-def export_changed_partitions(spark: SparkSession, data_dir: str, loaded_before: date = EXPORTED_LOADS_BEFORE) -> DataFrame:
+def export_changed_partitions(
+    spark: SparkSession, data_dir: str, loaded_before: date = EXPORTED_LOADS_BEFORE
+) -> DataFrame:
     """Export by trip date the valid trips loaded before a day, then bring that export up to date."""
     trips = stage(Mart(spark, data_dir).valid_trips)
     export = Table(spark, scratch_folder(spark, "export"), SILVER_TRIPS, "trip_date")

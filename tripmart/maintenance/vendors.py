@@ -27,11 +27,13 @@ def merge_name_changes(dimension: ReleasedTable, changes: DataFrame) -> DataFram
     """
     stored = dimension.read()
     known = stored.select(*_VERSION_KEY, "vendor_sk", F.col("is_current").alias("was_current"))
-    versions = stage(join_unique(merge_versions(stored, name_changes(changes), "vendor_id", "vendor_name"), known, _VERSION_KEY))
+    merged = merge_versions(stored, name_changes(changes), "vendor_id", "vendor_name")
+    versions = stage(join_unique(merged, known, _VERSION_KEY))
 
     last_key = stored.agg(F.max("vendor_sk")).first()[0] or 0
-    added = number_rows(versions.where(F.isnull("vendor_sk")).drop("vendor_sk"), _VERSION_KEY, "vendor_sk")
-    dimension.replace(versions.dropna(subset=["vendor_sk"]).unionByName(added.withColumn("vendor_sk", F.col("vendor_sk") + last_key)))
+    numbered = number_rows(versions.where("vendor_sk IS NULL"), _VERSION_KEY, "position")
+    added = numbered.withColumn("vendor_sk", F.col("position") + last_key).drop("position")
+    dimension.replace(versions.where("vendor_sk IS NOT NULL").unionByName(added))
 
     actions = {"INSERTED": "was_current IS NULL", "CLOSED": "was_current > is_current"}
     compared = join_unique(dimension.read(), known.drop("vendor_sk"), _VERSION_KEY)
@@ -56,7 +58,9 @@ def rekey_facts(facts: DatedTable, old_dimension: DataFrame, new_dimension: Data
     )
     facts.replace_periods(with_new_key(facts.read(facts.periods_of(moved))))
 
-    old_versions = old_dimension.select(*(F.col(name).alias(f"old_{name}") for name in ("vendor_sk", "version_no", "vendor_name")))
+    old_versions = old_dimension.selectExpr(
+        "vendor_sk AS old_vendor_sk", "version_no AS old_version_no", "vendor_name AS old_vendor_name"
+    )
     return join_lookup(moved, old_versions, ["old_vendor_sk"]).select(
         *TRIP_KEY, "trip_date", "old_version_no", "old_vendor_name", "new_version_no", "new_vendor_name"
     )

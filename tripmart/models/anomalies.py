@@ -38,7 +38,8 @@ def anomaly_scores(trips: DataFrame, threshold: float = 8) -> DataFrame:
     measured in robust standard deviations from its median, and the score is their Euclidean length.
     A signal that a null leaves unknown adds nothing.
     """
-    trips = stage(trips.select(*TRIP_KEY, *TRIP_MEASURES.names, "rate_code_id", "trip_date", "pickup_hour", "trip_duration_min"))
+    inputs = ("rate_code_id", "trip_date", "pickup_hour", "trip_duration_min", *TRIP_MEASURES.names)
+    trips = stage(trips.select(*TRIP_KEY, *inputs))
     fare, minutes, routes = together(
         trips.sparkSession,
         lambda: _expectation(FarePredictor(), trips),

@@ -70,9 +70,8 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, take: S
     version on that page.
     """
     on_day = f"_from <= {day} AND {day} <= _until"
-    paged = versions.selectExpr(
-        key, *take, f"(version_no - 1) div {VERSIONS_PER_PAGE} AS _page", "effective_date AS _from", "end_date AS _until"
-    )
+    page = f"(version_no - 1) div {VERSIONS_PER_PAGE} AS _page"
+    paged = versions.selectExpr(key, *take, page, "effective_date AS _from", "end_date AS _until")
     page_bounds = (F.expr("min(_from) AS _from"), F.expr("max(_until) AS _until"))
     later_pages = paged.where("_page > 0").groupBy(key, "_page").agg(*page_bounds)
     with_page = join_lookup(rows, later_pages, [key], condition=on_day).drop("_from", "_until").fillna({"_page": 0})

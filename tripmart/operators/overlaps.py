@@ -24,7 +24,7 @@ def daily_peak_overlap(intervals: DataFrame, keys: Sequence[str], start: str, en
     highest = F.expr("min(struct(-open AS negated, instant)) FILTER (WHERE open IS NOT NULL) AS top")
     return (
         intervals.where(f"{end} > {start}")
-        .selectExpr(*keys, f"inline(array(struct({start} AS instant, 1 AS step), struct({end} AS instant, -1 AS step)))")
+        .selectExpr(*keys, f"stack(2, {start}, 1, {end}, -1) AS (instant, step)")
         .groupBy(*keys, "instant")
         .agg(F.expr("sum(step) AS step"), F.expr("max(step) > 0 AS has_start"))
         .selectExpr("*", "CAST(instant AS DATE) AS day", "hour(instant) AS hour")

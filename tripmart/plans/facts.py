@@ -16,14 +16,18 @@ from tripmart.schemas import GOLD, TRIP_KEY, TRIP_MEASURES
 SUMMARY_KEY = ("trip_date", "pickup_location_id")
 
 
+def with_date_and_vendor_keys(trips: DataFrame, dimension: Dimensions) -> DataFrame:
+    """Add the two keys that depend on a trip's date, and that no fact should lack."""
+    return with_vendor(trips.withColumn("date_key", date_key("trip_date")), dimension("dim_vendor"), "vendor_sk")
+
+
 def keyed_trips(trips: DataFrame, dimension: Dimensions) -> DataFrame:
     """Silver trips with their seven dimension keys; an unmatched value gives a null key.
 
     These are the facts while they still know their batch and trip key, which the checks need.
     """
     return (
-        trips.withColumn("date_key", date_key("trip_date"))
-        .transform(with_vendor, dimension("dim_vendor"), "vendor_sk")
+        with_date_and_vendor_keys(trips, dimension)
         .transform(with_both_zones, dimension("dim_taxi_zone"))
         .transform(with_rate_code, dimension("dim_rate_code"))
         .transform(with_payment_type, dimension("dim_payment_type"))

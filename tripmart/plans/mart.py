@@ -44,6 +44,11 @@ class Mart:
         """Trip rows as delivered."""
         return self.source("raw_trips")
 
+    @property
+    def bronze_tables(self) -> dict[str, DataFrame]:
+        """The trips and the five lookups as delivered, by name."""
+        return {"trips": self.raw_trips, **self.raw_lookups}
+
     @cached_property
     def batch_ids(self) -> list[str]:
         """The ids of all deliveries, ascending."""

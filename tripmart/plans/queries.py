@@ -32,6 +32,21 @@ def silver_vendor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Mart(spark, data_dir).lookup("vendor_name_changes")
 
 
+def clean_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One tidy row per location, with its zone and borough."""
+    return Mart(spark, data_dir).zones
+
+
+def clean_rate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One tidy row per rate code."""
+    return Mart(spark, data_dir).lookup("rate_codes")
+
+
+def clean_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One tidy row per payment type."""
+    return Mart(spark, data_dir).lookup("payment_types")
+
+
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which trips began."""
     return Mart(spark, data_dir).dimension("dim_date")

@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripmart.functions.bands import fare_category, time_block
 from tripmart.functions.times import minutes_between
@@ -34,7 +33,8 @@ REPAIRS = {
 
 def conform_trips(bronze: DataFrame) -> DataFrame:
     """Typed trip rows under the current column names, from text or typed rows of any layout."""
-    return conform(bronze, RAW_TRIPS).selectExpr(*(f"{REPAIRS.get(name, name)} AS {name}" for name in CONFORMED_TRIP.names))
+    repaired = (f"{REPAIRS.get(name, name)} AS {name}" for name in CONFORMED_TRIP.names)
+    return conform(bronze, RAW_TRIPS).selectExpr(*repaired)
 
 
 def with_derived_columns(trips: DataFrame) -> DataFrame:
@@ -87,4 +87,5 @@ def clean_lookup(name: str, bronze: DataFrame) -> DataFrame:
     """The lookup ``name`` typed and trimmed, with the smallest row of each key."""
     cleaning = LOOKUP_CLEANING[name]
     typed = conform(bronze.withColumnsRenamed(dict(cleaning.renamed)), SILVER_LOOKUPS[name])
-    return keep_first(typed.withColumns({column: F.expr(f"trim({column})") for column in cleaning.trimmed}), cleaning.keys)
+    tidy = (f"trim({column}) AS {column}" if column in cleaning.trimmed else column for column in typed.columns)
+    return keep_first(typed.selectExpr(*tidy), cleaning.keys)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.bands import first_label
 from tripmart.functions.hashing import row_hash
-from tripmart.functions.money import rounded_balance
+from tripmart.functions.money import is_finite, money_sum, rounded_balance
 from tripmart.operators.columns import union_all
 from tripmart.operators.joins import join_lookup
 from tripmart.plans.rules import STANDARD_RULES, RowRules
-from tripmart.schemas import TRIP_KEY, TRIP_VALUES
+from tripmart.plans.silver import REPAIRS
+from tripmart.schemas import LEGACY_SUCCESSORS, TRIP_KEY, TRIP_VALUES
 from tripmart.sources.scratch import stage
 
 # For each id column of a trip, the lookup and the column there that should list it.
@@ -54,6 +55,42 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame, rules: RowRules = STA
     )
 
 
+def legacy_column_use(bronze: DataFrame) -> DataFrame:
+    """Per batch and legacy column, the rows that fill only it, and those that agree or clash with its successor.
+
+    Cleaning settles a clash silently, so this is where a feed that sends two truths shows up.
+    """
+    pairs = ", ".join(
+        f"""struct('{old}' AS legacy_column, '{new}' AS current_column,
+            count_if({old} IS NOT NULL AND {new} IS NULL) AS legacy_only_rows,
+            count_if({old} = {new}) AS agreeing_rows, count_if({old} != {new}) AS clashing_rows)"""
+        for old, new in LEGACY_SUCCESSORS.items()
+    )
+    return bronze.groupBy("batch_id").agg(F.expr(f"array({pairs}) AS pairs")).selectExpr("batch_id", "inline(pairs)")
+
+
+def unbalanced_totals(bronze: DataFrame) -> DataFrame:
+    """Per batch, the rows whose total is at least a cent over or under the sum of their charges.
+
+    This needs bronze, as silver drops two of the charges. A missing charge counts as zero; rows
+    without a finite fare and total cannot be checked.
+    """
+    charges = (REPAIRS["extra"], "mta_tax", "tip_amount", "tolls_amount", "congestion_surcharge")
+    expected = " + ".join(["fare_amount", *(f"coalesce({charge}, 0)" for charge in charges)])
+    return (
+        bronze.withColumn("gap", F.expr(f"rint((total_amount - ({expected})) * 100) / 100"))
+        .withColumn("gap", F.when(is_finite("gap"), F.col("gap")))
+        .groupBy("batch_id")
+        .agg(
+            F.expr("count(gap) AS checked_rows"),
+            F.expr("count_if(gap > 0) AS overcharged_rows"),
+            F.expr("count_if(gap < 0) AS undercharged_rows"),
+            money_sum("greatest(gap, 0)").alias("overcharged_amount"),
+            money_sum("greatest(-gap, 0)").alias("undercharged_amount"),
+        )
+    )
+
+
 def orphan_keys(trips: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """The ids that trips use and their lookup lacks. A null id never matches, so it is reported."""
     used = (

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.functions.times import date_key, utc_now
-from tripmart.plans.enrich import with_vendor, with_zone
-from tripmart.plans.facts import keyed_trips
+from tripmart.functions.times import utc_now
+from tripmart.plans.enrich import with_zone
+from tripmart.plans.facts import keyed_trips, with_date_and_vendor_keys
 from tripmart.plans.mart import Mart
 from tripmart.plans.rules import STANDARD_RULES
 from tripmart.quality import audits, deliveries, outliers, profiles, vendors
@@ -14,7 +14,7 @@ from tripmart.quality.quarantine import count_verdicts, summarize_quarantine
 from tripmart.quality.results import CHECK_RESULT, summarize_results
 from tripmart.quality.sql_checks import EXAMPLE_CHECKS, run_sql_checks
 from tripmart.quality.suite import STANDARD_SUITE, CheckedTables, duplicate_groups
-from tripmart.schemas import DELIVERED_TRIP
+from tripmart.schemas import DELIVERED_TRIP, TRIP_KEY
 from tripmart.sources.csv_files import parse_csv_lines
 from tripmart.sources.records import from_records
 from tripmart.sources.scratch import stage
@@ -42,14 +42,18 @@ def dq_custom_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of facts that share day, vendor version and pickup zone, a coarse sign of repeats."""
     mart = Mart(spark, data_dir)
-    facts = (
-        mart.lean_silver_trips.withColumn("date_key", date_key("trip_date"))
-        .transform(with_vendor, mart.dimension("dim_vendor"), "vendor_sk")
-        .transform(with_zone, mart.dimension("dim_taxi_zone"), "pickup")
-    )
+    dated = with_date_and_vendor_keys(mart.lean_silver_trips, mart.dimension)
+    facts = with_zone(dated, mart.dimension("dim_taxi_zone"), "pickup")
     return duplicate_groups(facts, ["date_key", "vendor_sk", "pickup_zone_sk"])
 
 
+def dq_failing_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips behind each failed row-level check, also those with null keys, which are not quarantined."""
+    mart = Mart(spark, data_dir)
+    failing = STANDARD_SUITE.failing_facts(with_date_and_vendor_keys(mart.silver_trips, mart.dimension))
+    return failing.select("batch_id", "test_name", *TRIP_KEY, "source_file")
+
+
 def quarantine_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch with silver trips, how many are bad and good, and the bad ones as a percentage."""
     return count_verdicts(Mart(spark, data_dir).silver_trips, STANDARD_RULES)
@@ -71,6 +75,16 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.schema_drift(Mart(spark, data_dir).source("trip_file_lines"))
 
 
+def legacy_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, how many rows rely on each legacy column, and in how many it contradicts the current one."""
+    return audits.legacy_column_use(Mart(spark, data_dir).raw_trips)
+
+
+def total_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, the delivered rows whose total is not the sum of their charges, and by how much."""
+    return audits.unbalanced_totals(Mart(spark, data_dir).raw_trips)
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file, how many rows and how much money were repeats, quarantined or published."""
     mart = Mart(spark, data_dir)

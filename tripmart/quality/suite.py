@@ -100,14 +100,23 @@ class Suite:
                         results.append(CheckResult.errored(name))
         return outcomes
 
-    def _fact_measures(self, facts: DataFrame, names: Collection[str]) -> DataFrame:
-        """Per batch, ``fact_rows`` and a column for each check in ``names`` that reads only facts."""
+    def failing_facts(self, facts: DataFrame) -> DataFrame:
+        """One row per fact and row-level check that it fails, to look into what the numbers count."""
+        failed = ", ".join(f"if({met}, {text_literal(name)}, NULL)" for name, met in self._row_conditions().items())
+        return facts.withColumn("test_name", F.expr(f"explode(array({failed}))")).dropna(subset=["test_name"])
+
+    def _row_conditions(self) -> dict[str, str]:
+        """By check name, the SQL condition under which a single fact fails it."""
         violations = self.rules.violations()
-        conditions = {
-            **{name: f"{key} IS NULL" for name, key in NULL_KEY_CHECKS.items() if name in names},
-            **{name: violations[rule] for name, rule in ROW_RULE_CHECKS.items() if name in names},
-            **{name: condition for name, condition in self.row_checks.items() if name in names},
+        return {
+            **{name: f"{key} IS NULL" for name, key in NULL_KEY_CHECKS.items()},
+            **{name: violations[rule] for name, rule in ROW_RULE_CHECKS.items()},
+            **self.row_checks,
         }
+
+    def _fact_measures(self, facts: DataFrame, names: Collection[str]) -> DataFrame:
+        """Per batch, ``fact_rows`` and a column for each check in ``names`` that reads only facts."""
+        conditions = {name: condition for name, condition in self._row_conditions().items() if name in names}
         conditions["fact_rows"] = "TRUE"
         counts = [F.expr(f"count_if({met}) AS {identifier(name)}") for name, met in conditions.items()]
         if DUPLICATE_CHECK not in names:

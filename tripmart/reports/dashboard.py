@@ -47,7 +47,8 @@ def kpi_summary(trips: DataFrame) -> DataFrame:
 
 def daily_revenue(trips: DataFrame) -> DataFrame:
     """Revenue per day, oldest first and undated trips last."""
-    return trips.groupBy("trip_date").agg(rounded_sum("total_amount").alias("revenue")).orderBy(F.asc_nulls_last("trip_date"))
+    days = trips.groupBy("trip_date").agg(rounded_sum("total_amount").alias("revenue"))
+    return days.orderBy(F.asc_nulls_last("trip_date"))
 
 
 def trips_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:

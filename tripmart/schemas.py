@@ -75,7 +75,13 @@ DOCUMENTED_TRIP = schema_of(
     total_amount=DOUBLE,
     congestion_surcharge=DOUBLE,
 )
-LEGACY_TRIP = schema_of(pu_location_id=BIGINT, do_location_id=BIGINT, surcharge=DOUBLE)
+# Names that older files use, and the documented columns that took their place.
+LEGACY_SUCCESSORS = {
+    "pu_location_id": "pickup_location_id",
+    "do_location_id": "dropoff_location_id",
+    "surcharge": "extra",
+}
+LEGACY_TRIP = schema_of(**{old: DOCUMENTED_TRIP[new].dataType for old, new in LEGACY_SUCCESSORS.items()})
 DELIVERED_TRIP = schema_of(DOCUMENTED_TRIP, LEGACY_TRIP)
 LINEAGE = schema_of(batch_id=TEXT, loaded_at=WALL_CLOCK, source_file=TEXT)
 RAW_TRIPS = schema_of(DELIVERED_TRIP, LINEAGE)

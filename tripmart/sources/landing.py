@@ -24,9 +24,8 @@ def land_trip_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_
     """
     piece = F.expr(f"line_no div {lines_per_piece}")
     pieces = lines.withColumn("piece", piece)
-    repeated_headers = (
-        pieces.select(*FILE_KEY, "piece").distinct().join(first_lines(lines), list(FILE_KEY)).where(F.col("piece") > piece)
-    )
+    headers = pieces.select(*FILE_KEY, "piece").distinct().join(first_lines(lines), list(FILE_KEY))
+    repeated_headers = headers.where(F.col("piece") > piece)
     (
         pieces.unionByName(repeated_headers)
         .repartition(*FILE_KEY, "piece")

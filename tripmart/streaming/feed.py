@@ -33,7 +33,8 @@ class IncrementalJob(ABC):
 
 def arriving_files(spark: SparkSession, inbox: str, schema: StructType, increment_bytes: int = 64 * 2**30) -> DataFrame:
     """The rows of the Parquet files that appear under ``inbox``. A backlog comes in bounded increments."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", increment_bytes).parquet(inbox, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", increment_bytes)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def drain(writer: DataStreamWriter) -> None:
