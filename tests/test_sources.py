@@ -118,6 +118,12 @@ def test_lookups_survive_the_round_trip_through_csv(spark, awkward_dir, tmp_path
         assert rows_of(read_back, *schema.names) == rows_of(lookups[name].replace("", None))
 
 
+def test_a_lookup_may_have_plain_line_ends(spark, tmp_path):
+    (tmp_path / "rates.csv").write_bytes(b'RATE_CODE_ID,RATE_CODE_NAME\n1,"two\r\nlines"\n2,\n')
+    rates = read_declared_csv(spark, f"{tmp_path}/rates.csv", RAW_LOOKUPS["rate_codes"])
+    assert rows_of(rates.drop("source_path")) == [(1, "two\r\nlines"), (2, None)]
+
+
 def test_a_lookup_with_another_header_is_refused(spark, tmp_path):
     (tmp_path / "rates.csv").write_bytes(b"RATE_CODE_NAME,RATE_CODE_ID\r\nMeter,1\r\n")
     with pytest.raises(Exception, match="CSV header does not conform"):

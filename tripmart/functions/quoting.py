@@ -6,12 +6,12 @@ from collections.abc import Iterable
 
 
 def identifier(name: str) -> str:
-    """``name`` as a column reference, whatever characters it has."""
+    """``name`` as the name of a column, whatever characters it has."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def identifiers(names: Iterable[str]) -> str:
-    """``names`` as a list of column references."""
+    """``names`` as a list of columns."""
     return ", ".join(map(identifier, names))
 
 

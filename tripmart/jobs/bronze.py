@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tripmart.functions.times import utc_now, wall_clock
 from tripmart.jobs.lakehouse import Lakehouse
 from tripmart.operators.columns import union_all
-from tripmart.parallel import for_each
+from tripmart.parallel import by_name, for_each
 from tripmart.quality.deliveries import require_readable
 from tripmart.schemas import RAW_LOOKUPS
-from tripmart.sources.csv_files import CRLF, read_declared_csv, read_drifting_csv
+from tripmart.sources.csv_files import read_declared_csv, read_drifting_csv
 
 
 def ingest_trips(lake: Lakehouse, folders: Mapping[str, str], strict: bool = False) -> None:
@@ -37,13 +37,14 @@ def ingest_trips(lake: Lakehouse, folders: Mapping[str, str], strict: bool = Fal
     lake.bronze_trips.replace_partitions(rows, including=folders)
 
 
-def ingest_lookups(lake: Lakehouse, batch_id: str, folder: str, line_end: str = CRLF) -> None:
-    """Replace the five bronze lookups with the files ``folder/NAME.csv``."""
+def ingest_lookups(lake: Lakehouse, batch_id: str, folder: str) -> None:
+    """Replace the five bronze lookups with the files ``folder/NAME.csv``; none if a file is missing."""
     lineage = {"batch_id": F.lit(batch_id), "loaded_at": wall_clock(utc_now())}
-    delivered = {
-        name: read_declared_csv(lake.spark, f"{folder}/{name}.csv", schema, line_end).withColumns(lineage)
-        for name, schema in RAW_LOOKUPS.items()
-    }
+
+    def read(name: str) -> DataFrame:
+        return read_declared_csv(lake.spark, f"{folder}/{name}.csv", RAW_LOOKUPS[name]).withColumns(lineage)
+
+    delivered = by_name(lake.spark, read, RAW_LOOKUPS)
     for_each(lake.spark, lambda name: lake.bronze_lookup(name).overwrite(delivered[name]), delivered)
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.parallel import for_each
+from tripmart.parallel import by_name
 from tripmart.plans.enrich import with_time_block
 from tripmart.reports import dashboard
 from tripmart.schemas import GOLD
@@ -39,4 +39,4 @@ def refresh_dashboard(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         table.overwrite(result)
         return table.read()
 
-    return dict(zip(panels, for_each(spark, store, panels)))
+    return by_name(spark, store, panels)

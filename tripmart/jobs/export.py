@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.jobs.lakehouse import Star
 from tripmart.operators.columns import union_all
-from tripmart.parallel import for_each
+from tripmart.parallel import by_name, for_each
 from tripmart.schemas import GOLD
 from tripmart.sources import files
 
@@ -39,7 +39,7 @@ def require_tables(spark: SparkSession, folder: str) -> None:
 def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The eight tables under ``folder``, each with the schema that its files have."""
     require_tables(spark, folder)
-    return dict(zip(GOLD, for_each(spark, lambda name: spark.read.parquet(f"{folder}/{name}"), GOLD)))
+    return by_name(spark, lambda name: spark.read.parquet(f"{folder}/{name}"), GOLD)
 
 
 def exported_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,7 +78,7 @@ def validate_batches(
     a row rule are set aside. The good trips of a batch with an errored check are held back, so that
     a later batch's run cannot publish them unchecked.
     """
-    trips = lake.silver_trips.read().where(F.col("batch_id").isin(list(batch_ids)))
+    trips = _of_batches(lake.silver_trips.read(), batch_ids)
     run_time = utc_now()
     outcomes, counts, _ = together(
         lake.spark,
@@ -91,7 +91,7 @@ def validate_batches(
     together(
         lake.spark,
         lambda: log_results(lake, outcomes, run_time),
-        lambda: store_valid_trips(lake, trips, checked, suite.rules),
+        lambda: store_valid_trips(lake, _of_batches(trips, checked), batch_ids, suite.rules),
     )
     return verdicts
 
@@ -113,7 +113,7 @@ def store_valid_trips(
     lake: Lakehouse, trips: DataFrame, batch_ids: Collection[str], rules: RowRules = STANDARD_RULES
 ) -> None:
     """Replace the good trips of these batches."""
-    good = rules.passing(trips.where(F.col("batch_id").isin(list(batch_ids))))
+    good = rules.passing(_of_batches(trips, batch_ids))
     lake.valid_trips.replace_partitions(good, including=batch_ids)
 
 
@@ -125,7 +125,7 @@ def store_quarantine(
     run_time: datetime | None = None,
 ) -> None:
     """Replace the quarantined trips of these batches, also where none are left."""
-    bad = rules.quarantined(trips.where(F.col("batch_id").isin(list(batch_ids))), run_time or utc_now())
+    bad = rules.quarantined(_of_batches(trips, batch_ids), run_time or utc_now())
     lake.quarantine.replace_partitions(bad.hint("rebalance"), including=batch_ids)
 
 
@@ -150,6 +150,10 @@ def reroute_changed_batches(lake: Lakehouse, rules: RowRules = STANDARD_RULES) -
     return changed
 
 
+def _of_batches(trips: DataFrame, batch_ids: Collection[str]) -> DataFrame:
+    return trips.where(F.col("batch_id").isin(list(batch_ids)))
+
+
 def _checked_batches(lake: Lakehouse) -> set[str]:
     """The batches whose latest validation ran without an error."""
     latest_run = F.max(F.struct("run_timestamp", (F.col("status") == ERROR).alias("errored")))

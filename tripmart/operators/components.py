@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import join_lookup
+from tripmart.operators.sizes import unsplit_if_tiny
 from tripmart.sources.scratch import stage
 
 _HOPS = 4
@@ -25,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component goes by the id of one of its nodes.
     """
     passes: list[DataFrame] = []
-    while not (edges := stage(_proper_edges(edges))).isEmpty():
+    while not (edges := unsplit_if_tiny(stage(_proper_edges(edges)))).isEmpty():
         passes.append(stage(_group_with_neighbours(edges, seed=len(passes))))
         edges = _rename(_rename(edges, "src", passes[-1]), "dst", passes[-1])
     if not passes:

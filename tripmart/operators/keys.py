@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.hashing import row_hash
-from tripmart.functions.quoting import text_literal
+from tripmart.functions.quoting import identifiers, text_literal
 from tripmart.operators.sizes import is_small
 from tripmart.sources.scratch import stage
 
@@ -25,7 +25,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     side by side, and each range is then shifted by the number of rows before it.
     """
     if is_small(rows):
-        return rows.repartition(1).sortWithinPartitions(*order).withColumn(name, position_in_partition())
+        return rows.withColumn(name, F.expr(f"bigint(row_number() OVER (ORDER BY {identifiers(order)}))"))
 
     # Range bounds come from a sample, so the ranges are fixed on storage before they are counted.
     ranged = stage(

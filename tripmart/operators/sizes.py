@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tripmart.functions.quoting import identifier
 
 # The session setting that holds the largest uncompressed size of a small table.
 SMALL_TABLE_SETTING = "spark.tripmart.smallTableBytes"
@@ -19,15 +20,31 @@ def is_small(table: DataFrame) -> bool:
     A table that comes from tiny files passes at no cost. Any other is measured by a Spark job, so
     one that is expensive to compute should be staged first.
     """
-    limit = int(table.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-    return _estimated_bytes(table) * _COMPRESSION_MARGIN <= limit or _measured_bytes(table) <= limit
+    return _is_tiny(table) or _measured_bytes(table) <= _limit(table)
+
+
+def unsplit_if_tiny(table: DataFrame) -> DataFrame:
+    """Tell Spark that a table from tiny files is one partition, so that grouping it takes no shuffle.
+
+    Any other table is returned as it is, and no job is run either way.
+    """
+    return table.coalesce(1) if _is_tiny(table) else table
+
+
+def _limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _is_tiny(table: DataFrame) -> bool:
+    estimated_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimated_bytes * _COMPRESSION_MARGIN <= _limit(table)
 
 
 def _measured_bytes(table: DataFrame) -> int:
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary"))
-    row_bytes = sum(texts, F.lit(8 * (len(table.columns) + 1)).cast("bigint"))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    sizes = [f"{8 * (len(table.columns) + 1)}L"]
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length({identifier(name)}), 0)")
+        elif kind.startswith("array"):
+            sizes.append(f"8 * coalesce(array_size({identifier(name)}), 0)")
+    return table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0

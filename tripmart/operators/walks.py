@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.joins import join_lookup
+from tripmart.operators.sizes import unsplit_if_tiny
 from tripmart.sources.scratch import stage
 
 _STEPS_PER_PASS = 8
@@ -25,7 +27,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
     Plain iteration needs about 150 shuffles for that when part of the graph is cut off from the
     rest. So each pass takes a few steps, keeps the residual of every step, and moves on to the blend
-    of those steps with the smallest residual (reduced rank extrapolation), which needs about 30.
+    of those steps with the smallest residual (reduced rank extrapolation), which needs about 40.
     """
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
@@ -38,8 +40,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     state = nodes.select("node", F.lit(0.0).alias("rank"), F.lit(1.0).alias("r0"))
     extrapolate, previous_error = True, math.inf
     while True:
-        walked = stage(_push_residuals(state, moves))
-        products = _inner_products(walked)
+        walked = stage(_push_residuals(unsplit_if_tiny(state), moves))
+        products = _inner_products(unsplit_if_tiny(walked))
         converged = products[-1, -1] <= tolerance**2
         # Plain steps always converge, so they take over for good if blending stops paying.
         extrapolate = extrapolate and not converged and products[0, 0] < previous_error / 4
@@ -53,7 +55,7 @@ def _push_residuals(state: DataFrame, moves: DataFrame) -> DataFrame:
     for last, following in zip(_RESIDUALS, _RESIDUALS[1:]):
         carried = (F.expr(f"sum({name}) FILTER (WHERE share IS NULL) AS {name}") for name in state.columns[1:])
         pushed = F.expr(f"coalesce(sum(share * {last}), 0) AS {following}")
-        state = state.join(moves, "node").groupBy(F.col("dst").alias("node")).agg(*carried, pushed)
+        state = join_lookup(state, moves, ["node"], "inner").groupBy(F.col("dst").alias("node")).agg(*carried, pushed)
     return state
 
 
@@ -71,10 +73,11 @@ def _best_weights(products: np.ndarray) -> np.ndarray:
 
 def _blend(walked: DataFrame, weights: np.ndarray) -> DataFrame:
     """Mix the states after each step; the rank after a step includes all earlier residuals."""
-    later_weights = 1 - np.cumsum(weights)
-    gain = sum(F.col(name) * weight for name, weight in zip(_RESIDUALS, later_weights.tolist()))
-    residual = sum(F.col(name) * weight for name, weight in zip(_RESIDUALS, weights.tolist()))
-    return walked.select("node", (F.col("rank") + gain).alias("rank"), residual.alias("r0"))
+
+    def mixed(factors: np.ndarray) -> str:
+        return " + ".join(f"{name} * {factor}D" for name, factor in zip(_RESIDUALS, factors.tolist()))
+
+    return walked.selectExpr("node", f"rank + {mixed(1 - np.cumsum(weights))} AS rank", f"{mixed(weights)} AS r0")
 
 
 def cheapest_paths(edges: DataFrame) -> DataFrame:
@@ -83,19 +86,14 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
     Edges must be unique and cost more than zero. Each pass extends by one edge only those paths
     that the pass before improved, until none improves.
     """
-    onward = edges.select(F.col("src").alias("dst"), F.col("dst").alias("next"), F.col("cost").alias("next_cost"))
-    best = edges.select("src", "dst", "cost", F.lit(True).alias("improved"))
-    while not best.where("improved").isEmpty():
-        extended = (
-            best.where("improved")
-            .join(onward, "dst")
-            .select("src", F.col("next").alias("dst"), (F.col("cost") + F.col("next_cost")).alias("cost"))
-        )
-        known = best.select("src", "dst", "cost", F.col("cost").alias("known_cost"))
+    onward = edges.selectExpr("src AS dst", "dst AS next", "cost AS next_cost")
+    best = edges.selectExpr("src", "dst", "cost", "TRUE AS improved")
+    while not (frontier := best.where("improved")).isEmpty():
+        extended = join_lookup(frontier, onward, ["dst"], "inner").where("src != next")
         best = stage(
-            known.unionByName(extended, allowMissingColumns=True)
-            .where(F.col("src") != F.col("dst"))
+            best.selectExpr("src", "dst", "cost", "cost AS known_cost")
+            .union(extended.selectExpr("src", "next", "cost + next_cost", "NULL"))
             .groupBy("src", "dst")
-            .agg(F.min("cost").alias("cost"), (~F.min("cost").eqNullSafe(F.min("known_cost"))).alias("improved"))
+            .agg(F.expr("min(cost) AS cost"), F.expr("min(cost) IS DISTINCT FROM min(known_cost) AS improved"))
         )
     return best.drop("improved")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any, TypeVar
@@ -29,3 +29,8 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``action`` on all ``items`` at once and return its results in order."""
     return together(spark, *(partial(action, item) for item in items))
+
+
+def by_name(spark: SparkSession, action: Callable[[str], Result], names: Collection[str]) -> dict[str, Result]:
+    """Run ``action`` on all ``names`` at once and return its results by name."""
+    return dict(zip(names, for_each(spark, action, names)))

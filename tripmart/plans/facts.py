@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tripmart.functions.money import money_sum
 from tripmart.functions.times import date_key
 from tripmart.operators.keys import with_hash_key
-from tripmart.plans.dimensions import Dimensions
+from tripmart.parallel import by_name
+from tripmart.plans.dimensions import KEYED_DIMENSIONS, Dimensions
 from tripmart.plans.enrich import with_both_zones, with_payment_type, with_rate_code, with_time_block, with_vendor
 from tripmart.plans.rules import STANDARD_RULES
 from tripmart.schemas import GOLD, TRIP_KEY, TRIP_MEASURES
@@ -16,9 +17,9 @@ from tripmart.schemas import GOLD, TRIP_KEY, TRIP_MEASURES
 SUMMARY_KEY = ("trip_date", "pickup_location_id")
 
 
-def with_date_and_vendor_keys(trips: DataFrame, dimension: Dimensions) -> DataFrame:
+def with_date_and_vendor_keys(trips: DataFrame, dim_vendor: DataFrame) -> DataFrame:
     """Add the two keys that depend on a trip's date, and that no fact should lack."""
-    return with_vendor(trips.withColumn("date_key", date_key("trip_date")), dimension("dim_vendor"), "vendor_sk")
+    return with_vendor(trips.withColumn("date_key", date_key("trip_date")), dim_vendor, "vendor_sk")
 
 
 def keyed_trips(trips: DataFrame, dimension: Dimensions) -> DataFrame:
@@ -26,12 +27,13 @@ def keyed_trips(trips: DataFrame, dimension: Dimensions) -> DataFrame:
 
     These are the facts while they still know their batch and trip key, which the checks need.
     """
+    prepared = by_name(trips.sparkSession, dimension, KEYED_DIMENSIONS)
     return (
-        with_date_and_vendor_keys(trips, dimension)
-        .transform(with_both_zones, dimension("dim_taxi_zone"))
-        .transform(with_rate_code, dimension("dim_rate_code"))
-        .transform(with_payment_type, dimension("dim_payment_type"))
-        .transform(with_time_block, dimension("dim_time_block"))
+        with_date_and_vendor_keys(trips, prepared["dim_vendor"])
+        .transform(with_both_zones, prepared["dim_taxi_zone"])
+        .transform(with_rate_code, prepared["dim_rate_code"])
+        .transform(with_payment_type, prepared["dim_payment_type"])
+        .transform(with_time_block, prepared["dim_time_block"])
     )
 
 

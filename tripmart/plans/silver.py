@@ -11,6 +11,7 @@ from tripmart.functions.bands import fare_category, time_block
 from tripmart.functions.times import minutes_between
 from tripmart.operators.columns import conform
 from tripmart.operators.dedupe import keep_first
+from tripmart.operators.sizes import unsplit_if_tiny
 from tripmart.schemas import CONFORMED_TRIP, RAW_TRIPS, SILVER_LOOKUPS, TRIP_KEY, TRIP_VALUES
 
 # The trip key with its most varied column in front, for sorting.
@@ -88,4 +89,4 @@ def clean_lookup(name: str, bronze: DataFrame) -> DataFrame:
     cleaning = LOOKUP_CLEANING[name]
     typed = conform(bronze.withColumnsRenamed(dict(cleaning.renamed)), SILVER_LOOKUPS[name])
     tidy = (f"trim({column}) AS {column}" if column in cleaning.trimmed else column for column in typed.columns)
-    return keep_first(typed.selectExpr(*tidy), cleaning.keys)
+    return keep_first(unsplit_if_tiny(typed).selectExpr(*tidy), cleaning.keys)

@@ -42,7 +42,7 @@ def dq_custom_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of facts that share day, vendor version and pickup zone, a coarse sign of repeats."""
     mart = Mart(spark, data_dir)
-    dated = with_date_and_vendor_keys(mart.lean_silver_trips, mart.dimension)
+    dated = with_date_and_vendor_keys(mart.lean_silver_trips, mart.dimension("dim_vendor"))
     facts = with_zone(dated, mart.dimension("dim_taxi_zone"), "pickup")
     return duplicate_groups(facts, ["date_key", "vendor_sk", "pickup_zone_sk"])
 
@@ -50,7 +50,7 @@ def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_failing_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips behind each failed row-level check, also those with null keys, which are not quarantined."""
     mart = Mart(spark, data_dir)
-    failing = STANDARD_SUITE.failing_facts(with_date_and_vendor_keys(mart.silver_trips, mart.dimension))
+    failing = STANDARD_SUITE.failing_facts(with_date_and_vendor_keys(mart.silver_trips, mart.dimension("dim_vendor")))
     return failing.select("batch_id", "test_name", *TRIP_KEY, "source_file")
 
 

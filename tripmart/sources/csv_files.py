@@ -72,11 +72,14 @@ def line_headers(lines: DataFrame) -> DataFrame:
     return headers.withColumn("header", header_names("header")).withColumnRenamed("line_no", "header_line_no")
 
 
-def read_declared_csv(spark: SparkSession, path: str, schema: StructType, line_end: str = CRLF) -> DataFrame:
+def read_declared_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Typed rows, with ``source_path``, of CSV whose header must name the columns of ``schema``.
 
-    Quoted values may hold line breaks. Naming the ``line_end`` keeps Spark from rewriting them.
+    Quoted values may hold line breaks. Spark would rewrite those unless it is told how lines end,
+    which the header shows.
     """
+    first_line = spark.read.text(path, lineSep="\n").first()
+    line_end = CRLF if first_line and first_line.value.endswith("\r") else "\n"
     rows = spark.read.csv(path, schema, header=True, enforceSchema=False, escape='"', multiLine=True, lineSep=line_end)
     return rows.withColumn("source_path", F.col("_metadata.file_path"))
 
