@@ -100,6 +100,16 @@ def test_readers_see_the_previous_release_while_a_run_is_cut_off(job, tmp_path):
     assert served(job) == [(5.0, "NIGHT"), (7.0, "AFTERNOON")]
 
 
+def test_a_rerun_restores_a_silver_period_that_was_lost_in_a_crash(job, tmp_path):
+    second = deliver(tmp_path / "second", (13, 7))
+    with pytest.raises(Interrupted):
+        cut_off_after(job, "ingested").process("second", second)
+    silver = job.lake.silver_trips
+    silver.replace_periods(silver.read().where("false"), including=silver.periods_of(silver.read()))
+    job.process("second", second)
+    assert served(job) == [(5.0, "NIGHT"), (7.0, "AFTERNOON")]
+
+
 def test_an_export_replaces_the_previous_one_and_can_be_one_file_per_table(spark, star, tmp_path):
     export_gold(star, str(tmp_path))
     export_gold(star, str(tmp_path), single_file=True)

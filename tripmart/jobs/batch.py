@@ -59,7 +59,7 @@ class BatchJob:
         if not trips_folders:
             return []
         spark, batch_ids = self.lake.spark, sorted(trips_folders)
-        together(
+        loaded_before, _ = together(
             spark,
             lambda: bronze.ingest_trips(self.lake, trips_folders, self.strict),
             lambda: self._load_lookups(batch_ids[0], lookups_folder),
@@ -68,7 +68,7 @@ class BatchJob:
 
         verdicts, serving = [], []
         for batch_id in batch_ids:
-            together(spark, partial(silver.refresh_batch, self.lake, batch_id), *serving)
+            together(spark, partial(silver.refresh_batch, self.lake, batch_id, batch_id in loaded_before), *serving)
             self.on_step("cleaned")
             try:
                 verdicts.append(self.release_gold(batch_id))

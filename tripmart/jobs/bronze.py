@@ -17,15 +17,18 @@ from tripmart.schemas import RAW_LOOKUPS
 from tripmart.sources.csv_files import read_declared_csv, read_drifting_csv
 
 
-def ingest_trips(lake: Lakehouse, folders: Mapping[str, str], strict: bool = False) -> None:
+def ingest_trips(lake: Lakehouse, folders: Mapping[str, str], strict: bool = False) -> set[str]:
     """Load one or more batches, given as the folder of CSV files by batch id, in a single write.
 
     Loading a batch again replaces its rows and keeps its first load time; with a new time, its trips
     would lose to their copies in later batches. If ``strict``, any unreadable value refuses the load.
+    Returns the batches that had been loaded before.
     """
     if not folders:
-        return
-    load_times = _load_times(lake, folders)
+        return set()
+    known = lake.bronze_trips.read_partitions(folders).groupBy("batch_id").agg(F.min("loaded_at"))
+    first_loads = dict(known.collect())
+    load_times = _new_load_times(folders) | first_loads
 
     def with_lineage(batch_id: str) -> DataFrame:
         lineage = {"batch_id": F.lit(batch_id), "loaded_at": wall_clock(load_times[batch_id])}
@@ -35,6 +38,7 @@ def ingest_trips(lake: Lakehouse, folders: Mapping[str, str], strict: bool = Fal
     if strict:
         require_readable(rows)
     lake.bronze_trips.replace_partitions(rows, including=folders)
+    return set(first_loads)
 
 
 def ingest_lookups(lake: Lakehouse, batch_id: str, folder: str) -> None:
@@ -48,9 +52,7 @@ def ingest_lookups(lake: Lakehouse, batch_id: str, folder: str) -> None:
     for_each(lake.spark, lambda name: lake.bronze_lookup(name).overwrite(delivered[name]), delivered)
 
 
-def _load_times(lake: Lakehouse, batch_ids: Collection[str]) -> dict[str, datetime]:
-    """Each batch's first load time. New batches get the present, a tick apart in the order of their ids."""
+def _new_load_times(batch_ids: Collection[str]) -> dict[str, datetime]:
+    """The present, a tick apart in the order of the ids, so that the lowest batch wins a repeated trip."""
     now = utc_now()
-    times = {batch_id: now + timedelta(microseconds=tick) for tick, batch_id in enumerate(sorted(batch_ids))}
-    known = lake.bronze_trips.read_partitions(batch_ids).groupBy("batch_id").agg(F.min("loaded_at"))
-    return times | dict(known.collect())
+    return {batch_id: now + timedelta(microseconds=tick) for tick, batch_id in enumerate(sorted(batch_ids))}

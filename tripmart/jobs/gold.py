@@ -36,8 +36,11 @@ def store_facts(star: Star, trips: DataFrame) -> None:
 
 
 def store_trip_fact(star: Star, trips: DataFrame) -> None:
-    """Replace the trip fact, keyed against the stored dimensions, which stay as they are."""
-    star.table("fact_trips").overwrite(fact_trips(trips, star.read))
+    """Replace the trip fact, keyed against the stored dimensions, which stay as they are.
+
+    Each file is sorted by date, so that a date filter skips most of its pages.
+    """
+    star.table("fact_trips").overwrite(fact_trips(trips, star.read).sortWithinPartitions("trip_date"))
 
 
 def _store_days(star: Star, trips: DataFrame) -> None:

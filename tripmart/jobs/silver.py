@@ -43,15 +43,16 @@ def upsert_trips(silver: DatedTable, bronze: DataFrame) -> set[date | None]:
     return periods
 
 
-def refresh_batch(lake: Lakehouse, batch_id: str) -> None:
+def refresh_batch(lake: Lakehouse, batch_id: str, is_rerun: bool = False) -> None:
     """Bring silver trips in line with bronze after one batch was loaded, replaced or withdrawn.
 
     A new batch is simply merged in. If silver already holds trips of the batch, copies that once
-    lost to them may now win, so the periods concerned are chosen afresh from all of bronze.
+    lost to them may now win, so the periods concerned are chosen afresh from all of bronze. So are
+    they on a rerun, whose first attempt may have died while it was swapping a period's files.
     """
     silver, bronze, in_batch = lake.silver_trips, lake.bronze_trips.read_merged(), F.col("batch_id") == batch_id
     held = silver.periods_of(silver.read().where(in_batch))
-    if not held:
+    if not held and not is_rerun:
         upsert_trips(silver, bronze.where(in_batch))
         return
     copies = trip_copies(bronze)

@@ -8,13 +8,11 @@ Bögeholz, Brand and Todor, "In-database connected component analysis", 2020.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import join_lookup
-from tripmart.operators.sizes import unsplit_if_tiny
+from tripmart.operators.sizes import is_small, unsplit_if_tiny
 from tripmart.sources.scratch import stage
 
 _HOPS = 4
@@ -31,7 +29,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _rename(_rename(edges, "src", passes[-1]), "dst", passes[-1])
     if not passes:
         return edges.toDF("node", "component")
-    return stage(reduce(lambda groups, coarser: _rename(groups, "component", coarser), passes))
+    components = passes.pop()
+    while passes:
+        components = stage(_rename(passes.pop(), "component", components))
+    return components
 
 
 def _proper_edges(edges: DataFrame) -> DataFrame:
@@ -43,14 +44,16 @@ def _group_with_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
     They soon lead to two nodes that point at each other, the smaller of which names the group.
     """
-    pointers = (
+    # Joining large tables reads them twice, so there each hop is kept instead of being computed again.
+    keep = (lambda table: table) if is_small(edges) else stage
+    pointers = keep(
         edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
         .groupBy("node")
         .agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS component"))
     )
     groups = pointers
     for _ in range(_HOPS):
-        groups = _rename(groups.selectExpr("node", "component", "component AS previous"), "component", pointers)
+        groups = keep(_rename(groups.selectExpr("node", "component", "component AS previous"), "component", pointers))
     return groups.selectExpr("node", "least(previous, component) AS component")
 
 
