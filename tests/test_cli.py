@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from tripmart import query
 from tripmart.cli import main
 from tripmart.plans.mart import Mart
 from tripmart.sources.landing import land_lookup_files
@@ -15,6 +16,14 @@ HEADER = "vendor_id,pickup_datetime,pickup_location_id,trip_distance,total_amoun
 DELIVERIES = {"near": "1,2019-01-05 08:00:00,10,2,11.25\n", "far": "1,2019-01-06 08:00:00,10,250,700\n"}
 
 
+def test_queries_can_be_listed_and_run(spark, awkward_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        query.main(["--help"])
+    assert "Revenue per day." in capsys.readouterr().out
+    query.main(["dim_rate_code", awkward_dir, "--output", f"{tmp_path}/rates"])
+    assert spark.read.parquet(f"{tmp_path}/rates").count() == 3
+
+
 @pytest.mark.slow
 def test_from_files_to_queries(spark, awkward_dir, tmp_path, capsys):
     def run(*arguments: str, status: int = 0) -> str:

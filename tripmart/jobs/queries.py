@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import utc_instant
-from tripmart.jobs import bronze, export, gold, inventory, silver, validation
+from tripmart.jobs import bronze, export, gold, inventory, validation
 from tripmart.jobs.batch import BatchJob
+from tripmart.jobs.bootstrap import (
+    dimensions_and_trips,
+    exported_star,
+    lakehouse_with_silver,
+    published_star,
+    restored_files,
+)
 from tripmart.jobs.dashboard import refresh_dashboard
 from tripmart.jobs.drill import process_with_restarts
 from tripmart.jobs.lakehouse import Lakehouse, Star
@@ -135,18 +142,18 @@ def dq_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_parquet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the published star schema and list the rows, columns, files and size of each table."""
-    return export.summarize_export(spark, _exported_star(Mart(spark, data_dir)))
+    return export.summarize_export(spark, exported_star(Mart(spark, data_dir)))
 
 
 def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the published star schema and list every file with its table, path and size in bytes."""
-    return export.exported_files(spark, _exported_star(Mart(spark, data_dir)))
+    return export.exported_files(spark, exported_star(Mart(spark, data_dir)))
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create serving tables from an export alone, expose them as views, and describe each view's columns."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.create(_exported_star(Mart(spark, data_dir)))
+    warehouse.create(exported_star(Mart(spark, data_dir)))
     warehouse.expose_views()
     views = {name: spark.sql(f"SELECT * FROM {name}") for name in GOLD}
     return inventory.describe_columns(views).withColumnRenamed("table_name", "view_name")
@@ -169,7 +176,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every archived batch from CSV to the warehouse in turn, and return the served trip fact."""
     job = BatchJob.beside(Lakehouse.in_scratch(spark))
-    job.catch_up(*_restored_files(Mart(spark, data_dir)))
+    job.catch_up(*restored_files(Mart(spark, data_dir)))
     return _served_facts(job)
 
 
@@ -178,7 +185,7 @@ def process_batch_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     job = BatchJob.beside(Lakehouse.in_scratch(spark))
     (folders, lookups), drilled = together(
         spark,
-        lambda: _restored_files(Mart(spark, data_dir)),
+        lambda: restored_files(Mart(spark, data_dir)),
         lambda: STANDARD_RULES.passing(silver_trips_from_csv(spark, data_dir)).agg(F.max("batch_id")).first()[0],
     )
     if drilled is None:
@@ -191,44 +198,6 @@ def process_batch_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.count_batches(job.lake, list(folders)).drop("log_rows").withColumn("served_rows", served_rows)
 
 
-def lakehouse_with_silver(mart: Mart) -> Lakehouse:
-    """A fresh lakehouse that holds the silver layer of the source tables."""
-    lake = Lakehouse.in_scratch(mart.spark)
-    silver.build_silver(lake, mart.raw_trips, mart.raw_lookups)
-    return lake
-
-
-def dimensions_and_trips(mart: Mart, trips: DataFrame) -> tuple[Star, DataFrame]:
-    """A fresh star that holds only the keyed dimensions, and ``trips`` staged to become its facts."""
-    star = Star(mart.spark, scratch_folder(mart.spark, "star"))
-    staged, _ = together(mart.spark, lambda: stage(trips), lambda: gold.store_dimensions(star, mart.dimension))
-    return star, staged
-
-
-def published_star(mart: Mart) -> Star:
-    """A freshly stored star schema whose facts and dates come from the valid trips only."""
-    star, trips = dimensions_and_trips(mart, mart.lean_valid_trips)
-    gold.store_facts(star, trips)
-    return star
-
-
-def _exported_star(mart: Mart) -> str:
-    folder = scratch_folder(mart.spark, "export")
-    export.export_gold(published_star(mart), folder)
-    return folder
-
-
-def _restored_files(mart: Mart) -> tuple[dict[str, str], str]:
-    """The archived deliveries as CSV files: each batch's folder of trips, and the folder of lookups."""
-    landing = scratch_folder(mart.spark, "landing")
-    folders, _ = together(
-        mart.spark,
-        lambda: land_trip_files(mart.source("trip_file_lines"), f"{landing}/trips"),
-        lambda: land_lookup_files(mart.spark, mart.raw_lookups, f"{landing}/lookups"),
-    )
-    return folders, f"{landing}/lookups"
-
-
 def _served_facts(job: BatchJob) -> DataFrame:
     if job.warehouse.count() == 0:
         return from_records(job.lake.spark, [], GOLD["fact_trips"])
