@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of, run_sql
 from tripmart.jobs import queries
 from tripmart.jobs.batch import BatchJob
+from tripmart.jobs.bootstrap import published_star
 from tripmart.jobs.bronze import ingest_trips
 from tripmart.jobs.drill import Interrupted, cut_off_after
 from tripmart.jobs.export import export_gold, read_tables, summarize_export
@@ -54,7 +55,7 @@ def job(spark, lake, awkward_dir, tmp_path) -> BatchJob:
 
 @pytest.fixture(scope="module")
 def star(spark, awkward_dir):
-    return queries.published_star(Mart(spark, awkward_dir))
+    return published_star(Mart(spark, awkward_dir))
 
 
 def test_loading_a_batch_again_replaces_it_and_keeps_its_load_time(lake, tmp_path):
@@ -74,14 +75,14 @@ def test_a_strict_load_refuses_unreadable_values(lake, tmp_path):
 
 
 def test_stopped_batches_are_logged_but_never_published(job, tmp_path):
-    with pytest.raises(BatchStopped, match="STOP_ALL_BAD"):
-        job.process("all bad", deliver(tmp_path / "bad", (6, -1)))
     with pytest.raises(BatchStopped, match="STOP_ERROR"):
         broken = Suite(sql_checks={"broken": "SELECT count(no_such_column) FROM facts"})
         replace(job, suite=broken).process("unchecked", deliver(tmp_path / "unchecked", (10, 6)))
     assert served(job) == [(5.0, "NIGHT")]
 
-    assert job.process("later", deliver(tmp_path / "later", (13, 7))).failed_checks == ""
+    backlog = {"later": deliver(tmp_path / "later", (13, 7)), "all bad": deliver(tmp_path / "bad", (6, -1))}
+    verdicts = [(verdict.decision, verdict.failed_checks) for verdict in job.catch_up(backlog)]
+    assert verdicts == [("STOP_ALL_BAD", "fact_trips_no_negative_fares"), ("GO", "")]
     assert served(job) == [(5.0, "NIGHT"), (7.0, "AFTERNOON")]
     assert rows_of(count_batches(job.lake), "batch_id", "quarantined_rows", "good_rows", "log_rows") == [
         ("all bad", 1, 0, 10),

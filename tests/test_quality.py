@@ -55,6 +55,11 @@ def test_broken_checks_do_not_take_the_others_down(tables):
     }
 
 
+def test_a_check_that_fails_on_one_batch_spares_the_others(tables):
+    outcomes = Suite(row_checks={"aborts": "1 / (trip_distance - 60) > 0"}).run(tables, ["batch_01", "batch_02"])
+    assert [results[-1].status for results in outcomes.values()] == ["ERROR", "PASS"]
+
+
 def test_a_sql_check_must_yield_one_number(spark):
     checks = {
         "zero": "SELECT count_if(id > 5) FROM numbers",

@@ -36,6 +36,13 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_path):
     assert rows_of(stored.read()) == [("a", 1)]
 
 
+def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path), BATCHED).overwrite(from_records(spark, [("a", 1)], BATCHED))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_an_evolving_table_admits_new_columns(spark, tmp_path):
     stored = Table(spark, f"{tmp_path}/t", BATCHED, "batch", evolving=True)
     assert stored.read_merged().isEmpty()

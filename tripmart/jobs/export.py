@@ -31,7 +31,7 @@ def export_gold(star: Star, folder: str, single_file: bool = False) -> None:
 
 def require_tables(spark: SparkSession, folder: str) -> None:
     """Raise unless each gold table has a data file under ``folder``; an empty table has one too."""
-    missing = [name for name in GOLD if not files.any_match(spark, f"{folder}/{name}/*.parquet")]
+    missing = [name for name in GOLD if not files.count_matches(spark, f"{folder}/{name}/*.parquet")]
     if missing:
         raise FileNotFoundError(f"no Parquet files for {', '.join(missing)} under {folder}")
 

@@ -162,14 +162,14 @@ def _checked_batches(lake: Lakehouse) -> set[str]:
 
 
 def _run_checks(trips: DataFrame, star: Star, batch_ids: Sequence[str], suite: Suite) -> dict[str, list[CheckResult]]:
-    facts = keyed_trips(trips, star.read)
-    outcomes = suite.run(CheckedTables(trips, facts, star.read("dim_vendor")), batch_ids)
+    tables = CheckedTables(trips, keyed_trips(trips, star.read), star.read("dim_vendor"))
+    outcomes = suite.run(tables, batch_ids)
     if suite.sql_checks:
         dimensions = {name: star.read(name) for name in KEYED_DIMENSIONS}
         for batch_id, results in outcomes.items():
-            in_batch = F.col("batch_id") == batch_id
-            tables = {"trips": trips.where(in_batch), "facts": facts.where(in_batch), **dimensions}
-            results.extend(run_sql_checks(star.spark, suite.sql_checks, tables))
+            batch = tables.of_batch(batch_id)
+            views = {"trips": batch.trips, "facts": batch.facts, **dimensions}
+            results.extend(run_sql_checks(star.spark, suite.sql_checks, views))
     return outcomes
 
 

@@ -11,6 +11,7 @@ from tripmart.jobs.export import read_tables
 from tripmart.operators.columns import conform
 from tripmart.parallel import for_each
 from tripmart.sources.releases import Releases
+from tripmart.sources.tables import Table
 
 # Told the name of each table once it is loaded and before it is served.
 OnLoaded = Callable[[str], None]
@@ -38,7 +39,7 @@ class Warehouse(Releases):
         with self.release() as folder:
 
             def load(name: str) -> None:
-                tables[name].write.mode("overwrite").parquet(f"{folder}/{name}")
+                Table(self.spark, f"{folder}/{name}", tables[name].schema).overwrite(tables[name])
                 if on_loaded:
                     on_loaded(name)
 

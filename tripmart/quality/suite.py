@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -43,6 +43,11 @@ class CheckedTables:
     facts: DataFrame
     dim_vendor: DataFrame
 
+    def of_batch(self, batch_id: str) -> CheckedTables:
+        """The same tables with the trips and facts of one batch only."""
+        in_batch = F.col("batch_id") == batch_id
+        return CheckedTables(self.trips.where(in_batch), self.facts.where(in_batch), self.dim_vendor)
+
 
 @dataclass(frozen=True)
 class Suite:
@@ -79,25 +84,10 @@ class Suite:
         return results.withColumn("status", status_of("result_value"))
 
     def run(self, tables: CheckedTables, batch_ids: Sequence[str]) -> dict[str, list[CheckResult]]:
-        """The outcomes by batch. If the joint pass fails, each check runs alone to find the culprit."""
-        batches = from_records(tables.facts.sparkSession, zip(batch_ids), schema_of(batch_id=TEXT))
+        """The outcomes by batch. A check that cannot run is an error only for the batches that it fails on."""
         outcomes: dict[str, list[CheckResult]] = {batch_id: [] for batch_id in batch_ids}
-
-        def attempt(names: Sequence[str]) -> bool:
-            try:
-                rows = self.results(tables, batches, names).collect()
-            except SPARK_ERRORS as error:
-                log.warning("could not run %s: %s", ", ".join(names), error)
-                return False
-            for row in rows:
-                outcomes[row.batch_id].append(CheckResult.measured(row.test_name, row.result_value))
-            return True
-
-        if not attempt(self.names):
-            for name in self.names:
-                if not attempt([name]):
-                    for results in outcomes.values():
-                        results.append(CheckResult.errored(name))
+        for batch_id, result in self._attempt(tables, batch_ids, self.names):
+            outcomes[batch_id].append(result)
         return outcomes
 
     def failing_facts(self, facts: DataFrame) -> DataFrame:
@@ -105,6 +95,26 @@ class Suite:
         failed = ", ".join(f"if({met}, {text_literal(name)}, NULL)" for name, met in self._row_conditions().items())
         return facts.withColumn("test_name", F.expr(f"explode(array({failed}))")).dropna(subset=["test_name"])
 
+    def _attempt(
+        self, tables: CheckedTables, batch_ids: Sequence[str], names: Sequence[str]
+    ) -> Iterator[tuple[str, CheckResult]]:
+        """Run the checks jointly. If that fails, narrow down to single checks, and then to single batches."""
+        batches = from_records(tables.facts.sparkSession, zip(batch_ids), schema_of(batch_id=TEXT))
+        try:
+            rows = self.results(tables, batches, names).collect()
+        except SPARK_ERRORS as error:
+            if len(names) > 1:
+                for name in names:
+                    yield from self._attempt(tables, batch_ids, [name])
+            elif len(batch_ids) != 1:
+                for batch_id in batch_ids:
+                    yield from self._attempt(tables.of_batch(batch_id), [batch_id], names)
+            else:
+                log.warning("could not run %s on %s: %s", names[0], batch_ids[0], error)
+                yield batch_ids[0], CheckResult.errored(names[0])
+        else:
+            yield from ((row.batch_id, CheckResult.measured(row.test_name, row.result_value)) for row in rows)
+
     def _row_conditions(self) -> dict[str, str]:
         """By check name, the SQL condition under which a single fact fails it."""
         violations = self.rules.violations()

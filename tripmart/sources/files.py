@@ -26,10 +26,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path fits the glob ``pattern``."""
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths fit the glob ``pattern``."""
     store, location = _locate(spark, pattern)
-    return bool(store.globStatus(location))
+    return len(store.globStatus(location) or ())
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:

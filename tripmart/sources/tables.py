@@ -67,7 +67,14 @@ class Table:
         return self.read_or_empty().where(is_among(F.col(self.partition), values))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows. They must not be read from this table."""
+        """Replace all rows with ones that are not read from this table.
+
+        Spark empties the folder first, so one that holds anything but a table's files is refused.
+        """
+        visible = files.count_matches(self.spark, f"{self.path}/[^._]*")
+        own = f"{self.partition}=*" if self.partition else "part-*.parquet"
+        if visible and visible > files.count_matches(self.spark, f"{self.path}/{own}"):
+            raise FileExistsError(f"{self.path} holds files that are not part of the table")
         self._writer(rows, "overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
@@ -90,7 +97,7 @@ class Table:
 
     def empty_partition(self, value: Any) -> None:
         """Overwrite one partition with no rows, which a dynamic overwrite cannot do."""
-        if not files.any_match(self.spark, f"{self.path}/{self.partition}=*"):
+        if not files.count_matches(self.spark, f"{self.path}/{self.partition}=*"):
             return
         table = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static").parquet(self.path)
         self.spark.sql(
