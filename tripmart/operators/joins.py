@@ -46,9 +46,9 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, equa
 def _salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both sides: 0 for ordinary keys, and one of many values for hot ones.
 
-    A key is hot if it could fill a shuffle partition alone. Hot keys are found in one pass without
-    a shuffle, and only their lookup rows are copied. The salt is the row's input partition, which
-    splits even identical rows and stays the same when a task is retried.
+    A key is hot if it could fill a shuffle partition alone. Hot keys are found in one pass that
+    shuffles only counters, and only their lookup rows are copied. The salt is the row's input
+    partition, which splits even identical rows and stays the same when a task is retried.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys)

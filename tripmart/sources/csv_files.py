@@ -32,7 +32,8 @@ def read_drifting_csv(spark: SparkSession, folder: str) -> DataFrame:
 
     The columns are all names that any header has, in lower case, then ``source_path`` and
     ``source_file``. Of a repeated name the first counts, and a name that lineage uses gets the
-    prefix ``delivered_``. Empty and missing fields are null; surplus fields are ignored.
+    prefix ``delivered_``. Empty and missing fields are null; surplus fields are ignored. Spark logs
+    for each file that its header differs from the positional names, which is expected.
     """
     headers = stage(_file_headers(spark, folder))
     last_positions = headers.select(F.posexplode("header")).groupBy("col").agg(F.max("pos")).collect()
