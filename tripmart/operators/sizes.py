@@ -1,4 +1,4 @@
-"""Decide whether a table is small enough to be broadcast or handled by one task."""
+"""Decide by a table's size whether to broadcast it, handle it in one task or spread it out."""
 
 from __future__ import annotations
 
@@ -13,6 +13,9 @@ DEFAULT_SMALL_TABLE_BYTES = 64 * 2**20
 # Spark's estimate starts from the size of compressed files, so it is trusted only with this margin.
 _COMPRESSION_MARGIN = 32
 
+_WORTH_SPREADING_BYTES = 2**20
+_SPLIT_BYTES = 32 * 2**20
+
 
 def is_small(table: DataFrame) -> bool:
     """Whether ``table`` is within the limit.
@@ -31,13 +34,26 @@ def unsplit_if_tiny(table: DataFrame) -> DataFrame:
     return table.coalesce(1) if _is_tiny(table) else table
 
 
+def spread_if_few_splits(table: DataFrame, *keys: str) -> DataFrame:
+    """Share a table out by ``keys`` if its files are too small to give every core a split.
+
+    This pays before work that costs far more per row than a shuffle, such as parsing text.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    has_few_splits = _WORTH_SPREADING_BYTES < _estimated_bytes(table) < cores * _SPLIT_BYTES
+    return table.repartition(cores, *keys) if has_few_splits else table
+
+
 def _limit(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
 
 
 def _is_tiny(table: DataFrame) -> bool:
-    estimated_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimated_bytes * _COMPRESSION_MARGIN <= _limit(table)
+    return _estimated_bytes(table) * _COMPRESSION_MARGIN <= _limit(table)
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _measured_bytes(table: DataFrame) -> int:

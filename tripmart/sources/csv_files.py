@@ -17,6 +17,7 @@ from tripmart.functions.parsing import has_content, header_names, split_fields
 from tripmart.functions.quoting import identifier, text_literal
 from tripmart.operators.dedupe import keep_first
 from tripmart.operators.joins import join_lookup
+from tripmart.operators.sizes import spread_if_few_splits
 from tripmart.schemas import LINEAGE
 from tripmart.sources.scratch import stage
 
@@ -53,8 +54,9 @@ def read_drifting_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_csv_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The columns ``names`` of a table of lines, read as ``read_drifting_csv`` reads files."""
+    filled = spread_if_few_splits(lines.where(has_content("line_text")), "source_file", "line_no")
     return (
-        _with_layout(lines.where(has_content("line_text")), stage(line_headers(lines)), FILE_KEY, names)
+        _with_layout(filled, stage(line_headers(lines)), FILE_KEY, names)
         .where("line_no > header_line_no")
         .withColumn("fields", split_fields("line_text"))
         .selectExpr(*_named_fields(names), *FILE_KEY)

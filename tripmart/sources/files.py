@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -26,6 +30,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
 
+def partition_folders(spark: SparkSession, table: str, column: str) -> dict[str | None, str]:
+    """The folder of each value, as text, of the ``column`` that ``table`` is partitioned by."""
+    prefix = f"{column}="
+    names = (name for name in list_names(spark, table) if name.startswith(prefix))
+    folders = {unquote(name.removeprefix(prefix)): f"{table}/{name}" for name in names}
+    return {None if value == _NULL_PARTITION else value: folder for value, folder in folders.items()}
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many paths fit the glob ``pattern``."""
     store, location = _locate(spark, pattern)

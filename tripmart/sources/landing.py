@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +34,7 @@ def land_trip_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
-    batches = (name for name in files.list_names(lines.sparkSession, folder) if name.startswith("batch_id="))
-    return dict(sorted((unquote(name.removeprefix("batch_id=")), f"{folder}/{name}") for name in batches))
+    return files.partition_folders(lines.sparkSession, folder, "batch_id")
 
 
 def land_lookup_files(spark: SparkSession, lookups: Mapping[str, DataFrame], folder: str) -> None:

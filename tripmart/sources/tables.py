@@ -97,7 +97,8 @@ class Table:
 
     def empty_partition(self, value: Any) -> None:
         """Overwrite one partition with no rows, which a dynamic overwrite cannot do."""
-        if not files.count_matches(self.spark, f"{self.path}/{self.partition}=*"):
+        as_text = None if value is None else str(value)
+        if as_text not in files.partition_folders(self.spark, self.path, self.partition):
             return
         table = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static").parquet(self.path)
         self.spark.sql(
