@@ -11,11 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import join_lookup
-from tripmart.operators.sizes import is_small, unsplit_if_tiny
 from tripmart.sources.scratch import stage
 
-_HOPS = 4
+_HOPS = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component goes by the id of one of its nodes.
     """
     passes: list[DataFrame] = []
-    while not (edges := unsplit_if_tiny(stage(_proper_edges(edges)))).isEmpty():
+    while not (edges := stage(_proper_edges(edges))).isEmpty():
         passes.append(stage(_group_with_neighbours(edges, seed=len(passes))))
         edges = _rename(_rename(edges, "src", passes[-1]), "dst", passes[-1])
     if not passes:
@@ -44,21 +42,19 @@ def _group_with_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
     They soon lead to two nodes that point at each other, the smaller of which names the group.
     """
-    # Joining large tables reads them twice, so there each hop is kept instead of being computed again.
-    keep = (lambda table: table) if is_small(edges) else stage
-    pointers = keep(
+    pointers = stage(
         edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
         .groupBy("node")
         .agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS component"))
     )
     groups = pointers
     for _ in range(_HOPS):
-        groups = keep(_rename(groups.selectExpr("node", "component", "component AS previous"), "component", pointers))
+        groups = _rename(groups.selectExpr("node", "component", "component AS previous"), "component", pointers)
     return groups.selectExpr("node", "least(previous, component) AS component")
 
 
 def _rename(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by its component, if it has one."""
+    """Replace each node in ``column`` by its component, if it has one; adaptive execution splits hubs."""
     new_names = components.selectExpr(f"node AS {column}", "component AS _new_name")
     renamed = (f"coalesce(_new_name, {name}) AS {name}" if name == column else name for name in rows.columns)
-    return join_lookup(rows, new_names, [column]).selectExpr(*renamed)
+    return rows.join(new_names, column, "left").selectExpr(*renamed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -21,6 +22,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system knows it; None if it lies in a store that only Spark can reach."""
+    store, location = _locate(spark, path)
+    address = store.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     store, location = _locate(spark, folder)
@@ -50,10 +58,11 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return store.getContentSummary(location).getLength()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if another writer has already done so."""
+def create(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file, failing if another writer has already done so."""
     store, location = _locate(spark, path)
-    store.create(location, False).close()
+    with closing(store.create(location, False)) as stream:
+        stream.write(content)
 
 
 def remove_at_exit(spark: SparkSession, folder: str) -> None:

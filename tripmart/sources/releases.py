@@ -44,7 +44,7 @@ class Releases:
         """Give the idle folder to write to, and make it live if the block ends without an error."""
         number = self.count() + 1
         yield self._folder(number)
-        files.create_marker(self.spark, f"{self.root}/released/{number}")
+        files.create(self.spark, f"{self.root}/released/{number}")
 
     def _folder(self, number: int) -> str:
         return f"{self.root}/{_SIDES[number % 2]}"

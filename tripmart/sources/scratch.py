@@ -17,7 +17,7 @@ _choosing_folder = threading.Lock()
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet and that every executor can reach."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -34,7 +34,8 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session that has none is given a temporary one."""
     context = spark.sparkContext
     with _choosing_folder:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -197,4 +197,4 @@ class DatedTable:
 
     def _remember_periods(self) -> None:
         if self._stored_periods() is None:
-            files.create_marker(self.spark, f"{self.path}/_periods/{self.periods.grain}_until_{self.periods.horizon}")
+            files.create(self.spark, f"{self.path}/_periods/{self.periods.grain}_until_{self.periods.horizon}")
