@@ -37,6 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The generated source tables at their middle size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -60,7 +62,7 @@ def lake(spark: SparkSession) -> Lakehouse:
 
 @pytest.fixture
 def nothing_is_small(spark: SparkSession) -> Iterator[None]:
-    """Make every table count as large, so that the paths meant for a cluster are taken."""
+    """Make every table count as large, so that no join can rely on a broadcast."""
     settings = (SMALL_TABLE_SETTING, "spark.sql.autoBroadcastJoinThreshold")
     for name in settings:
         spark.conf.set(name, "-1")

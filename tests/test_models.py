@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_same_rows, bronze, rows_of, trip
 from tripmart.models import queries
 from tripmart.models.anomalies import anomaly_scores
+from tripmart.models.metrics import ranking_quality
 from tripmart.models.predictors import DurationPredictor, FarePredictor, TipPredictor
 from tripmart.models.zones import cluster_zones, hourly_profiles
 from tripmart.plans.mart import Mart
@@ -37,7 +38,7 @@ def test_tip_probabilities_rank_well_and_are_calibrated(spark, sample_dir, tmp_p
     area = (np.sign(np.subtract.outer(probability[tipped == 1], probability[tipped == 0])).mean() + 1) / 2
     assert area >= 0.75
     assert probability.mean() == pytest.approx(tipped.mean(), abs=0.07)
-    assert spark.read.parquet(f"{tmp_path}/metrics").first().area_under_roc == pytest.approx(area, abs=1e-4)
+    assert spark.read.parquet(f"{tmp_path}/metrics").first().area_under_roc == pytest.approx(area)
 
 
 @pytest.mark.parametrize(
@@ -133,3 +134,26 @@ def test_every_valid_trip_gets_a_finite_anomaly_score(spark, awkward_dir):
     scores = queries.trip_anomaly_scores(spark, awkward_dir)
     assert rows_of(scores, *TRIP_KEY) == rows_of(Mart(spark, awkward_dir).valid_trips, *TRIP_KEY)
     assert all(0 <= score < np.inf for (score,) in rows_of(scores, "anomaly_score"))
+
+
+def test_every_payment_type_gets_a_weight_of_its_own(spark, tmp_path):
+    days = ("2019-01-10 08:00:00", "2019-05-10 08:00:00")
+    trips = [trip(day, payment_type=kind, tip_amount=float(kind % 2)) for day in days for kind in range(80)]
+    TipPredictor().train_and_score(trip_copies(bronze(spark, *trips)), str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/metrics").first().area_under_roc == 1
+
+
+def test_the_area_under_the_curve_tells_close_probabilities_apart(spark):
+    scored = spark.range(1000).selectExpr("id >= 500 AS tipped", "0.5D + id * 1e-12 AS chance")
+    assert ranking_quality(scored, "tipped", "chance").first().area_under_roc == 1
+
+
+def test_scores_are_not_clipped_and_thin_routes_and_broken_values_are_judged(spark):
+    # The trips are made up for the test, each on a route of its own.
+    changes = [{"tip_amount": 1e5}, {"tip_amount": 1e7}, {"tip_amount": np.nan}, {"trip_distance": 150.0}]
+    trips = [trip(vendor_id=n, dropoff_location_id=n, **change) for n, change in enumerate(changes + [{}] * 200)]
+    trips[3]["dropoff_datetime"] = None
+    scores = [row[-3:] for row in rows_of(anomaly_scores(trip_copies(bronze(spark, *trips))))]
+    assert 1000 < scores[0][0] < scores[1][0] / 50
+    assert scores[2] == (pytest.approx(0, abs=1), "tip", True)
+    assert scores[3][1:] == ("distance_on_thin_route", True)

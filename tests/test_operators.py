@@ -1,8 +1,9 @@
-"""The general operators, against brute force and on both their small and their large path."""
+"""The general operators, against brute force, with and without broadcasts."""
 
 from __future__ import annotations
 
 import itertools
+import os
 import random
 from collections import defaultdict
 from datetime import date, datetime, timedelta
@@ -25,6 +26,7 @@ from tripmart.operators.sizes import is_small
 from tripmart.operators.versions import BEGINNING, FOREVER, build_versions, merge_versions
 from tripmart.operators.walks import cheapest_paths, page_rank
 from tripmart.schemas import INT, TEXT, schema_of
+from tripmart.sources.scratch import stage
 
 CHANGES = "id int, change_date date, old_value string, new_value string"
 
@@ -67,8 +69,14 @@ def test_size_check_measures_what_the_estimate_cannot_vouch_for(spark):
     assert is_small(wide.where("xxhash64(id) % 100 = 0"))
 
 
-@pytest.mark.usefixtures("nothing_is_small")
-def test_a_large_table_is_numbered_in_parallel(spark):
+def test_a_table_that_compresses_well_is_neither_broadcast_nor_numbered_in_one_task(spark):
+    vendors = stage(spark.range(0, 1000, numPartitions=1).selectExpr("id", "repeat('x', 100000) AS name"))
+    assert sum(os.path.getsize(path.removeprefix("file://")) for path in vendors.inputFiles()) < 2**20
+    assert "Broadcast" not in plan_of(join_lookup(spark.range(10), vendors, ["id"]))
+    assert len(number_rows(vendors, ["id"], "number").inputFiles()) > 1
+
+
+def test_a_table_is_numbered_in_parallel(spark):
     ids = [None, *random.Random(2).sample(range(-(10**12), 10**12), 500)]
     numbered = number_rows(table(spark, "id bigint", zip(ids)), ["id"], "number")
     assert rows_of(numbered) == [(value, number) for number, value in enumerate([None, *sorted(ids[1:])], 1)]
@@ -84,6 +92,12 @@ def test_hash_keys_stay_unique_and_senior_rows_keep_theirs_when_hashes_collide(s
     assert before.items() <= after.items()
 
 
+def test_hash_keys_pass_over_those_that_other_rows_have_taken(spark):
+    everything = stage(with_hash_key(spark.range(200), ["id"], "key", seniority=["id"], spare_bits=60))
+    again = with_hash_key(spark.range(0, 200, 3), ["id"], "key", ["id"], 60, taken=everything.where("id % 3 > 0"))
+    assert rows_of(again) == rows_of(everything.where("id % 3 = 0"))
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_hot_key_is_spread_over_tasks(spark):
     rows = spark.range(0, 24_000, numPartitions=8).selectExpr("id", "if(id % 4 > 0, 0, id) AS key")
@@ -175,6 +189,7 @@ def test_nearby_clusters_equal_comparing_all_pairs(spark):
     assert groups_of((row[:3], row[3]) for row in clustered) == components_by_brute_force(links)
 
 
+@pytest.mark.usefixtures("nothing_is_small")
 def test_page_rank_equals_the_exact_solution_with_an_island_and_a_dead_end(spark):
     pick = random.Random(7)
     weights = {(pick.randrange(20), pick.randrange(22)): pick.randint(1, 50) for _ in range(70)}
@@ -188,6 +203,7 @@ def test_page_rank_equals_the_exact_solution_with_an_island_and_a_dead_end(spark
     assert dict(rows_of(page_rank(edges))) == pytest.approx(dict(zip(nodes, expected)), rel=1e-8)
 
 
+@pytest.mark.usefixtures("nothing_is_small")
 def test_cheapest_paths_equal_floyd_warshall(spark):
     pick = random.Random(8)
     costs = {tuple(pick.sample(range(12), 2)): pick.randint(1, 40) / 4 for _ in range(25)}

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 from datetime import datetime
 
 import pytest
 
-from tests.support import bronze, plan_of, rows_of, trip
+from tests.support import bronze, plan_of, rows_of, trip, write_tables
 from tripmart.plans import facts
 from tripmart.plans import queries as plans
 from tripmart.plans.mart import Mart
@@ -71,3 +72,23 @@ def test_small_dimensions_are_joined_without_shuffling_trips(spark, sample_dir,
 def test_plans_have_no_cross_join_and_no_python(spark, sample_dir, query):
     plan = plan_of(query(spark, sample_dir))
     assert not [node for node in ("Cartesian", "NestedLoop", "Python", "Pandas") if node in plan]
+
+
+def test_facts_shuffle_their_trips_only_to_deduplicate_them(spark, sample_dir):
+    exchanges = re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(plans.fact_trips(spark, sample_dir)))
+    assert exchanges == ["pickup_datetime"]
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_trips_are_not_deduplicated_again_after_hot_vendors_were_counted(spark, awkward_dir):
+    assert "fare_amount" not in "".join(re.findall(r"Window.*", plan_of(plans.fact_trips(spark, awkward_dir))))
+
+
+def test_the_newest_trips_are_found_behind_dates_of_bad_and_repeated_ones(spark, tmp_path):
+    sound = [trip(f"2019-01-{day:02} 08:00:00", vendor_id=vendor) for day in range(1, 29) for vendor in range(5)]
+    bad_at_first = [trip("2019-03-01 08:00:00", passenger_count=0), *[trip("2019-03-01 08:00:00", batch=2)] * 30]
+    rows = [*sound, *bad_at_first, trip("2019-04-01 08:00:00", fare_amount=-1.0), trip(None)]
+    mart = Mart(spark, write_tables(tmp_path, raw_trips=rows))
+    newest, everything = rows_of(mart.newest_valid_trips(10), "trip_date"), rows_of(mart.valid_trips, "trip_date")
+    assert 10 <= len(newest) < len(everything) / 2 and newest == everything[-len(newest) :]
+    assert rows_of(mart.newest_valid_trips(141), "trip_date") == everything

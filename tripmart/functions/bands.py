@@ -18,6 +18,7 @@ TIME_BLOCK_HOURS = {
     "NIGHT": (18, 20),
 }
 OTHER_TIME_BLOCK = "LATE_NIGHT"
+TIME_BLOCKS = (*TIME_BLOCK_HOURS, OTHER_TIME_BLOCK)
 
 # Highest fare of each category. Every other fare, and a missing one, is premium.
 FARE_CEILINGS = {"ZERO_OR_NEGATIVE": 0, "LOW": 10, "MEDIUM": 30, "HIGH": 60}

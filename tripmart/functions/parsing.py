@@ -46,7 +46,11 @@ def _typed(text: str, kind: DataType) -> str:
 
 
 def split_fields(line: str) -> Column:
-    """The fields of a comma-separated ``line``, without outer quotes and with inner ones made single."""
+    """The fields of a comma-separated ``line``, without outer quotes and with inner ones made single.
+
+    A carriage return at the end belongs to the line end. A field with broken quoting stays as it is.
+    """
+    line = rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
     inner = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
     unquoted = f"""if(field LIKE '"%"', {inner}, field)"""
     with_quotes = f"transform(regexp_extract_all(',' || {line}, r'{_FIELD}'), field -> {unquoted})"
@@ -63,5 +67,5 @@ def header_names(fields: str) -> Column:
 
 
 def has_content(line: str) -> Column:
-    """Whether ``line`` holds more than spaces and control characters; CSV readers skip other lines."""
+    """Whether ``line`` holds more than spaces and control characters; other data lines count as blank."""
     return F.expr(rf"{line} RLIKE r'[^\x00-\x20]'")

@@ -19,8 +19,6 @@ from tripmart.sources.scratch import stage
 from tripmart.sources.tables import Table, gathered_by, is_among
 
 TARGET_FILE_BYTES = 128 * 2**20
-# A table too small to give every core a full file gets smaller ones, down to this size.
-SMALLEST_FILE_BYTES = 4 * 2**20
 
 
 def export_changed_partitions(rows: DataFrame, export: Table) -> DataFrame:
@@ -64,8 +62,7 @@ def compact_by_date(scattered: Table, compacted: ReleasedTable, target_file_byte
     trips = scattered.read()
     order = ("trip_date", *SORT_KEY)
     size = files.size_in_bytes(scattered.spark, scattered.path)
-    busy_cores = min(scattered.spark.sparkContext.defaultParallelism, size // SMALLEST_FILE_BYTES)
-    file_count = max(1, busy_cores, math.ceil(size / target_file_bytes))
+    file_count = max(1, math.ceil(size / target_file_bytes))
     with compacted.release() as folder:
         rewritten = compacted.table_in(folder)
         rewritten.overwrite(trips.repartitionByRange(file_count, *order).sortWithinPartitions(*order))

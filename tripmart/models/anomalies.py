@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.bands import first_label
 from tripmart.functions.money import is_finite
 from tripmart.models.predictors import DurationPredictor, FarePredictor, Predictor
 from tripmart.operators.joins import join_lookup
@@ -20,13 +23,13 @@ SIGNALS = {
     "fare": "asinh(fare_amount) - asinh(expected_fare)",
     "duration": "asinh(trip_duration_min) - asinh(expected_minutes)",
     "distance": "asinh(trip_distance) - asinh(route_distance)",
+    "distance_on_thin_route": "if(route_distance IS NULL, asinh(trip_distance), NULL)",
     "tip": "tip_amount / (abs(fare_amount) + 1)",
     "total": "asinh(total_amount - fare_amount - tip_amount - coalesce(extra, 0) - coalesce(tolls_amount, 0))",
 }
 
 _MIN_ROUTE_TRIPS = 5
 _SMALLEST_SPREAD = 0.05
-_LARGEST_DEVIATION = 1000
 # The 2.5th and 97.5th percentiles of a normal distribution lie this many standard deviations apart.
 _DEVIATIONS_IN_RANGE = 3.92
 
@@ -36,7 +39,9 @@ def anomaly_scores(trips: DataFrame, threshold: float = 8) -> DataFrame:
 
     Expected fares, durations and route lengths are learned from the trips themselves. Each signal is
     measured in robust standard deviations from its median, and the score is their Euclidean length.
-    A signal that a null leaves unknown adds nothing.
+    A signal that a null leaves unknown adds nothing. One that is NaN or infinite adds nothing either,
+    but makes the trip an anomaly and is its main signal. On a route with too few trips for a length of
+    its own, the distance is judged against those of all such routes.
     """
     inputs = ("rate_code_id", "trip_date", "pickup_hour", "trip_duration_min", *TRIP_MEASURES.names)
     trips = stage(trips.select(*TRIP_KEY, *inputs))
@@ -55,15 +60,16 @@ def anomaly_scores(trips: DataFrame, threshold: float = 8) -> DataFrame:
         .withColumns(expectations)
         .selectExpr(*TRIP_KEY, *(f"{signal} AS {name}" for name, signal in SIGNALS.items()))
     )
+    broken = first_label({name: f"abs({name}) >= double('inf')" for name in SIGNALS})
     strongest = ", ".join(f"struct({name} AS size, '{name}' AS name)" for name in SIGNALS)
     return (
-        signals.withColumns(_deviations(signals))
-        .withColumn("anomaly_score", F.expr(f"sqrt({' + '.join(f'{name} * {name}' for name in SIGNALS)})"))
+        signals.withColumns({"broken": broken, **_deviations(signals)})
+        .withColumn("anomaly_score", reduce(F.hypot, SIGNALS))
         .selectExpr(
             *TRIP_KEY,
             "anomaly_score",
-            f"if(anomaly_score > 0, greatest({strongest}).name, NULL) AS main_signal",
-            f"anomaly_score > {threshold} AS is_anomaly",
+            f"coalesce(broken, if(anomaly_score > 0, greatest({strongest}).name, NULL)) AS main_signal",
+            f"broken IS NOT NULL OR anomaly_score > {threshold} AS is_anomaly",
         )
     )
 
@@ -92,5 +98,5 @@ def _deviations(signals: DataFrame) -> dict[str, Column]:
     for name, percentiles in zip(SIGNALS, ranges.first()):
         low, median, high = percentiles or (0, 0, 0)
         spread = max((high - low) / _DEVIATIONS_IN_RANGE, _SMALLEST_SPREAD)
-        deviations[name] = F.expr(f"least(coalesce(abs({name} - {median}D) / {spread}D, 0), {_LARGEST_DEVIATION})")
+        deviations[name] = F.when(is_finite(name), F.abs(F.col(name) - median) / spread).otherwise(0.0)
     return deviations

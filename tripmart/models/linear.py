@@ -82,8 +82,7 @@ class LinearModel:
         return F.expr(" + ".join(map(weighted, self.weights)))
 
 
-def per_id(rows: DataFrame, column: str, most: int = 16, row_weight: str = "1") -> Term:
-    """A constant with a level for each of the commonest ids in ``column``, and level 0 for all others."""
-    counts = rows.dropna(subset=[column]).groupBy(column).agg(F.expr(f"sum({row_weight}) AS weight"))
-    ids = [str(row[column]) for row in counts.orderBy(F.desc("weight"), column).take(most)]
+def per_id(rows: DataFrame, column: str) -> Term:
+    """A constant with a level for each id in ``column``, which is a code list, and level 0 for null and new ids."""
+    ids = [str(code) for (code,) in sorted(rows.select(column).dropna().distinct().collect())]
     return Term("1", f"array_position(CAST(array({', '.join(ids)}) AS ARRAY<BIGINT>), {column})", len(ids) + 1)

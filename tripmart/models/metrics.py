@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.keys import with_running_sum
+
 
 def absolute_errors(scored: DataFrame, actual: str, predicted: str, baseline: float) -> DataFrame:
     """The mean absolute error of the predictions, beside that of always predicting ``baseline``."""
@@ -16,16 +18,13 @@ def absolute_errors(scored: DataFrame, actual: str, predicted: str, baseline: fl
 
 
 def ranking_quality(scored: DataFrame, happened: str, probability: str) -> DataFrame:
-    """The area under the ROC curve, with ties counting half, and the predicted beside the true share.
-
-    Probabilities that agree to six places are ties, which bounds the curve at a million steps.
-    """
-    steps = scored.groupBy(F.round(probability, 6).alias("probability")).agg(
+    """The area under the ROC curve, with ties counting half, and the predicted beside the true share."""
+    steps = scored.groupBy(F.col(probability).alias("probability")).agg(
         F.expr(f"double(count_if({happened})) AS hits"), F.expr(f"double(count_if(NOT {happened})) AS misses")
     )
-    return steps.selectExpr("*", "sum(misses) OVER (ORDER BY probability) - misses / 2 AS outranked").selectExpr(
+    return with_running_sum(steps, ["probability"], "misses", "misses_so_far").selectExpr(
         "bigint(coalesce(sum(hits + misses), 0)) AS scored_rows",
-        "try_divide(sum(hits * outranked), sum(hits) * sum(misses)) AS area_under_roc",
+        "try_divide(sum(hits * (misses_so_far - misses / 2)), sum(hits) * sum(misses)) AS area_under_roc",
         "sum(probability * (hits + misses)) / sum(hits + misses) AS predicted_share",
         "sum(hits) / sum(hits + misses) AS actual_share",
     )

@@ -130,7 +130,7 @@ class TipPredictor(Predictor):
         """Fit the tipped share of each kind of trip, so that the iterations need not reread the trips."""
         measures = (F.expr("avg(int(tipped)) AS share"), F.expr("count(*) AS trips"))
         kinds = stage(training.groupBy(*self.inputs).agg(*measures))
-        terms = [per_id(kinds, column, row_weight="trips") for column in self.inputs]
+        terms = [per_id(kinds, column) for column in self.inputs]
         return LinearModel.fit(kinds, "share", terms, family="binomial", row_weight="trips")
 
     def predict(self, model: LinearModel) -> Column:

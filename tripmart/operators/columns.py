@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +37,17 @@ def conform(rows: DataFrame, schema: StructType, lenient: bool = True) -> DataFr
     return by_position.select(*map(value, schema)).toDF(*schema.names)
 
 
+def avoid_names(names: Sequence[str], reserved: Collection[str]) -> list[str]:
+    """``names``, with ``delivered_`` before each reserved one as often as it takes to make it new."""
+    result = []
+    for name in names:
+        if name in reserved:
+            while name in reserved or name in names:
+                name = f"delivered_{name}"
+        result.append(name)
+    return result
+
+
 def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """The rows of one or more ``tables``, matched by column name; ``fill_missing`` allows for absent ones."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=fill_missing), tables)

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.hashing import row_hash
 from tripmart.functions.quoting import identifier
-from tripmart.operators.sizes import is_small
+from tripmart.operators.sizes import is_small, small_table_bytes, table_bytes
+from tripmart.sources.scratch import stage_if_shuffled, stage_observed
 
-# No more than this many keys count as hot, however many shuffle partitions there are.
-MOST_HOT_KEYS = 1000
 VERSIONS_PER_PAGE = 64
 
 
@@ -24,9 +24,12 @@ def join_lookup(
     lookup that passes the size check is broadcast and ``rows`` are not shuffled. Otherwise both
     sides are shuffled, with the rows of each hot key spread over many tasks.
     """
-    if is_small(lookup):
-        return _join(rows, lookup.hint("broadcast"), keys, how, "=", condition)
-    return _join(*_salt_hot_keys(rows, lookup, keys), [*keys, "_salt"], how, "=", condition).drop("_salt")
+    return _join_sized(rows, lookup, is_small(lookup), keys, how, condition)
+
+
+def join_code_list(rows: DataFrame, codes: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a list that does not grow with the data, such as the zones, and leave the strategy to Spark."""
+    return _join(rows, codes, keys, how, "=", "TRUE")
 
 
 def join_unique(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -34,6 +37,24 @@ def join_unique(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return _join(left, right, keys, how, "<=>", "TRUE")
 
 
+def sharing_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """The ``rows`` whose ``keys`` hash like those of a ``wanted`` row, or with ``left_anti`` all the others.
+
+    Nulls are equal. Only hashes are broadcast, so ``rows`` stay where they are for millions of wanted
+    keys. A collision may let a further key through, but then with all its rows.
+    """
+    hashes = wanted.select(row_hash(keys).alias("_key_hash"))
+    return join_lookup(rows.withColumn("_key_hash", row_hash(keys)), hashes, ["_key_hash"], how).drop("_key_hash")
+
+
+def _join_sized(
+    rows: DataFrame, lookup: DataFrame, small: bool, keys: Sequence[str], how: str, condition: str
+) -> DataFrame:
+    if small:
+        return _join(rows, lookup.hint("broadcast"), keys, how, "=", condition)
+    return _join(*_salt_hot_keys(rows, lookup, keys), [*keys, "_salt"], how, "=", condition).drop("_salt")
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, equals: str, condition: str) -> DataFrame:
     aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
     same_keys = " AND ".join(f"{identifier(key)} {equals} {alias}" for key, alias in aliases.items())
@@ -46,14 +67,15 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, equa
 def _salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both sides: 0 for ordinary keys, and one of many values for hot ones.
 
-    A key is hot if it could fill a shuffle partition alone. Hot keys are found in one pass that
-    shuffles only counters, and only their lookup rows are copied. The salt is the row's input
-    partition, which splits even identical rows and stays the same when a task is retried.
+    A key is hot if it could fill half a shuffle partition alone. So there are at most twice as many as
+    partitions, and only their lookup rows are copied. They are counted in a pass over the keys alone,
+    for which rows that come out of a shuffle are staged. The salt is the row's input partition, which
+    splits even identical rows and stays the same when a task is retried.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
-    hot_share = 1 / min(2 * salts, MOST_HOT_KEYS)
-    is_hot = key_hash.isin(rows.select(key_hash.alias("hash")).freqItems(["hash"], hot_share).first()[0])
+    rows, key_hash = stage_if_shuffled(rows), F.xxhash64(*keys)
+    hot = rows.groupBy(key_hash).count().where(F.col("count") * 2 * salts > rows.count())
+    is_hot = key_hash.isin([hashed for hashed, _ in hot.collect()])
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
         rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)),
@@ -72,7 +94,11 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, take: S
     on_day = f"_from <= {day} AND {day} <= _until"
     page = f"(version_no - 1) div {VERSIONS_PER_PAGE} AS _page"
     paged = versions.selectExpr(key, *take, page, "effective_date AS _from", "end_date AS _until")
-    page_bounds = (F.expr("min(_from) AS _from"), F.expr("max(_until) AS _until"))
-    later_pages = paged.where("_page > 0").groupBy(key, "_page").agg(*page_bounds)
-    with_page = join_lookup(rows, later_pages, [key], condition=on_day).drop("_from", "_until").fillna({"_page": 0})
-    return join_lookup(with_page, paged, [key, "_page"], condition=on_day).drop("_page", "_from", "_until")
+    paged, found = stage_observed(paged, size=table_bytes(paged), last_page=F.max("_page"))
+    small = found["size"] <= small_table_bytes(rows.sparkSession)
+    if found["last_page"]:
+        page_bounds = (F.expr("min(_from) AS _from"), F.expr("max(_until) AS _until"))
+        later_pages = paged.where("_page > 0").groupBy(key, "_page").agg(*page_bounds)
+        rows = _join_sized(rows, later_pages, small, [key], "left", on_day).drop("_from", "_until").fillna({"_page": 0})
+    keys = [key, "_page"] if found["last_page"] else [key]
+    return _join_sized(rows, paged, small, keys, "left", on_day).drop("_page", "_from", "_until")

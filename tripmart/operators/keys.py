@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.hashing import row_hash
 from tripmart.functions.quoting import text_literal
-from tripmart.operators.sizes import is_small
-from tripmart.sources.scratch import stage
+from tripmart.operators.joins import join_lookup
+from tripmart.sources.scratch import stage, stage_if_shuffled
 
 
 def position_in_partition() -> Column:
@@ -18,41 +19,78 @@ def position_in_partition() -> Column:
     return F.expr(f"(monotonically_increasing_id() & {2**33 - 1}) + 1")
 
 
+def number_code_list(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Like ``number_rows`` in one task, for a list that does not grow with the data, such as the zones."""
+    return rows.coalesce(1).sortWithinPartitions(*order).withColumn(name, position_in_partition())
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``, which counts from 1 by the unique ``order``, nulls first.
 
-    A small table is numbered by one task. A large one is sorted into ranges that are numbered
-    side by side, and each range is then shifted by the number of rows before it.
+    The rows are sorted into ranges that are numbered side by side, and each range is then shifted by
+    the number of rows before it.
     """
-    if is_small(rows):
-        return rows.repartition(1).sortWithinPartitions(*order).withColumn(name, position_in_partition())
-
-    # Range bounds come from a sample, so the ranges are fixed on storage before they are counted.
-    ranged = stage(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_position": position_in_partition()})
-    )
-    rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    # One row per shuffle partition, whatever the size of the table.
-    offsets = ranged.groupBy("_range").count().select("_range", rows_before.alias("_offset"))
-    number = F.col("_offset") + F.col("_position")
-    return ranged.join(F.broadcast(offsets), "_range").select(*rows.columns, number.alias(name))
+    ranged = stage(_in_ranges(rows, order).sortWithinPartitions(*order).withColumn(name, position_in_partition()))
+    return ranged.withColumn(name, _before_range(ranged, F.count("*")) + F.col(name)).drop("_range")
+
+
+def with_running_sum(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add the column ``name``: the sum of ``amount`` up to this row in the unique ``order``, range by range."""
+    ranged = stage(_in_ranges(rows, order))
+    within = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.withColumn(name, _before_range(ranged, F.sum(amount)) + within).drop("_range")
 
 
 def with_hash_key(
-    rows: DataFrame, keys: Sequence[str], name: str, seniority: Sequence[Column | str] = (), spare_bits: int = 4
+    rows: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    seniority: Sequence[Column | str] = (),
+    spare_bits: int = 4,
+    copies: DataFrame | None = None,
+    taken: DataFrame | None = None,
 ) -> DataFrame:
     """Add a unique 64-bit column ``name`` to rows that are unique in ``keys``.
 
     Its high bits hash the keys, so a row keeps its value while other rows come and go. Among
     billions of rows some hashes do collide; the low ``spare_bits`` then number the rows that share
-    one, by ``seniority`` and then by key.
+    one, by ``seniority`` and then by key, passing over the values that the table ``taken`` has in ``name``.
+
+    Only hashes are shuffled to find those few rows. They are read from ``copies`` if that is given: a
+    cheaper table that has the same keys, however often.
     """
+    hashes = {"_hash": F.shiftleft(row_hash(keys), spare_bits), "_check": row_hash([*keys, *keys])}
+    held = (rows.select(F.lit(0).cast("long").alias(name)).limit(0) if taken is None else taken).selectExpr(
+        f"shiftleft(shiftright({name}, {spare_bits}), {spare_bits}) AS _hash", f"{name} AS _check"
+    )
+    claims = (rows if copies is None else copies).withColumns(hashes).select(*hashes).union(held)
+    shared = claims.groupBy("_hash").agg(F.expr("min(_check) != max(_check) AS shared")).where("shared").select("_hash")
+    if shared.count() == 0:
+        return rows.withColumn(name, hashes["_hash"])
+
+    hashed, shared = stage_if_shuffled(rows).withColumns(hashes), stage(shared)
+    in_use = held.join(shared, "_hash", "left_semi").groupBy("_hash").agg(F.expr("array_agg(_check) AS _used"))
+    free = "element_at(array_except(sequence(_hash, _hash + _rank + size(_used) - 1), _used), _rank)"
     crowded = text_literal(f"too many rows share one hash of {', '.join(keys)}")
-    return (
-        rows.withColumn("_hash", F.shiftleft(row_hash(keys), spare_bits))
-        .withColumn("_slot", F.row_number().over(Window.partitionBy("_hash").orderBy(*seniority, *keys)))
-        .withColumn(name, F.expr(f"_hash + if(_slot <= {2**spare_bits}, _slot - 1, raise_error({crowded}))"))
-        .drop("_hash", "_slot")
+    slots = stage(
+        join_lookup(hashed, shared, ["_hash"], "left_semi")
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("_hash").orderBy(*seniority, *keys)))
+        .join(in_use, "_hash", "left")
+        .withColumn("_used", F.coalesce("_used", F.array()))
+        .selectExpr(*hashes, f"if(_rank + size(_used) <= {2**spare_bits}, {free}, raise_error({crowded})) AS {name}")
     )
+    return join_lookup(hashed, slots, list(hashes)).withColumn(name, F.coalesce(name, "_hash")).drop(*hashes)
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Range bounds come from a sample, so the result has to be staged before it is read twice."""
+    # Left to itself, adaptive execution would merge ranges by their compressed size.
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
+
+
+def _before_range(ranged: DataFrame, measure: Column) -> Column:
+    """The ``measure`` of all ranges before a row's own. There is one range per shuffle partition."""
+    totals = dict(ranged.groupBy("_range").agg(measure).collect())
+    before = accumulate((totals.get(number) or 0 for number in range(max(totals, default=0))), initial=0)
+    return F.expr(f"array({', '.join(map(str, before))})[_range]")

@@ -1,66 +1,33 @@
-"""Decide by a table's size whether to broadcast it, handle it in one task or spread it out."""
+"""Measure a table before it is broadcast. Spark's own estimate comes from compressed files and can be far too low."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.functions.quoting import identifier
 
-# The session setting that holds the largest uncompressed size of a small table.
+# The session setting that holds the largest uncompressed size of a table that may be broadcast.
 SMALL_TABLE_SETTING = "spark.tripmart.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 64 * 2**20
 
-# Spark's estimate starts from the size of compressed files, so it is trusted only with this margin.
-_COMPRESSION_MARGIN = 32
-
-_WORTH_SPREADING_BYTES = 2**20
-_SPLIT_BYTES = 32 * 2**20
-
 
 def is_small(table: DataFrame) -> bool:
-    """Whether ``table`` is within the limit.
-
-    A table that comes from tiny files passes at no cost. Any other is measured by a Spark job, so
-    one that is expensive to compute should be staged first.
-    """
-    return _is_tiny(table) or _measured_bytes(table) <= _limit(table)
-
-
-def unsplit_if_tiny(table: DataFrame) -> DataFrame:
-    """Tell Spark that a table from tiny files is one partition, so that grouping it takes no shuffle.
-
-    Any other table is returned as it is, and no job is run either way.
-    """
-    return table.coalesce(1) if _is_tiny(table) else table
-
-
-def spread_if_few_splits(table: DataFrame, *keys: str) -> DataFrame:
-    """Share a table out by ``keys`` if its files are too small to give every core a split.
-
-    This pays before work that costs far more per row than a shuffle, such as parsing text.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    has_few_splits = _WORTH_SPREADING_BYTES < _estimated_bytes(table) < cores * _SPLIT_BYTES
-    return table.repartition(cores, *keys) if has_few_splits else table
-
-
-def _limit(table: DataFrame) -> int:
-    return int(table.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-
-
-def _is_tiny(table: DataFrame) -> bool:
-    return _estimated_bytes(table) * _COMPRESSION_MARGIN <= _limit(table)
+    """Whether ``table`` is within the limit. This runs it, so a costly table should be staged first."""
+    return table.agg(table_bytes(table)).first()[0] <= small_table_bytes(table.sparkSession)
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def small_table_bytes(spark: SparkSession) -> int:
+    """The session's limit."""
+    return int(spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
 
 
-def _measured_bytes(table: DataFrame) -> int:
+def table_bytes(table: DataFrame) -> Column:
+    """An aggregate for the uncompressed size of ``table``, whose arrays may hold only numbers."""
     sizes = [f"{8 * (len(table.columns) + 1)}L"]
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
             sizes.append(f"coalesce(octet_length({identifier(name)}), 0)")
         elif kind.startswith("array"):
             sizes.append(f"8 * coalesce(array_size({identifier(name)}), 0)")
-    return table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0L)")

@@ -11,8 +11,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import join_lookup
-from tripmart.operators.sizes import unsplit_if_tiny
 from tripmart.sources.scratch import stage
 
 _STEPS_PER_PASS = 8
@@ -40,8 +38,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     state = nodes.select("node", F.lit(0.0).alias("rank"), F.lit(1.0).alias("r0"))
     extrapolate, previous_error = True, math.inf
     while True:
-        walked = stage(_push_residuals(unsplit_if_tiny(state), moves))
-        products = _inner_products(unsplit_if_tiny(walked))
+        walked = stage(_push_residuals(state, moves))
+        products = _inner_products(walked)
         converged = products[-1, -1] <= tolerance**2
         # Plain steps always converge, so they take over for good if blending stops paying.
         extrapolate = extrapolate and not converged and products[0, 0] < previous_error / 4
@@ -55,7 +53,7 @@ def _push_residuals(state: DataFrame, moves: DataFrame) -> DataFrame:
     for last, following in zip(_RESIDUALS, _RESIDUALS[1:]):
         carried = (F.expr(f"sum({name}) FILTER (WHERE share IS NULL) AS {name}") for name in state.columns[1:])
         pushed = F.expr(f"coalesce(sum(share * {last}), 0) AS {following}")
-        state = join_lookup(state, moves, ["node"], "inner").groupBy(F.col("dst").alias("node")).agg(*carried, pushed)
+        state = state.join(moves, "node").groupBy(F.col("dst").alias("node")).agg(*carried, pushed)
     return state
 
 
@@ -89,7 +87,7 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
     onward = edges.selectExpr("src AS dst", "dst AS next", "cost AS next_cost")
     best = edges.selectExpr("src", "dst", "cost", "TRUE AS improved")
     while not (frontier := best.where("improved")).isEmpty():
-        extended = join_lookup(frontier, onward, ["dst"], "inner").where("src != next")
+        extended = frontier.join(onward, "dst").where("src != next")
         best = stage(
             best.selectExpr("src", "dst", "cost", "cost AS known_cost")
             .union(extended.selectExpr("src", "next", "cost + next_cost", "NULL"))

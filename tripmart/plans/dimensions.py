@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import date_key, day_name
-from tripmart.operators.keys import number_rows
+from tripmart.operators.keys import number_code_list, number_rows
 from tripmart.operators.versions import build_versions
 from tripmart.schemas import GOLD
 
@@ -62,7 +62,8 @@ def vendor_versions(vendors: DataFrame, changes: DataFrame) -> DataFrame:
 
 def dim_vendor(vendors: DataFrame, changes: DataFrame) -> DataFrame:
     """The vendor versions, numbered across all vendors by id and version."""
-    return _numbered(vendor_versions(vendors, changes), "dim_vendor", "vendor_id", "version_no")
+    numbered = number_rows(vendor_versions(vendors, changes), ["vendor_id", "version_no"], "vendor_sk")
+    return numbered.to(GOLD["dim_vendor"])
 
 
 def dim_taxi_zone(zones: DataFrame) -> DataFrame:
@@ -96,4 +97,4 @@ def build_dimension(name: str, lookup: Callable[[str], DataFrame], trips: DataFr
 def _numbered(members: DataFrame, dimension: str, *order: str) -> DataFrame:
     """The ``dimension``, whose first column is its surrogate key."""
     schema = GOLD[dimension]
-    return number_rows(members, order, schema.names[0]).to(schema)
+    return number_code_list(members, order, schema.names[0]).to(schema)

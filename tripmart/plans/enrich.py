@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tripmart.operators.joins import join_as_of, join_lookup
+from tripmart.operators.joins import join_as_of, join_code_list, join_lookup
 
 
 def with_vendor(rows: DataFrame, dim_vendor: DataFrame, *columns: str) -> DataFrame:
@@ -53,4 +53,4 @@ def _attach(rows: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
     shared = sorted(set(dimension.columns) & set(rows.columns))
     if len(shared) != 1:
         raise ValueError(f"rows must have exactly one of {dimension.columns} to join on, but have {shared}")
-    return join_lookup(rows, dimension, shared, how)
+    return join_code_list(rows, dimension, shared, how)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tripmart.functions.money import money_sum
 from tripmart.functions.times import date_key
 from tripmart.operators.keys import with_hash_key
-from tripmart.parallel import by_name
+from tripmart.parallel import by_name, together
 from tripmart.plans.dimensions import KEYED_DIMENSIONS, Dimensions
 from tripmart.plans.enrich import with_both_zones, with_payment_type, with_rate_code, with_time_block, with_vendor
 from tripmart.plans.rules import STANDARD_RULES
+from tripmart.plans.silver import added_columns
 from tripmart.schemas import GOLD, TRIP_KEY, TRIP_MEASURES
 
 SUMMARY_KEY = ("trip_date", "pickup_location_id")
@@ -37,14 +38,22 @@ def keyed_trips(trips: DataFrame, dimension: Dimensions) -> DataFrame:
     )
 
 
-def fact_trips(trips: DataFrame, dimension: Dimensions) -> DataFrame:
-    """One fact per silver trip.
+def fact_trips(
+    trips: DataFrame, dimension: Dimensions, copies: DataFrame | None = None, other_facts: DataFrame | None = None
+) -> DataFrame:
+    """One fact per silver trip, with a key that none of ``other_facts`` has.
 
     Where two trips hash alike, a sound one is numbered before a bad one and an old one before a new
-    one, so that neither quarantine nor a later batch changes a published key.
+    one, so that neither quarantine nor a later batch changes a published key. Trips that are yet to be
+    deduplicated should come with their ``copies``, so that this is not done twice.
     """
-    identified = with_hash_key(trips, TRIP_KEY, "trip_fact_sk", seniority=[STANDARD_RULES.is_broken(), "loaded_at"])
-    return keyed_trips(identified, dimension).to(GOLD["fact_trips"])
+    trips, seniority = trips.drop(*added_columns(trips)), [STANDARD_RULES.is_broken(), "loaded_at"]
+    identified, prepared = together(
+        trips.sparkSession,
+        lambda: with_hash_key(trips, TRIP_KEY, "trip_fact_sk", seniority, copies=copies, taken=other_facts),
+        lambda: by_name(trips.sparkSession, dimension, KEYED_DIMENSIONS),
+    )
+    return keyed_trips(identified, prepared.get).to(GOLD["fact_trips"])
 
 
 def daily_zone_summary(trips: DataFrame) -> DataFrame:

@@ -6,13 +6,20 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.plans import dimensions
 from tripmart.plans.rules import STANDARD_RULES
 from tripmart.plans.silver import FIRST_LOAD_LEAN, clean_lookup, clean_trips, trip_copies
 from tripmart.schemas import RAW_LOOKUPS, RAW_TRIPS, TRIP_FILE_LINES
+from tripmart.sources.scratch import stage_observed
 
-SOURCE_SCHEMAS = {"raw_trips": RAW_TRIPS, "trip_file_lines": TRIP_FILE_LINES, **RAW_LOOKUPS}
+SOURCE_SCHEMAS = {
+    "raw_trips": RAW_TRIPS,
+    "trip_file_lines": TRIP_FILE_LINES,
+    **RAW_LOOKUPS,
+    **{f"{name}_next": schema for name, schema in RAW_LOOKUPS.items()},
+}
 
 
 @dataclass(frozen=True)
@@ -39,6 +46,11 @@ class Mart:
         """The five lookups as delivered, by name."""
         return {name: self.source(name) for name in RAW_LOOKUPS}
 
+    @cached_property
+    def next_lookups(self) -> dict[str, DataFrame]:
+        """The following delivery of the five lookups, under the same names."""
+        return {name: self.source(f"{name}_next") for name in RAW_LOOKUPS}
+
     @cached_property
     def raw_trips(self) -> DataFrame:
         """Trip rows as delivered."""
@@ -79,6 +91,25 @@ class Mart:
         """The valid trips without batch and file."""
         return STANDARD_RULES.passing(self.lean_silver_trips)
 
+    def newest_valid_trips(self, count: int) -> DataFrame:
+        """All valid trips of the latest dates that have ``count`` between them, without deduplicating the rest.
+
+        The copies of a trip share its date, so sound copies per date suggest where to cut. The cut moves
+        back for as long as repeats and bad first loads leave too few trips.
+        """
+        sound = STANDARD_RULES.passing(self.trip_copies).groupBy("trip_date").count().dropna().collect()
+        copies, wanted = 0, 2 * count
+        for day, on_day in sorted(sound, reverse=True):
+            copies += on_day
+            if copies >= wanted:
+                recent = self.raw_trips.where(f"pickup_datetime >= TIMESTAMP_NTZ '{day}'")
+                valid = STANDARD_RULES.passing(clean_trips(recent, prefer=FIRST_LOAD_LEAN))
+                trips, found = stage_observed(valid, trips=F.count("*"))
+                if found["trips"] >= count:
+                    return trips
+                wanted = 2 * copies
+        return self.lean_valid_trips
+
     @cached_property
     def zones(self) -> DataFrame:
         """The cleaned zones, for reports that need names but no surrogate keys."""

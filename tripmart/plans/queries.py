@@ -81,7 +81,7 @@ def dim_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fact per silver trip, bad trips included, keyed to the vendor version of its date."""
     mart = Mart(spark, data_dir)
-    return facts.fact_trips(mart.lean_silver_trips, mart.dimension)
+    return facts.fact_trips(mart.lean_silver_trips, mart.dimension, mart.trip_copies)
 
 
 def daily_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,21 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from tripmart.functions.bands import fare_category, time_block
+from tripmart.functions.quoting import identifier
 from tripmart.functions.times import minutes_between
-from tripmart.operators.columns import conform
+from tripmart.operators.columns import avoid_names, conform
 from tripmart.operators.dedupe import keep_first
-from tripmart.operators.sizes import unsplit_if_tiny
-from tripmart.schemas import CONFORMED_TRIP, RAW_TRIPS, SILVER_LOOKUPS, TRIP_KEY, TRIP_VALUES
+from tripmart.schemas import (
+    CONFORMED_TRIP,
+    DRIVER_NOTE,
+    QUARANTINE_TRIPS,
+    RAW_TRIPS,
+    SILVER_LOOKUPS,
+    TEXT,
+    TRIP_KEY,
+    TRIP_VALUES,
+    schema_of,
+)
 
 # The trip key with its most varied column in front, for sorting.
 SORT_KEY = ("pickup_datetime", *(name for name in TRIP_KEY if name != "pickup_datetime"))
@@ -31,11 +41,25 @@ REPAIRS = {
     "extra": "coalesce(surcharge, extra)",
 }
 
+_TAKEN_NAMES = (*QUARANTINE_TRIPS.names, "period")
+
 
 def conform_trips(bronze: DataFrame) -> DataFrame:
-    """Typed trip rows under the current column names, from text or typed rows of any layout."""
-    repaired = (f"{REPAIRS.get(name, name)} AS {name}" for name in CONFORMED_TRIP.names)
-    return conform(bronze, RAW_TRIPS).selectExpr(*repaired)
+    """Typed trip rows under the current column names, from text or typed rows of any layout.
+
+    Columns that the feed has added follow as text, with the prefix ``delivered_`` if their name is taken.
+    """
+    added = sorted({name.lower() for name in bronze.columns} - {*RAW_TRIPS.names, "source_path"})
+    renamed = avoid_names(added, [*_TAKEN_NAMES, *(name for name in added if name.startswith("_"))])
+    return conform(bronze, schema_of(RAW_TRIPS, **dict.fromkeys(added, TEXT))).selectExpr(
+        *(f"{REPAIRS.get(name, name)} AS {name}" for name in CONFORMED_TRIP.names),
+        *(f"{identifier(old)} AS {identifier(new)}" for old, new in zip(added, renamed)),
+    )
+
+
+def added_columns(trips: DataFrame) -> list[str]:
+    """The columns of conformed ``trips`` that the feed has added, in the order in which they break ties."""
+    return sorted(set(trips.columns) - set(_TAKEN_NAMES), key=lambda name: (name != DRIVER_NOTE, name))
 
 
 def with_derived_columns(trips: DataFrame) -> DataFrame:
@@ -57,8 +81,8 @@ def trip_copies(bronze: DataFrame) -> DataFrame:
 
 def first_copies(trips: DataFrame, prefer: Sequence[str] = FIRST_LOAD) -> DataFrame:
     """Silver trips from conformed rows, in one shuffle. Lineage that ``prefer`` omits is left out."""
-    kept = (name for name in CONFORMED_TRIP.names if name in (*TRIP_KEY, *prefer))
-    return with_derived_columns(keep_first(trips.selectExpr(*kept), SORT_KEY, prefer))
+    kept = [name for name in CONFORMED_TRIP.names if name in (*TRIP_KEY, *prefer)] + added_columns(trips)
+    return with_derived_columns(keep_first(trips.selectExpr(*map(identifier, kept)), SORT_KEY, prefer))
 
 
 def clean_trips(bronze: DataFrame, prefer: Sequence[str] = FIRST_LOAD) -> DataFrame:
@@ -68,16 +92,20 @@ def clean_trips(bronze: DataFrame, prefer: Sequence[str] = FIRST_LOAD) -> DataFr
 
 @dataclass(frozen=True)
 class LookupCleaning:
-    """What identifies a lookup's rows, which columns lose their outer spaces and which are renamed."""
+    """What identifies a lookup's rows, which columns lose their outer spaces and which are renamed.
+
+    A lookup that never ``grows`` with the trips is a short code list, which one task cleans.
+    """
 
     keys: tuple[str, ...]
     trimmed: tuple[str, ...]
     renamed: Mapping[str, str] = field(default_factory=dict)
+    grows: bool = False
 
 
 LOOKUP_CLEANING = {
-    "taxi_vendors": LookupCleaning(("vendor_id",), ("vendor_name",)),
-    "vendor_name_changes": LookupCleaning(("vendor_id", "change_date"), ("old_name", "new_name")),
+    "taxi_vendors": LookupCleaning(("vendor_id",), ("vendor_name",), grows=True),
+    "vendor_name_changes": LookupCleaning(("vendor_id", "change_date"), ("old_name", "new_name"), grows=True),
     "taxi_zones": LookupCleaning(("location_id",), ("zone", "borough"), {"zone_name": "zone"}),
     "rate_codes": LookupCleaning(("rate_code_id",), ("rate_code_name",)),
     "payment_types": LookupCleaning(("payment_type_id",), ("payment_type_name",)),
@@ -89,4 +117,4 @@ def clean_lookup(name: str, bronze: DataFrame) -> DataFrame:
     cleaning = LOOKUP_CLEANING[name]
     typed = conform(bronze.withColumnsRenamed(dict(cleaning.renamed)), SILVER_LOOKUPS[name])
     tidy = (f"trim({column}) AS {column}" if column in cleaning.trimmed else column for column in typed.columns)
-    return keep_first(unsplit_if_tiny(typed).selectExpr(*tidy), cleaning.keys)
+    return keep_first((typed if cleaning.grows else typed.coalesce(1)).selectExpr(*tidy), cleaning.keys)

@@ -22,6 +22,7 @@ SELECT
     (max(readable) FILTER (column_name = 'surcharge'))::DOUBLE AS surcharge,
     batch_id,
     dense_rank() OVER (ORDER BY batch_id) AS loaded_at,
-    source_file
+    source_file,
+    line_no
 FROM csv_cells
 GROUP BY batch_id, source_file, line_no

@@ -19,6 +19,8 @@ TIME_BLOCK_LABELS = {
 }
 FARE_LABELS = {"ZERO_OR_NEGATIVE": "Zero/Neg", "LOW": "Low", "MEDIUM": "Medium", "HIGH": "High", "PREMIUM": "Premium"}
 
+LATEST_TRIPS = 50
+
 _TRIP_DETAILS = (
     "vendor_name",
     "pickup_borough",
@@ -85,7 +87,7 @@ def vendor_history(dim_vendor: DataFrame) -> DataFrame:
     return history.orderBy(F.asc_nulls_first("vendor_id"), "effective_date", "end_date")
 
 
-def latest_trips(trips: DataFrame, dim_vendor: DataFrame, zones: DataFrame, count: int = 50) -> DataFrame:
+def latest_trips(trips: DataFrame, dim_vendor: DataFrame, zones: DataFrame, count: int = LATEST_TRIPS) -> DataFrame:
     """The trips of the latest dates with their names; ties go by the shown columns.
 
     Names decide ties, so they must be attached before the cut. Only the dates that can make the cut

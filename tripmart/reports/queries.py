@@ -56,7 +56,7 @@ def vendor_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most recent trips with vendor and zone names."""
     mart = Mart(spark, data_dir)
-    return dashboard.latest_trips(mart.lean_valid_trips, mart.vendor_versions, mart.zones)
+    return dashboard.latest_trips(mart.newest_valid_trips(dashboard.LATEST_TRIPS), mart.vendor_versions, mart.zones)
 
 
 def vendor_revenue_by_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,8 @@ LEGACY_SUCCESSORS = {
 }
 LEGACY_TRIP = schema_of(**{old: DOCUMENTED_TRIP[new].dataType for old, new in LEGACY_SUCCESSORS.items()})
 DELIVERED_TRIP = schema_of(DOCUMENTED_TRIP, LEGACY_TRIP)
+# Free text that some files add to the documented columns.
+DRIVER_NOTE = "driver_note"
 LINEAGE = schema_of(batch_id=TEXT, loaded_at=WALL_CLOCK, source_file=TEXT)
 RAW_TRIPS = schema_of(DELIVERED_TRIP, LINEAGE)
 TRIP_FILE_LINES = schema_of(source_file=TEXT, line_no=BIGINT, batch_id=TEXT, line_text=TEXT)

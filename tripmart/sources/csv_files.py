@@ -3,11 +3,14 @@
 Spark's reader applies one header to all files of a scan. Here the lines are split by position, in a
 single scan however many layouts there are, and a table with one row per file says at which position
 each column stands. Values stay text, so that files can never conflict over a type.
+
+Files and archived tables of lines share one set of rules: a line ends at a line feed, the first line is
+the header, and ``split_fields`` cuts every line.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,52 +18,46 @@ from pyspark.sql.types import StructType
 
 from tripmart.functions.parsing import has_content, header_names, split_fields
 from tripmart.functions.quoting import identifier, text_literal
+from tripmart.operators.columns import avoid_names
 from tripmart.operators.dedupe import keep_first
 from tripmart.operators.joins import join_lookup
-from tripmart.operators.sizes import spread_if_few_splits
 from tripmart.schemas import LINEAGE
 from tripmart.sources.scratch import stage
 
 # What identifies a file in a table of lines.
 FILE_KEY = ("batch_id", "source_file")
 CRLF = "\r\n"
+MAX_COLUMNS = 2000
 
 _RESERVED_NAMES = (*LINEAGE.names, "source_path")
 
 
-def read_drifting_csv(spark: SparkSession, folder: str) -> DataFrame:
+def read_drifting_csv(spark: SparkSession, folder: str, expected: Collection[str] = ()) -> DataFrame:
     """One text row per non-blank data line of the files under ``folder``.
 
     The columns are all names that any header has, in lower case, then ``source_path`` and
     ``source_file``. Of a repeated name the first counts, and a name that lineage uses gets the
-    prefix ``delivered_``. Empty and missing fields are null; surplus fields are ignored. Spark logs
-    for each file that its header differs from the positional names, which is expected.
+    prefix ``delivered_``. Empty and missing fields are null; surplus fields are ignored. A header
+    without any of the ``expected`` names is taken for a stray line, and adds no columns.
     """
-    headers = stage(_file_headers(spark, folder))
-    last_positions = headers.select(F.posexplode("header")).groupBy("col").agg(F.max("pos")).collect()
-    names = sorted(name for name, _ in last_positions if name)
-    width = 1 + max((position for _, position in last_positions), default=0)
-
-    # With one column left unread, Spark takes lines of any length without its slow error path.
-    slots = [f"_{position}" for position in range(width + 1)]
-    lines = spark.read.csv(
-        folder, ", ".join(f"{slot} STRING" for slot in slots), header=True, escape='"', recursiveFileLookup=True
-    ).selectExpr(f"array({', '.join(slots[:-1])}) AS fields", "_metadata.file_path AS source_path")
-    described = headers.withColumn("source_file", _file_name("source_path"))
-    return _with_layout(lines, described, ["source_path"], names).selectExpr(
-        *_named_fields(names), "source_path", "source_file"
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "value AS line_text", "_metadata.file_path AS source_path", "_metadata.file_block_start AS split_start"
     )
+    headers = stage(_file_headers(lines))
+    names = _column_names(headers, expected)
+    placed = _with_layout(lines, headers.withColumn("source_file", _file_name("source_path")), ["source_path"], names)
+
+    # Lines have no numbers, but equal lines are interchangeable: of those that equal the header, one is left out.
+    like_header = F.col("line_text") == F.col("header_text")
+    copy = F.expr("row_number() OVER (PARTITION BY source_path ORDER BY split_start)")
+    echoes = placed.where(like_header).withColumn("copy", copy).where("copy > 1").drop("copy")
+    return _named_fields(placed.where(~like_header).union(echoes), names, "source_path", "source_file")
 
 
 def parse_csv_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The columns ``names`` of a table of lines, read as ``read_drifting_csv`` reads files."""
-    filled = spread_if_few_splits(lines.where(has_content("line_text")), "source_file", "line_no")
-    return (
-        _with_layout(filled, stage(line_headers(lines)), FILE_KEY, names)
-        .where("line_no > header_line_no")
-        .withColumn("fields", split_fields("line_text"))
-        .selectExpr(*_named_fields(names), *FILE_KEY)
-    )
+    placed = _with_layout(lines, stage(line_headers(lines)), FILE_KEY, names)
+    return _named_fields(placed.where("line_no > header_line_no"), names, *FILE_KEY)
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
@@ -71,8 +68,7 @@ def first_lines(lines: DataFrame) -> DataFrame:
 
 def line_headers(lines: DataFrame) -> DataFrame:
     """Per file in a table of lines, ``header_line_no`` and the array of names in its ``header``."""
-    headers = first_lines(lines).select(*FILE_KEY, "line_no", split_fields("line_text").alias("header"))
-    return headers.withColumn("header", header_names("header")).withColumnRenamed("line_no", "header_line_no")
+    return _with_header(first_lines(lines)).select(*FILE_KEY, F.col("line_no").alias("header_line_no"), "header")
 
 
 def read_declared_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -87,18 +83,29 @@ def read_declared_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
     return rows.withColumn("source_path", F.col("_metadata.file_path"))
 
 
-def _file_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """The first non-blank line of each file. Only the first split of a large file can hold it."""
-    return (
-        spark.read.text(folder, recursiveFileLookup=True)
-        .where("_metadata.file_block_start = 0")
-        .where(has_content("value"))
-        .selectExpr("value", "_metadata.file_path AS source_path", "monotonically_increasing_id() AS position")
+def _file_headers(lines: DataFrame) -> DataFrame:
+    """The first line of each file, as ``header_text`` and as ``header``. Only a file's first split can hold it."""
+    first = (
+        lines.where("split_start = 0")
+        .withColumn("position", F.monotonically_increasing_id())
         .groupBy("source_path")
-        .agg(F.expr("min_by(value, position) AS header"))
-        .withColumn("header", split_fields("header"))
-        .withColumn("header", header_names("header"))
+        .agg(F.expr("min_by(line_text, position) AS line_text"))
     )
+    return _with_header(first).withColumnRenamed("line_text", "header_text")
+
+
+def _with_header(first_lines: DataFrame) -> DataFrame:
+    """Add the lower-case names in each line as ``header``; a byte-order mark is not part of them."""
+    fields = split_fields(r"regexp_replace(line_text, r'\A\uFEFF+', '')")
+    return first_lines.withColumn("header", fields).withColumn("header", header_names("header"))
+
+
+def _column_names(headers: DataFrame, expected: Collection[str]) -> list[str]:
+    genuine = headers.where(F.arrays_overlap("header", F.lit(list(expected)))) if expected else headers
+    names = genuine.select(F.explode("header")).where("col != ''").distinct().take(MAX_COLUMNS + 1)
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"the files name more than {MAX_COLUMNS} columns; some must lack their header")
+    return sorted(name for (name,) in names)
 
 
 def _file_name(uri: str) -> Column:
@@ -119,6 +126,9 @@ def _with_layout(lines: DataFrame, headers: DataFrame, file_key: Sequence[str],
     return join_lookup(lines, layouts, file_key, how="inner")
 
 
-def _named_fields(names: Sequence[str]) -> list[str]:
-    columns = (f"delivered_{name}" if name in _RESERVED_NAMES else name for name in names)
-    return [f"nullif(get(fields, layout[{index}]), '') AS {identifier(name)}" for index, name in enumerate(columns)]
+def _named_fields(lines: DataFrame, names: Sequence[str], *carried: str) -> DataFrame:
+    """The columns ``names`` of the non-blank data ``lines``, which have their file's layout."""
+    columns = map(identifier, avoid_names(names, _RESERVED_NAMES))
+    values = (f"nullif(get(fields, layout[{index}]), '') AS {name}" for index, name in enumerate(columns))
+    split = lines.where(has_content("line_text")).withColumn("fields", split_fields("line_text"))
+    return split.selectExpr(*values, *carried)

@@ -65,6 +65,26 @@ def create(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.write(content)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    store, location = _locate(spark, path)
+    with closing(store.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    store, location = _locate(spark, path)
+    with closing(store.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a working ``folder`` that this application has created."""
+    store, location = _locate(spark, folder)
+    store.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, folder: str) -> None:
     """Have a working ``folder`` that this application has just created removed when it ends."""
     store, location = _locate(spark, folder)

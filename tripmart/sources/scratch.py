@@ -7,12 +7,17 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tripmart.sources import files
 
 _choosing_folder = threading.Lock()
+_staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -25,15 +30,48 @@ def stage(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, lets several consumers share one
     computation, and gives the optimizer the true size of the result. The files last as long as
-    the application.
+    the application, or the enclosing ``staging_scope``.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
-    files.remove_at_exit(spark, folder)
+    if (scope := _staged_in_scope.get()) is None:
+        files.remove_at_exit(spark, folder)
+    else:
+        scope.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stage_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage ``rows``, and compute ``aggregates`` of them by name during the same pass."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return staged, observation.get
+
+
+def stage_if_shuffled(rows: DataFrame) -> DataFrame:
+    """Rows that can be read several times without being shuffled each time."""
+    return stage(rows) if is_shuffled(rows) else rows
+
+
+def is_shuffled(rows: DataFrame) -> bool:
+    """Whether the plan of ``rows`` deals them out by a key."""
+    return "Exchange hashpartitioning" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged inside the block when it ends, so that a job that runs for ever leaves no trail."""
+    folders: list[str] = []
+    token = _staged_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for folder in folders:
+            files.remove(spark, folder)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session that has none is given a temporary one."""
     context = spark.sparkContext
