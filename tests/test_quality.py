@@ -9,7 +9,9 @@ import pytest
 from tests.support import bronze, rows_of, table, trip
 from tripmart.plans.rules import STANDARD_RULES, RowRules
 from tripmart.plans.silver import trip_copies
+from tripmart.quality.outliers import overpriced_trips
 from tripmart.quality.quarantine import count_verdicts
+from tripmart.quality.queries import quarantine_stats
 from tripmart.quality.sql_checks import run_sql_checks
 from tripmart.quality.suite import CheckedTables, Suite
 
@@ -85,3 +87,22 @@ def test_sql_checks_leave_the_views_of_the_session_as_they_were(spark):
 def test_bad_percentage_rounds_halves_up(spark):
     trips = trip_copies(bronze(spark, trip(passenger_count=0), *[trip()] * 31))
     assert rows_of(count_verdicts(trips, STANDARD_RULES)) == [("batch_01", 32, 1, 31, 3.13)]
+
+
+def test_a_batch_without_trips_has_zeros_and_no_percentage(spark, sample_dir):
+    assert rows_of(quarantine_stats(spark, sample_dir))[-1] == ("batch_07", 0, 0, 0, None)
+
+
+def test_a_fare_of_exactly_three_medians_is_not_overpriced(spark):
+    trips = bronze(spark, *(trip(fare_amount=fare) for fare in [3.3] * 5 + [9.9, 9.91, 1e300]))
+    assert rows_of(overpriced_trips(trips), "fare_amount") == [(9.91,), (1e300,)]
+
+
+def test_a_failure_of_storage_is_raised_and_not_blamed_on_a_check(spark, tables, tmp_path):
+    # The file is corrupt on purpose.
+    (tmp_path / "part-0.parquet").write_bytes(b"not Parquet")
+    unreadable = spark.read.schema(tables.facts.schema).parquet(str(tmp_path))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        Suite().run(CheckedTables(tables.trips, unreadable, tables.dim_vendor), ["batch_01"])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run_sql_checks(spark, {"rows": "SELECT count(*) FROM facts"}, {"facts": unreadable})

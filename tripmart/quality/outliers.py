@@ -13,10 +13,17 @@ from tripmart.operators.quantiles import quantile, ranked_histogram
 from tripmart.schemas import ROUTE, TRIP_KEY
 from tripmart.sources.scratch import stage
 
+# Enough places for any fare, and few enough to round binary noise away.
+_AMOUNT = "decimal(38, 9)"
+
 
 def overpriced_trips(trips: DataFrame, factor: float = 3, min_route_trips: int = 5) -> DataFrame:
-    """The trips that cost more than ``factor`` times the exact median fare of their route."""
-    fare = F.col("fare_amount")
+    """The trips that cost more than ``factor`` times the exact median fare of their route.
+
+    Amounts are compared as the decimals that they print as, so 9.90 is not above three times 3.30.
+    """
+    fare, ceiling = F.col("fare_amount"), factor * F.col("median_fare")
+    above = (fare > ceiling) & F.coalesce(fare.try_cast(_AMOUNT) > ceiling.try_cast(_AMOUNT), F.lit(True))
     priced = stage(trips.dropna(subset=ROUTE).where(is_finite("fare_amount") & (fare > 0)).select(*TRIP_KEY, fare))
     routes = stage(
         ranked_histogram(priced, ROUTE, "fare_amount")
@@ -26,7 +33,7 @@ def overpriced_trips(trips: DataFrame, factor: float = 3, min_route_trips: int =
     )
     return (
         join_lookup(priced, routes, ROUTE, how="inner")
-        .where(fare > factor * F.col("median_fare"))
+        .where(above)
         .withColumn("fare_ratio", fare / F.col("median_fare"))
     )
 

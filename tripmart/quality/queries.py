@@ -10,6 +10,7 @@ from tripmart.plans.facts import keyed_trips, with_date_and_vendor_keys
 from tripmart.plans.mart import Mart
 from tripmart.plans.rules import STANDARD_RULES
 from tripmart.quality import audits, deliveries, outliers, profiles, vendors
+from tripmart.quality.lookups import compare_deliveries
 from tripmart.quality.quarantine import count_verdicts, summarize_quarantine
 from tripmart.quality.results import CHECK_RESULT, summarize_results
 from tripmart.quality.sql_checks import EXAMPLE_CHECKS, run_sql_checks
@@ -55,8 +56,11 @@ def dq_failing_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch with silver trips, how many are bad and good, and the bad ones as a percentage."""
-    return count_verdicts(Mart(spark, data_dir).silver_trips, STANDARD_RULES)
+    """Per batch, how many trips are bad and good, and the bad ones as a percentage; null without trips."""
+    mart = Mart(spark, data_dir)
+    counts = count_verdicts(mart.silver_trips, STANDARD_RULES)
+    batches = mart.raw_trips.select("batch_id").distinct()
+    return batches.join(counts, "batch_id", "left").fillna(0, ["total_rows", "bad_rows", "good_rows"])
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +142,9 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of trips resent with clocks up to a minute apart. Only keys matter, not survivors."""
     return outliers.shifted_copies(Mart(spark, data_dir).trip_copies)
+
+
+def lookup_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members that the next delivery of the lookups adds, removes or changes, and the published trips of each."""
+    mart = Mart(spark, data_dir)
+    return compare_deliveries(mart.raw_lookups, mart.next_lookups, mart.lean_valid_trips)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,16 @@ CHECK_RESULT = schema_of(test_name=TEXT, result_value=BIGINT, status=TEXT)
 # How a query that cannot be planned or run shows up in Python.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
+# SQLSTATE classes that blame the query or its data: unsupported feature, cardinality, bad value,
+# syntax or unknown name, and an error raised on purpose.
+_OWN_FAULTS = ("0A", "21", "22", "42", "P0")
+
+
+def is_fault_of_check(error: PySparkException | Py4JJavaError) -> bool:
+    """Whether a check failed by itself, and not for a lost executor, an unreadable file or the like."""
+    state = re.search(r"SQLSTATE: (\w+)", str(error))
+    return isinstance(error, AnalysisException) or bool(state and state[1].startswith(_OWN_FAULTS))
+
 
 class CheckResult(NamedTuple):
     """The outcome of one check."""

@@ -7,4 +7,4 @@ SELECT
 FROM valid_trips
 WHERE pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL AND isfinite(fare_amount) AND fare_amount > 0
 WINDOW route AS (PARTITION BY pickup_location_id, dropoff_location_id)
-QUALIFY route_trips >= 5 AND fare_amount > 3 * median_fare
+QUALIFY route_trips >= 5 AND fare_amount::DECIMAL(30, 9) > 3 * median_fare::DECIMAL(30, 9)

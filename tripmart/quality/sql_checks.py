@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from numbers import Number
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.parallel import for_each
-from tripmart.quality.results import SPARK_ERRORS, CheckResult
+from tripmart.quality.results import SPARK_ERRORS, CheckResult, is_fault_of_check
+from tripmart.sources.views import as_views
 
 log = logging.getLogger(__name__)
 
@@ -43,30 +43,16 @@ def run_sql_checks(
     that cannot run, or that yields anything but one finite number, is reported as an error and does
     not affect the others. A fraction is rounded away from zero, so that it fails.
     """
-    with _as_views(spark, tables):
+    with as_views(spark, tables):
         return for_each(spark, lambda name: _run_check(spark, name, checks[name]), checks)
 
 
-@contextmanager
-def _as_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[None]:
-    shadowed = {name: spark.table(name) for name in tables if spark.catalog.tableExists(name)}
-    restored = {name: view for name, view in shadowed.items() if spark.catalog.getTable(name).isTemporary}
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    try:
-        yield
-    finally:
-        for name in tables:
-            if name in restored:
-                restored[name].createOrReplaceTempView(name)
-            else:
-                spark.catalog.dropTempView(name)
-
-
 def _run_check(spark: SparkSession, name: str, query: str) -> CheckResult:
     try:
         values = [value for row in spark.sql(query).take(2) for value in row]
     except SPARK_ERRORS as error:
+        if not is_fault_of_check(error):
+            raise
         log.warning("could not run %s: %s", name, str(error).partition("\n")[0])
         return CheckResult.errored(name)
     if len(values) != 1 or not isinstance(values[0], Number) or not math.isfinite(values[0]):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.quoting import identifier, text_literal
 from tripmart.plans.rules import STANDARD_RULES, RowRules
-from tripmart.quality.results import SPARK_ERRORS, CheckResult, status_of
+from tripmart.quality.results import SPARK_ERRORS, CheckResult, is_fault_of_check, status_of
 from tripmart.schemas import TEXT, TRIP_KEY, schema_of
 from tripmart.sources.records import from_records
 
@@ -84,7 +84,10 @@ class Suite:
         return results.withColumn("status", status_of("result_value"))
 
     def run(self, tables: CheckedTables, batch_ids: Sequence[str]) -> dict[str, list[CheckResult]]:
-        """The outcomes by batch. A check that cannot run is an error only for the batches that it fails on."""
+        """The outcomes by batch. A check that cannot run is an error only for the batches that it fails on.
+
+        A failure of the cluster or of storage says nothing about the data, and is raised.
+        """
         outcomes: dict[str, list[CheckResult]] = {batch_id: [] for batch_id in batch_ids}
         for batch_id, result in self._attempt(tables, batch_ids, self.names):
             outcomes[batch_id].append(result)
@@ -98,11 +101,13 @@ class Suite:
     def _attempt(
         self, tables: CheckedTables, batch_ids: Sequence[str], names: Sequence[str]
     ) -> Iterator[tuple[str, CheckResult]]:
-        """Run the checks jointly. If that fails, narrow down to single checks, and then to single batches."""
+        """Run the checks jointly. If one is at fault, narrow down to single checks and then to single batches."""
         batches = from_records(tables.facts.sparkSession, zip(batch_ids), schema_of(batch_id=TEXT))
         try:
             rows = self.results(tables, batches, names).collect()
         except SPARK_ERRORS as error:
+            if not is_fault_of_check(error):
+                raise
             if len(names) > 1:
                 for name in names:
                     yield from self._attempt(tables, batch_ids, [name])

@@ -2,7 +2,8 @@
 
 Each package keeps them in its ``sql`` folder, one file per result, and the tests compare the Spark
 queries with them. A line ``-- uses: plans.silver_trips, ...`` names other statements, which are put
-in front as common table expressions; ``raw_trips=plans.csv_rows`` lets one stand in for a table.
+in front as common table expressions; ``raw_trips=plans.csv_rows`` lets one stand in for a table. A line
+``-- insert: plans.silver_trips`` is replaced by all rows of that statement over the tables in force there.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ def load_sql(name: str) -> str:
 
 def with_dependencies(statement: str) -> str:
     """``statement`` preceded by everything that it uses, directly or not."""
+    statement = re.sub(r"-- insert: (\S+)", lambda line: f"SELECT * FROM (\n{load_sql(line[1])})", statement)
     used: dict[str, str] = {}
     _gather(statement, used)
     if not used:
