@@ -24,7 +24,11 @@ DAYS += ["2019-12-31", "2020-01-01", "2020-12-31", "2088-02-29", "1969-12-31", "
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     """Write the tables to ``folder`` and return its path."""
-    lookups = {name: [dict(zip(RAW_LOOKUPS[name].names, row)) for row in rows] for name, rows in _lookups().items()}
+    lookups = {
+        f"{name}{suffix}": [dict(zip(RAW_LOOKUPS[name].names, row)) for row in rows]
+        for suffix, delivery in (("", _lookups()), ("_next", _next_lookups()))
+        for name, rows in delivery.items()
+    }
     return write_tables(folder, raw_trips=_trips(random.Random(seed)), trip_file_lines=_file_lines(), **lookups)
 
 
@@ -73,6 +77,18 @@ def _lookups() -> dict[str, list[tuple]]:
     }
 
 
+def _next_lookups() -> dict[str, list[tuple]]:
+    """Without every fourth row, and with members that are new, changed or merely padded."""
+    added = {
+        "taxi_vendors": [(99, "Listed at last", None), (3, None, ""), (6, None, "F"), (-5, " Cab 70 ", "E")],
+        "vendor_name_changes": [(3, "", "Renamed", date(2019, 3, 1), None), (4, "Undated", "Ever", None, "")],
+        "taxi_zones": [(5, "New", "East"), (77, "", None), (40, "île", "North")],
+        "rate_codes": [(8, "Pooled")],
+        "payment_types": [(0, "Voucher"), (2, "CARD")],
+    }
+    return {name: [row for n, row in enumerate(rows) if n % 4 != 3] + added[name] for name, rows in _lookups().items()}
+
+
 def _trips(pick: random.Random) -> list[dict]:
     def rarely(usual: float, *odd: float | None) -> float | None:
         return pick.choice(odd) if pick.random() < 0.15 else usual
@@ -148,6 +164,14 @@ def _file_lines() -> list[dict]:
             "1,2019-01-05 08:00:00,2019-01-05 08:10:00,10,1.5,1,20,forged",
             "2,2019-03-01 19:00:00,2019-03-01 19:10:00,20,12,1,10,forged",
         ],
+        ("batch_04", "late.csv"): [
+            short_header + ",DRIVER_NOTE,a.note,trip_date",
+            "3,2019-04-30 07:00:00,,10,-1,1,zebra,first,clashes",
+            '3,2019-04-30 07:00:00,,10,-1,1," apple, ""green""",second',
+            "3,2019-04-30 08:00:00,,10,8,1",
+            "3,2019-04-30 08:00:00,,10,8,1,noted",
+        ],
+        ("batch_05", "early.csv"): [short_header, "3,2019-04-30 07:00:00,,10,7,1", "3,2019-04-30 08:00:00,,10,8,0"],
         ("c_all_bad", "bad.csv"): [short_header, "2,2019-03-02 13:00:00,2019-03-02 13:10:00,20,-12,1"],
         ("d_empty", "header.csv"): [short_header],
     }

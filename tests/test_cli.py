@@ -47,6 +47,7 @@ def test_from_files_to_queries(spark, awkward_dir, tmp_path, capsys):
     assert json.loads(run("process", "far", f"{tmp_path}/far.csv", status=1))["decision"] == "STOP_ALL_BAD"
     assert "failed_dq_checks" in run("status")
     assert "RELEASED" in run("release", "--max-distance", "300")
+    assert json.loads(run("validate", "far"))["decision"] == "GO"
     assert "|711.25" in run("sql", "SELECT sum(total_amount) FROM fact_trips")
     assert "REMOVED" in run("rollback", "near")
     assert "|700.0" in run("sql", "SELECT sum(total_amount) FROM fact_trips")

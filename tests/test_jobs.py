@@ -9,30 +9,34 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, run_sql
-from tripmart.jobs import queries
+from tripmart.jobs import gold, layers, queries
 from tripmart.jobs.batch import BatchJob
 from tripmart.jobs.bootstrap import published_star
 from tripmart.jobs.bronze import ingest_trips
 from tripmart.jobs.drill import Interrupted, cut_off_after
 from tripmart.jobs.export import export_gold, read_tables, summarize_export
 from tripmart.jobs.inventory import count_batches
+from tripmart.jobs.lakehouse import Star
 from tripmart.jobs.validation import BatchStopped
 from tripmart.jobs.warehouse import Warehouse
 from tripmart.parallel import for_each
 from tripmart.plans.mart import Mart
+from tripmart.plans.rules import STANDARD_RULES
+from tripmart.plans.silver import clean_trips
 from tripmart.quality.deliveries import UnreadableValues
 from tripmart.quality.suite import Suite
 from tripmart.schemas import GOLD
 from tripmart.sources.landing import land_lookup_files
+from tripmart.sources.scratch import stage
 from tripmart.sql_files import load_sql
 
 pytestmark = pytest.mark.slow
 
 
-def deliver(folder: Path, *trips: tuple[int, object]) -> str:
+def deliver(folder: Path, *trips: tuple[int, object], month: int = 1) -> str:
     """A folder with one made-up CSV file of trips, each given as its pickup hour and fare."""
     folder.mkdir()
-    lines = (f"1,2019-01-05 {hour:02}:00:00,10,{fare},{fare}\n" for hour, fare in trips)
+    lines = (f"1,2019-{month:02}-05 {hour:02}:00:00,10,{fare},{fare}\n" for hour, fare in trips)
     header = "VENDOR_ID,PICKUP_DATETIME,PU_LOCATION_ID,FARE_AMOUNT,TOTAL_AMOUNT\n"
     (folder / "trips.csv").write_text(header + "".join(lines))
     return str(folder)
@@ -92,6 +96,58 @@ def test_stopped_batches_are_logged_but_never_published(job, tmp_path):
     ]
 
 
+def test_an_errored_check_withdraws_nothing_that_was_published(job, tmp_path):
+    with pytest.raises(BatchStopped, match="STOP_ERROR"):
+        replace(job, suite=Suite(sql_checks={"mistyped": "SELEKT 0"})).release_gold("first")
+    job.process("second", deliver(tmp_path / "second", (13, 7)))
+    assert served(job) == [(5.0, "NIGHT"), (7.0, "AFTERNOON")]
+    assert rows_of(job.lake.quarantine.read(), "batch_id") == [("first",)]
+
+    replace(job, backdate=True).process("earlier", deliver(tmp_path / "earlier", (19, 6)))
+    assert served(job) == [(6.0, "NIGHT"), (7.0, "AFTERNOON")]
+
+
+def test_a_new_batch_leaves_other_periods_alone_and_equals_a_full_rebuild(spark, job, awkward_dir, tmp_path):
+    lake = job.lake
+
+    def assert_equals_rebuild() -> None:
+        rebuilt = Star(spark, f"{tmp_path}/rebuilt")
+        gold.store_dimensions(rebuilt, gold.silver_dimensions(lake))
+        gold.store_facts(rebuilt, STANDARD_RULES.passing(clean_trips(lake.bronze_trips.read_merged())))
+        assert all(rows_of(job.warehouse.read(name)) == rows_of(rebuilt.read(name)) for name in GOLD)
+
+    # If January were reconciled or keyed again, its missing good trip would come back or its fact would go.
+    january = stage(lake.valid_trips.read())
+    lake.valid_trips.empty_partition("first")
+    job.catch_up({f"month {n}": deliver(tmp_path / str(n), (19, n), (20, -n), month=n) for n in (2, 3)})
+    assert rows_of(lake.valid_trips.read(), "batch_id") == [("month 2",), ("month 3",)]
+    assert_equals_rebuild()
+    facts = lake.star().read("fact_trips")
+    assert len(facts.inputFiles()) == 3 and all("/period=2019-0" in path for path in facts.inputFiles())
+    lake.valid_trips.append(january)
+
+    land_lookup_files(spark, Mart(spark, awkward_dir).next_lookups, f"{tmp_path}/next")
+    late = deliver(tmp_path / "late", (19, -8), (20, 8), month=2)
+    replace(job, backdate=True).catch_up({"month 1": late}, {"month 1": f"{tmp_path}/next"})
+    assert served(job) == [(3.0, "NIGHT"), (5.0, "NIGHT"), (8.0, "NIGHT")]
+    assert set(rows_of(lake.bronze_lookup("taxi_zones").read(), "batch_id")) == {("month 1",)}
+    assert_equals_rebuild()
+
+
+def test_a_refresh_of_the_lookups_is_blocked_by_an_error_and_can_be_repeated(spark, job, awkward_dir, tmp_path):
+    land_lookup_files(spark, Mart(spark, awkward_dir).next_lookups, f"{tmp_path}/next")
+    ((key, zone),) = rows_of(job.warehouse.read("fact_trips"), "trip_fact_sk", "pickup_zone_sk")
+    with pytest.raises(BatchStopped, match="STOP_ERROR"):
+        replace(job, suite=Suite(sql_checks={"mistyped": "SELEKT 0"})).refresh_lookups(f"{tmp_path}/next")
+    assert job.warehouse.count() == 1
+    for _ in range(2):
+        job.refresh_lookups(f"{tmp_path}/next")
+        assert rows_of(job.warehouse.read("fact_trips"), "trip_fact_sk", "pickup_zone_sk") == [(key, zone + 1)]
+
+    counts = "SELECT (SELECT count(*) FROM trips), (SELECT count(*) FROM bronze_trips), count(*) FROM gold_dq_log"
+    assert rows_of(layers.run_sql(job.lake, counts, "silver").toDF("a", "b", "c")) == [(2, 2, 41)]
+
+
 def test_readers_see_the_previous_release_while_a_run_is_cut_off(job, tmp_path):
     second = deliver(tmp_path / "second", (13, 7))
     with pytest.raises(Interrupted):

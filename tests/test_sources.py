@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of, table
 from tripmart.plans.mart import Mart
+from tripmart.plans.silver import clean_trips
+from tripmart.quality.deliveries import cast_failures
 from tripmart.schemas import DATE, INT, RAW_LOOKUPS, TEXT, TRIP_FILE_LINES, schema_of
-from tripmart.sources.csv_files import read_declared_csv, read_drifting_csv
+from tripmart.sources.csv_files import parse_csv_lines, read_declared_csv, read_drifting_csv
 from tripmart.sources.landing import land_lookup_files, land_trip_files
 from tripmart.sources.records import from_records
 from tripmart.sources.releases import ReleasedTable
@@ -53,11 +55,20 @@ def test_an_evolving_table_admits_new_columns(spark, tmp_path):
     assert first_files < set(stored.read().inputFiles())
 
 
-def test_runaway_dates_share_the_period_of_undated_rows(spark, tmp_path):
+def test_dates_past_the_horizon_are_cut_by_month(spark, tmp_path):
     stored = DatedTable(spark, f"{tmp_path}/t", schema_of(trip_date=DATE), Periods("week", date(2019, 12, 31)))
-    stored.overwrite(table(spark, "trip_date date", zip([date(2019, 1, 9), date(2031, 1, 1), date(2088, 1, 1), None])))
-    assert stored.periods_of(stored.read()) == {date(2019, 1, 7), None}
-    assert stored.read([None]).count() == 3
+    days = [date(2019, 1, 9), date(2031, 1, 2), date(2031, 1, 31), date(2031, 2, 1), None]
+    stored.overwrite(table(spark, "trip_date date", zip(days)))
+    assert stored.periods_of(stored.read()) == {date(2019, 1, 7), date(2031, 1, 1), date(2031, 2, 1), None}
+    wanted = [None, date(2031, 1, 1)]
+    assert stored.read(wanted).count() == stored.read().where(stored.layout().contain("trip_date", wanted)).count() == 3
+
+
+def test_files_follow_the_data_and_not_the_number_of_tasks(spark, tmp_path):
+    rows = spark.range(5000).selectExpr("id", "date_add(DATE '2019-01-01', int(id % 90)) AS trip_date")
+    stored = DatedTable(spark, f"{tmp_path}/t", schema_of(id=INT, trip_date=DATE))
+    stored.overwrite(rows.repartition(32, "id").withColumn("id", F.spark_partition_id()))
+    assert len(stored.read().inputFiles()) == 3
 
 
 def test_a_dated_table_keeps_the_periods_that_it_was_created_with(spark, tmp_path):
@@ -78,6 +89,7 @@ def test_a_release_is_invisible_until_it_is_complete(spark, tmp_path):
     for expected in (1, 2, 3):
         assert rows_of(released.read()) == [("a", expected)]
         released.replace(released.read().withColumn("value", F.col("value") + 1))
+    assert [marker.name for marker in (tmp_path / "released").glob("[0-9]*")] == ["4"]
 
 
 def test_staged_rows_lie_in_the_shared_checkpoint_folder(spark):
@@ -99,6 +111,37 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+# Each line is made up for the test, and the quoting of the last two is broken on purpose.
+TRICKY_FILES = {
+    "marked.csv": (["\ufeffvendor_id,fare_amount", "2,5"], [("2", "5")]),
+    "late_header.csv": (["", "vendor_id,fare_amount", "3,5"], [(None, None), (None, None)]),
+    "return.csv": (["note,vendor_id,fare_amount\r", '"one\rtwo",4,5\r'], [("4", "5")]),
+    "echo.csv": (["vendor_id,fare_amount"] * 3, [("vendor_id", "fare_amount")] * 2),
+    "spaced.csv": (["vendor_id,fare_amount", '6,"5" '], [("6", '"5" ')]),
+    "open.csv": (["vendor_id,fare_amount", '7,"5', "8,5"], [("7", '"5'), ("8", "5")]),
+}
+
+
+def test_files_and_archived_lines_are_read_alike(spark, tmp_path):
+    records = [(name, n, "b", text) for name, (lines, _) in TRICKY_FILES.items() for n, text in enumerate(lines, 1)]
+    lines = from_records(spark, records, TRIP_FILE_LINES)
+    folder = land_trip_files(lines, f"{tmp_path}/in")["b"]
+    from_files = read_drifting_csv(spark, folder).withColumn("batch_id", F.lit("b"))
+    for rows in (from_files, parse_csv_lines(lines, ["vendor_id", "fare_amount"])):
+        expected = [(name, *row) for name, (_, own) in sorted(TRICKY_FILES.items()) for row in own]
+        assert rows_of(rows, "source_file", "vendor_id", "fare_amount") == expected
+        typed = [(None, None), (2, 5.0), (4, 5.0), (6, None), (7, None), (8, 5.0)]
+        assert rows_of(clean_trips(rows), "vendor_id", "fare_amount") == typed
+        failures = rows_of(cast_failures(rows).where("failed_count > 0"), "column_name", "failed_count")
+        assert failures == [("fare_amount", 4), ("vendor_id", 2)]
+
+
+def test_a_file_without_a_header_adds_no_columns(spark, tmp_path):
+    (tmp_path / "sound.csv").write_text("id,note\n1,x\n")
+    (tmp_path / "headless.csv").write_text("2,y\n3,z\n")
+    assert read_drifting_csv(spark, str(tmp_path), ["id"]).columns == ["id", "note", "source_path", "source_file"]
+
+
 def test_a_file_that_is_split_over_tasks_keeps_its_header(spark, tmp_path):
     (tmp_path / "long.csv").write_text("id,double\n" + "".join(f"{n},{2 * n}\n" for n in range(2000)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")

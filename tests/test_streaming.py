@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -13,7 +14,7 @@ from tripmart.plans.mart import Mart
 from tripmart.schemas import RAW_LOOKUPS, RAW_TRIPS
 from tripmart.sources.records import from_records
 from tripmart.sources.tables import Table
-from tripmart.streaming.feed import arriving_files, drain
+from tripmart.streaming.feed import arriving_files, drain, replay
 from tripmart.streaming.rows import FactEnricher, QuarantineRouter, append_to_bronze
 from tripmart.streaming.trips import DemandWatcher, SilverUpserter, SummaryUpdater
 from tripmart.streaming.vendors import VersionKeeper
@@ -89,3 +90,25 @@ def test_a_late_change_splits_a_version_and_the_preferred_one_of_a_day_wins(spar
         (1, 2, "B", date(2019, 2, 1), date(2019, 5, 31), 0),
         (1, 3, "C", date(2019, 6, 1), FOREVER, 1),
     ]
+
+
+def test_a_crash_in_a_commit_loses_no_earlier_trip(spark, tmp_path):
+    job, month = SilverUpserter(spark, str(tmp_path)), [trip(vendor_id=vendor, batch=2) for vendor in range(50)]
+    job.add(bronze(spark, *month), 0)
+    first_files = set(job.read().inputFiles())
+    job.add(bronze(spark, trip(vendor_id=7)), 1)
+    assert spark.read.parquet(*set(job.read().inputFiles()) - first_files).count() == 1
+
+    for file in (tmp_path / "trips" / "increment=1").rglob("*.parquet"):
+        file.unlink()
+    assert set(job.read().inputFiles()) == first_files
+    job.add(bronze(spark, trip(vendor_id=7)), 1)
+    expected = [(vendor, "batch_01", 2) if vendor == 7 else (vendor, "batch_02", 1) for vendor in range(50)]
+    assert rows_of(job.read(), "vendor_id", "batch_id", "copy_count") == expected
+
+
+def test_a_stream_leaves_no_staged_folders_behind(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("stage-*"))
+    replay(bronze(spark, trip(), trip(vendor_id=2)), SummaryUpdater(spark, str(tmp_path)).writer, increments=1)
+    assert set(shared.glob("stage-*")) == before

@@ -16,10 +16,11 @@ from tripmart.jobs.dashboard import refresh_dashboard
 from tripmart.jobs.export import export_gold, summarize_export
 from tripmart.jobs.inventory import count_batches
 from tripmart.jobs.lakehouse import Lakehouse
+from tripmart.jobs.layers import LAYERS, run_sql
 from tripmart.jobs.validation import BatchStopped, read_history
 from tripmart.maintenance.deliveries import roll_back_batch
 from tripmart.maintenance.quarantine import release_quarantine
-from tripmart.plans.rules import STANDARD_RULES, RowRules
+from tripmart.plans.rules import STANDARD_RULES
 from tripmart.quality.quarantine import summarize_quarantine
 from tripmart.quality.suite import Suite
 from tripmart.session import build_session
@@ -36,7 +37,7 @@ def process(job: BatchJob, options: Options) -> None:
 
 def ingest(job: BatchJob, options: Options) -> None:
     """Load one batch's CSV files into bronze."""
-    bronze.ingest_trips(job.lake, {options.batch_id: options.trips}, job.strict)
+    bronze.ingest_trips(job.lake, {options.batch_id: options.trips}, job.strict, job.backdate)
     if options.lookups:
         bronze.ingest_lookups(job.lake, options.batch_id, options.lookups)
 
@@ -94,12 +95,14 @@ def status(job: BatchJob, options: Options) -> None:
     read_history(job.lake).show(options.rows, truncate=False)
 
 
+def lookups(job: BatchJob, options: Options) -> None:
+    """Take a new delivery of the five lookups, and publish all good trips under the new keys."""
+    print(json.dumps(job.refresh_lookups(options.folder)._asdict()))
+
+
 def sql(job: BatchJob, options: Options) -> None:
-    """Run a query over the serving tables, dq_log and quarantine_trips."""
-    job.warehouse.expose_views()
-    job.lake.dq_log.read_merged().createOrReplaceTempView("dq_log")
-    job.lake.quarantine.read_or_empty().createOrReplaceTempView("quarantine_trips")
-    job.lake.spark.sql(options.query).show(options.rows, truncate=False)
+    """Run a query over any stored tables, called LAYER_NAME or, in the chosen layer, NAME."""
+    run_sql(job.lake, options.query, options.layer).show(options.rows, truncate=False)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -116,11 +119,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _job(options: Options) -> BatchJob:
-    lake = Lakehouse(build_session(options.master), options.root, Periods(options.grain, options.horizon))
-    sql_checks = {path.stem: path.read_text(encoding="utf-8") for path in options.check}
-    suite = Suite(RowRules(options.max_distance, options.horizon), sql_checks=sql_checks)
-    job = BatchJob.beside(lake)
-    return replace(job, export_folder=options.export_folder or job.export_folder, suite=suite, strict=options.strict)
+    lake = Lakehouse(build_session(options.master), options.root)
+    in_force, limits = lake.rules(STANDARD_RULES), {"max_distance": options.max_distance, "horizon": options.horizon}
+    rules = replace(in_force, **{name: limit for name, limit in limits.items() if limit is not None})
+    if rules != in_force:
+        lake.set_rules(rules)
+    job = BatchJob.beside(replace(lake, periods=Periods(options.grain, rules.horizon)))
+    return replace(
+        job,
+        export_folder=options.export_folder or job.export_folder,
+        suite=Suite(rules, sql_checks={path.stem: path.read_text(encoding="utf-8") for path in options.check}),
+        strict=options.strict,
+        backdate=options.backdate,
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -130,8 +141,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--master", help="Spark master, unless spark-submit sets it")
     option("--export-folder", help="where gold is exported; ROOT/export by default")
     option("--strict", action="store_true", help="refuse a batch that has an unreadable value")
-    option("--max-distance", type=float, default=STANDARD_RULES.max_distance, help="longest possible trip, in miles")
-    option("--horizon", type=date.fromisoformat, default=STANDARD_RULES.horizon, help="last possible trip date")
+    option("--backdate", action="store_true", help="let a late batch win over those with later ids")
+    option("--max-distance", type=float, help="longest possible trip, in miles; kept for later runs")
+    option("--horizon", type=date.fromisoformat, help="last possible trip date; kept for later runs")
     option("--grain", choices=["day", "week", "month"], default="month", help="how a new silver table is split")
     option("--check", type=Path, action="append", default=[], help="file with a further SQL check; may be repeated")
     option("--rows", type=int, default=20, help="how many rows to show")
@@ -158,5 +170,6 @@ def _parser() -> argparse.ArgumentParser:
     add(rollback, "batch_id")
     add(release)
     add(status)
-    add(sql, "query")
+    add(lookups, "folder")
+    add(sql, "query").add_argument("--layer", choices=LAYERS, default="gold", help="layer of unqualified names")
     return parser

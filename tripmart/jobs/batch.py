@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from tripmart.jobs import bronze, gold, silver
 from tripmart.jobs.export import export_gold
 from tripmart.jobs.lakehouse import Lakehouse, Star
-from tripmart.jobs.validation import GO, BatchStopped, Verdict, reroute_changed_batches, validate_batch
+from tripmart.jobs.validation import (
+    GO,
+    STOP_ERROR,
+    BatchStopped,
+    Verdict,
+    recheck_good_trips,
+    reroute_changed_batches,
+    validate_batches,
+)
 from tripmart.jobs.warehouse import Warehouse
 from tripmart.parallel import together
 from tripmart.quality.suite import STANDARD_SUITE, Suite
+from tripmart.sources.scratch import staging_scope
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +33,8 @@ class BatchJob:
     """The chain of jobs over one lakehouse, export folder and warehouse.
 
     It keeps no state of its own. To resume after a failure, or to take a corrected delivery, process
-    the batch again. ``on_step`` is told of each finished step, for monitoring.
+    the batch again. ``strict`` and ``backdate`` are those of ``bronze.ingest_trips``, and ``on_step`` is told
+    of each finished step, for monitoring.
     """
 
     lake: Lakehouse
@@ -31,6 +42,7 @@ class BatchJob:
     warehouse: Warehouse
     suite: Suite = STANDARD_SUITE
     strict: bool = False
+    backdate: bool = False
     on_step: Callable[[str], None] = log.info
 
     @classmethod
@@ -50,46 +62,56 @@ class BatchJob:
             raise BatchStopped(verdict)
         return verdict
 
-    def catch_up(self, trips_folders: Mapping[str, str], lookups_folder: str | None = None) -> list[Verdict]:
+    def catch_up(
+        self, trips_folders: Mapping[str, str], lookups_folders: str | Mapping[str, str] | None = None
+    ) -> list[Verdict]:
         """Process a backlog, given as folders by batch id, in ascending order; stops do not end it.
 
-        The files are landed in bronze together. Each batch is then cleaned, validated and published
-        on its own, and is exported and served while the next one is being cleaned.
+        Every batch goes through the whole chain, with the lookups of one folder or of its own. It is
+        exported and served while the next one is being loaded and cleaned.
         """
-        if not trips_folders:
-            return []
-        spark, batch_ids = self.lake.spark, sorted(trips_folders)
-        loaded_before, _ = together(
-            spark,
-            lambda: bronze.ingest_trips(self.lake, trips_folders, self.strict),
-            lambda: self._load_lookups(batch_ids[0], lookups_folder),
-        )
-        self.on_step("ingested")
-
-        verdicts, serving = [], []
-        for batch_id in batch_ids:
-            together(spark, partial(silver.refresh_batch, self.lake, batch_id, batch_id in loaded_before), *serving)
-            self.on_step("cleaned")
-            try:
-                verdicts.append(self.release_gold(batch_id))
-                serving = [self.serve_gold]
-            except BatchStopped as stop:
-                verdicts.append(stop.verdict)
-                serving = []
+        if not isinstance(lookups_folders, Mapping):
+            lookups_folders = dict.fromkeys(trips_folders, lookups_folders)
+        spark, verdicts, serving = self.lake.spark, [], []
+        for batch_id, trips_folder in sorted(trips_folders.items()):
+            with staging_scope(spark):
+                together(
+                    spark,
+                    partial(self._load_trips, batch_id, trips_folder),
+                    partial(self._load_lookups, batch_id, lookups_folders.get(batch_id)),
+                    *serving,
+                )
+                self.on_step("cleaned")
+                try:
+                    verdicts.append(self.release_gold(batch_id))
+                    serving = [self.serve_gold]
+                except BatchStopped as stop:
+                    verdicts.append(stop.verdict)
+                    serving = []
         together(spark, *serving)
         return verdicts
 
+    def refresh_lookups(self, lookups_folder: str, run_id: str = "lookup_refresh") -> Verdict:
+        """Replace the five lookups without new trips, and serve all good trips under the new keys.
+
+        Lineage and the log carry ``run_id`` in place of a batch id. A check that cannot run raises
+        ``BatchStopped`` and leaves gold, the export and the warehouse as they were.
+        """
+        with staging_scope(self.lake.spark):
+            self._load_lookups(run_id, lookups_folder)
+            with self._next_star() as star:
+                verdict = recheck_good_trips(self.lake, star, run_id, self.suite)
+        self.serve_gold()
+        return verdict
+
     def release_gold(self, batch_id: str) -> Verdict:
         """Validate a stored silver batch, and release a star with the good trips of all batches."""
-        lake = self.lake
-        with lake.gold.release() as folder:
-            star = Star(lake.spark, folder)
-            gold.store_dimensions(star, gold.silver_dimensions(lake))
-            verdict = validate_batch(lake, star, batch_id, self.suite)
-            reroute_changed_batches(lake, self.suite.rules)
-            self.on_step("validated")
-            gold.store_facts(star, lake.valid_trips.read())
-        self.on_step("modelled")
+        with self._next_star() as star:
+            (verdict,) = validate_batches(self.lake, star, [batch_id], self.suite)
+            if verdict.decision != STOP_ERROR:
+                reroute_changed_batches(self.lake, self.suite.rules)
+            if verdict.decision != GO:
+                raise BatchStopped(verdict)
         return verdict
 
     def republish(self) -> None:
@@ -109,6 +131,22 @@ class BatchJob:
         load(self.export_folder, on_loaded=lambda table: self.on_step(f"loaded {table}"))
         self.on_step("served")
 
+    @contextmanager
+    def _next_star(self) -> Iterator[Star]:
+        """Give a star with new dimensions to validate against; add the facts and release it unless that raises."""
+        with self.lake.gold.release() as folder:
+            star = Star(self.lake.spark, folder, self.lake.silver_trips.layout())
+            gold.store_dimensions(star, gold.silver_dimensions(self.lake))
+            yield star
+            self.on_step("validated")
+            gold.refresh_facts(self.lake, star)
+        self.on_step("modelled")
+
+    def _load_trips(self, batch_id: str, folder: str) -> None:
+        loaded_before = bronze.ingest_trips(self.lake, {batch_id: folder}, self.strict, self.backdate)
+        self.on_step("ingested")
+        silver.refresh_batch(self.lake, batch_id, is_new=not loaded_before)
+
     def _load_lookups(self, batch_id: str, folder: str | None) -> None:
         if folder is not None:
             bronze.ingest_lookups(self.lake, batch_id, folder)

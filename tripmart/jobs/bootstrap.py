@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tripmart.jobs import export, gold, silver
+from tripmart.jobs import export, gold, silver, validation
 from tripmart.jobs.lakehouse import Lakehouse, Star
 from tripmart.parallel import together
 from tripmart.plans.mart import Mart
@@ -19,10 +19,18 @@ def lakehouse_with_silver(mart: Mart) -> Lakehouse:
     return lake
 
 
+def lakehouse_with_routed_trips(mart: Mart) -> Lakehouse:
+    """A fresh lakehouse with the silver layer, and its trips split into good and quarantined ones."""
+    lake, batch_ids = together(mart.spark, lambda: lakehouse_with_silver(mart), lambda: mart.batch_ids)
+    validation.route_batches(lake, lake.silver_trips.read(), batch_ids)
+    return lake
+
+
 def dimensions_and_trips(mart: Mart, trips: DataFrame) -> tuple[Star, DataFrame]:
-    """A fresh star that holds only the keyed dimensions, and ``trips`` staged to become its facts."""
+    """A fresh star that holds only the keyed dimensions, and ``trips`` staged by date to become its facts."""
     star = Star(mart.spark, scratch_folder(mart.spark, "star"))
-    staged, _ = together(mart.spark, lambda: stage(trips), lambda: gold.store_dimensions(star, mart.dimension))
+    by_date = star.facts.gathered(trips)
+    staged, _ = together(mart.spark, lambda: stage(by_date), lambda: gold.store_dimensions(star, mart.dimension))
     return star, staged
 
 

@@ -13,32 +13,36 @@ from tripmart.jobs.lakehouse import Lakehouse
 from tripmart.operators.columns import union_all
 from tripmart.parallel import by_name, for_each
 from tripmart.quality.deliveries import require_readable
-from tripmart.schemas import RAW_LOOKUPS
+from tripmart.schemas import DELIVERED_TRIP, RAW_LOOKUPS
 from tripmart.sources.csv_files import read_declared_csv, read_drifting_csv
 
 
-def ingest_trips(lake: Lakehouse, folders: Mapping[str, str], strict: bool = False) -> set[str]:
+def ingest_trips(lake: Lakehouse, folders: Mapping[str, str], strict: bool = False, backdate: bool = False) -> set[str]:
     """Load one or more batches, given as the folder of CSV files by batch id, in a single write.
 
     Loading a batch again replaces its rows and keeps its first load time; with a new time, its trips
-    would lose to their copies in later batches. If ``strict``, any unreadable value refuses the load.
+    would lose to their copies in later batches. With ``backdate``, a batch that comes late is dated before
+    all those with later ids, so that its copies win. If ``strict``, any unreadable value refuses the load.
     Returns the batches that had been loaded before.
     """
     if not folders:
         return set()
-    known = lake.bronze_trips.read_partitions(folders).groupBy("batch_id").agg(F.min("loaded_at"))
-    first_loads = dict(known.collect())
-    load_times = _new_load_times(folders) | first_loads
+    stored = lake.bronze_trips.partition_values()
+    loaded_before, is_late = stored & set(folders), backdate and max(stored, default="") > min(folders)
+    load_times = _stored_load_times(lake, stored if is_late else loaded_before)
+    for tick, batch_id in enumerate(sorted(set(folders) - set(load_times))):
+        now = utc_now() + timedelta(microseconds=tick)
+        load_times[batch_id] = _place_in_order(batch_id, load_times, now) if backdate else now
 
     def with_lineage(batch_id: str) -> DataFrame:
         lineage = {"batch_id": F.lit(batch_id), "loaded_at": wall_clock(load_times[batch_id])}
-        return read_drifting_csv(lake.spark, folders[batch_id]).withColumns(lineage)
+        return read_drifting_csv(lake.spark, folders[batch_id], DELIVERED_TRIP.names).withColumns(lineage)
 
     rows = union_all(for_each(lake.spark, with_lineage, folders), fill_missing=True)
     if strict:
         require_readable(rows)
     lake.bronze_trips.replace_partitions(rows, including=folders)
-    return set(first_loads)
+    return loaded_before
 
 
 def ingest_lookups(lake: Lakehouse, batch_id: str, folder: str) -> None:
@@ -52,7 +56,16 @@ def ingest_lookups(lake: Lakehouse, batch_id: str, folder: str) -> None:
     for_each(lake.spark, lambda name: lake.bronze_lookup(name).overwrite(delivered[name]), delivered)
 
 
-def _new_load_times(batch_ids: Collection[str]) -> dict[str, datetime]:
-    """The present, a tick apart in the order of the ids, so that the lowest batch wins a repeated trip."""
-    now = utc_now()
-    return {batch_id: now + timedelta(microseconds=tick) for tick, batch_id in enumerate(sorted(batch_ids))}
+def _stored_load_times(lake: Lakehouse, batch_ids: Collection[str]) -> dict[str, datetime]:
+    if not batch_ids:
+        return {}
+    return dict(lake.bronze_trips.read_partitions(batch_ids).groupBy("batch_id").agg(F.min("loaded_at")).collect())
+
+
+def _place_in_order(batch_id: str, load_times: Mapping[str, datetime], now: datetime) -> datetime:
+    """Halfway between the first load of any later batch and the load before that; ``now`` without later ones."""
+    later = [time for other, time in load_times.items() if other > batch_id]
+    if not later:
+        return now
+    before = max((time for time in load_times.values() if time < min(later)), default=min(later) - timedelta(hours=1))
+    return before + (min(later) - before) / 2

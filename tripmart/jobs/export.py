@@ -10,6 +10,7 @@ from tripmart.operators.columns import union_all
 from tripmart.parallel import by_name, for_each
 from tripmart.schemas import GOLD
 from tripmart.sources import files
+from tripmart.sources.tables import Table
 
 
 def export_gold(star: Star, folder: str, single_file: bool = False) -> None:
@@ -18,12 +19,12 @@ def export_gold(star: Star, folder: str, single_file: bool = False) -> None:
     Nothing is written if a table is missing, so a reload cannot pair new facts with old dimensions.
     ``single_file`` suits loaders that need one file per table, and small tables only.
     """
-    require_tables(star.spark, star.folder)
-    export = Star(star.spark, folder)
+    if missing := [name for name in GOLD if not files.exists(star.spark, star.table(name).path)]:
+        raise FileNotFoundError(f"{', '.join(missing)} not found under {star.folder}")
 
     def copy(name: str) -> None:
         rows = star.read(name)
-        export.table(name).overwrite(rows.repartition(1) if single_file else rows)
+        Table(star.spark, f"{folder}/{name}", GOLD[name]).overwrite(rows.repartition(1) if single_file else rows)
 
     for_each(star.spark, copy, GOLD)
     require_tables(star.spark, folder)

@@ -1,28 +1,46 @@
-"""Store the star schema."""
+"""Store the star schema: in full, or only the periods whose trips have changed."""
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tripmart.functions.bands import TIME_BLOCKS
+from tripmart.functions.hashing import row_hash
 from tripmart.jobs.lakehouse import Lakehouse, Star
+from tripmart.operators.columns import union_all
 from tripmart.parallel import for_each, together
 from tripmart.plans.dimensions import KEYED_DIMENSIONS, Dimensions, build_dimension, dim_date
 from tripmart.plans.facts import daily_zone_summary, fact_trips
+from tripmart.schemas import TEXT, schema_of
+from tripmart.sources.records import from_records
+from tripmart.sources.scratch import is_shuffled
+
+# The columns of each dimension that decide a fact's key. Names can change without moving any.
+_KEYING_COLUMNS = {
+    "dim_vendor": ("vendor_sk", "vendor_id", "effective_date", "end_date"),
+    "dim_taxi_zone": ("zone_sk", "location_id"),
+    "dim_rate_code": ("rate_code_sk", "rate_code_id"),
+    "dim_payment_type": ("payment_type_sk", "payment_type_id"),
+    "dim_time_block": ("time_block_sk", "time_block"),
+}
 
 
 def build_gold(lake: Lakehouse, trips: DataFrame | None = None) -> None:
     """Release all eight gold tables, with the facts of ``trips`` or else of all stored silver trips."""
     with lake.gold.release() as folder:
-        star = Star(lake.spark, folder)
+        star = Star(lake.spark, folder, lake.silver_trips.layout())
+        star.origin.write({})
         store_dimensions(star, silver_dimensions(lake))
         store_facts(star, lake.silver_trips.read() if trips is None else trips)
 
 
 def silver_dimensions(lake: Lakehouse) -> Dimensions:
     """The dimensions as stored silver defines them."""
-    return partial(build_dimension, lookup=lambda name: lake.silver_lookup(name).read(), trips=lake.silver_trips.read())
+    return partial(build_dimension, lookup=lambda name: lake.silver_lookup(name).read(), trips=_time_blocks(lake))
 
 
 def store_dimensions(star: Star, dimension: Dimensions) -> None:
@@ -31,19 +49,74 @@ def store_dimensions(star: Star, dimension: Dimensions) -> None:
 
 
 def store_facts(star: Star, trips: DataFrame) -> None:
-    """Replace both facts and the date dimension with those of ``trips``, which are read twice."""
-    together(star.spark, lambda: store_trip_fact(star, trips), lambda: _store_days(star, trips))
+    """Replace both facts and the date dimension with those of ``trips``, which are read several times."""
+    together(star.spark, lambda: store_trip_fact(star, trips), lambda: _store_days(star, daily_zone_summary(trips)))
 
 
 def store_trip_fact(star: Star, trips: DataFrame) -> None:
-    """Replace the trip fact, keyed against the stored dimensions, which stay as they are.
+    """Replace the trip fact, keyed against the stored dimensions, which stay as they are."""
+    star.facts.overwrite(fact_trips(trips, star.read))
 
-    Each file is sorted by date, so that a date filter skips most of its pages.
-    """
-    star.table("fact_trips").overwrite(fact_trips(trips, star.read).sortWithinPartitions("trip_date"))
 
+def refresh_facts(lake: Lakehouse, star: Star) -> None:
+    """Bring the facts of the idle ``star``, whose dimensions are stored, in line with the good trips.
 
-def _store_days(star: Star, trips: DataFrame) -> None:
-    summary = star.table("fact_daily_zone_summary")
-    summary.overwrite(daily_zone_summary(trips))
-    star.table("dim_date").overwrite(dim_date(summary.read()))
+    Only the periods that changed since the live release are keyed, unless dimension keys have moved.
+    """
+    origin = {"keys": _key_checksum(star), "last_change": lake.changes.last_change()}
+    changed = _periods_behind(lake, lake.star(), origin["keys"]) if lake.gold.count() else None
+    behind = _periods_behind(lake, star, origin["keys"])
+    star.origin.write({})
+    if changed is None:
+        store_facts(star, lake.valid_trips.read_or_empty())
+    else:
+        _store_changed_facts(lake, star, changed, behind)
+    star.origin.write(origin)
+
+
+def _store_changed_facts(
+    lake: Lakehouse, star: Star, changed: set[date | None], behind: set[date | None] | None
+) -> None:
+    """Key the ``changed`` periods, and copy from the live star the others in which this one is ``behind``."""
+    live, is_changed = lake.star(), star.periods.contain("trip_date", changed)
+    trips, is_unchanged = lake.valid_trips.read_or_empty().where(is_changed), ~F.coalesce(is_changed, F.lit(False))
+
+    def store_trips() -> None:
+        keyed = fact_trips(trips, star.read, other_facts=live.facts.read().where(is_unchanged))
+        facts = live.facts.read(behind).where(is_unchanged)
+        facts = facts.unionByName(star.facts.gathered(keyed) if is_shuffled(keyed) else keyed)
+        if behind is None:
+            star.facts.overwrite(facts)
+        else:
+            star.facts.replace_periods(facts, including=behind)
+
+    summary = live.read("fact_daily_zone_summary").where(is_unchanged).unionByName(daily_zone_summary(trips))
+    together(star.spark, store_trips, lambda: _store_days(star, summary))
+
+
+def _store_days(star: Star, summary: DataFrame) -> None:
+    star.table("fact_daily_zone_summary").overwrite(summary)
+    star.table("dim_date").overwrite(dim_date(star.read("fact_daily_zone_summary")))
+
+
+def _periods_behind(lake: Lakehouse, star: Star, keys: int) -> set[date | None] | None:
+    """The periods whose facts in ``star`` are out of date; None stands for all."""
+    origin = star.origin.read()
+    return lake.changes.since(origin["last_change"]) if origin.get("keys") == keys else None
+
+
+def _key_checksum(star: Star) -> int:
+    members = union_all(
+        star.read(name).select(F.xxhash64(F.lit(name), row_hash(columns)).alias("member"))
+        for name, columns in _KEYING_COLUMNS.items()
+    )
+    return members.agg(F.bit_xor("member")).first()[0] or 0
+
+
+def _time_blocks(lake: Lakehouse) -> DataFrame:
+    """Rows with all of silver's time blocks. If the periods changed last show every block, no others are read."""
+    if recent := lake.changes.since(lake.changes.last_change() - 1):
+        blocks = lake.silver_trips.read(recent).select("time_block").distinct().collect()
+        if len(blocks) == len(TIME_BLOCKS):
+            return from_records(lake.spark, blocks, schema_of(time_block=TEXT))
+    return lake.silver_trips.read()

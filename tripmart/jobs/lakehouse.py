@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.plans.rules import RowRules
 from tripmart.schemas import (
     DQ_LOG,
     GOLD,
@@ -18,21 +21,32 @@ from tripmart.schemas import (
     WALL_CLOCK,
     schema_of,
 )
-from tripmart.sources.releases import Releases
 from tripmart.sources.scratch import scratch_folder
+from tripmart.sources.switches import Note, Releases
 from tripmart.sources.tables import DatedTable, Periods, Table
 
 
 @dataclass(frozen=True)
 class Star:
-    """The eight gold tables in one ``folder``."""
+    """The eight gold tables in one ``folder``. The trip fact is split into ``periods``."""
 
     spark: SparkSession
     folder: str
+    periods: Periods = Periods()
+
+    @property
+    def facts(self) -> DatedTable:
+        """The trip fact."""
+        return DatedTable(self.spark, f"{self.folder}/fact_trips", GOLD["fact_trips"], self.periods)
+
+    @property
+    def origin(self) -> Note:
+        """The dimension ``keys`` and the ``last_change`` of the trips that the facts reflect; empty if unknown."""
+        return Note(self.spark, f"{self.folder}/origin")
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str) -> Table | DatedTable:
         """One of the tables."""
-        return Table(self.spark, f"{self.folder}/{name}", GOLD[name])
+        return self.facts if name == "fact_trips" else Table(self.spark, f"{self.folder}/{name}", GOLD[name])
 
     def read(self, name: str) -> DataFrame:
         """The rows of one of the tables."""
@@ -43,6 +57,34 @@ class Star:
         return {name: self.read(name) for name in GOLD}
 
 
+class ChangeLog(Note):
+    """The number of the last change to the trips of each period.
+
+    A job records a change before it makes it. Later steps remember the number that they have caught up
+    with, so they redo only the periods changed since, also after a crash.
+    """
+
+    _ALL, _UNDATED = "all", "undated"
+
+    def last_change(self) -> int:
+        """The number of the latest change; 0 before the first."""
+        return max(self.read().values(), default=0)
+
+    def record(self, periods: Collection[date | None] | None = None) -> None:
+        """Announce a change to some ``periods``, or else to all."""
+        names = [self._ALL] if periods is None else [str(period or self._UNDATED) for period in periods]
+        self.write(self.read() | dict.fromkeys(names, self.last_change() + 1))
+
+    def since(self, change: int | None) -> set[date | None] | None:
+        """The periods changed after ``change``; None stands for all."""
+        if change is None:
+            return None
+        names = [name for name, number in self.read().items() if number > change]
+        if self._ALL in names:
+            return None
+        return {None if name == self._UNDATED else date.fromisoformat(name) for name in names}
+
+
 @dataclass(frozen=True)
 class Lakehouse:
     """The bronze, silver, gold and audit tables under ``root``. Silver trips are split into ``periods``."""
@@ -69,7 +111,7 @@ class Lakehouse:
     @property
     def silver_trips(self) -> DatedTable:
         """One row per trip. All copies of a trip share its date, so they meet in one period."""
-        return DatedTable(self.spark, f"{self.root}/silver/trips", SILVER_TRIPS, self.periods)
+        return DatedTable(self.spark, f"{self.root}/silver/trips", SILVER_TRIPS, self.periods, evolving=True)
 
     def silver_lookup(self, name: str) -> Table:
         """One cleaned lookup."""
@@ -82,12 +124,12 @@ class Lakehouse:
     @property
     def valid_trips(self) -> Table:
         """The silver trips that passed validation, by batch."""
-        return Table(self.spark, f"{self.root}/silver/valid_trips", SILVER_TRIPS, "batch_id")
+        return Table(self.spark, f"{self.root}/silver/valid_trips", SILVER_TRIPS, "batch_id", evolving=True)
 
     @property
     def quarantine(self) -> Table:
         """The silver trips that broke a row rule, by batch."""
-        return Table(self.spark, f"{self.root}/audit/quarantine_trips", QUARANTINE_TRIPS, "batch_id")
+        return Table(self.spark, f"{self.root}/audit/quarantine_trips", QUARANTINE_TRIPS, "batch_id", evolving=True)
 
     @property
     def dq_log(self) -> Table:
@@ -102,3 +144,26 @@ class Lakehouse:
     def star(self) -> Star:
         """The live star schema."""
         return Star(self.spark, self.gold.live())
+
+    @property
+    def changes(self) -> ChangeLog:
+        """Which periods of the silver and the good trips changed when."""
+        return ChangeLog(self.spark, f"{self.root}/state/changes")
+
+    @property
+    def reconciled(self) -> Note:
+        """The ``last_change`` up to which good and quarantined trips are known to agree with silver."""
+        return Note(self.spark, f"{self.root}/state/reconciled")
+
+    def rules(self, default: RowRules) -> RowRules:
+        """The limits that were last set for this lakehouse, or else the ``default``."""
+        limits = self._limits().read()
+        return RowRules(limits["max_distance"], date.fromisoformat(limits["horizon"])) if limits else default
+
+    def set_rules(self, rules: RowRules) -> None:
+        """Have all later runs judge trips by these limits, which can change the good trips of any period."""
+        self.changes.record()
+        self._limits().write({"max_distance": rules.max_distance, "horizon": str(rules.horizon)})
+
+    def _limits(self) -> Note:
+        return Note(self.spark, f"{self.root}/state/limits")

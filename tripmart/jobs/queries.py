@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import utc_instant
-from tripmart.jobs import bronze, export, gold, inventory, validation
+from tripmart.jobs import bronze, export, gold, inventory, layers, silver, validation
 from tripmart.jobs.batch import BatchJob
 from tripmart.jobs.bootstrap import (
     dimensions_and_trips,
     exported_star,
+    lakehouse_with_routed_trips,
     lakehouse_with_silver,
     published_star,
     restored_files,
@@ -20,14 +23,27 @@ from tripmart.jobs.drill import process_with_restarts
 from tripmart.jobs.lakehouse import Lakehouse, Star
 from tripmart.jobs.warehouse import Warehouse
 from tripmart.operators.columns import conform, union_all
-from tripmart.parallel import together
+from tripmart.operators.joins import join_unique
+from tripmart.parallel import for_each, together
+from tripmart.plans.enrich import with_payment_type, with_rate_code, with_vendor, with_zone
 from tripmart.plans.facts import keyed_trips
 from tripmart.plans.mart import Mart
 from tripmart.plans.queries import silver_trips_from_csv
 from tripmart.plans.rules import STANDARD_RULES
 from tripmart.quality.deliveries import TEXT_TRIP
 from tripmart.quality.suite import STANDARD_SUITE, CheckedTables
-from tripmart.schemas import BIGINT, DQ_LOG, GOLD, RAW_LOOKUPS, TEXT, WALL_CLOCK, schema_of
+from tripmart.schemas import (
+    BIGINT,
+    DQ_LOG,
+    DRIVER_NOTE,
+    GOLD,
+    RAW_LOOKUPS,
+    TEXT,
+    TRIP_KEY,
+    WALL_CLOCK,
+    columns_of,
+    schema_of,
+)
 from tripmart.sources.landing import land_lookup_files, land_trip_files
 from tripmart.sources.records import from_records
 from tripmart.sources.scratch import scratch_folder, stage
@@ -198,6 +214,79 @@ def process_batch_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.count_batches(job.lake, list(folders)).drop("log_rows").withColumn("served_rows", served_rows)
 
 
+def process_batch_out_of_order(spark: SparkSession, data_dir: str, late_batch: str = "batch_04") -> DataFrame:
+    """Process one batch after all the others, and show each trip's batch and destination before and after."""
+    job = replace(BatchJob.beside(Lakehouse.in_scratch(spark)), backdate=True)
+    folders, lookups = restored_files(Mart(spark, data_dir))
+    shown = ("batch_id", "total_amount", "destination")
+
+    job.catch_up({batch: folder for batch, folder in folders.items() if batch != late_batch}, lookups)
+    before = stage(_routed_trips(job.lake).select(*TRIP_KEY, *(F.col(name).alias(f"old_{name}") for name in shown)))
+    served = {"served_before": F.lit(_served_facts(job).count()).cast("bigint")}
+    job.catch_up({batch: folder for batch, folder in folders.items() if batch == late_batch}, lookups)
+    served["served_after"] = F.lit(_served_facts(job).count()).cast("bigint")
+    return join_unique(_routed_trips(job.lake).select(*TRIP_KEY, *shown), before, TRIP_KEY).withColumns(served)
+
+
+def lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve gold, take the next delivery of the lookups, and show each fact with its new keys and names."""
+    mart, landing = Mart(spark, data_dir), scratch_folder(spark, "landing")
+    lake, _ = together(
+        spark, lambda: lakehouse_with_routed_trips(mart), lambda: land_lookup_files(spark, mart.next_lookups, landing)
+    )
+    job = BatchJob.beside(lake)
+    job.republish()
+    keys = [name for name in GOLD["fact_trips"].names[1:] if name.endswith(("_key", "_sk"))]
+    old_keys = job.warehouse.read("fact_trips").select("trip_fact_sk", F.struct(*keys).alias("old"))
+    job.refresh_lookups(landing)
+
+    served = job.warehouse.tables()
+    changed = " + ".join(f"int(NOT old.{name} <=> {name})" for name in keys)
+    names = ("vendor_name", "pickup_zone", "rate_code_name", "payment_type_name")
+    return (
+        served["fact_trips"]
+        .transform(with_vendor, served["dim_vendor"], "vendor_name")
+        .transform(with_zone, served["dim_taxi_zone"], "pickup")
+        .transform(with_rate_code, served["dim_rate_code"])
+        .transform(with_payment_type, served["dim_payment_type"])
+        .join(old_keys, "trip_fact_sk")
+        .selectExpr(*GOLD["fact_trips"].names, *names, f"{changed} AS changed_keys")
+    )
+
+
+def feed_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, clean and route each archived batch, and show every trip with the note that some files add."""
+    lake = Lakehouse.in_scratch(spark)
+    folders = land_trip_files(Mart(spark, data_dir).source("trip_file_lines"), f"{lake.root}/landing")
+    for batch_id, folder in sorted(folders.items()):
+        bronze.ingest_trips(lake, {batch_id: folder})
+        caught_up = lake.changes.last_change()
+        silver.refresh_batch(lake, batch_id, is_new=True)
+        validation.route_batches(lake, lake.silver_trips.read(lake.changes.since(caught_up)), [batch_id])
+    trips = _routed_trips(lake).fillna({"failed_rules": ""})
+    shown = (*TRIP_KEY, "batch_id", "source_file", "total_amount", "failed_rules", "destination")
+    return conform(trips, schema_of(columns_of(trips.schema, shown), **{DRIVER_NOTE: TEXT}))
+
+
+def layer_sql_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all three layers, and trace each quarantined trip through them in SQL to find its sound copies."""
+    mart = Mart(spark, data_dir)
+    lake = lakehouse_with_routed_trips(mart)
+    together(
+        spark,
+        lambda: gold.build_gold(lake),
+        lambda: lake.bronze_trips.overwrite(mart.raw_trips),
+        lambda: for_each(spark, lambda name: lake.bronze_lookup(name).overwrite(mart.source(name)), RAW_LOOKUPS),
+    )
+    return layers.run_sql(lake, layers.quarantine_trace_sql())
+
+
+def _routed_trips(lake: Lakehouse) -> DataFrame:
+    tables = {"GOOD": lake.valid_trips, "QUARANTINE": lake.quarantine}
+    routed = (table.read_merged().withColumn("destination", F.lit(name)) for name, table in tables.items())
+    return union_all(routed, fill_missing=True)
+
+
 def _served_facts(job: BatchJob) -> DataFrame:
     if job.warehouse.count() == 0:
         return from_records(job.lake.spark, [], GOLD["fact_trips"])

@@ -3,20 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.jobs.lakehouse import Lakehouse
+from tripmart.jobs.lakehouse import ChangeLog, Lakehouse
+from tripmart.operators.columns import union_all
+from tripmart.operators.dedupe import keep_first_and_aggregate
+from tripmart.operators.joins import sharing_keys
 from tripmart.parallel import for_each, together
-from tripmart.plans.silver import clean_lookup, clean_trips, first_copies, trip_copies
-from tripmart.schemas import RAW_LOOKUPS
+from tripmart.plans.silver import (
+    FIRST_LOAD,
+    SORT_KEY,
+    added_columns,
+    clean_lookup,
+    clean_trips,
+    first_copies,
+    trip_copies,
+    with_derived_columns,
+)
+from tripmart.schemas import RAW_LOOKUPS, TRIP_KEY
+from tripmart.sources.scratch import stage_observed
 from tripmart.sources.tables import DatedTable, is_among
 
 
 def build_silver(lake: Lakehouse, trips: DataFrame, lookups: Mapping[str, DataFrame]) -> None:
     """Replace all six silver tables with the cleaned bronze ``trips`` and ``lookups``."""
+    lake.changes.record()
     together(lake.spark, lambda: lake.silver_trips.overwrite(clean_trips(trips)), lambda: store_lookups(lake, lookups))
 
 
@@ -30,31 +43,53 @@ def store_lookups(lake: Lakehouse, lookups: Mapping[str, DataFrame]) -> None:
     for_each(lake.spark, lambda name: lake.silver_lookup(name).overwrite(clean_lookup(name, lookups[name])), lookups)
 
 
-def upsert_trips(silver: DatedTable, bronze: DataFrame) -> set[date | None]:
-    """Merge new bronze rows into stored silver trips; rewrite and return only the periods they fall in.
+def upsert_trips(silver: DatedTable, bronze: DataFrame, changes: ChangeLog | None = None) -> None:
+    """Merge new bronze rows into stored silver trips, and announce the periods concerned in ``changes``.
 
     Stored trips compete with the new copies under the usual preference, so the outcome is the same
-    in any order of merges, and merging rows again changes nothing.
+    in any order of merges, and merging rows again changes nothing. Only those stored trips are shuffled
+    that have a new copy. New trips are appended, and a period is rewritten only if it loses a trip.
     """
-    copies = trip_copies(bronze)
-    periods = silver.periods_of(copies)
-    if periods:
-        silver.replace_periods(first_copies(silver.read(periods).unionByName(copies)))
-    return periods
+    period = F.struct(silver.period())
+    copies, found = stage_observed(trip_copies(bronze), periods=F.collect_set(period))
+    periods = {day for (day,) in found["periods"]}
+    if not periods:
+        return
+    if changes:
+        changes.record(periods)
+
+    rivals = sharing_keys(silver.read(periods), copies, TRIP_KEY).withColumn("_is_new", F.lit(False))
+    contest = rivals.unionByName(copies.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
+    preference = [*FIRST_LOAD, *added_columns(contest.drop("_is_new")), "_is_new"]
+    winners, found = stage_observed(
+        with_derived_columns(keep_first_and_aggregate(contest, SORT_KEY, preference, _unopposed=F.every("_is_new"))),
+        displacing=F.collect_set(F.when(F.expr("_is_new AND NOT _unopposed"), period)),
+    )
+    rewritten = {day for (day,) in found["displacing"]}
+    is_rewritten = F.coalesce(is_among(silver.period(), rewritten), F.lit(False))
+
+    def laid_out(chosen: Column) -> DataFrame:
+        return silver.gathered(winners.where(chosen).drop("_is_new", "_unopposed"))
+
+    silver.append(laid_out(F.col("_is_new") & ~is_rewritten))
+    if rewritten:
+        bystanders = sharing_keys(silver.read(rewritten), copies, TRIP_KEY, "left_anti")
+        silver.replace_periods(bystanders.unionByName(laid_out(is_rewritten)))
 
 
-def refresh_batch(lake: Lakehouse, batch_id: str, is_rerun: bool = False) -> None:
+def refresh_batch(lake: Lakehouse, batch_id: str, is_new: bool = False) -> None:
     """Bring silver trips in line with bronze after one batch was loaded, replaced or withdrawn.
 
-    A new batch is simply merged in. If silver already holds trips of the batch, copies that once
-    lost to them may now win, so the periods concerned are chosen afresh from all of bronze. So are
-    they on a rerun, whose first attempt may have died while it was swapping a period's files.
+    A batch that ``is_new`` is merged in from its own partition of bronze. Otherwise silver may hold trips
+    of the batch, and copies that once lost to them may now win, or an earlier attempt may have died while
+    it was swapping a period's files. So the periods concerned are chosen afresh from all of bronze.
     """
     silver, bronze, in_batch = lake.silver_trips, lake.bronze_trips.read_merged(), F.col("batch_id") == batch_id
-    held = silver.periods_of(silver.read().where(in_batch))
-    if not held and not is_rerun:
-        upsert_trips(silver, bronze.where(in_batch))
+    if is_new:
+        upsert_trips(silver, bronze.where(in_batch), lake.changes)
         return
     copies = trip_copies(bronze)
-    periods = held | silver.periods_of(copies.where(in_batch))
-    silver.replace_periods(first_copies(copies.where(is_among(silver.period(), periods))), including=periods)
+    periods = silver.periods_of(union_all(rows.where(in_batch).select("trip_date") for rows in (silver.read(), copies)))
+    lake.changes.record(periods)
+    chosen = first_copies(copies.where(is_among(silver.period(), periods)))
+    silver.replace_periods(silver.gathered(chosen), including=periods)

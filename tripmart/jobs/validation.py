@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -13,16 +14,19 @@ from tripmart.functions.hashing import checksum
 from tripmart.functions.times import utc_now
 from tripmart.jobs.lakehouse import Lakehouse, Star
 from tripmart.operators.columns import union_all
+from tripmart.operators.joins import join_unique
 from tripmart.parallel import together
 from tripmart.plans.dimensions import KEYED_DIMENSIONS
 from tripmart.plans.facts import keyed_trips
 from tripmart.plans.rules import STANDARD_RULES, RowRules
+from tripmart.plans.silver import added_columns
 from tripmart.quality.quarantine import count_verdicts
 from tripmart.quality.results import ERROR, FAIL, PASS, CheckResult
 from tripmart.quality.sql_checks import run_sql_checks
 from tripmart.quality.suite import STANDARD_SUITE, CheckedTables, Suite
 from tripmart.schemas import BIGINT, DOUBLE, DQ_LOG, INT, TEXT, TRIP_KEY, schema_of
 from tripmart.sources.records import from_records
+from tripmart.sources.scratch import is_shuffled
 
 GO, STOP_EMPTY, STOP_ALL_BAD, STOP_ERROR = "GO", "STOP_EMPTY", "STOP_ALL_BAD", "STOP_ERROR"
 
@@ -74,28 +78,41 @@ def validate_batches(
 ) -> list[Verdict]:
     """Validate stored silver batches against the dimensions of ``star``, sharing every pass.
 
-    Each batch is judged by its own trips alone. Failed checks do not stop it; only trips that break
-    a row rule are set aside. The good trips of a batch with an errored check are held back, so that
-    a later batch's run cannot publish them unchecked.
+    Each batch is judged by its own trips alone, and by the lakehouse's limits if it has any. Failed checks
+    do not stop it; only trips that break a row rule are set aside. A check that errors neither publishes
+    nor withdraws anything: the batch keeps the good and quarantined trips of its last validation, and if
+    it has had none, its good trips are held back.
     """
-    trips = _of_batches(lake.silver_trips.read(), batch_ids)
-    run_time = utc_now()
-    outcomes, counts, _ = together(
-        lake.spark,
-        lambda: _run_checks(trips, star, batch_ids, suite),
-        lambda: {row.batch_id: row for row in count_verdicts(trips, suite.rules).collect()},
-        lambda: store_quarantine(lake, trips, batch_ids, suite.rules, run_time),
-    )
-    verdicts = [_decide(batch_id, outcomes[batch_id], counts.get(batch_id)) for batch_id in batch_ids]
-    checked = [verdict.batch_id for verdict in verdicts if verdict.decision != STOP_ERROR]
+    suite, run_time = replace(suite, rules=lake.rules(suite.rules)), utc_now()
+    periods = lake.silver_trips.periods_of(_in_any_layer(lake).where(F.col("batch_id").isin(list(batch_ids))))
+    trips = _of_batches(lake.silver_trips.read(periods), batch_ids)
+    verdicts, outcomes = _judge(trips, star, batch_ids, suite)
+
+    errored = {verdict.batch_id for verdict in verdicts if verdict.decision == STOP_ERROR}
+    left_alone = errored & set(_validated_batches(lake)) if errored else set()
+    lake.changes.record(periods)
     together(
         lake.spark,
         lambda: log_results(lake, outcomes, run_time),
-        lambda: store_valid_trips(lake, _of_batches(trips, checked), batch_ids, suite.rules),
+        lambda: store_valid_trips(lake, trips, set(batch_ids) - errored, suite.rules),
+        lambda: store_quarantine(lake, trips, set(batch_ids) - left_alone, suite.rules, run_time),
     )
     return verdicts
 
 
+def recheck_good_trips(lake: Lakehouse, star: Star, run_id: str, suite: Suite = STANDARD_SUITE) -> Verdict:
+    """Check the good trips of all batches against new dimensions, and log that under ``run_id``.
+
+    No trip is routed anew. Raises ``BatchStopped`` if a check cannot run.
+    """
+    trips = lake.valid_trips.read_or_empty().withColumn("batch_id", F.lit(run_id))
+    (verdict,), outcomes = _judge(trips, star, [run_id], replace(suite, rules=lake.rules(suite.rules)))
+    log_results(lake, outcomes, utc_now())
+    if verdict.decision == STOP_ERROR:
+        raise BatchStopped(verdict)
+    return verdict
+
+
 def log_results(
     lake: Lakehouse, outcomes: Mapping[str, Sequence[CheckResult]], run_time: datetime, **more_columns: Column
 ) -> None:
@@ -114,7 +131,8 @@ def store_valid_trips(
 ) -> None:
     """Replace the good trips of these batches."""
     good = rules.passing(_of_batches(trips, batch_ids))
-    lake.valid_trips.replace_partitions(good, including=batch_ids)
+    laid_out = good.hint("rebalance", "batch_id") if is_shuffled(good) else good
+    lake.valid_trips.replace_partitions(laid_out, including=batch_ids)
 
 
 def store_quarantine(
@@ -126,27 +144,44 @@ def store_quarantine(
 ) -> None:
     """Replace the quarantined trips of these batches, also where none are left."""
     bad = rules.quarantined(_of_batches(trips, batch_ids), run_time or utc_now())
-    lake.quarantine.replace_partitions(bad.hint("rebalance"), including=batch_ids)
+    lake.quarantine.replace_partitions(bad.hint("rebalance", "batch_id"), including=batch_ids)
+
+
+def route_batches(
+    lake: Lakehouse, trips: DataFrame, batch_ids: Collection[str], rules: RowRules = STANDARD_RULES
+) -> None:
+    """Replace both the good and the quarantined trips of these batches."""
+    together(
+        lake.spark,
+        lambda: store_valid_trips(lake, trips, batch_ids, rules),
+        lambda: store_quarantine(lake, trips, batch_ids, rules),
+    )
 
 
 def reroute_changed_batches(lake: Lakehouse, rules: RowRules = STANDARD_RULES) -> list[str]:
     """Route again the validated batches that have since won or lost trips to another batch.
 
-    They are found from stored state alone, so an interrupted run is repaired too: a batch's trip
-    keys in silver must cancel out against those in its good and quarantined rows.
+    They are found from stored state alone, so an interrupted run is repaired too: in the periods that
+    changed since the last time, a batch's trip keys in silver must cancel out against those in its good
+    and quarantined rows. A batch whose latest check errored gains nothing, and only gives up the trips
+    that a checked batch now has.
     """
-    trips = lake.silver_trips.read()
-    layers = (trips, lake.valid_trips.read_or_empty(), lake.quarantine.read_or_empty())
-    keys = union_all(rows.select("batch_id", *TRIP_KEY) for rows in layers)
-    balances = keys.groupBy("batch_id").agg(checksum(TRIP_KEY))
+    periods = lake.changes.since(lake.reconciled.read().get("last_change"))
+    balances = _in_any_layer(lake, periods).groupBy("batch_id").agg(checksum(TRIP_KEY))
     unbalanced = {batch_id for batch_id, balance in balances.collect() if balance != 0}
-    changed = sorted(unbalanced & _checked_batches(lake)) if unbalanced else []
-    if changed:
-        together(
-            lake.spark,
-            lambda: store_valid_trips(lake, trips, changed, rules),
-            lambda: store_quarantine(lake, trips, changed, rules),
-        )
+    validated = _validated_batches(lake) if unbalanced else {}
+    sound = {batch_id for batch_id, errored in validated.items() if not errored}
+
+    trips = lake.silver_trips.read()
+    if changed := sorted(unbalanced & sound):
+        lake.changes.record(lake.silver_trips.periods_of(_of_batches(trips, changed)))
+        route_batches(lake, trips, changed, lake.rules(rules))
+    if held := unbalanced & set(validated) - sound:
+        taken_over = _of_batches(lake.silver_trips.read(periods), sound).select(*TRIP_KEY)
+        for table in (lake.valid_trips, lake.quarantine):
+            remaining = join_unique(_of_batches(table.read_merged(), held), taken_over, TRIP_KEY, "left_anti")
+            table.replace_partitions(remaining, including=held)
+    lake.reconciled.write({"last_change": lake.changes.last_change()})
     return changed
 
 
@@ -154,15 +189,36 @@ def _of_batches(trips: DataFrame, batch_ids: Collection[str]) -> DataFrame:
     return trips.where(F.col("batch_id").isin(list(batch_ids)))
 
 
-def _checked_batches(lake: Lakehouse) -> set[str]:
-    """The batches whose latest validation ran without an error."""
-    latest_run = F.max(F.struct("run_timestamp", (F.col("status") == ERROR).alias("errored")))
-    runs = lake.dq_log.read_or_empty().groupBy("batch_id").agg(latest_run["errored"])
-    return {batch_id for batch_id, errored in runs.collect() if not errored}
+def _in_any_layer(lake: Lakehouse, periods: Collection[date | None] | None = None) -> DataFrame:
+    """Batch, date and key of the silver, good and quarantined trips, in some ``periods`` or else in all."""
+    wanted = F.lit(True) if periods is None else lake.silver_trips.layout().contain("trip_date", periods)
+    routed = (table.read_or_empty().where(wanted) for table in (lake.valid_trips, lake.quarantine))
+    layers = (lake.silver_trips.read(periods), *routed)
+    return union_all(rows.select("batch_id", "trip_date", *TRIP_KEY) for rows in layers)
+
+
+def _validated_batches(lake: Lakehouse) -> dict[str, bool]:
+    """For each batch that was ever validated without an error, whether its latest run had one."""
+    runs = lake.dq_log.read_or_empty().groupBy("batch_id", "run_timestamp")
+    errors = runs.agg(F.bool_or(F.col("status") == ERROR).alias("errored")).groupBy("batch_id")
+    history = errors.agg(F.every("errored"), F.max_by("errored", "run_timestamp")).collect()
+    return {batch_id: latest for batch_id, always, latest in history if not always}
+
+
+def _judge(
+    trips: DataFrame, star: Star, batch_ids: Sequence[str], suite: Suite
+) -> tuple[list[Verdict], dict[str, list[CheckResult]]]:
+    outcomes, counts = together(
+        star.spark,
+        lambda: _run_checks(trips, star, batch_ids, suite),
+        lambda: {row.batch_id: row for row in count_verdicts(trips, suite.rules).collect()},
+    )
+    return [_decide(batch_id, outcomes[batch_id], counts.get(batch_id)) for batch_id in batch_ids], outcomes
 
 
 def _run_checks(trips: DataFrame, star: Star, batch_ids: Sequence[str], suite: Suite) -> dict[str, list[CheckResult]]:
-    tables = CheckedTables(trips, keyed_trips(trips, star.read), star.read("dim_vendor"))
+    facts = keyed_trips(trips.drop(*added_columns(trips)), star.read)
+    tables = CheckedTables(trips, facts, star.read("dim_vendor"))
     outcomes = suite.run(tables, batch_ids)
     if suite.sql_checks:
         dimensions = {name: star.read(name) for name in KEYED_DIMENSIONS}

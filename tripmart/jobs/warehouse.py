@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tripmart.jobs.export import read_tables
 from tripmart.operators.columns import conform
 from tripmart.parallel import for_each
-from tripmart.sources.releases import Releases
+from tripmart.sources.switches import Releases
 from tripmart.sources.tables import Table
 
 # Told the name of each table once it is loaded and before it is served.

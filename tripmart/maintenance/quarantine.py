@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.jobs.lakehouse import Lakehouse
 from tripmart.operators.joins import join_unique
 from tripmart.plans.rules import RowRules
-from tripmart.schemas import TRIP_KEY
+from tripmart.schemas import QUARANTINE_NOTES, TRIP_KEY
 from tripmart.sources.scratch import stage
 
 
@@ -16,27 +16,29 @@ def release_quarantine(lake: Lakehouse, rules: RowRules) -> DataFrame:
     """Move the trips that pass ``rules`` to the good rows, and report on every quarantined trip.
 
     Trips are added to the good rows before they leave the quarantine, and only if they are not there
-    yet. So a run that dies in between loses nothing, and the next one doubles nothing.
+    yet. So a run that dies in between loses nothing, and the next one doubles nothing. The lakehouse
+    keeps the ``rules``, so that no later run puts the trips back.
     """
+    lake.set_rules(rules)
     passes = F.col("failed_rules") == ""
     judged = stage(
-        lake.quarantine.read_or_empty()
-        .withColumnRenamed("failed_rules", "rules_before")
+        lake.quarantine.read_merged()
+        .withColumnRenamed("failed_rules", "_rules_before")
         .withColumn("failed_rules", rules.failed_rules())
     )
-    changed = judged.where(F.col("failed_rules") != F.col("rules_before")).select("batch_id").distinct()
+    changed = judged.where(F.col("failed_rules") != F.col("_rules_before")).select("batch_id").distinct()
     batch_ids = [row.batch_id for row in changed.collect()]
     if batch_ids:
-        released = judged.where(passes)
+        released = judged.where(passes).drop("_rules_before", *QUARANTINE_NOTES.names)
         good_keys = lake.valid_trips.read_partitions(batch_ids).select(*TRIP_KEY)
         already_good = join_unique(good_keys, released.select(*TRIP_KEY), TRIP_KEY, "left_semi")
         lake.valid_trips.append(join_unique(released, already_good, TRIP_KEY, "left_anti"))
-        held = judged.where(~passes & F.col("batch_id").isin(batch_ids))
+        held = judged.where(~passes & F.col("batch_id").isin(batch_ids)).drop("_rules_before")
         lake.quarantine.replace_partitions(held, including=batch_ids)
     return judged.select(
         *TRIP_KEY,
         "batch_id",
-        "rules_before",
+        F.col("_rules_before").alias("rules_before"),
         F.col("failed_rules").alias("rules_after"),
         F.when(passes, "RELEASED").otherwise("HELD").alias("outcome"),
     )

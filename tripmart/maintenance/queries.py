@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.jobs.lakehouse import Lakehouse
-from tripmart.jobs.validation import store_quarantine, store_valid_trips
+from tripmart.jobs.validation import route_batches
 from tripmart.maintenance import layout
 from tripmart.maintenance.deliveries import MERGE_REPORT, merge_batch, roll_back_batch
 from tripmart.maintenance.quarantine import release_quarantine
@@ -51,8 +51,9 @@ def batch_rollback(spark: SparkSession, data_dir: str, batch_id: str = "batch_04
 def quarantine_release(spark: SparkSession, data_dir: str, rules: RowRules = RELAXED_RULES) -> DataFrame:
     """Route all trips by the standard rules, then release those that pass under wider limits."""
     mart, lake = Mart(spark, data_dir), Lakehouse.in_scratch(spark)
-    trips, batch_ids = together(spark, lambda: stage(mart.silver_trips), lambda: mart.batch_ids)
-    together(spark, lambda: store_valid_trips(lake, trips, batch_ids), lambda: store_quarantine(lake, trips, batch_ids))
+    by_batch = mart.silver_trips.hint("rebalance", "batch_id")
+    trips, batch_ids = together(spark, lambda: stage(by_batch), lambda: mart.batch_ids)
+    route_batches(lake, trips, batch_ids)
     return release_quarantine(lake, rules)
 
 
@@ -81,7 +82,7 @@ def fact_rekey_after_rename(spark: SparkSession, data_dir: str, known_before: da
 def daily_zone_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each batch's valid trips to an empty summary, and offer the last batch a second time."""
     valid = Lakehouse.in_scratch(spark).valid_trips
-    valid.overwrite(Mart(spark, data_dir).valid_trips)
+    valid.overwrite(Mart(spark, data_dir).valid_trips.hint("rebalance", "batch_id"))
     trips, summary = valid.read(), RunningSummary(spark, scratch_folder(spark, "summary"))
     batch_ids = sorted(row.batch_id for row in trips.select("batch_id").distinct().collect())
     for batch_id in batch_ids + batch_ids[-1:]:

@@ -1,54 +1,16 @@
-"""Blue-green publishing: write beside the live tables, then switch readers over in one step."""
+"""A table that readers never see half written."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tripmart.sources import files
 from tripmart.sources.records import from_records
+from tripmart.sources.switches import Releases
 from tripmart.sources.tables import Table
 
-_SIDES = ("blue", "green")
-
-
-@dataclass(frozen=True)
-class Releases:
-    """Two folders under ``root`` that take turns at being live.
-
-    Each finished release leaves a numbered marker file, and the highest number says which folder is
-    live. A run that dies before its marker leaves the live folder as it was. Storage never exceeds
-    two copies, and a reader stays valid until the release after the next one begins.
-    """
-
-    spark: SparkSession
-    root: str
-
-    def count(self) -> int:
-        """The number of finished releases."""
-        return max(map(int, files.list_names(self.spark, f"{self.root}/released")), default=0)
-
-    def live(self) -> str:
-        """The folder of the latest finished release."""
-        number = self.count()
-        if number == 0:
-            raise FileNotFoundError(f"nothing has been released under {self.root}")
-        return self._folder(number)
-
-    @contextmanager
-    def release(self) -> Iterator[str]:
-        """Give the idle folder to write to, and make it live if the block ends without an error."""
-        number = self.count() + 1
-        yield self._folder(number)
-        files.create(self.spark, f"{self.root}/released/{number}")
-
-    def _folder(self, number: int) -> str:
-        return f"{self.root}/{_SIDES[number % 2]}"
-
 
 @dataclass(frozen=True)
 class ReleasedTable(Releases):

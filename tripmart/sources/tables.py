@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 from typing import Any
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,6 +15,10 @@ from tripmart.functions.times import period_start
 from tripmart.schemas import DATE, LAST_TRIP_DATE, schema_of
 from tripmart.sources import files
 from tripmart.sources.records import from_records
+from tripmart.sources.scratch import is_shuffled
+from tripmart.sources.switches import Note
+
+_LONGEST_PERIOD = timedelta(days=31)
 
 
 def is_among(column: Column, values: Collection[Any]) -> Column:
@@ -33,8 +36,8 @@ def gathered_by(rows: DataFrame, column: str) -> DataFrame:
 class Table:
     """A stored table, optionally partitioned by one column.
 
-    An ``evolving`` table also keeps columns beyond its ``schema``. Earlier files are not rewritten
-    when one appears; they read as null in it. A table expects one writer at a time.
+    An ``evolving`` table also keeps columns beyond its ``schema``, and a note of them. Earlier files are
+    not rewritten when one appears; they read as null in it. A table expects one writer at a time.
     """
 
     spark: SparkSession
@@ -53,10 +56,8 @@ class Table:
         return rows.to(self.schema) if self.partition else rows
 
     def read_merged(self) -> DataFrame:
-        """All rows with every column that any file has, which takes a pass over the files' footers."""
-        if not self.exists():
-            return self.read_or_empty()
-        return self.spark.read.schema(self._merged_schema()).parquet(self.path)
+        """All rows with every column that was ever written, the declared ones first."""
+        return replace(self, schema=schema_of(self.schema, self._added_columns())).read_or_empty()
 
     def read_or_empty(self) -> DataFrame:
         """All rows, or none if the table has never been written."""
@@ -66,6 +67,10 @@ class Table:
         """The rows of some partitions; the files of the others are not opened."""
         return self.read_or_empty().where(is_among(F.col(self.partition), values))
 
+    def partition_values(self) -> set[str | None]:
+        """The partitions that have been written, as text, also those that were emptied since."""
+        return set(files.partition_folders(self.spark, self.path, self.partition))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows with ones that are not read from this table.
 
@@ -76,9 +81,11 @@ class Table:
         if visible and visible > files.count_matches(self.spark, f"{self.path}/{own}"):
             raise FileExistsError(f"{self.path} holds files that are not part of the table")
         self._writer(rows, "overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._admit_columns(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` and leave the existing files alone."""
+        self._admit_columns(rows)
         self._writer(rows, "append").parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame, including: Collection[Any] = ()) -> None:
@@ -87,6 +94,7 @@ class Table:
         The old files stay until every task has succeeded, so ``rows`` may be read from this table
         and lost executors do no harm.
         """
+        self._admit_columns(rows)
         written = Observation()
         if including:
             rows = rows.observe(written, F.collect_set(F.struct(self.partition)).alias("partitions"))
@@ -98,7 +106,7 @@ class Table:
     def empty_partition(self, value: Any) -> None:
         """Overwrite one partition with no rows, which a dynamic overwrite cannot do."""
         as_text = None if value is None else str(value)
-        if as_text not in files.partition_folders(self.spark, self.path, self.partition):
+        if as_text not in self.partition_values():
             return
         table = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static").parquet(self.path)
         self.spark.sql(
@@ -112,24 +120,28 @@ class Table:
         writer = (rows if self.evolving else rows.to(self.schema)).write.mode(mode)
         return writer.partitionBy(self.partition) if self.partition else writer
 
-    def _merged_schema(self) -> StructType:
-        try:
-            found = self.spark.read.option("mergeSchema", True).parquet(self.path).schema
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return self.schema
-        # Left to itself, Spark would read a batch named 007 as the number 7.
-        return StructType([self.schema[field.name] if field.name == self.partition else field for field in found])
+    def _column_note(self) -> Note:
+        return Note(self.spark, f"{self.path}/_added_columns")
+
+    def _added_columns(self) -> StructType:
+        noted = self._column_note().read() if self.evolving else None
+        return StructType.fromJson(noted) if noted else StructType()
+
+    def _admit_columns(self, rows: DataFrame) -> None:
+        undeclared = {field.name: field.dataType for field in rows.schema if field.name not in self.schema.names}
+        if self.evolving and undeclared:
+            added = self._added_columns()
+            if new := {name: kind for name, kind in undeclared.items() if name not in added.names}:
+                self._column_note().write(schema_of(added, **new).jsonValue())
 
 
 @dataclass(frozen=True)
 class Periods:
     """How dates are cut into partitions.
 
-    A period is named by its first day. Choose the ``grain`` by volume: a finer one rewrites less per
-    update but makes more folders. Undated rows share the period ``None`` with those past the
-    ``horizon``, so that runaway clocks do not scatter tiny folders over decades.
+    A period is named by its first day, and undated rows have the period ``None``. Choose the ``grain`` by
+    volume: a finer one rewrites less per update but makes more folders. From the year after the
+    ``horizon`` on it is always a month, so that runaway clocks do not scatter a folder a day over decades.
     """
 
     grain: str = "month"
@@ -137,8 +149,15 @@ class Periods:
 
     def of(self, column: str) -> Column:
         """The period of the date or time in ``column``."""
-        day = f"CAST({column} AS DATE)"
-        return period_start(f"if({day} <= DATE '{self.horizon}', {day}, NULL)", self.grain)
+        in_time = F.year(column) <= self.horizon.year
+        return F.when(in_time, period_start(column, self.grain)).otherwise(period_start(column, "month"))
+
+    def contain(self, column: str, periods: Collection[date | None]) -> Column:
+        """Whether ``column`` lies in one of ``periods``, with bounds by which Parquet statistics skip files."""
+        days, near = [day for day in periods if day], F.isnull(column) if None in periods else F.lit(False)
+        if days:
+            near |= F.col(column).between(min(days), min(max(days), date.max - _LONGEST_PERIOD) + _LONGEST_PERIOD)
+        return near & is_among(self.of(column), periods)
 
 
 @dataclass(frozen=True)
@@ -146,7 +165,8 @@ class DatedTable:
     """A table partitioned by the period of a date, so that an update rewrites few files.
 
     The table remembers the ``periods`` that it was created with and keeps them until it is
-    overwritten, because an update that cut dates differently would miss the stored rows.
+    overwritten, because an update that cut dates differently would miss the stored rows. Rows are written
+    from the tasks that hold them, so those that come out of a shuffle should be ``gathered`` first.
     """
 
     spark: SparkSession
@@ -154,23 +174,33 @@ class DatedTable:
     schema: StructType
     periods: Periods = Periods()
     date_column: str = "trip_date"
+    evolving: bool = False
+
+    def layout(self) -> Periods:
+        """How the stored rows are cut, or how they will be if there are none yet."""
+        return self._stored_periods() or self.periods
 
     def period(self) -> Column:
         """The period that a row belongs to."""
-        return (self._stored_periods() or self.periods).of(self.date_column)
+        return self.layout().of(self.date_column)
 
     def periods_of(self, rows: DataFrame) -> set[date | None]:
         """The periods that ``rows`` fall in; the calendar bounds their number."""
         return {row[0] for row in rows.select(self.period()).distinct().collect()}
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt by period and split by size, so that files follow the data and not the number of tasks."""
+        return rows.withColumn("period", self.period()).hint("rebalance", "period").drop("period")
+
     def read(self, periods: Collection[date | None] | None = None) -> DataFrame:
         """All rows, or those of some ``periods``; none if the table has never been written."""
-        table = self._table()
-        return (table.read_or_empty() if periods is None else table.read_partitions(periods)).drop("period")
+        rows = self._table().read_merged()
+        return (rows if periods is None else rows.where(is_among(F.col("period"), periods))).drop("period")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows."""
-        self._table().overwrite(rows.withColumn("period", self.periods.of(self.date_column)))
+        """Replace all rows, gathering them if they come out of a shuffle."""
+        placed = rows.withColumn("period", self.periods.of(self.date_column))
+        self._table().overwrite(placed.hint("rebalance", "period") if is_shuffled(rows) else placed)
         self._remember_periods()
 
     def append(self, rows: DataFrame) -> None:
@@ -182,10 +212,9 @@ class DatedTable:
         self._table().replace_partitions(self._laid_out(rows), including)
 
     def _table(self) -> Table:
-        return Table(self.spark, self.path, schema_of(self.schema, period=DATE), "period")
+        return Table(self.spark, self.path, schema_of(self.schema, period=DATE), "period", self.evolving)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rows are written from the tasks that hold them; gathering periods would take a skewed shuffle."""
         self._remember_periods()
         return rows.withColumn("period", self.period())
 

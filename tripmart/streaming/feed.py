@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tripmart.sources import files
-from tripmart.sources.scratch import scratch_folder
+from tripmart.sources.scratch import scratch_folder, staging_scope
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,12 @@ class IncrementalJob(ABC):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job on ``stream``, ready to be started with any trigger."""
-        return stream.writeStream.foreachBatch(self.add).option("checkpointLocation", f"{self.root}/progress")
+
+        def add(rows: DataFrame, increment: int) -> None:
+            with staging_scope(self.spark):
+                self.add(rows, increment)
+
+        return stream.writeStream.foreachBatch(add).option("checkpointLocation", f"{self.root}/progress")
 
 
 def arriving_files(spark: SparkSession, inbox: str, schema: StructType, increment_bytes: int = 64 * 2**30) -> DataFrame:

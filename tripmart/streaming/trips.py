@@ -1,51 +1,69 @@
-"""Streaming jobs that must know a trip again when a copy of it arrives, however much later."""
+"""Streaming jobs that must know a trip again when a copy of it arrives, however much later.
+
+None of them overwrites the only copy of anything, so a crash during a commit loses nothing that the
+repeated increment does not bring back. Stored trips are shuffled only if the increment has a copy of them.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.money import rounded_sum
-from tripmart.jobs.silver import upsert_trips
 from tripmart.operators.dedupe import keep_first_and_aggregate
-from tripmart.operators.joins import join_unique
+from tripmart.operators.joins import join_unique, sharing_keys
 from tripmart.parallel import together
 from tripmart.plans.enrich import with_borough
 from tripmart.plans.facts import SUMMARY_KEY
 from tripmart.plans.rules import STANDARD_RULES, RowRules
 from tripmart.plans.silver import FIRST_LOAD, SORT_KEY, trip_copies, with_derived_columns
-from tripmart.schemas import BIGINT, GOLD, SILVER_TRIPS, TEXT, TRIP_KEY, WALL_CLOCK, columns_of, schema_of
+from tripmart.schemas import BIGINT, DATE, GOLD, SILVER_TRIPS, TEXT, TRIP_KEY, WALL_CLOCK, columns_of, schema_of
 from tripmart.sources.releases import ReleasedTable
 from tripmart.sources.scratch import stage
-from tripmart.sources.tables import DatedTable, Periods, is_among
+from tripmart.sources.tables import DatedTable, Periods, Table, is_among
 from tripmart.streaming.feed import IncrementalJob
 
 DEMAND_WINDOWS = schema_of(borough=TEXT, window_start=WALL_CLOCK, window_end=WALL_CLOCK, trip_count=BIGINT)
 
+# A trip as one increment left it, and the earlier increment whose version of it this one replaces.
+_VERSIONS = schema_of(SILVER_TRIPS, copy_count=BIGINT, replaces=BIGINT, period=DATE)
+
 
 @dataclass(frozen=True)
 class SilverUpserter(IncrementalJob):
-    """Keep one row per trip, with the number of copies seen. The earliest load wins, not the first to arrive."""
+    """Keep one row per trip, with the number of copies seen. The earliest load wins, not the first to arrive.
 
-    periods: Periods = Periods()
+    Each increment writes the trips that it adds or changes to a folder of its own, by month.
+    """
 
     def add(self, rows: DataFrame, increment: int) -> None:
-        """Let the increment's rows compete with the stored trips of the periods that they fall in."""
-        table, copies = self._table(), trip_copies(rows).withColumn("copy_count", F.lit(1))
-        rivals = table.read(table.periods_of(copies)).unionByName(copies, allowMissingColumns=True)
-        merged = keep_first_and_aggregate(rivals, SORT_KEY, FIRST_LOAD, copy_count=_added_once("copy_count", increment))
-        table.replace_periods(with_derived_columns(merged).withColumn("increment", F.lit(increment)))
+        """Let the increment's rows compete with the stored versions of the same trips."""
+        copies = trip_copies(rows).select(*SILVER_TRIPS.names, F.lit(1).alias("copy_count"))
+        earlier = self._versions(months_of(copies)).where(F.col("increment") < increment)
+        newest = F.expr(f"row_number() OVER (PARTITION BY {', '.join(SORT_KEY)} ORDER BY increment DESC)")
+        rivals = sharing_keys(earlier, copies, TRIP_KEY).withColumn("age", newest).where("age = 1")
+        contest = rivals.unionByName(copies, allowMissingColumns=True)
+        settled = keep_first_and_aggregate(
+            contest, SORT_KEY, FIRST_LOAD, copy_count=F.sum("copy_count"), replaces=F.max("increment")
+        )
+        versions = with_derived_columns(settled).withColumn("period", Periods().of("trip_date"))
+        folder = Table(self.spark, f"{self.root}/trips/increment={increment}", _VERSIONS, "period")
+        folder.overwrite(versions.hint("rebalance", "period"))
 
-    def read(self) -> DataFrame:
-        """The silver trips so far."""
-        return self._table().read().drop("increment")
+    def read(self, months: Collection[date | None] | None = None) -> DataFrame:
+        """The silver trips so far, or those of some ``months``: all versions that no later one replaces."""
+        versions = self._versions(months)
+        replaced = versions.where("replaces IS NOT NULL").select(*TRIP_KEY, F.col("replaces").alias("increment"))
+        current = join_unique(versions, replaced, [*TRIP_KEY, "increment"], "left_anti")
+        return current.select(*SILVER_TRIPS.names, "copy_count")
 
-    def _table(self) -> DatedTable:
-        schema = schema_of(SILVER_TRIPS, copy_count=BIGINT, increment=BIGINT)
-        return DatedTable(self.spark, f"{self.root}/trips", schema, self.periods)
+    def _versions(self, months: Collection[date | None] | None) -> DataFrame:
+        versions = Table(self.spark, f"{self.root}/trips", schema_of(_VERSIONS, increment=BIGINT)).read_or_empty()
+        return versions if months is None else versions.where(is_among(F.col("period"), months))
 
 
 @dataclass(frozen=True)
@@ -53,28 +71,29 @@ class SummaryUpdater(IncrementalJob):
     """Keep the daily zone summary of the valid trips current."""
 
     rules: RowRules = STANDARD_RULES
-    periods: Periods = Periods()
 
     @property
     def summary(self) -> ReleasedTable:
-        """Valid trips and their revenue per day and pickup location."""
+        """Valid trips and their revenue per day and pickup location; the calendar and the map bound its size."""
         return ReleasedTable(self.spark, f"{self.root}/summary", GOLD["fact_daily_zone_summary"])
 
     def add(self, rows: DataFrame, increment: int) -> None:
-        """Merge the increment into stored trips, and replace the groups of the periods that it touches.
+        """Merge the increment into stored trips, and count the groups that it has rows in again.
 
-        Counting those again costs less than the merge that has just rewritten them. It withdraws a
-        displaced copy without subtracting, which NaN would not allow, and drops emptied groups.
+        That withdraws a displaced copy without subtracting, which NaN would not allow, and drops emptied groups.
         """
-        trips = DatedTable(self.spark, f"{self.root}/trips", SILVER_TRIPS, self.periods)
-        periods = upsert_trips(trips, rows)
+        trips = SilverUpserter(self.spark, self.root)
+        groups, _ = together(
+            self.spark,
+            lambda: stage(trip_copies(rows).select(*SUMMARY_KEY).distinct()),
+            lambda: trips.add(rows, increment),
+        )
         recounted = (
-            self.rules.passing(trips.read(periods))
+            sharing_keys(self.rules.passing(trips.read(months_of(groups))), groups, SUMMARY_KEY)
             .groupBy(*SUMMARY_KEY)
             .agg(F.count("*").alias("total_trips"), rounded_sum("total_amount").alias("total_revenue"))
         )
-        is_touched = F.coalesce(is_among(trips.period(), periods), F.lit(False))
-        self.summary.replace(self.summary.read().where(~is_touched).unionByName(recounted))
+        self.summary.replace(sharing_keys(self.summary.read(), groups, SUMMARY_KEY, "left_anti").unionByName(recounted))
 
 
 @dataclass(frozen=True)
@@ -92,8 +111,8 @@ class DemandWatcher(IncrementalJob):
         seen_schema = schema_of(columns_of(SILVER_TRIPS, TRIP_KEY), increment=BIGINT)
         seen = DatedTable(self.spark, f"{self.root}/seen", seen_schema, self.periods, "pickup_datetime")
         keys = trip_copies(rows).where(F.col("trip_date") <= self.horizon).select(*TRIP_KEY)
-        earlier = seen.read(seen.periods_of(keys)).where(F.col("increment") < increment)
-        new_trips = stage(join_unique(keys.distinct(), earlier, TRIP_KEY, "left_anti"))
+        earlier = sharing_keys(seen.read(seen.periods_of(keys)).where(F.col("increment") < increment), keys, TRIP_KEY)
+        new_trips = stage(seen.gathered(join_unique(keys.distinct(), earlier, TRIP_KEY, "left_anti")))
         together(
             self.spark,
             lambda: seen.append(new_trips.withColumn("increment", F.lit(increment))),
@@ -105,27 +124,26 @@ class DemandWatcher(IncrementalJob):
         return self._windows().read().drop("increment")
 
     def _count(self, new_trips: DataFrame, increment: int) -> None:
+        """Add to the stored counts, unless they carry this increment's number and so include it already."""
         windows = self._windows()
         pickups = (
             with_borough(new_trips, self.zones)
             .select("borough", F.window("pickup_datetime", self.length, self.slide))
             .selectExpr("borough", "window.start AS window_start", "window.end AS window_end", "1 AS trip_count")
         )
-        windows.replace_periods(
-            windows.read(windows.periods_of(pickups))
+        added_once = f"coalesce(max(if(increment >= {increment}, trip_count, NULL)), sum(trip_count)) AS trip_count"
+        windows.replace(
+            windows.read()
             .unionByName(pickups, allowMissingColumns=True)
             .groupBy("borough", "window_start", "window_end")
-            .agg(_added_once("trip_count", increment).alias("trip_count"), F.lit(increment).alias("increment"))
+            .agg(F.expr(added_once), F.lit(increment).alias("increment"))
         )
 
-    def _windows(self) -> DatedTable:
-        schema = schema_of(DEMAND_WINDOWS, increment=BIGINT)
-        return DatedTable(self.spark, f"{self.root}/windows", schema, self.periods, "window_start")
+    def _windows(self) -> ReleasedTable:
+        """The boroughs and the calendar bound its size, which makes rewriting it cheap."""
+        return ReleasedTable(self.spark, f"{self.root}/windows", schema_of(DEMAND_WINDOWS, increment=BIGINT))
 
 
-def _added_once(count: str, increment: int) -> Column:
-    """The sum of a stored count and new ones, unless the stored row already includes this increment.
-
-    Stored rows carry the last increment that they include; new rows carry none.
-    """
-    return F.coalesce(F.max(F.when(F.col("increment") >= increment, F.col(count))), F.sum(count))
+def months_of(trips: DataFrame) -> set[date | None]:
+    """The first days of the months that ``trips`` fall in, and None if some are undated."""
+    return {month for (month,) in trips.select(Periods().of("trip_date")).distinct().collect()}
