@@ -43,11 +43,11 @@ def check(spark, rows, items, size=13):
     same_rows(found.drop("spans").collect(), searched(rows, items, size))
 
 
-@pytest.mark.parametrize(("size", "vocabulary", "shortest"), [(13, "ab", 7), (13, "abcdefghijklmnopé", 1), (5, "abc", 3)])
-def test_no_window_is_missed_however_repetitive_the_texts(spark, size, vocabulary, shortest):
+@pytest.mark.parametrize(("size", "letters", "shortest"), [(13, "ab", 7), (13, "abcdefghijklmnopé", 1), (5, "abc", 3)])
+def test_no_window_is_missed_however_repetitive_the_texts(spark, size, letters, shortest):
     rng = random.Random(size)
-    rows = [(number, " ".join(rng.choices(vocabulary, k=number))) for number in range(150)] + [(200, "a " * 90)]
-    items = [(number, ", ".join(rng.choices(vocabulary, k=number)).upper()) for number in range(shortest, 40)]
+    rows = [(number, " ".join(rng.choices(letters, k=number))) for number in range(150)] + [(200, "a " * 90)]
+    items = [(number, ", ".join(rng.choices(letters, k=number)).upper()) for number in range(shortest, 40)]
     check(spark, rows, [*items, (50, "a " * 14)], size)
 
 

@@ -24,7 +24,8 @@ def planted(seeds):
 def test_categories_come_from_cues_or_columns_and_hold_on_new_documents(spark):
     known, unseen = list(planted(range(600))), list(planted(range(1000, 1200)))
     labels = [(doc_id, int(threat), int(toxic)) for doc_id, _, _, threat, toxic in known]
-    labels = table(spark, "doc_id bigint, threat int, toxic int", [*labels, (None, 1, 1), (9001, 0, 0), (9002, None, 1)])
+    labels += [(None, 1, 1), (9001, 0, 0), (9002, None, 1)]
+    labels = table(spark, "doc_id bigint, threat int, toxic int", labels)
     docs = documents(spark, [row[:2] for row in known] + odd_documents())
     chain = train_toxicity_chain(docs, labels, {"insult": ("idiot",), "threat": ()})
 
