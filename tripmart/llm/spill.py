@@ -45,7 +45,7 @@ class BucketQueue:
     _BUFFERED_BLOCKS = 4
 
     def __init__(self, disk: Disk, n_buckets: int):
-        self._block = disk.block
+        self._disk = disk
         self._file = tempfile.TemporaryFile(dir=disk.folder)
         self._spilled: list[deque[tuple[int, int]]] = [deque() for _ in range(n_buckets)]
         self._buffered: dict[int, list[bytes]] = {}
@@ -57,14 +57,14 @@ class BucketQueue:
         for bucket, first, stop in zip(buckets[bounds[:-1]].tolist(), bounds, bounds[1:]):
             self._buffered.setdefault(bucket, []).append(items[first:stop].tobytes())
         self._buffered_bytes += items.nbytes
-        if self._buffered_bytes > self._BUFFERED_BLOCKS * self._block * items.itemsize:
+        if self._buffered_bytes > self._BUFFERED_BLOCKS * self._disk.block * items.itemsize:
             for bucket, parts in self._buffered.items():
                 self._spilled[bucket].append((self._file.tell(), self._file.write(b"".join(parts))))
             self._file.flush()
             self._buffered, self._buffered_bytes = {}, 0
 
     def drain(self, bucket: int) -> Iterator[np.ndarray]:
-        """Remove the items of one priority in bulk, including those that are added meanwhile."""
+        """Remove the items of one priority in blocks, including those that are added meanwhile."""
         while self._spilled[bucket] or bucket in self._buffered:
             if self._spilled[bucket]:
                 offset, size = self._spilled[bucket].popleft()
@@ -72,7 +72,8 @@ class BucketQueue:
             else:
                 content = b"".join(self._buffered.pop(bucket))
                 self._buffered_bytes -= len(content)
-            yield np.frombuffer(content, np.int64)
+            items = np.frombuffer(content, np.int64)
+            yield from (items[block] for block in self._disk.blocks(len(items)))
 
     def close(self) -> None:
         """Give the disk space back."""
