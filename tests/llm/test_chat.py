@@ -44,11 +44,12 @@ def test_hostile_texts_and_roles_come_back_exactly(spark):
         return "".join(rng.choices(parts, k=rng.randint(0, 6)))
 
     rows = [(conv, turn, rng.choice(["assistant", hostile()]), hostile()) for conv in range(60) for turn in range(4)]
-    examples = assemble_conversations(format_turns(turns_of(spark, rows)))
+    formatted = format_turns(turns_of(spark, rows))
+    examples = assemble_conversations(formatted)
     for conv, text, parsed in examples.select("conv_id", "text", CHAT_MARKUP.parse(F.col("text"))).collect():
         assert [tuple(turn) for turn in parsed] == [row[2:] for row in rows if row[0] == conv]
         assert text.count("<|im_start|>") == text.count("<|im_end|>") == 4
-    for conv, chars, digest in rows_of(read_back(examples), "conv_id", "loss_chars", "loss_sha256"):
+    for conv, chars, digest in rows_of(read_back(formatted), "conv_id", "loss_chars", "loss_sha256"):
         learned = "".join(text for own, _, role, text in rows if (own, role) == (conv, "assistant"))
         assert (chars, digest) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
@@ -84,7 +85,10 @@ def test_the_state_carries_across_the_blocks_of_an_endless_conversation(spark):
     formatted = format_turns(turns)
     assert rows_of(formatted, "position") == [(position,) for position in range(20_000)]
     assert rows_of(judge_conversations(formatted)) == [(1, None, True)]
+    spoken = hashlib.sha256(b"user\nx\nassistant\nx\n" * 10_000).hexdigest()
+    assert rows_of(read_back(formatted), "n_turns", "turns_sha256", "loss_chars") == [(20_000, spoken, 10_000)]
 
 
 def test_no_turns(spark):
-    assert read_back(assemble_conversations(format_turns(turns_of(spark, [])))).collect() == []
+    formatted = format_turns(turns_of(spark, []))
+    assert read_back(formatted).collect() == assemble_conversations(formatted).collect() == []

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.llm.tasks import map_groups
+from tripmart.operators.joins import join_unique
+
 _TURNS_PER_BLOCK = 4096
+_DIGESTS = """conv_id bigint, n_turns bigint, turns_sha256 string,
+    loss_chars bigint, loss_sha256 string, formatted_chars bigint"""
 
 
 @dataclass(frozen=True)
@@ -132,23 +138,31 @@ def assemble_conversations(formatted: DataFrame, template: ChatTemplate = CHAT_M
     return examples.withColumn("text", F.array_join("segments.text", ""))
 
 
-def read_back(examples: DataFrame, template: ChatTemplate = CHAT_MARKUP) -> DataFrame:
-    """Digests of the turns parsed from each example and of its text under the loss mask, to audit a run."""
-    learned = F.filter("segments", lambda segment: segment["loss"])["text"]
-    parsed = examples.withColumns(
-        {"turns": template.parse(F.col("text")), "learned": template.unescape(F.array_join(learned, ""))}
-    )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return parsed.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("learned").cast("long").alias("loss_chars"),
-        F.sha2("learned", 256).alias("loss_sha256"),
-        F.length("text").cast("long").alias("formatted_chars"),
-        "valid",
-        "first_out_of_order",
+def read_back(formatted: DataFrame, template: ChatTemplate = CHAT_MARKUP) -> DataFrame:
+    """Audit the output of ``format_turns``: parse it again, and give each conversation's digests and verdict.
+
+    ``turns_sha256`` covers role, newline, text, newline of every turn, and ``loss_sha256`` the unescaped text
+    under the loss mask. Turns are streamed through the digests, so a conversation may be of any length.
+    """
+    text = F.array_join("segments.text", "")
+    lines = F.transform(template.parse(text), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    learned = template.unescape(F.array_join(F.filter("segments", lambda segment: segment["loss"])["text"], ""))
+    parsed = formatted.select(
+        "conv_id", "position", lines.alias("lines"), learned.alias("learned"), F.length(text).alias("chars")
     )
+    digests = map_groups(parsed, ["conv_id"], _digest, _DIGESTS, order=["position"])
+    return join_unique(digests, judge_conversations(formatted, template), ["conv_id"])
+
+
+def _digest(turns: Iterator[dict]) -> Iterator[tuple]:
+    spoken, learned, n_turns, loss_chars, chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+    for turn in turns:
+        spoken.update("".join(turn["lines"]).encode())
+        learned.update(turn["learned"].encode())
+        n_turns += len(turn["lines"])
+        loss_chars += len(turn["learned"])
+        chars += turn["chars"]
+    yield turn["conv_id"], n_turns, spoken.hexdigest(), loss_chars, learned.hexdigest(), chars
 
 
 def _verdict(template: ChatTemplate) -> list[Column]:
@@ -166,7 +180,7 @@ def _in_sequence(turns: DataFrame) -> DataFrame:
     them where they start, so that an endless one is shared among tasks.
     """
     rows = turns.selectExpr(
-        "conv_id",
+        "bigint(conv_id) AS conv_id",
         f"struct(conv_id, turn IS NULL AS unnumbered, turn DIV {_TURNS_PER_BLOCK} AS number) AS block",
         "turn",
         "coalesce(role, '') AS role",

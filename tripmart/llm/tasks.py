@@ -86,9 +86,13 @@ def map_slices(
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[Iterator[dict]], Iterable[tuple]], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[Iterator[dict]], Iterable[tuple]],
+    schema: str,
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    """Stream the rows of each group to ``compute``, which yields rows of ``schema``; no group is held whole."""
+    """Stream each group's rows in ``order`` to ``compute``, which yields rows of ``schema``; no group is held whole."""
     ship_library(rows.sparkSession)
     columns = arrow_schema(schema)
 
@@ -98,4 +102,4 @@ def map_groups(
         while some := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=columns)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
