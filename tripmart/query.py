@@ -14,9 +14,9 @@ from tripmart.session import build_session
 PACKAGES = ("plans", "jobs", "quality", "reports", "maintenance", "streaming", "models")
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def all_queries(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of every package's ``queries`` module, by name."""
-    modules = [import_module(f"tripmart.{package}.queries") for package in PACKAGES]
+    modules = [import_module(f"tripmart.{package}.queries") for package in packages]
     return {
         name: function
         for module in modules
@@ -25,11 +25,11 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the query that ``arguments`` name."""
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = PACKAGES) -> None:
+    """Run the query of these ``packages`` that ``arguments`` name."""
     parser = argparse.ArgumentParser(prog="tripmart.query", description="Run a query over a folder of source tables.")
     choices = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in all_queries().items():
+    for name, query in all_queries(packages).items():
         choice = choices.add_parser(name, help=query.__doc__.splitlines()[0], description=query.__doc__)
         choice.set_defaults(query=query)
         choice.add_argument("data_dir", help="folder that holds each source table as NAME.parquet")
