@@ -7,6 +7,8 @@ Odd rows follow the rules of ``tripmart.llm``, and no documents give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tripmart.llm.quality import drop_low_quality, learn_quality_rules
 from tripmart.llm.queries import END_OF_DOCUMENT, SCANNER, SEQUENCE_TOKENS, TOKENIZER, read_table
 from tripmart.llm.tasks import store
 from tripmart.llm.tokens import tokenize_into_pieces, tokenizer_file
+from tripmart.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = store(apply(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder that holds each table as NAME.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
