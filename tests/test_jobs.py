@@ -97,12 +97,14 @@ def test_stopped_batches_are_logged_but_never_published(job, tmp_path):
 
 
 def test_an_errored_check_withdraws_nothing_that_was_published(job, tmp_path):
+    broken = replace(job, suite=Suite(sql_checks={"mistyped": "SELEKT 0"}), backdate=True)
     with pytest.raises(BatchStopped, match="STOP_ERROR"):
-        replace(job, suite=Suite(sql_checks={"mistyped": "SELEKT 0"})).release_gold("first")
+        broken.release_gold("first")
     job.process("second", deliver(tmp_path / "second", (13, 7)))
     assert served(job) == [(5.0, "NIGHT"), (7.0, "AFTERNOON")]
     assert rows_of(job.lake.quarantine.read(), "batch_id") == [("first",)]
 
+    assert broken.catch_up({"rival": deliver(tmp_path / "rival", (13, 9))})[0].decision == "STOP_ERROR"
     replace(job, backdate=True).process("earlier", deliver(tmp_path / "earlier", (19, 6)))
     assert served(job) == [(6.0, "NIGHT"), (7.0, "AFTERNOON")]
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from tripmart.jobs import bronze, gold, silver
@@ -74,6 +75,7 @@ class BatchJob:
             lookups_folders = dict.fromkeys(trips_folders, lookups_folders)
         spark, verdicts, serving = self.lake.spark, [], []
         for batch_id, trips_folder in sorted(trips_folders.items()):
+            caught_up = self.lake.changes.last_change()
             with staging_scope(spark):
                 together(
                     spark,
@@ -83,7 +85,7 @@ class BatchJob:
                 )
                 self.on_step("cleaned")
                 try:
-                    verdicts.append(self.release_gold(batch_id))
+                    verdicts.append(self.release_gold(batch_id, self.lake.changes.since(caught_up)))
                     serving = [self.serve_gold]
                 except BatchStopped as stop:
                     verdicts.append(stop.verdict)
@@ -104,10 +106,14 @@ class BatchJob:
         self.serve_gold()
         return verdict
 
-    def release_gold(self, batch_id: str) -> Verdict:
-        """Validate a stored silver batch, and release a star with the good trips of all batches."""
+    def release_gold(self, batch_id: str, periods: Collection[date | None] | None = None) -> Verdict:
+        """Validate a stored silver batch, and release a star with the good trips of all batches.
+
+        ``periods`` are those that the batch has trips in, if they are known. Raises ``BatchStopped``, after
+        log and quarantine are saved, if it has no good trip or a check cannot run.
+        """
         with self._next_star() as star:
-            (verdict,) = validate_batches(self.lake, star, [batch_id], self.suite)
+            (verdict,) = validate_batches(self.lake, star, [batch_id], self.suite, periods)
             if verdict.decision != STOP_ERROR:
                 reroute_changed_batches(self.lake, self.suite.rules)
             if verdict.decision != GO:

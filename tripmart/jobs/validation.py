@@ -24,9 +24,9 @@ from tripmart.quality.quarantine import count_verdicts
 from tripmart.quality.results import ERROR, FAIL, PASS, CheckResult
 from tripmart.quality.sql_checks import run_sql_checks
 from tripmart.quality.suite import STANDARD_SUITE, CheckedTables, Suite
-from tripmart.schemas import BIGINT, DOUBLE, DQ_LOG, INT, TEXT, TRIP_KEY, schema_of
+from tripmart.schemas import BIGINT, DOUBLE, DQ_LOG, INT, QUARANTINE_NOTES, TEXT, TRIP_KEY, schema_of
 from tripmart.sources.records import from_records
-from tripmart.sources.scratch import is_shuffled
+from tripmart.sources.scratch import is_shuffled, stage
 
 GO, STOP_EMPTY, STOP_ALL_BAD, STOP_ERROR = "GO", "STOP_EMPTY", "STOP_ALL_BAD", "STOP_ERROR"
 
@@ -65,26 +65,23 @@ class BatchStopped(RuntimeError):
         self.verdict = verdict
 
 
-def validate_batch(lake: Lakehouse, star: Star, batch_id: str, suite: Suite = STANDARD_SUITE) -> Verdict:
-    """Validate one batch, and raise ``BatchStopped`` if it has no good trip or a check cannot run."""
-    (verdict,) = validate_batches(lake, star, [batch_id], suite)
-    if verdict.decision != GO:
-        raise BatchStopped(verdict)
-    return verdict
-
-
 def validate_batches(
-    lake: Lakehouse, star: Star, batch_ids: Sequence[str], suite: Suite = STANDARD_SUITE
+    lake: Lakehouse,
+    star: Star,
+    batch_ids: Sequence[str],
+    suite: Suite = STANDARD_SUITE,
+    periods: Collection[date | None] | None = None,
 ) -> list[Verdict]:
     """Validate stored silver batches against the dimensions of ``star``, sharing every pass.
 
     Each batch is judged by its own trips alone, and by the lakehouse's limits if it has any. Failed checks
     do not stop it; only trips that break a row rule are set aside. A check that errors neither publishes
     nor withdraws anything: the batch keeps the good and quarantined trips of its last validation, and if
-    it has had none, its good trips are held back.
+    it has had none, its good trips are held back. The batches' ``periods`` are looked up unless they are given.
     """
     suite, run_time = replace(suite, rules=lake.rules(suite.rules)), utc_now()
-    periods = lake.silver_trips.periods_of(_in_any_layer(lake).where(F.col("batch_id").isin(list(batch_ids))))
+    if periods is None:
+        periods = lake.silver_trips.periods_of(_of_batches(_in_any_layer(lake), batch_ids))
     trips = _of_batches(lake.silver_trips.read(periods), batch_ids)
     verdicts, outcomes = _judge(trips, star, batch_ids, suite)
 
@@ -163,8 +160,8 @@ def reroute_changed_batches(lake: Lakehouse, rules: RowRules = STANDARD_RULES) -
 
     They are found from stored state alone, so an interrupted run is repaired too: in the periods that
     changed since the last time, a batch's trip keys in silver must cancel out against those in its good
-    and quarantined rows. A batch whose latest check errored gains nothing, and only gives up the trips
-    that a checked batch now has.
+    and quarantined rows. A batch whose latest check errored takes no trip from another, and gives up only
+    those that a checked batch now has.
     """
     periods = lake.changes.since(lake.reconciled.read().get("last_change"))
     balances = _in_any_layer(lake, periods).groupBy("batch_id").agg(checksum(TRIP_KEY))
@@ -172,14 +169,21 @@ def reroute_changed_batches(lake: Lakehouse, rules: RowRules = STANDARD_RULES) -
     validated = _validated_batches(lake) if unbalanced else {}
     sound = {batch_id for batch_id, errored in validated.items() if not errored}
 
-    trips = lake.silver_trips.read()
+    def keys_of(batch_ids: Collection[str]) -> DataFrame:
+        return _of_batches(lake.silver_trips.read(), batch_ids).select(*TRIP_KEY)
+
+    tables = (lake.valid_trips, lake.quarantine)
     if changed := sorted(unbalanced & sound):
-        lake.changes.record(lake.silver_trips.periods_of(_of_batches(trips, changed)))
+        trips = _of_batches(lake.silver_trips.read(), changed)
+        if unchecked := lake.bronze_trips.partition_values() - sound:
+            routed = union_all((table.read_merged() for table in tables), fill_missing=True)
+            kept = join_unique(_of_batches(routed, changed), keys_of(unchecked), TRIP_KEY, "left_semi")
+            trips = trips.unionByName(stage(kept.drop(*QUARANTINE_NOTES.names)), allowMissingColumns=True)
+        lake.changes.record(lake.silver_trips.periods_of(trips))
         route_batches(lake, trips, changed, lake.rules(rules))
     if held := unbalanced & set(validated) - sound:
-        taken_over = _of_batches(lake.silver_trips.read(periods), sound).select(*TRIP_KEY)
-        for table in (lake.valid_trips, lake.quarantine):
-            remaining = join_unique(_of_batches(table.read_merged(), held), taken_over, TRIP_KEY, "left_anti")
+        for table in tables:
+            remaining = join_unique(_of_batches(table.read_merged(), held), keys_of(sound), TRIP_KEY, "left_anti")
             table.replace_partitions(remaining, including=held)
     lake.reconciled.write({"last_change": lake.changes.last_change()})
     return changed
