@@ -118,4 +118,6 @@ def _prune(conditions: list[Condition], examples: np.ndarray, bad: np.ndarray) -
         hits = bad[rule.covers(examples)]
         return (hits.sum() + 1) / (len(hits) + 2)
 
-    return max(prefixes, key=precision)
+    # A later bound on one side of a statistic is tighter than an earlier one, which it makes redundant.
+    bounds = {(one.statistic, one.above): one for one in max(prefixes, key=precision).conditions}
+    return Rule(tuple(bounds.values()))

@@ -14,10 +14,10 @@ from tripmart.llm.labels import labelled_sample
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# What rules may test, as SQL over the counts of ``with_counts``.
+# What rules may test, as SQL over the counts of ``with_counts``. Word length is left out on purpose: it
+# differs more between languages than between good and bad text.
 STATISTICS = {
     "n_words": "n_words",
-    "mean_word_length": "word_chars / greatest(n_words, 1)",
     "words_per_line": "n_words / greatest(n_lines, 1)",
     "symbols_per_word": "n_symbols / greatest(n_words, 1)",
     "exclamations_per_word": "n_exclamations / greatest(n_words, 1)",
