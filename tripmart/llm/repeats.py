@@ -29,6 +29,7 @@ from tripmart.llm.tasks import map_groups, map_slices, store
 from tripmart.sources import files
 from tripmart.sources.scratch import shared_folder
 
+_SCAN_WINDOWS = 2**16
 _PASSAGE_WINDOWS = 4096
 # An anchor with more occurrences gets a route of its own, so that the shared routes stay small.
 _COMMON_ANCHOR = 512
@@ -100,24 +101,28 @@ class RepeatRemover:
         return routed.groupBy("doc").agg(F.expr("sort_array(collect_set(array(start, end, route))) AS stretches"))
 
     def _find_anchors(self, batch: pa.RecordBatch) -> dict:
-        """Each run of windows with one anchor, and at how many places in the run that anchor lies."""
-        anchor_bytes = max(8, 2 ** int(math.log2(self.window_bytes / 2)))
+        """The runs of all texts. A long one is scanned in overlapping parts, which bounds the work arrays."""
         found = [np.empty((5, 0), np.int64)]
         for row, text in enumerate(batch["text"].to_pylist()):
-            if len(text) >= self.window_bytes:
-                hashes, hashed = mix(eight_byte_view(text)), 8
-                while hashed < anchor_bytes:
-                    hashes = hashes[:-hashed] * (GOLDEN_RATIO + 2 * hashed) + hashes[hashed:]
-                    hashed *= 2
-                chosen = window_minima(hashes, self.window_bytes - anchor_bytes + 1)
-                windows = run_bounds(chosen)
-                anchors = hashes[chosen[windows[:-1]]].view(np.int64)
-                runs = run_bounds(anchors)
-                first, stop = runs[:-1], runs[1:]
-                found.append([np.full(len(first), row), anchors[first], windows[first], windows[stop], stop - first])
+            for origin in range(0, len(text) - self.window_bytes + 1, _SCAN_WINDOWS):
+                anchors, bounds, counts = self._runs(text[origin : origin + _SCAN_WINDOWS + self.window_bytes - 1])
+                found.append([np.full(len(anchors), row), anchors, origin + bounds[:-1], origin + bounds[1:], counts])
         rows, *columns = np.concatenate(found, axis=1)
         return dict(zip(("anchor", "start", "end", "count"), columns), doc=batch["doc"].take(rows))
 
+    def _runs(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the runs of windows with one anchor: the anchors, the bounds, and at how many places each lies."""
+        anchor_bytes = max(8, 2 ** int(math.log2(self.window_bytes / 2)))
+        hashes, hashed = mix(eight_byte_view(text)), 8
+        while hashed < anchor_bytes:
+            hashes = hashes[:-hashed] * (GOLDEN_RATIO + 2 * hashed) + hashes[hashed:]
+            hashed *= 2
+        chosen = window_minima(hashes, self.window_bytes - anchor_bytes + 1)
+        windows = run_bounds(chosen)
+        anchors = hashes[chosen[windows[:-1]]].view(np.int64)
+        runs = run_bounds(anchors)
+        return anchors[runs[:-1]], windows[runs], np.diff(runs)
+
     def _passages(self, texts: DataFrame, stretches: DataFrame) -> DataFrame:
         """The bytes under each run of windows on one route, with their ``offset`` in the text and a ``digest``."""
 
