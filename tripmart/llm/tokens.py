@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -20,7 +21,7 @@ from tripmart.llm.tasks import map_slices
 
 TOKEN_ID = np.dtype("<u4")
 
-_MAX_REMEMBERED_BYTES = 96 * 2**20
+_MAX_REMEMBERED_BYTES = 128 * 2**20
 _ENTRY_OVERHEAD_BYTES = 120
 
 # First bytes of characters that cannot be white space: C2 and E1 to E3 begin the non-ASCII spaces.
@@ -55,7 +56,7 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_
 
     rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_slices(rows, compute, schema, slice_bytes=2**21)
+    return map_slices(rows, compute, schema, slice_bytes=2**22)
 
 
 class Encoder:
@@ -86,17 +87,22 @@ class Encoder:
         return from_blobs(pc.binary_join(by_text, b""), TOKEN_ID)
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
         encoded = list(map(self._known.get, words))
-        for index, word in enumerate(words):
-            if encoded[index] is None:
-                ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
-                encoded[index] = self._known[word] = np.array(ids, TOKEN_ID).tobytes()
-                self._known_bytes += len(word) + len(encoded[index]) + _ENTRY_OVERHEAD_BYTES
+        for index in [index for index, ids in enumerate(encoded) if ids is None]:
+            ids = self._tokenizer.encode(words[index].decode(errors="replace"), add_special_tokens=False).ids
+            encoded[index] = self._known[words[index]] = struct.pack(f"<{len(ids)}I", *ids)
+            self._known_bytes += _entry_bytes(words[index], encoded[index])
+        # Frequent words turn up early, so the latest are the ones to forget.
+        if self._known_bytes > _MAX_REMEMBERED_BYTES:
+            while self._known_bytes > 0.9 * _MAX_REMEMBERED_BYTES:
+                self._known_bytes -= _entry_bytes(*self._known.popitem())
         return encoded
 
 
+def _entry_bytes(word: bytes, ids: bytes) -> int:
+    return len(word) + len(ids) + _ENTRY_OVERHEAD_BYTES
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
     return Encoder(Tokenizer.from_str(definition))
