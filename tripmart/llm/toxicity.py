@@ -19,7 +19,7 @@ from tripmart.llm.tasks import map_slices, store
 CATEGORY_CUES = {
     "insult": ("dumb", "fool", "idiot", "imbecile", "loser", "moron", "stupid"),
     "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
-    "threat": ("beat", "destroy", "die", "hurt", "kill", "shoot"),
+    "threat": ("beat", "destroy", "hurt", "kill", "murder", "shoot"),
 }
 
 
