@@ -59,6 +59,14 @@ def test_an_earlier_load_displaces_a_stored_trip_and_other_periods_stay_untouche
     assert january and january < set(silver.read().inputFiles())
 
 
+def test_new_trips_and_repeats_are_merged_without_rewriting_their_period(spark, lake):
+    rows = bronze(spark, trip(JANUARY), trip(JANUARY, batch=2), trip(JANUARY, batch=2, vendor_id=2))
+    merge_batch(lake.silver_trips, rows, "batch_01")
+    files_before = set(lake.silver_trips.read().inputFiles())
+    assert merge_batch(lake.silver_trips, rows, "batch_02") == ("batch_02", 2, 1, 0, 1, 2, 20.0)
+    assert files_before < set(lake.silver_trips.read().inputFiles())
+
+
 def test_a_correction_clears_the_quarantine_and_lets_other_copies_take_over(spark, lake, validated_star):
     assert replace_batch(lake, validated_star, "batch_01", bronze(spark, trip(FEBRUARY))).bad_rows == 0
     assert layer_counts(lake) == [("batch_01", 1, 1, 0, 1, 20), ("batch_02", 1, 1, 1, 0, 10)]

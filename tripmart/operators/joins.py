@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.hashing import row_hash
 from tripmart.functions.quoting import identifier
-from tripmart.operators.sizes import is_small, small_table_bytes, table_bytes
-from tripmart.sources.scratch import stage_if_shuffled, stage_observed
+from tripmart.operators.sizes import is_small, measure, small_table_bytes, table_bytes
+from tripmart.sources.scratch import stage_if_shuffled
 
 VERSIONS_PER_PAGE = 64
 
@@ -24,7 +24,8 @@ def join_lookup(
     lookup that passes the size check is broadcast and ``rows`` are not shuffled. Otherwise both
     sides are shuffled, with the rows of each hot key spread over many tasks.
     """
-    return _join_sized(rows, lookup, is_small(lookup), keys, how, condition)
+    lookup, found = measure(lookup, size=table_bytes(lookup))
+    return _join_sized(rows, lookup, found["size"] <= small_table_bytes(rows.sparkSession), keys, how, condition)
 
 
 def join_code_list(rows: DataFrame, codes: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -44,11 +45,12 @@ def sharing_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: s
     keys. A collision may let a further key through, but then with all its rows.
     """
     hashes = wanted.select(row_hash(keys).alias("_key_hash"))
-    return join_lookup(rows.withColumn("_key_hash", row_hash(keys)), hashes, ["_key_hash"], how).drop("_key_hash")
+    hashed, small = rows.withColumn("_key_hash", row_hash(keys)), is_small(hashes)
+    return _join_sized(hashed, hashes if small else hashes.distinct(), small, ["_key_hash"], how).drop("_key_hash")
 
 
 def _join_sized(
-    rows: DataFrame, lookup: DataFrame, small: bool, keys: Sequence[str], how: str, condition: str
+    rows: DataFrame, lookup: DataFrame, small: bool, keys: Sequence[str], how: str, condition: str = "TRUE"
 ) -> DataFrame:
     if small:
         return _join(rows, lookup.hint("broadcast"), keys, how, "=", condition)
@@ -94,7 +96,7 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, take: S
     on_day = f"_from <= {day} AND {day} <= _until"
     page = f"(version_no - 1) div {VERSIONS_PER_PAGE} AS _page"
     paged = versions.selectExpr(key, *take, page, "effective_date AS _from", "end_date AS _until")
-    paged, found = stage_observed(paged, size=table_bytes(paged), last_page=F.max("_page"))
+    paged, found = measure(paged, size=table_bytes(paged), last_page=F.max("_page"))
     small = found["size"] <= small_table_bytes(rows.sparkSession)
     if found["last_page"]:
         page_bounds = (F.expr("min(_from) AS _from"), F.expr("max(_until) AS _until"))

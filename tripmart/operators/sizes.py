@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.quoting import identifier
+from tripmart.sources.scratch import is_shuffled, stage_observed
 
 # The session setting that holds the largest uncompressed size of a table that may be broadcast.
 SMALL_TABLE_SETTING = "spark.tripmart.smallTableBytes"
@@ -17,6 +20,13 @@ def is_small(table: DataFrame) -> bool:
     return table.agg(table_bytes(table)).first()[0] <= small_table_bytes(table.sparkSession)
 
 
+def measure(table: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``table`` and its ``aggregates`` by name. If it takes a shuffle, it is staged so that this is done only once."""
+    if is_shuffled(table):
+        return stage_observed(table, **aggregates)
+    return table, table.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
+
+
 def small_table_bytes(spark: SparkSession) -> int:
     """The session's limit."""
     return int(spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))

@@ -56,7 +56,7 @@ def read_drifting_csv(spark: SparkSession, folder: str, expected: Collection[str
 
 def parse_csv_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The columns ``names`` of a table of lines, read as ``read_drifting_csv`` reads files."""
-    placed = _with_layout(lines, stage(line_headers(lines)), FILE_KEY, names)
+    placed = _with_layout(lines, line_headers(lines), FILE_KEY, names)
     return _named_fields(placed.where("line_no > header_line_no"), names, *FILE_KEY)
 
 
@@ -74,12 +74,13 @@ def line_headers(lines: DataFrame) -> DataFrame:
 def read_declared_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Typed rows, with ``source_path``, of CSV whose header must name the columns of ``schema``.
 
-    Quoted values may hold line breaks. Spark would rewrite those unless it is told how lines end,
-    which the header shows.
+    Quoted values may hold line breaks. Only if some do is each file read by a single task, since a split
+    could then begin inside a value. Spark would rewrite those breaks unless it is told how lines end.
     """
-    first_line = spark.read.text(path, lineSep="\n").first()
-    line_end = CRLF if first_line and first_line.value.endswith("\r") else "\n"
-    rows = spark.read.csv(path, schema, header=True, enforceSchema=False, escape='"', multiLine=True, lineSep=line_end)
+    lines, options = spark.read.text(path, lineSep="\n"), {}
+    if not lines.where(r"""regexp_count(value, '"') % 2 = 1 OR value RLIKE r'(?s)\r.'""").isEmpty():
+        options = {"multiLine": True, "lineSep": CRLF if lines.first().value.endswith("\r") else "\n"}
+    rows = spark.read.csv(path, schema, header=True, enforceSchema=False, escape='"', **options)
     return rows.withColumn("source_path", F.col("_metadata.file_path"))
 
 
