@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import pairwise
 
 from tripmart.jobs import bronze, gold, silver
 from tripmart.jobs.export import export_gold
@@ -68,29 +69,35 @@ class BatchJob:
     ) -> list[Verdict]:
         """Process a backlog, given as folders by batch id, in ascending order; stops do not end it.
 
-        Every batch goes through the whole chain, with the lookups of one folder or of its own. It is
-        exported and served while the next one is being loaded and cleaned.
+        Every batch goes through the whole chain, with the lookups of one folder or of its own. Neighbours
+        overlap: while one batch is validated the next is ingested, and while it is served the next is cleaned.
         """
         if not isinstance(lookups_folders, Mapping):
             lookups_folders = dict.fromkeys(trips_folders, lookups_folders)
-        spark, verdicts, serving = self.lake.spark, [], []
-        for batch_id, trips_folder in sorted(trips_folders.items()):
-            caught_up = self.lake.changes.last_change()
-            with staging_scope(spark):
+        lake, loaded_before, verdicts, serving = self.lake, set(), [], []
+
+        def ingest(batch_id: str | None) -> None:
+            if batch_id is not None:
+                folder = {batch_id: trips_folders[batch_id]}
+                loaded_before.update(bronze.ingest_trips(lake, folder, self.strict, self.backdate))
+                self.on_step("ingested")
+
+        with staging_scope(lake.spark):
+            ingest(min(trips_folders, default=None))
+        for batch_id, following in pairwise([*sorted(trips_folders), None]):
+            caught_up = lake.changes.last_change()
+            with staging_scope(lake.spark):
                 together(
-                    spark,
-                    partial(self._load_trips, batch_id, trips_folder),
+                    lake.spark,
+                    partial(silver.refresh_batch, lake, batch_id, is_new=batch_id not in loaded_before),
                     partial(self._load_lookups, batch_id, lookups_folders.get(batch_id)),
                     *serving,
                 )
                 self.on_step("cleaned")
-                try:
-                    verdicts.append(self.release_gold(batch_id, self.lake.changes.since(caught_up)))
-                    serving = [self.serve_gold]
-                except BatchStopped as stop:
-                    verdicts.append(stop.verdict)
-                    serving = []
-        together(spark, *serving)
+                decide = partial(self._release_or_stop, batch_id, lake.changes.since(caught_up))
+                verdicts.append(together(lake.spark, decide, partial(ingest, following))[0])
+            serving = [self.serve_gold] if verdicts[-1].decision == GO else []
+        together(lake.spark, *serving)
         return verdicts
 
     def refresh_lookups(self, lookups_folder: str, run_id: str = "lookup_refresh") -> Verdict:
@@ -148,10 +155,11 @@ class BatchJob:
             gold.refresh_facts(self.lake, star)
         self.on_step("modelled")
 
-    def _load_trips(self, batch_id: str, folder: str) -> None:
-        loaded_before = bronze.ingest_trips(self.lake, {batch_id: folder}, self.strict, self.backdate)
-        self.on_step("ingested")
-        silver.refresh_batch(self.lake, batch_id, is_new=not loaded_before)
+    def _release_or_stop(self, batch_id: str, periods: Collection[date | None] | None) -> Verdict:
+        try:
+            return self.release_gold(batch_id, periods)
+        except BatchStopped as stop:
+            return stop.verdict
 
     def _load_lookups(self, batch_id: str, folder: str | None) -> None:
         if folder is not None:
