@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm.corpora import documents, edited, odd_documents, prose, same_rows
 from tests.support import table
-from tripmart.llm.queries import TOKENIZER, read_table
+from tripmart.llm.corpus import read_table
+from tripmart.llm.queries import TOKENIZER
 from tripmart.llm.tasks import store
 from tripmart.llm.tokens import TOKEN_ID, tokenizer_file
 

@@ -10,10 +10,11 @@ import numpy as np
 
 from tests.llm.corpora import documents, odd_documents, prose, same_rows, stored_rows
 from tests.support import plan_of, rows_of, table
+from tripmart.llm.corpus import read_table
 from tripmart.llm.decision_list import Condition, Rule, learn_rules
 from tripmart.llm.labels import labelled_sample
 from tripmart.llm.quality import drop_low_quality, judge_quality, learn_quality_rules
-from tripmart.llm.queries import quality_verdicts, read_table
+from tripmart.llm.queries import quality_verdicts
 
 
 def counted(text: str | None) -> tuple:

@@ -10,7 +10,7 @@ import numpy as np
 from tests.llm.corpora import documents, odd_documents, prose, same_rows
 from tests.support import rows_of, table
 from tripmart.llm.classifier_chain import ClassifierChain, Features
-from tripmart.llm.queries import read_table
+from tripmart.llm.corpus import read_table
 from tripmart.llm.toxicity import score_toxicity, train_toxicity_chain
 
 

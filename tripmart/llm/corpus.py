@@ -1,8 +1,8 @@
-"""Name documents by a short key, and bring findings about some of them back to the table."""
+"""Read documents, name them by a short key, and bring findings about some of them back to the table."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.bloom import screened_join
@@ -13,6 +13,11 @@ DOC = "doc struct<id: bigint, text_hash: bigint>"
 _KEY = "struct(bigint(doc_id) AS id, xxhash64(text) AS text_hash) AS doc"
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` in a folder that holds each as ``NAME.parquet``."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def keyed(docs: DataFrame, *others: Column) -> DataFrame:
     """Each row's key ``doc`` and its ``text`` as UTF-8 bytes, empty for null."""
     return docs.select(F.expr(_KEY), text_bytes().alias("text"), *others)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.corpus import read_table
 from tripmart.llm.credentials import SecretScanner
 from tripmart.llm.decontamination import find_contamination
 from tripmart.llm.licenses import scan_licenses
@@ -27,11 +28,6 @@ SEQUENCE_TOKENS = 1024
 SCANNER = SecretScanner(owner="source", repository="doc_id")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` in the folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document the class of its near duplicates."""
     return NearDuplicates().classify(read_table(spark, data_dir, "documents"))
