@@ -12,11 +12,12 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.corpus import read_table
 from tripmart.llm.decontamination import drop_contaminated
 from tripmart.llm.near_duplicates import NearDuplicates
 from tripmart.llm.packing import pack_pieces
 from tripmart.llm.quality import drop_low_quality, learn_quality_rules
-from tripmart.llm.queries import END_OF_DOCUMENT, SCANNER, SEQUENCE_TOKENS, TOKENIZER, read_table
+from tripmart.llm.queries import END_OF_DOCUMENT, SCANNER, SEQUENCE_TOKENS, TOKENIZER
 from tripmart.llm.tasks import store
 from tripmart.llm.tokens import tokenize_into_pieces, tokenizer_file
 from tripmart.session import build_session
