@@ -12,9 +12,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tripmart.llm.tasks import ship_library, store
+from tripmart.llm.tasks import arrow_schema, ship_library, store
+
+_PLACES = "number bigint, sequence_id bigint, offset bigint"
 
 
 class BestFit:
@@ -64,18 +65,22 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, pieces_per_shard: int = 100_
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``, such as those of ``tokenize_into_pieces``.
 
     Pieces are dealt by hash into shards of about ``pieces_per_shard``. Each has the corpus's mix of lengths
-    and is packed on its own, longest first, so sharding wastes only a few sequences per shard. Ties go by
-    the whole row, so that a retried task packs alike. Every row is placed, repeated ones too, except that
-    a length that is null, below 1 or above ``max_tokens`` gets nulls. Other columns are handed on, but for
-    earlier ones named ``sequence_id`` or ``offset``. No rows give no rows.
+    and is packed on its own, longest first, so sharding wastes only a few sequences per shard. Only lengths
+    reach Python, and ties go by the row's hash, so that a retried task packs alike.
+
+    Every row is placed, repeated ones too, except that a length that is null, below 1 or above ``max_tokens``
+    gets nulls. Other columns are handed on, but for earlier ones named ``sequence_id`` or ``offset``. No
+    rows give no rows.
     """
     ship_library(pieces.sparkSession)
-    pieces = store(pieces.drop("sequence_id", "offset"))
-    shards = max(math.ceil(pieces.count() / pieces_per_shard), 1)
-    dealt = pieces.select(
-        F.pmod(F.xxhash64("*"), F.lit(shards)).alias("shard"),
-        F.when(F.col("length").between(1, max_tokens), F.col("length")).alias("length"),
-        F.struct("*").alias("row"),
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    rows = store(rows.withColumns({"draw": F.xxhash64("row"), "number": F.monotonically_increasing_id()}))
+    shards, size = max(math.ceil(rows.count() / pieces_per_shard), 1), F.col("row.length")
+    dealt = rows.select(
+        F.pmod("draw", F.lit(shards)).alias("shard"),
+        F.when(size.between(1, max_tokens), size).alias("length"),
+        "draw",
+        "number",
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,12 +93,12 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, pieces_per_shard: int = 100_
                 number, offset = sequences.place(length) if length else (None, None)
                 ids.append(number * shards + shard if length else None)
                 offsets.append(offset)
-            places = [pa.array(values, pa.int64()) for values in (ids, offsets)]
-            yield pa.record_batch([batch["row"], *places], names=["row", "sequence_id", "offset"])
+            yield pa.record_batch([batch["number"], ids, offsets], schema=columns)
 
-    schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    ordered = dealt.repartition("shard").sortWithinPartitions("shard", F.desc("length"), "row")
-    return ordered.mapInArrow(pack, schema).select("row.*", "sequence_id", "offset")
+    columns = arrow_schema(_PLACES)
+    ordered = dealt.repartition("shard").sortWithinPartitions("shard", F.desc("length"), "draw", "number")
+    places = ordered.mapInArrow(pack, _PLACES)
+    return rows.join(places.hint("shuffle_hash"), "number").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
