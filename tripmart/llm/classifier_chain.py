@@ -17,7 +17,9 @@ from tripmart.llm.words import Words
 N_FEATURES = 2**22
 
 _MIN_Z_SCORE = 3.0
+_MIN_ODDS_RATIO = 4.0
 _PENALTY = 0.03
+_TOLERANCE = 1e-3
 _NEWTON_STEPS = 12
 _GRADIENT_STEPS = 20
 
@@ -112,13 +114,14 @@ def _fit_link(
 
 
 def _telling_words(features: Features, truth: np.ndarray, used: np.ndarray, max_words: int) -> np.ndarray:
-    """The words that positive rows have significantly more often than chance would have it."""
+    """The words that positive rows have both markedly and significantly more often than the others."""
     candidates, hits = np.unique(features.columns[(used & truth)[features.rows]], return_counts=True)
     holders = np.zeros(N_FEATURES, np.int32)
     np.add.at(holders, features.columns[used[features.rows]], np.int32(1))
     rate = truth[used].mean()
     expected = holders[candidates] * rate
-    scores = (hits - expected) / np.sqrt(expected * (1 - rate) + 0.25)
+    marked = hits * (1 - rate) >= _MIN_ODDS_RATIO * (holders[candidates] - hits) * rate
+    scores = marked * (hits - expected) / np.sqrt(expected * (1 - rate) + 0.25)
     best = np.argsort(-scores, kind="stable")[:max_words]
     return np.sort(candidates[best[scores[best] >= _MIN_Z_SCORE]])
 
@@ -138,6 +141,8 @@ def _fit_logistic(design: Features, truth: np.ndarray, used: np.ndarray) -> np.n
         while loss(weights + step) > before:
             step /= 2
         weights += step
+        if step @ descent < _TOLERANCE * before:
+            break
     return weights
 
 
