@@ -4,6 +4,9 @@ Two documents are linked if they share a band of their signatures and their weig
 reaches the threshold. Classes are the connected components of all such links, found without listing the
 pairs of a bucket: its members are first compared with one pivot, which joins most of them, and only
 those that still lie in different classes are then compared with each other, in tiles of bounded size.
+
+Totals per bucket or class are stored before they are joined back to the members, because adaptive
+execution cannot split a hot key in a join that reuses an aggregate's partitioning.
 """
 
 from __future__ import annotations
@@ -84,7 +87,7 @@ class NearDuplicates:
         classes = rows.groupBy("label").agg(
             F.expr("min(struct(doc.id IS NULL, doc)).doc AS keeper"), F.sum("n_rows").alias("class_size")
         )
-        return rows.join(classes.where("class_size > 1"), "label").select("doc", "n_rows", "keeper", "class_size")
+        return rows.join(store(classes.where("class_size > 1")), "label").drop("label", "digest")
 
     def _signed(self, weighted: DataFrame) -> DataFrame:
         """Each distinct vector once, however many copies have it, with a ``node`` number and its ``buckets``."""
@@ -112,7 +115,7 @@ class NearDuplicates:
         )
         least = self._least_similarity
         hopeful = F.col("shared") * (1 + least) >= least * (F.col("total") + F.col("lightest"))
-        joined = members.join(buckets.where("size > 1"), "bucket")
+        joined = members.join(store(buckets.where("size > 1")), "bucket")
         return joined.where(hopeful & (F.col("node") != F.col("pivot"))).select("bucket", "node", "pivot")
 
     def _links_to_pivots(self, members: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -144,7 +147,7 @@ class NearDuplicates:
             )
             .where("outside > 0")
         )
-        dealt = members.join(mixed, "bucket").selectExpr(
+        dealt = members.join(store(mixed), "bucket").selectExpr(
             "bucket",
             "node",
             "label",
