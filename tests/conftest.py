@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -60,6 +62,17 @@ def lake(spark: SparkSession) -> Lakehouse:
     return Lakehouse.in_scratch(spark)
 
 
+@pytest.fixture
+def unmounted_checkpoints(spark: SparkSession, tmp_path: Path) -> Iterator[None]:
+    """Put the checkpoint folder behind an address that only Spark can open, as that of an object store is."""
+    store, before = uuid.uuid4().hex, spark.conf.get("spark.checkpoint.dir")
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./shared", tmp_path.as_uri())
+    settings = spark._jsparkSession.sessionState().conf()
+    settings.setConfString("spark.checkpoint.dir", f"viewfs://{store}/shared")
+    yield
+    settings.setConfString("spark.checkpoint.dir", before)
+
+
 @pytest.fixture
 def nothing_is_small(spark: SparkSession) -> Iterator[None]:
     """Make every table count as large, so that no join can rely on a broadcast."""

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+import threading
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -66,6 +69,28 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def losing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output once during each job, as it does when an executor is lost."""
+    outputs, jobs = spark._jsc.sc().env().mapOutputTracker(), spark.sparkContext.statusTracker()
+    finished, disturbed = threading.Event(), set()
+
+    def lose() -> None:
+        while not finished.wait(0.01):
+            if fresh := set(jobs.getActiveJobsIds()) - disturbed:
+                disturbed.update(fresh)
+                outputs.removeOutputsOnHost(spark._jsc.sc().env().blockManager().blockManagerId().host())
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose)
+        try:
+            yield
+        finally:
+            finished.set()
+    losing.result()
+    assert disturbed
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write all source tables to ``folder``; those not given are empty."""
     for name, schema in SOURCE_SCHEMAS.items():
