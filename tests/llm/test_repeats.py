@@ -86,6 +86,12 @@ def test_odd_rows_near_copies_and_boilerplate(spark):
     check(spark, rows, RepeatRemover())
 
 
+@pytest.mark.usefixtures("unmounted_checkpoints")
+def test_the_checkpoint_folder_may_lie_in_a_store_that_only_spark_can_reach(spark):
+    rows = [(seed, edited(prose(1, 400), seed, 2)) for seed in range(6)]
+    check(spark, rows, RepeatRemover(block_items=200))
+
+
 def test_no_documents(spark):
     check(spark, [], RepeatRemover())
 

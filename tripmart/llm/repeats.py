@@ -10,7 +10,6 @@ once. In its shard, a window repeats if its suffix shares that many bytes with a
 from __future__ import annotations
 
 import math
-import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -44,8 +43,11 @@ class RepeatRemover:
 
     Shards hold about ``shard_bytes``. A route with more than ``max_route_bytes`` of different passages, as
     at the edges of boilerplate that a third of all documents have, is split into single windows, which
-    need only be counted. Shards spill to ``spill_folder``, by default the shared checkpoint folder, and are
-    sorted ``block_items`` suffixes at a time. Only ``window_bytes`` bears on the result.
+    need only be counted. Only ``window_bytes`` bears on the result.
+
+    Shards are sorted ``block_items`` suffixes at a time and spill to ``spill_folder``, by default the shared
+    checkpoint folder. If that lies in a store that cannot be mounted, a task keeps one shard's files in
+    memory, so name a ``spill_folder`` there before raising either size.
     """
 
     window_bytes: int = 400
@@ -65,7 +67,7 @@ class RepeatRemover:
         they may overlap or lie in one text, but never cross from one text to the next. A repeated row is
         another occurrence. Null, empty and other texts shorter than a window stay as they are.
         """
-        texts, disk = keyed(docs), Disk(self.spill_folder or _mounted_folder(docs.sparkSession), self.block_items)
+        texts, disk = keyed(docs), self._disk(docs.sparkSession)
         placed = store(self._passages(texts, self._routed_stretches(texts)))
         found = placed.select("doc", "offset", "digest").join(self._repeats_in_passages(placed, disk), "digest")
         spans = merge_spans(found.selectExpr("doc", "offset + start AS start", "offset + end AS end"))
@@ -83,6 +85,9 @@ class RepeatRemover:
             F.coalesce(F.array_join(gaps, "").cast("binary"), "text").alias("kept"),
         )
 
+    def _disk(self, spark: SparkSession) -> Disk:
+        return Disk(self.spill_folder or files.mounted_path(spark, shared_folder(spark)), self.block_items)
+
     def _routed_stretches(self, texts: DataFrame) -> DataFrame:
         """Per ``doc``, the ``stretches`` of window starts whose anchor occurs again, each with its route.
 
@@ -159,7 +164,7 @@ class RepeatRemover:
     def _search(self, disk: Disk, shard: Iterator[dict]) -> Iterator[tuple[bytes, int, int]]:
         """Sort the suffixes of a shard's passages, and report the runs of windows that repeat."""
         passages = []
-        with tempfile.TemporaryFile(dir=disk.folder) as file:
+        with disk.file() as file:
             for row in shard:
                 file.write(np.append(np.frombuffer(row["passage"], np.uint8) + _FIRST_BYTE, _BORDER))
                 passages.append((row["digest"], len(row["passage"])))
@@ -198,9 +203,3 @@ def _joined(stretches: list[list[int]]) -> list[list[int]]:
         else:
             joined.append([start, end, route])
     return joined
-
-
-def _mounted_folder(spark: SparkSession) -> str:
-    if folder := files.mounted_path(spark, shared_folder(spark)):
-        return folder
-    raise ValueError("the checkpoint folder is not mounted as files; name a spill_folder that is")

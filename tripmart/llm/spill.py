@@ -8,6 +8,7 @@ import tempfile
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 from numpy.typing import DTypeLike
@@ -19,15 +20,20 @@ from tripmart.llm.arrays import run_bounds
 class Disk:
     """A folder to spill to, and the number of items that are worked on at a time.
 
-    The files have no names, so they vanish with the task even if its executor is killed.
+    The files have no names, so they vanish with the task even if its executor is killed. Without a
+    ``folder`` they lie in the kernel's memory, never in the machine's temporary folder.
     """
 
-    folder: str
+    folder: str | None
     block: int = 2**16
 
+    def file(self) -> BinaryIO:
+        """A new, empty file that can be read, written and mapped."""
+        return tempfile.TemporaryFile(dir=self.folder) if self.folder else open(os.memfd_create("spill"), "w+b")
+
     def array(self, length: int, dtype: DTypeLike) -> np.ndarray:
         """An array of zeros that is paged in and out of a file."""
-        with tempfile.TemporaryFile(dir=self.folder) as file:
+        with self.file() as file:
             file.truncate(max(length * np.dtype(dtype).itemsize, 1))
             return np.frombuffer(mmap.mmap(file.fileno(), 0), dtype, length)
 
@@ -46,7 +52,7 @@ class BucketQueue:
 
     def __init__(self, disk: Disk, n_buckets: int):
         self._disk = disk
-        self._file = tempfile.TemporaryFile(dir=disk.folder)
+        self._file = disk.file()
         self._spilled: list[deque[tuple[int, int]]] = [deque() for _ in range(n_buckets)]
         self._buffered: dict[int, list[bytes]] = {}
         self._buffered_bytes = 0
