@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +60,27 @@ def test_spellings_of_a_page_share_a_canonical_url(spark):
     assert len(set(found)) == 4
 
 
+def test_escapes_and_detours_do_not_hide_a_listed_page(spark):
+    verdicts = {
+        "http://ex%41mple.org/%7e%61/b%2fc?%78=1": "block",
+        "http://example.org/../x/y/%2E%2e/.././~a/b%2Fc?x=1": "block",
+        "http://example.org/" + "x/" * 20_000 + "../" * 20_000 + "~a/b%2Fc?x=1": "block",
+        "http://example.org/~a/b/c?x=1": "allow",
+        "http://example.org/%257Ea/b%2Fc?x=1": "allow",
+        "http://example.org/x/..~a/b%2Fc?x=1": "allow",
+        "http://example.org/%zz%00%ff%4%": "allow",
+    }
+    judged = judge_urls(pages(spark, verdicts), pages(spark, ["https://example.org/~a/b%2Fc?x=1"]))
+    assert [verdict for _, verdict in rows_of(judged, "page_id", "verdict")] == list(verdicts.values())
+
+
+def test_paths_resolve_as_in_a_file_system(spark):
+    rng, segments = random.Random(11), ("a", "b", "", ".", "..", "..", "...", "..c")
+    paths = ["/".join(["/a", *rng.choices(segments, k=rng.randint(0, 9))]) for _ in range(500)]
+    found = pages(spark, [f"http://example.org{path}" for path in paths]).select("page_id", canonical_url(F.col("url")))
+    assert [url for _, url in rows_of(found)] == [f"example.org{posixpath.normpath(one)}".rstrip("/") for one in paths]
+
+
 @pytest.mark.parametrize("max_blocks", [1, MAX_BLOCKS])
 def test_false_positives_of_even_a_full_filter_are_removed(spark, max_blocks):
     urls = [f"http://example.org/{number}" for number in range(3000)]

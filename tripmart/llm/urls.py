@@ -15,6 +15,9 @@ from tripmart.llm.bloom import MAX_BLOCKS, screened_join
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 _HOST_DECORATION = r"^(.*@)?(www\.)?|\.?(:(80|443)?)?\z"
 _PATH_DECORATION = r"/\.?(?=/)|/(\.|index\.html?)?\z"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+# The characters that mean the same whether or not they are escaped (RFC 3986, section 2.3).
+_UNRESERVED = "[A-Za-z0-9._~-]"
 _TRACKING_PARAMETER = r"(?i)^(utm_\w+|gclid|fbclid|msclkid|ref)(=|\z)"
 
 
@@ -50,12 +53,18 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of a page; null without a host.
 
     Scheme, user, ``www.``, default ports, empty and ``.`` segments, index pages, tracking parameters and
-    the fragment go, and the remaining parameters are sorted.
+    the fragment go. Needless escapes are decoded, ``..`` is resolved, and the remaining parameters are sorted.
     """
-    host = F.nullif(F.regexp_replace(url_host(url), _HOST_DECORATION, ""), F.lit(""))
-    parameters = F.filter(F.split(_part(url, 3), "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING_PARAMETER))
-    query = F.regexp_replace(F.array_join(F.sort_array(parameters), "&"), r"(?s)^(?=.)", "?")
-    return F.concat(host, F.regexp_replace(url_path(url), _PATH_DECORATION, ""), query)
+
+    def canonical(plain: Column) -> Column:
+        host = F.regexp_replace(url_host(plain), _HOST_DECORATION, "")
+        path = F.regexp_replace(_without_detours(url_path(plain)), _PATH_DECORATION, "")
+        pairs = F.filter(F.split(_part(plain, 3), "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING_PARAMETER))
+        query = F.regexp_replace(F.array_join(F.sort_array(pairs), "&"), r"(?s)^(?=.)", "?")
+        return F.when(host != "", F.concat(host, path, query))
+
+    # As a lambda's argument, the decoded URL is computed once for all its parts.
+    return F.transform(F.array(_with_plain_escapes(url)), canonical)[0]
 
 
 def judge_urls(
@@ -97,5 +106,32 @@ def judge_urls(
     )
 
 
+def _with_plain_escapes(url: Column) -> Column:
+    """``url`` with its unreserved characters decoded and all other escapes in capitals."""
+
+    def plain(piece: Column) -> Column:
+        digits = F.upper(piece.substr(2, 2))
+        character = F.char(F.conv(digits, 16, 10).cast("int"))
+        head = F.when(character.rlike(_UNRESERVED), character).otherwise(F.concat(F.lit("%"), digits))
+        return F.when(piece.rlike(f"^{_ESCAPE}"), F.concat(head, F.substr(piece, F.lit(4)))).otherwise(piece)
+
+    pieces = F.transform(F.split(url, f"(?={_ESCAPE})"), plain)
+    return F.when(url.contains("%"), F.array_join(pieces, "")).otherwise(url)
+
+
+def _without_detours(path: Column) -> Column:
+    """``path`` without each ``..`` and the segment that it undoes; none climbs above the root."""
+
+    def step_back(after: Column, segment: Column) -> Column:
+        undone = (segment == "..") | (after["climbs"] > 0)
+        climbs = F.when(segment == "..", after["climbs"] + 1).otherwise(F.greatest(after["climbs"] - 1, F.lit(0)))
+        rest = F.when(undone, after["rest"]).otherwise(F.concat(F.lit("/"), segment, after["rest"]))
+        return F.struct(climbs.alias("climbs"), rest.alias("rest"))
+
+    segments = F.reverse(F.filter(F.split(path, "/"), lambda segment: ~segment.isin("", ".")))
+    resolved = F.aggregate(segments, F.expr("struct(0 AS climbs, '' AS rest)"), step_back)["rest"]
+    return F.when(path.contains("/.."), resolved).otherwise(path)
+
+
 def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_PATH_QUERY, group)
