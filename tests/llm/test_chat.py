@@ -89,6 +89,14 @@ def test_the_state_carries_across_the_blocks_of_an_endless_conversation(spark):
     assert rows_of(read_back(formatted), "n_turns", "turns_sha256", "loss_chars") == [(20_000, spoken, 10_000)]
 
 
+def test_a_long_conversation_is_assembled_in_parts_that_share_its_verdict(spark):
+    rows = [(1, turn, ROLES["ua"[turn % 2]], str(turn)) for turn in range(8)]
+    formatted = format_turns(turns_of(spark, rows))
+    parts = rows_of(assemble_conversations(formatted, turns_per_part=3), "part", "valid", "text")
+    assert [part[:2] for part in parts] == [(0, True), (1, True), (2, True)]
+    assert "".join(text for *_, text in parts) == assemble_conversations(formatted).first().text
+
+
 def test_no_turns(spark):
     formatted = format_turns(turns_of(spark, []))
     assert read_back(formatted).collect() == assemble_conversations(formatted).collect() == []

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.tasks import map_groups
+from tripmart.llm.tasks import map_groups, store
 from tripmart.operators.joins import join_unique
 
 _TURNS_PER_BLOCK = 4096
@@ -125,17 +125,27 @@ def judge_conversations(formatted: DataFrame, template: ChatTemplate = CHAT_MARK
     A conversation is valid if every turn is in order and the last leaves the machine in an accepting
     state. No text is gathered, so this suits conversations of any length.
     """
-    return formatted.groupBy("conv_id").agg(*_verdict(template))
+    accepted = F.max_by("role", "position").isin(*template.roles.accepting)
+    return formatted.groupBy("conv_id").agg(
+        F.min(F.when(~F.col("in_order"), F.col("position"))).alias("first_out_of_order"),
+        (F.every("in_order") & accepted).alias("valid"),
+    )
 
 
-def assemble_conversations(formatted: DataFrame, template: ChatTemplate = CHAT_MARKUP) -> DataFrame:
-    """One training example per ``conv_id``: its ``segments``, their joined ``text``, and its verdict.
+def assemble_conversations(
+    formatted: DataFrame, template: ChatTemplate = CHAT_MARKUP, turns_per_part: int = 1024
+) -> DataFrame:
+    """Training examples: ``conv_id``, ``part``, its ``segments`` and joined ``text``, and the conversation's verdict.
 
-    An example is one row, so it has to fit a task's memory; the two functions above have no such limit.
+    A conversation of more than ``turns_per_part`` turns goes on in further parts, numbered from 0, so that no
+    turn is lost and no row grows without bound.
     """
     in_order = F.sort_array(F.collect_list(F.struct("position", "segments")))
-    examples = formatted.groupBy("conv_id").agg(F.flatten(in_order["segments"]).alias("segments"), *_verdict(template))
-    return examples.withColumn("text", F.array_join("segments.text", ""))
+    parts = formatted.groupBy("conv_id", F.expr(f"position DIV {turns_per_part} AS part"))
+    examples = parts.agg(F.flatten(in_order["segments"]).alias("segments"))
+    verdicts = judge_conversations(formatted, template).withColumnRenamed("conv_id", "judged")
+    judged = examples.join(store(verdicts), F.expr("conv_id <=> judged")).drop("judged")
+    return judged.withColumn("text", F.array_join("segments.text", ""))
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = CHAT_MARKUP) -> DataFrame:
@@ -165,14 +175,6 @@ def _digest(turns: Iterator[dict]) -> Iterator[tuple]:
     yield turn["conv_id"], n_turns, spoken.hexdigest(), loss_chars, learned.hexdigest(), chars
 
 
-def _verdict(template: ChatTemplate) -> list[Column]:
-    accepted = F.max_by("role", "position").isin(*template.roles.accepting)
-    return [
-        F.min(F.when(~F.col("in_order"), F.col("position"))).alias("first_out_of_order"),
-        (F.every("in_order") & accepted).alias("valid"),
-    ]
-
-
 def _in_sequence(turns: DataFrame) -> DataFrame:
     """Add each turn's ``position`` and the ``state`` before it.
 
