@@ -107,6 +107,22 @@ def test_a_crash_in_a_commit_loses_no_earlier_trip(spark, tmp_path):
     assert rows_of(job.read(), "vendor_id", "batch_id", "copy_count") == expected
 
 
+def test_compaction_keeps_every_trip_and_lets_the_last_increment_be_repeated(spark, tmp_path):
+    job = SilverUpserter(spark, str(tmp_path))
+    job.compact()
+    for number in range(5):
+        rows = bronze(spark, trip(vendor_id=None, batch=9 - number), trip(None, vendor_id=number))
+        job.add(rows, number)
+        if number >= 2:
+            job.compact()
+            expected = [(None, f"batch_0{9 - number}", number + 1)]
+            expected += [(vendor, "batch_01", 1) for vendor in range(number + 1)]
+            assert rows_of(job.read(), "vendor_id", "batch_id", "copy_count") == expected
+            assert len({file.split("/period=")[0] for file in job.read().inputFiles()}) == 2
+    job.add(rows, number)
+    assert rows_of(job.read(), "vendor_id", "batch_id", "copy_count") == expected
+
+
 def test_a_stream_leaves_no_staged_folders_behind(spark, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("stage-*"))

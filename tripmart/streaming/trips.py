@@ -24,6 +24,7 @@ from tripmart.plans.silver import FIRST_LOAD, SORT_KEY, trip_copies, with_derive
 from tripmart.schemas import BIGINT, DATE, GOLD, SILVER_TRIPS, TEXT, TRIP_KEY, WALL_CLOCK, columns_of, schema_of
 from tripmart.sources.releases import ReleasedTable
 from tripmart.sources.scratch import stage
+from tripmart.sources.switches import Releases
 from tripmart.sources.tables import DatedTable, Periods, Table, is_among
 from tripmart.streaming.feed import IncrementalJob
 
@@ -51,20 +52,46 @@ class SilverUpserter(IncrementalJob):
             contest, SORT_KEY, FIRST_LOAD, copy_count=F.sum("copy_count"), replaces=F.max("increment")
         )
         versions = with_derived_columns(settled).withColumn("period", Periods().of("trip_date"))
-        folder = Table(self.spark, f"{self.root}/trips/increment={increment}", _VERSIONS, "period")
-        folder.overwrite(versions.hint("rebalance", "period"))
+        self._write(self._live_folder(), increment, versions)
 
     def read(self, months: Collection[date | None] | None = None) -> DataFrame:
-        """The silver trips so far, or those of some ``months``: all versions that no later one replaces."""
-        versions = self._versions(months)
-        replaced = versions.where("replaces IS NOT NULL").select(*TRIP_KEY, F.col("replaces").alias("increment"))
-        current = join_unique(versions, replaced, [*TRIP_KEY, "increment"], "left_anti")
-        return current.select(*SILVER_TRIPS.names, "copy_count")
+        """The silver trips so far, or those of some ``months``."""
+        return _current(self._versions(months)).select(*SILVER_TRIPS.names, "copy_count")
+
+    def compact(self) -> None:
+        """Fold the increments into two folders, so that later ones list and open few files. Stop the stream first.
+
+        The last increment stays apart, because Spark may repeat it. The result is written beside the live
+        files and readers switch to it in one step, so an interrupted compaction changes nothing.
+        """
+        numbers = sorted(map(int, self._increments(self._live_folder()).partition_values()))
+        if len(numbers) <= 2:
+            return
+        (base, last), versions = numbers[-2:], self._versions(None)
+        folded = _current(versions.where(F.col("increment") < last)).withColumn("replaces", F.lit(None).cast(BIGINT))
+        latest = versions.where(F.col("increment") == last)
+        with self._compactions().release() as folder:
+            self._increments(folder).overwrite(versions.limit(0))
+            self._write(folder, base, folded)
+            self._write(folder, last, latest.withColumn("replaces", F.when(F.isnotnull("replaces"), base)))
+
+    def _write(self, folder: str, increment: int, versions: DataFrame) -> None:
+        own = Table(self.spark, f"{self._increments(folder).path}/increment={increment}", _VERSIONS, "period")
+        own.overwrite(versions.hint("rebalance", "period"))
 
     def _versions(self, months: Collection[date | None] | None) -> DataFrame:
-        versions = Table(self.spark, f"{self.root}/trips", schema_of(_VERSIONS, increment=BIGINT)).read_or_empty()
+        versions = self._increments(self._live_folder()).read_or_empty()
         return versions if months is None else versions.where(is_among(F.col("period"), months))
 
+    def _increments(self, folder: str) -> Table:
+        return Table(self.spark, f"{folder}/trips", schema_of(_VERSIONS, increment=BIGINT), "increment")
+
+    def _live_folder(self) -> str:
+        return self._compactions().live() if self._compactions().count() else self.root
+
+    def _compactions(self) -> Releases:
+        return Releases(self.spark, f"{self.root}/compacted")
+
 
 @dataclass(frozen=True)
 class SummaryUpdater(IncrementalJob):
@@ -147,3 +174,9 @@ class DemandWatcher(IncrementalJob):
 def months_of(trips: DataFrame) -> set[date | None]:
     """The first days of the months that ``trips`` fall in, and None if some are undated."""
     return {month for (month,) in trips.select(Periods().of("trip_date")).distinct().collect()}
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    """The ``versions`` that none of the others replaces."""
+    replaced = versions.where("replaces IS NOT NULL").select(*TRIP_KEY, F.col("replaces").alias("increment"))
+    return join_unique(versions, replaced, [*TRIP_KEY, "increment"], "left_anti")
