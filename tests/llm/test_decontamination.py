@@ -7,12 +7,14 @@ import random
 import re
 from collections import defaultdict
 
+import duckdb
 import pytest
 
 from tests.llm.corpora import documents, odd_documents, prose, same_rows, stored_rows
 from tests.support import rows_of, table
 from tripmart.llm.decontamination import drop_contaminated, find_contamination
 from tripmart.llm.queries import benchmark_contamination
+from tripmart.sql_files import load_sql
 
 ITEMS = "item_id bigint, text string"
 
@@ -59,6 +61,25 @@ def test_odd_rows_on_both_sides(spark):
     check(spark, rows, [*items, (6, prose(9008, 30)), (6, prose(9010, 30)), (7, prose(9005, 5000))])
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_stock_phrase_counts_only_with_a_whole_window(spark):
+    phrase = prose(1, 12)
+    items = [(number, f"{phrase} question{number} {prose(number + 2, 10)}") for number in range(2000)]
+    rows = [(number, f"page{number} {phrase} question{number * 100}") for number in range(2000)]
+    check(spark, rows, items)
+
+
+def test_documents_that_quote_the_same_windows_keep_their_own_spans(spark):
+    item = prose(1, 20)
+    docs = documents(spark, [(1, item), (2, f"one two {item}"), (3, f"{item} and {item}")])
+    found = find_contamination(docs, table(spark, ITEMS, [(7, item), (8, f"{item} more")]))
+    assert {row.doc_id: (row.spans, row.item_ids) for row in found.collect()} == {
+        1: ([(0, 20)], [7, 8]),
+        2: ([(2, 22)], [7, 8]),
+        3: ([(0, 20), (21, 41)], [7, 8]),
+    }
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = documents(spark, odd_documents())
     dirty = [prose(seed, 120) for seed in (9007, 9008, 9010)]
@@ -79,4 +100,10 @@ def test_the_generated_documents(spark, sample_dir):
         for *counts, ids, contaminated in searched(rows, stored_rows(sample_dir, "benchmark", "item_id", "text"))
     ]
     assert any(row[-1] for row in expected)
-    same_rows(rows_of(benchmark_contamination(spark, sample_dir)), expected)
+    found = rows_of(benchmark_contamination(spark, sample_dir))
+    same_rows(found, expected)
+
+    database = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        database.execute(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
+    same_rows(found, database.sql(load_sql("llm.benchmark_contamination")).fetchall())

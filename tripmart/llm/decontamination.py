@@ -2,8 +2,11 @@
 
 Both sides keep the smallest k-gram hash of every window of words (Schleimer, Wilkerson and Aiken,
 "Winnowing: local algorithms for document fingerprinting", 2003). Equal windows keep the same k-gram, so
-joining the fingerprints finds every shared window. Each hit is then extended over the words on either
-side, which discards those that are too short and makes the result exact.
+joining the fingerprints finds every shared window. Each hit is then extended to the whole windows around
+it, and counts where the benchmark has the same one, which makes the result exact.
+
+A hit meets each distinct fingerprint once, however many items have it. So a stock phrase in many
+documents and many items costs the sum of the two, not their product.
 """
 
 from __future__ import annotations
@@ -24,9 +27,10 @@ from tripmart.llm.words import Words
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 
-# ``reach`` is the length of the windows that were winnowed, and ``before`` runs backwards from the k-gram.
-_FINGERPRINTS = """n_words bigint, fingerprints array<struct<
-    reach: int, hash: bigint, position: bigint, before: array<binary>, gram: array<binary>, after: array<binary>>>"""
+# ``reach`` is the length of the windows that were winnowed. ``context`` has the words around the k-gram,
+# from the text's word ``position`` on.
+_FINGERPRINTS = """n_words bigint,
+    fingerprints array<struct<reach: int, hash: bigint, position: bigint, context: array<binary>>>"""
 
 
 def find_contamination(
@@ -59,19 +63,14 @@ def _measure(docs: DataFrame, benchmark: DataFrame, window_words: int, min_hit_p
     tests = store(_item_fingerprints(benchmark, window_words))
     training = store(_document_fingerprints(docs, tests, window_words))
 
-    ours, theirs = training.select("doc", F.inline("fingerprints")).alias("ours"), tests.alias("theirs")
-    extended = ours.join(theirs, ["reach", "hash", "gram"]).select(
-        "doc",
-        "item_id",
-        "window_words",
-        (F.col("ours.position") - _equal_words("before")).alias("start"),
-        (F.col("ours.position") + F.size("gram") + _equal_words("after")).alias("end"),
-    )
-    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    hits = merge_spans(extended.where("end - start >= window_words"), item_ids)
+    known = store(tests.select("reach", "hash", "window_words").distinct())
+    hits = training.select("doc", F.inline("fingerprints")).join(known, ["reach", "hash"])
+    item_windows = store(_extended(tests).select("window", "item_id").distinct())
+    occurrences = _extended(hits).join(item_windows, "window", "left_semi")
+    found = merge_spans(occurrences, F.sort_array(F.collect_set("window")).alias("windows"))
     return (
         training.select("doc", "n_words")
-        .join(hits, "doc", "left")
+        .join(_with_item_ids(found, item_windows), "doc", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
         .withColumn("n_hit", covered_length("spans"))
         .withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_hit_percent} * n_words"))
@@ -95,7 +94,7 @@ def _item_fingerprints(benchmark: DataFrame, window_words: int) -> DataFrame:
 
     items = benchmark.select("item_id", text_bytes().alias("text"))
     winnowed = map_slices(items, compute, f"item_id {items.dtypes[0][1]}, {_FINGERPRINTS}")
-    length = F.least("n_words", F.lit(window_words)).alias("window_words")
+    length = F.least("n_words", F.lit(window_words)).cast("int").alias("window_words")
     return winnowed.select("item_id", length, F.inline("fingerprints"))
 
 
@@ -133,14 +132,27 @@ def _in_context(
     words: Words, reach: int, window_words: int, positions: np.ndarray, hashes: np.ndarray
 ) -> Iterator[tuple[int, tuple]]:
     """Each fingerprint's text, and its record with all words that can share a window with it."""
+    longest = min(2 * reach - 1, window_words)
     for start, hashed, owner in zip(positions.tolist(), hashes.tolist(), words.owners[positions].tolist()):
-        stop, (origin, end) = start + _gram_words(reach), words.bounds[owner : owner + 2].tolist()
-        before = words.between(max(stop - window_words, origin), start)
-        after = words.between(stop, min(start + window_words, end))
-        yield owner, (reach, hashed, start - origin, before[::-1], words.between(start, stop), after)
+        origin, end = words.bounds[owner : owner + 2].tolist()
+        first = max(start + _gram_words(reach) - longest, origin)
+        yield owner, (reach, hashed, first - origin, words.between(first, min(start + longest, end)))
 
 
-def _equal_words(side: str) -> Column:
-    """How many words on one side of the k-gram agree, counting outwards."""
-    agreeing = F.zip_with(f"ours.{side}", f"theirs.{side}", lambda one, other: F.coalesce(one == other, F.lit(False)))
-    return F.array_position(F.array_append(agreeing, False), False) - 1
+def _extended(fingerprints: DataFrame) -> DataFrame:
+    """A row for each run of ``window_words`` in a context, with its ``start``, ``end`` and the digest ``window``."""
+    length, spare = F.col("window_words"), F.size("context") - F.col("window_words")
+    shifted = fingerprints.where(spare >= 0).withColumn("shift", F.explode(F.sequence(F.lit(0), spare)))
+    start = F.col("position") + F.col("shift")
+    words = F.slice("context", F.col("shift") + 1, length).cast("array<string>")
+    digest = F.unhex(F.sha2(F.array_join(words, " "), 256))
+    return shifted.withColumns({"start": start, "end": start + length, "window": digest})
+
+
+def _with_item_ids(found: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """``doc``, ``spans`` and ``item_ids``, which are looked up once for all documents with the same ``windows``."""
+    found = store(found.withColumn("quoted", F.sha2(F.array_join(F.col("windows").cast("array<string>"), ""), 256)))
+    quotations = found.select("quoted", F.explode("windows").alias("window")).distinct()
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    items = store(quotations.join(item_windows, "window").groupBy("quoted").agg(item_ids))
+    return found.join(items, "quoted").select("doc", "spans", "item_ids")
