@@ -189,7 +189,8 @@ class RepeatRemover:
         windows = passages.selectExpr("digest", "passage", starts).selectExpr(
             "digest", "start", f"unhex(sha2(substring(passage, start + 1, {self.window_bytes}), 256)) AS window"
         )
-        repeated = windows.join(windows.groupBy("window").count().where("count > 1"), "window")
+        # Adaptive execution can split the join on a window of boilerplate only if the counts are stored.
+        repeated = windows.join(store(windows.groupBy("window").count().where("count > 1")), "window")
         spans = merge_spans(repeated.selectExpr("digest AS doc", "start", f"start + {self.window_bytes} AS end"))
         return spans.select("doc", F.inline("spans"))
 
