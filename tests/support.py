@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 import threading
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -21,6 +24,9 @@ from pyspark.sql.types import StructType
 from tripmart.plans.mart import SOURCE_SCHEMAS
 from tripmart.schemas import RAW_TRIPS
 from tripmart.sources.records import from_records
+from tripmart.sources.scratch import stage
+
+BULK = 1000
 
 _DUCKDB_TYPES = {"int": "INTEGER", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
 
@@ -91,6 +97,44 @@ def losing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     assert disturbed
 
 
+@dataclass
+class Work:
+    """The bytes that some jobs shuffled, and the most memory that the tasks of one stage took for sorts and maps."""
+
+    shuffled: int = 0
+    memory: int = 0
+
+
+@contextmanager
+def measuring(spark: SparkSession) -> Iterator[Work]:
+    """Give the work of the jobs inside the block, filled in when it ends."""
+    context, work = spark._jsc.sc(), Work()
+
+    def next_stage() -> int:
+        group = uuid.uuid4().hex
+        spark.sparkContext.addJobTag(group)
+        spark.range(1, numPartitions=1).collect()
+        spark.sparkContext.removeJobTag(group)
+        context.listenerBus().waitUntilEmpty()
+        (job,) = context.statusTracker().getJobIdsForTag(group)
+        return max(spark.sparkContext.statusTracker().getJobInfo(job).stageIds)
+
+    first = next_stage()
+    yield work
+    for number in range(first, next_stage()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            work.shuffled += stage.shuffleWriteBytes()
+            work.memory = max(work.memory, stage.peakExecutionMemory())
+
+
+def bulky_trips(spark: SparkSession, vendors: range, batch: int = 1) -> DataFrame:
+    """One stored bronze row per vendor, with a made-up file name of ``BULK`` bytes that a shuffle cannot compress."""
+    rng = random.Random(batch)
+    trips = (trip(vendor_id=vendor, batch=batch, source_file=rng.randbytes(BULK // 2).hex()) for vendor in vendors)
+    return stage(bronze(spark, *trips))
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write all source tables to ``folder``; those not given are empty."""
     for name, schema in SOURCE_SCHEMAS.items():

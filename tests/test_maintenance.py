@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, bronze, rows_of, trip
+from tests.support import BULK, assert_same_rows, bronze, bulky_trips, measuring, rows_of, trip
 from tripmart.jobs import gold, validation
 from tripmart.jobs.inventory import count_batches
 from tripmart.jobs.lakehouse import Star
@@ -67,6 +67,16 @@ def test_new_trips_and_repeats_are_merged_without_rewriting_their_period(spark,
     assert files_before < set(lake.silver_trips.read().inputFiles())
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_large_merge_shuffles_only_the_trips_that_have_copies(spark, lake):
+    rows = bulky_trips(spark, range(1000), batch=2).union(bulky_trips(spark, range(990, 2000)))
+    merge_batch(lake.silver_trips, rows, "batch_02")
+    with measuring(spark) as work:
+        assert merge_batch(lake.silver_trips, rows, "batch_01") == ("batch_01", 1010, 1000, 10, 0, 2000, 20000.0)
+    assert work.shuffled < 250 * BULK
+    assert rows_of(lake.silver_trips.read()) == rows_of(clean_trips(rows))
+
+
 def test_a_correction_clears_the_quarantine_and_lets_other_copies_take_over(spark, lake, validated_star):
     assert replace_batch(lake, validated_star, "batch_01", bronze(spark, trip(FEBRUARY))).bad_rows == 0
     assert layer_counts(lake) == [("batch_01", 1, 1, 0, 1, 20), ("batch_02", 1, 1, 1, 0, 10)]

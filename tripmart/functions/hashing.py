@@ -12,8 +12,13 @@ from tripmart.functions.quoting import identifier
 
 def row_hash(columns: Iterable[str]) -> Column:
     """A 64-bit hash that, unlike plain ``xxhash64``, tells (1, null) from (null, 1)."""
+    return F.expr(row_hash_sql(columns))
+
+
+def row_hash_sql(columns: Iterable[str]) -> str:
+    """``row_hash`` as SQL."""
     parts = ", ".join(f"isnull({name}), {name}" for name in map(identifier, columns))
-    return F.expr(f"xxhash64({parts})")
+    return f"xxhash64({parts})"
 
 
 def checksum(columns: Iterable[str]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripmart.jobs.lakehouse import ChangeLog, Lakehouse
 from tripmart.operators.columns import union_all
 from tripmart.operators.dedupe import keep_first_and_aggregate
-from tripmart.operators.joins import sharing_keys
+from tripmart.operators.screens import KeyScreen
 from tripmart.parallel import for_each, together
 from tripmart.plans.silver import (
     FIRST_LOAD,
@@ -47,8 +47,8 @@ def upsert_trips(silver: DatedTable, bronze: DataFrame, changes: ChangeLog | Non
     """Merge new bronze rows into stored silver trips, and announce the periods concerned in ``changes``.
 
     Stored trips compete with the new copies under the usual preference, so the outcome is the same
-    in any order of merges, and merging rows again changes nothing. Only those stored trips are shuffled
-    that have a new copy. New trips are appended, and a period is rewritten only if it loses a trip.
+    in any order of merges, and merging rows again changes nothing. Only trips that have several copies are
+    shuffled, however large the batch. New trips are appended, and a period is rewritten only if it loses a trip.
     """
     period = F.struct(silver.period())
     copies, found = stage_observed(trip_copies(bronze), periods=F.collect_set(period))
@@ -58,8 +58,11 @@ def upsert_trips(silver: DatedTable, bronze: DataFrame, changes: ChangeLog | Non
     if changes:
         changes.record(periods)
 
-    rivals = sharing_keys(silver.read(periods), copies, TRIP_KEY).withColumn("_is_new", F.lit(False))
-    contest = rivals.unionByName(copies.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
+    stored = silver.read(periods)
+    screen = KeyScreen.of_repeats(copies, TRIP_KEY, stored).staged()
+    contested, sole = screen.split(copies)
+    rivals = screen.caught(stored).withColumn("_is_new", F.lit(False))
+    contest = rivals.unionByName(contested.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
     preference = [*FIRST_LOAD, *added_columns(contest.drop("_is_new")), "_is_new"]
     winners, found = stage_observed(
         with_derived_columns(keep_first_and_aggregate(contest, SORT_KEY, preference, _unopposed=F.every("_is_new"))),
@@ -68,13 +71,14 @@ def upsert_trips(silver: DatedTable, bronze: DataFrame, changes: ChangeLog | Non
     rewritten = {day for (day,) in found["displacing"]}
     is_rewritten = F.coalesce(is_among(silver.period(), rewritten), F.lit(False))
 
-    def laid_out(chosen: Column) -> DataFrame:
-        return silver.gathered(winners.where(chosen).drop("_is_new", "_unopposed"))
+    def laid_out(chosen: DataFrame, in_periods: Column) -> DataFrame:
+        settled = silver.gathered(chosen.where(in_periods).drop("_is_new", "_unopposed"))
+        return settled.unionByName(sole.where(in_periods), allowMissingColumns=True)
 
-    silver.append(laid_out(F.col("_is_new") & ~is_rewritten))
+    silver.append(laid_out(winners.where("_is_new"), ~is_rewritten))
     if rewritten:
-        bystanders = sharing_keys(silver.read(rewritten), copies, TRIP_KEY, "left_anti")
-        silver.replace_periods(bystanders.unionByName(laid_out(is_rewritten)))
+        _, bystanders = screen.split(silver.read(rewritten))
+        silver.replace_periods(bystanders.unionByName(laid_out(winners, is_rewritten)))
 
 
 def refresh_batch(lake: Lakehouse, batch_id: str, is_new: bool = False) -> None:

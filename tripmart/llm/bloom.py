@@ -1,64 +1,18 @@
-"""A blocked Bloom filter, and joins that shuffle only the rows that pass it.
-
-A key sets two bits in each of the four 64-bit words of one block, so a probe touches one cache line
-(Putze, Sanders and Singler, "Cache-, hash- and space-efficient Bloom filters", 2007).
-"""
+"""Probe a Bloom filter inside a task, or join so that only the rows that pass it are shuffled."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripmart.llm.tasks import store
-
-# 16 MB of bits. Past about 8 million keys the filter lets more rows through, and results stay exact.
-MAX_BLOCKS = 2**19 - 1
-
-_BITS_PER_KEY = 16
-# For each word of a block, where its two bit numbers lie in the key's hash.
-_BIT_FIELDS = {"_word_0": (0, 6), "_word_1": (12, 18), "_word_2": (24, 30), "_word_3": (36, 42)}
-
-
-@dataclass(frozen=True)
-class BloomFilter:
-    """The non-empty blocks of a filter, as a table of at most ``n_blocks`` rows."""
-
-    blocks: DataFrame
-    n_blocks: int
-
-    @classmethod
-    def build(cls, keys: DataFrame, hashed: str, max_blocks: int = MAX_BLOCKS) -> BloomFilter:
-        """The filter of ``keys``, which are read twice; ``hashed`` is SQL for a key's 64-bit hash."""
-        # An odd number of blocks makes the choice of a block depend on all bits of the hash.
-        n_blocks = min(keys.count() * _BITS_PER_KEY // (64 * len(_BIT_FIELDS)) | 1, max_blocks)
-        words = (F.expr(f"bit_or({_bits(word)}) AS {word}") for word in _BIT_FIELDS)
-        hashes = keys.selectExpr(f"{hashed} AS _hash")
-        return cls(hashes.groupBy(F.pmod("_hash", F.lit(n_blocks)).alias("_block")).agg(*words), n_blocks)
-
-    def split(self, rows: DataFrame, hashed: str) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key may be in the filter, and those whose key is certainly not."""
-        probed = rows.withColumn("_hash", F.expr(hashed)).join(
-            F.broadcast(self.blocks), F.expr(f"pmod(_hash, {self.n_blocks}) = _block"), "left"
-        )
-        all_set = " AND ".join(f"(~{word} & {_bits(word)}) = 0" for word in _BIT_FIELDS)
-        possible = F.expr(f"coalesce({all_set}, false)")
-        return probed.where(possible).select(rows.columns), probed.where(~possible).select(rows.columns)
-
-    def to_array(self) -> np.ndarray:
-        """The filter as an array with one row per block, for ``possible_members``."""
-        filled = self.blocks.toArrow()
-        blocks = np.zeros((self.n_blocks, len(_BIT_FIELDS)), np.int64)
-        blocks[filled["_block"].to_numpy()] = np.column_stack([filled[word].to_numpy() for word in _BIT_FIELDS])
-        return blocks
+from tripmart.operators.bloom import BIT_FIELDS, MAX_BLOCKS, BloomFilter
 
 
 def possible_members(blocks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The indexes of the signed 64-bit ``hashes`` that may be in the filter ``blocks``."""
     passed, block = np.arange(len(hashes)), hashes % len(blocks)
-    for word, (first, second) in enumerate(_BIT_FIELDS.values()):
+    for word, (first, second) in enumerate(BIT_FIELDS.values()):
         bits = 1 << (hashes >> first & 63) | 1 << (hashes >> second & 63)
         present = blocks[block, word] & bits == bits
         passed, block, hashes = passed[present], block[present], hashes[present]
@@ -77,8 +31,3 @@ def screened_join(
     possible, absent = BloomFilter.build(listed, hashed, max_blocks).split(rows, hashed)
     joined = possible.join(listed.hint("shuffle_hash"), key, "left" if keep_unlisted else "inner")
     return joined.unionByName(absent, allowMissingColumns=True) if keep_unlisted else joined
-
-
-def _bits(word: str) -> str:
-    first, second = (f"shiftleft(1L, int(shiftright(_hash, {field}) & 63))" for field in _BIT_FIELDS[word])
-    return f"({first} | {second})"

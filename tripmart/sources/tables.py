@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,7 @@ from tripmart.sources import files
 from tripmart.sources.records import from_records
 from tripmart.sources.scratch import is_shuffled
 from tripmart.sources.switches import Note
+from tripmart.sources.writers import unsorted_writes
 
 _LONGEST_PERIOD = timedelta(days=31)
 
@@ -80,13 +81,13 @@ class Table:
         own = f"{self.partition}=*" if self.partition else "part-*.parquet"
         if visible and visible > files.count_matches(self.spark, f"{self.path}/{own}"):
             raise FileExistsError(f"{self.path} holds files that are not part of the table")
-        self._writer(rows, "overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
         self._admit_columns(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` and leave the existing files alone."""
         self._admit_columns(rows)
-        self._writer(rows, "append").parquet(self.path)
+        self._write(rows, "append")
 
     def replace_partitions(self, rows: DataFrame, including: Collection[Any] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the rest of ``including``.
@@ -98,7 +99,7 @@ class Table:
         written = Observation()
         if including:
             rows = rows.observe(written, F.collect_set(F.struct(self.partition)).alias("partitions"))
-        self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         if including:
             for value in set(including) - {partition[0] for partition in written.get["partitions"]}:
                 self.empty_partition(value)
@@ -116,9 +117,13 @@ class Table:
             nothing=from_records(self.spark, [], self.schema).drop(self.partition),
         )
 
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        writer = (rows if self.evolving else rows.to(self.schema)).write.mode(mode)
-        return writer.partitionBy(self.partition) if self.partition else writer
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        writer = (rows if self.evolving else rows.to(self.schema)).write.mode(mode).options(**options)
+        if self.partition:
+            with unsorted_writes(rows.sparkSession):
+                writer.partitionBy(self.partition).parquet(self.path)
+        else:
+            writer.parquet(self.path)
 
     def _column_note(self) -> Note:
         return Note(self.spark, f"{self.path}/_added_columns")
