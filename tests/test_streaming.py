@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import bronze, rows_of, trip
+from tests.support import bronze, bulky_trips, measuring, rows_of, trip
 from tripmart.operators.versions import BEGINNING, FOREVER
 from tripmart.plans.mart import Mart
 from tripmart.schemas import RAW_LOOKUPS, RAW_TRIPS
@@ -43,6 +43,16 @@ def test_bronze_takes_each_file_once_even_if_its_last_commit_was_lost(spark, tmp
     assert rows_of(stored.read().groupBy("batch_id").count()) == [("batch_01", 2), ("batch_02", 2)]
 
 
+def test_a_backfill_into_bronze_holds_no_rows_in_a_sort(spark, tmp_path):
+    stored, settings = Table(spark, f"{tmp_path}/bronze", RAW_TRIPS, "batch_id"), spark.conf.getAll
+    rows = bulky_trips(spark, range(50)).union(bulky_trips(spark, range(50), batch=2))
+    with measuring(spark) as work:
+        replay(rows, lambda stream: append_to_bronze(stream, stored, f"{tmp_path}/progress"))
+    assert work.memory == 0
+    assert rows_of(stored.read()) == rows_of(rows)
+    assert spark.conf.getAll == settings
+
+
 def test_an_earlier_load_that_arrives_later_displaces_the_stored_trip(spark, tmp_path):
     job = SilverUpserter(spark, str(tmp_path))
     add_twice(job, bronze(spark, trip(batch=2), trip(batch=2), trip(vendor_id=None)), 0)

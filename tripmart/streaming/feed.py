@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tripmart.sources import files
 from tripmart.sources.scratch import scratch_folder, staging_scope
+from tripmart.sources.writers import unsorted_writes
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,8 @@ def arriving_files(spark: SparkSession, inbox: str, schema: StructType, incremen
 
 def drain(writer: DataStreamWriter) -> None:
     """Resume from saved progress, process all that has arrived, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    with unsorted_writes(SparkSession.active()):
+        writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], increments: int = 3) -> None:
@@ -55,7 +57,8 @@ def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], increm
     spark = rows.sparkSession
     folder = scratch_folder(spark, "feed")
     dealt = rows.withColumn("increment", F.pmod(F.xxhash64(*rows.columns), increments))
-    dealt.write.partitionBy("increment").parquet(f"{folder}/waiting")
+    with unsorted_writes(spark):
+        dealt.write.partitionBy("increment").parquet(f"{folder}/waiting")
     for name in files.list_names(spark, f"{folder}/waiting"):
         if name.startswith("increment="):
             files.move(spark, f"{folder}/waiting/{name}", f"{folder}/inbox/{name.removeprefix('increment=')}")
