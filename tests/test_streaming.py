@@ -76,6 +76,14 @@ def test_each_trip_counts_once_in_each_of_its_four_windows(spark, awkward_dir, t
     assert counts == [("23:00", 1), ("23:15", 2), ("23:30", 2), ("23:45", 2), ("00:00", 1)]
 
 
+def test_rows_are_dealt_into_increments_without_a_sort(spark):
+    rows, sizes = bulky_trips(spark, range(100)), []
+    with measuring(spark) as work:
+        replay(rows, lambda stream: stream.writeStream.foreachBatch(lambda some, _: sizes.append(len(some.collect()))))
+    assert work.memory == 0
+    assert len(sizes) == 3 and sizes[-1] == 100
+
+
 def test_routing_and_enrichment_keep_repeats_but_add_none(spark, awkward_dir, tmp_path):
     mart, rows = Mart(spark, awkward_dir), bronze(spark, trip(), trip(), trip(fare_amount=-1.0))
     router = QuarantineRouter(spark, f"{tmp_path}/routing")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.money import rounded_sum
 from tripmart.operators.dedupe import keep_first_and_aggregate
 from tripmart.operators.joins import join_unique, sharing_keys
+from tripmart.operators.screens import KeyScreen
 from tripmart.parallel import together
 from tripmart.plans.enrich import with_borough
 from tripmart.plans.facts import SUMMARY_KEY
@@ -138,8 +139,11 @@ class DemandWatcher(IncrementalJob):
         seen_schema = schema_of(columns_of(SILVER_TRIPS, TRIP_KEY), increment=BIGINT)
         seen = DatedTable(self.spark, f"{self.root}/seen", seen_schema, self.periods, "pickup_datetime")
         keys = trip_copies(rows).where(F.col("trip_date") <= self.horizon).select(*TRIP_KEY)
-        earlier = sharing_keys(seen.read(seen.periods_of(keys)).where(F.col("increment") < increment), keys, TRIP_KEY)
-        new_trips = stage(seen.gathered(join_unique(keys.distinct(), earlier, TRIP_KEY, "left_anti")))
+        earlier = seen.read(seen.periods_of(keys)).where(F.col("increment") < increment)
+        screen = KeyScreen.of_repeats(keys, TRIP_KEY, earlier).staged()
+        repeated, sole = screen.split(keys)
+        unseen = join_unique(repeated.distinct(), screen.caught(earlier), TRIP_KEY, "left_anti")
+        new_trips = stage(seen.gathered(unseen).unionByName(sole))
         together(
             self.spark,
             lambda: seen.append(new_trips.withColumn("increment", F.lit(increment))),
