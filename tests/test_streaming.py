@@ -13,6 +13,7 @@ from tripmart.operators.versions import BEGINNING, FOREVER
 from tripmart.plans.mart import Mart
 from tripmart.schemas import RAW_LOOKUPS, RAW_TRIPS
 from tripmart.sources.records import from_records
+from tripmart.sources.scratch import stage
 from tripmart.sources.tables import Table
 from tripmart.streaming.feed import arriving_files, drain, replay
 from tripmart.streaming.rows import FactEnricher, QuarantineRouter, append_to_bronze
@@ -95,6 +96,18 @@ def test_routing_and_enrichment_keep_repeats_but_add_none(spark, awkward_dir, tm
     assert rows_of(enricher.read(), "date_key", "vendor_name") == [(20190110, "Cab 41")] * 2
 
 
+def test_enrichment_needs_no_more_memory_for_a_backfill_than_for_its_increments(spark, awkward_dir, tmp_path):
+    mart, rows = Mart(spark, awkward_dir), bulky_trips(spark, range(100))
+    vendors, zones = (stage(mart.dimension(name)) for name in ("dim_vendor", "dim_taxi_zone"))
+    direct, replayed = (FactEnricher(spark, f"{tmp_path}/{name}", vendors, zones) for name in ("direct", "replayed"))
+    with measuring(spark) as increment:
+        direct.add(rows, 0)
+    with measuring(spark) as backfill:
+        replay(rows, replayed.writer)
+    assert backfill.memory <= increment.memory
+    assert rows_of(replayed.read()) == rows_of(direct.read())
+
+
 def test_a_late_change_splits_a_version_and_the_preferred_one_of_a_day_wins(spark, tmp_path):
     def changes(*records):
         return from_records(spark, [(1, *record, None) for record in records], RAW_LOOKUPS["vendor_name_changes"])
