@@ -108,6 +108,14 @@ def test_enrichment_needs_no_more_memory_for_a_backfill_than_for_its_increments(
     assert rows_of(replayed.read()) == rows_of(direct.read())
 
 
+def test_a_backfill_is_routed_without_holding_rows_in_a_sort(spark, tmp_path):
+    router, rows = QuarantineRouter(spark, str(tmp_path)), bulky_trips(spark, range(100))
+    with measuring(spark) as work:
+        replay(rows.union(bronze(spark, trip(fare_amount=-1.0))), router.writer)
+    assert work.memory == 0
+    assert rows_of(router.daily_counts(), "failed_rules", "row_count") == [("", 100), ("negative_fare", 1)]
+
+
 def test_a_late_change_splits_a_version_and_the_preferred_one_of_a_day_wins(spark, tmp_path):
     def changes(*records):
         return from_records(spark, [(1, *record, None) for record in records], RAW_LOOKUPS["vendor_name_changes"])
