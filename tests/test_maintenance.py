@@ -11,6 +11,7 @@ from tests.support import BULK, assert_same_rows, bronze, bulky_trips, measuring
 from tripmart.jobs import gold, validation
 from tripmart.jobs.inventory import count_batches
 from tripmart.jobs.lakehouse import Star
+from tripmart.jobs.silver import build_silver
 from tripmart.maintenance.deliveries import merge_batch, replace_batch, roll_back_batch
 from tripmart.maintenance.layout import compact_by_date, export_changed_partitions
 from tripmart.maintenance.quarantine import release_quarantine
@@ -157,3 +158,12 @@ def test_compacted_files_overlap_in_end_dates_only(spark, tmp_path):
     assert 3 <= len(ranges) < 12
     assert all(earlier[1] <= later[0] for earlier, later in zip(ranges, ranges[1:]))
     assert_same_rows(rows_of(compacted.read()), rows_of(scattered.read()))
+
+
+def test_silver_is_built_without_shuffling_the_trips_that_came_once(spark, lake):
+    rows = bulky_trips(spark, range(1000), batch=2).union(bulky_trips(spark, range(990, 2000)))
+    rows = rows.union(bronze(spark, *[trip(None, vendor_id=None)] * 2))
+    with measuring(spark) as work:
+        build_silver(lake, rows, {})
+    assert work.shuffled < 250 * BULK
+    assert rows_of(lake.silver_trips.read()) == rows_of(clean_trips(rows))

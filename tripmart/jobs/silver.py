@@ -17,20 +17,24 @@ from tripmart.plans.silver import (
     SORT_KEY,
     added_columns,
     clean_lookup,
-    clean_trips,
     first_copies,
     trip_copies,
     with_derived_columns,
 )
 from tripmart.schemas import RAW_LOOKUPS, TRIP_KEY
-from tripmart.sources.scratch import stage_observed
+from tripmart.sources.scratch import stage, stage_observed
 from tripmart.sources.tables import DatedTable, is_among
 
 
 def build_silver(lake: Lakehouse, trips: DataFrame, lookups: Mapping[str, DataFrame]) -> None:
     """Replace all six silver tables with the cleaned bronze ``trips`` and ``lookups``."""
     lake.changes.record()
-    together(lake.spark, lambda: lake.silver_trips.overwrite(clean_trips(trips)), lambda: store_lookups(lake, lookups))
+    together(lake.spark, lambda: store_trips(lake.silver_trips, trips), lambda: store_lookups(lake, lookups))
+
+
+def store_trips(silver: DatedTable, bronze: DataFrame) -> None:
+    """Replace silver trips with the cleaned ``bronze`` rows."""
+    silver.overwrite(_first_copies_by_period(silver, _copies_to_reread(bronze, F.lit(True))), gather=False)
 
 
 def stored_bronze_lookups(lake: Lakehouse) -> dict[str, DataFrame]:
@@ -97,3 +101,15 @@ def refresh_batch(lake: Lakehouse, batch_id: str, is_new: bool = False) -> None:
     lake.changes.record(periods)
     chosen = first_copies(copies.where(is_among(silver.period(), periods)))
     silver.replace_periods(silver.gathered(chosen), including=periods)
+
+
+def _copies_to_reread(bronze: DataFrame, wanted: Column) -> DataFrame:
+    """The ``wanted`` copies in ``bronze``. If it holds text they are staged, so that it is parsed only once."""
+    copies = trip_copies(bronze).where(wanted)
+    return stage(copies) if ("pickup_datetime", "string") in bronze.dtypes else copies
+
+
+def _first_copies_by_period(silver: DatedTable, copies: DataFrame) -> DataFrame:
+    """The first of each trip's ``copies``, ready to be written. A trip that has only one stays in its task."""
+    contested, sole = KeyScreen.of_repeats(copies, TRIP_KEY).staged().split(copies)
+    return silver.gathered(first_copies(contested)).unionByName(sole)

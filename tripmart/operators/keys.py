@@ -65,7 +65,9 @@ def with_hash_key(
     )
     claims = (rows if copies is None else copies).withColumns(hashes).select(*hashes).union(held)
     shared = claims.groupBy("_hash").agg(F.expr("min(_check) != max(_check) AS shared")).where("shared").select("_hash")
-    if shared.count() == 0:
+    # Without copies, a hash that is claimed only once is not shared, which the hashes show without their checks.
+    suspects = claims.groupBy("_hash").count().where("count > 1") if copies is None else shared
+    if suspects.count() == 0:
         return rows.withColumn(name, hashes["_hash"])
 
     hashed, shared = stage_if_shuffled(rows).withColumns(hashes), stage(shared)

@@ -1,4 +1,4 @@
-"""The ten standard checks, measured for any number of batches in one pass over the facts."""
+"""The ten standard checks, measured for any number of batches in shared passes over the facts."""
 
 from __future__ import annotations
 
@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.quoting import identifier, text_literal
+from tripmart.operators.screens import KeyScreen
 from tripmart.plans.rules import STANDARD_RULES, RowRules
 from tripmart.quality.results import SPARK_ERRORS, CheckResult, is_fault_of_check, status_of
 from tripmart.schemas import TEXT, TRIP_KEY, schema_of
 from tripmart.sources.records import from_records
+from tripmart.sources.scratch import is_shuffled
 
 log = logging.getLogger(__name__)
 
@@ -136,10 +138,19 @@ class Suite:
         counts = [F.expr(f"count_if({met}) AS {identifier(name)}") for name, met in conditions.items()]
         if DUPLICATE_CHECK not in names:
             return facts.groupBy("batch_id").agg(*counts)
+        if not is_shuffled(facts):
+            duplicates = self._duplicate_counts(facts)
+            return facts.groupBy("batch_id").agg(*counts).join(duplicates, "batch_id", "left")
         totals = [F.expr(f"sum({name}) AS {name}") for name in map(identifier, conditions)]
         per_key = facts.groupBy("batch_id", *self.duplicate_keys).agg(*counts)
         return per_key.groupBy("batch_id").agg(F.expr(f"count_if(fact_rows > 1) AS {DUPLICATE_CHECK}"), *totals)
 
+    def _duplicate_counts(self, facts: DataFrame) -> DataFrame:
+        """The duplicate check for facts that are cheap to read again: only keys whose hash repeats are grouped."""
+        keys = list(dict.fromkeys(["batch_id", *self.duplicate_keys]))
+        suspects = KeyScreen.of_repeats(facts, keys).caught(facts.select(*keys))
+        return duplicate_groups(suspects, keys).groupBy("batch_id").agg(F.count("*").alias(DUPLICATE_CHECK))
+
 
 STANDARD_SUITE = Suite()
 

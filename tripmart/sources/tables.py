@@ -202,10 +202,10 @@ class DatedTable:
         rows = self._table().read_merged()
         return (rows if periods is None else rows.where(is_among(F.col("period"), periods))).drop("period")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows, gathering them if they come out of a shuffle."""
+    def overwrite(self, rows: DataFrame, gather: bool = True) -> None:
+        """Replace all rows. Those that come out of a shuffle are gathered, unless the caller has seen to that."""
         placed = rows.withColumn("period", self.periods.of(self.date_column))
-        self._table().overwrite(placed.hint("rebalance", "period") if is_shuffled(rows) else placed)
+        self._table().overwrite(placed.hint("rebalance", "period") if gather and is_shuffled(rows) else placed)
         self._remember_periods()
 
     def append(self, rows: DataFrame) -> None:
