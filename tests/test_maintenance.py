@@ -167,3 +167,11 @@ def test_silver_is_built_without_shuffling_the_trips_that_came_once(spark, lake)
         build_silver(lake, rows, {})
     assert work.shuffled < 250 * BULK
     assert rows_of(lake.silver_trips.read()) == rows_of(clean_trips(rows))
+
+
+def test_a_correction_does_not_shuffle_the_trips_that_came_once(spark, lake, validated_star):
+    rows = bulky_trips(spark, range(2000))
+    with measuring(spark) as work:
+        replace_batch(lake, validated_star, "batch_01", rows)
+    assert work.shuffled < 250 * BULK
+    assert layer_counts(lake) == [("batch_01", 2000, 2000, 0, 2000, 20), ("batch_02", 1, 0, 0, 0, 10)]

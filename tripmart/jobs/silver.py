@@ -99,8 +99,8 @@ def refresh_batch(lake: Lakehouse, batch_id: str, is_new: bool = False) -> None:
     copies = trip_copies(bronze)
     periods = silver.periods_of(union_all(rows.where(in_batch).select("trip_date") for rows in (silver.read(), copies)))
     lake.changes.record(periods)
-    chosen = first_copies(copies.where(is_among(silver.period(), periods)))
-    silver.replace_periods(silver.gathered(chosen), including=periods)
+    candidates = _copies_to_reread(bronze, is_among(silver.period(), periods))
+    silver.replace_periods(_first_copies_by_period(silver, candidates), including=periods)
 
 
 def _copies_to_reread(bronze: DataFrame, wanted: Column) -> DataFrame:
