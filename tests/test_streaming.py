@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import bronze, bulky_trips, measuring, rows_of, trip
+from tests.support import BULK, bronze, bulky_trips, measuring, rows_of, trip
 from tripmart.operators.versions import BEGINNING, FOREVER
 from tripmart.plans.mart import Mart
 from tripmart.schemas import RAW_LOOKUPS, RAW_TRIPS
@@ -167,3 +167,16 @@ def test_a_stream_leaves_no_staged_folders_behind(spark, tmp_path):
     before = set(shared.glob("stage-*"))
     replay(bronze(spark, trip(), trip(vendor_id=2)), SummaryUpdater(spark, str(tmp_path)).writer, increments=1)
     assert set(shared.glob("stage-*")) == before
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_trips_that_came_once_are_stored_and_read_without_a_shuffle(spark, tmp_path):
+    job = SilverUpserter(spark, str(tmp_path))
+    increments = bulky_trips(spark, range(1000), batch=2), bulky_trips(spark, range(990, 2000))
+    with measuring(spark) as work:
+        for number, rows in enumerate(increments):
+            job.add(rows, number)
+        trips = stage(job.read())
+    assert work.shuffled < 250 * BULK
+    expected = [("batch_01", 1, 1000), ("batch_01", 2, 10), ("batch_02", 1, 990)]
+    assert rows_of(trips.groupBy("batch_id", "copy_count").count()) == expected

@@ -1,7 +1,7 @@
 """Streaming jobs that must know a trip again when a copy of it arrives, however much later.
 
 None of them overwrites the only copy of anything, so a crash during a commit loses nothing that the
-repeated increment does not bring back. Stored trips are shuffled only if the increment has a copy of them.
+repeated increment does not bring back. Of a trip that came only once, nothing but a hash is shuffled.
 """
 
 from __future__ import annotations
@@ -47,12 +47,16 @@ class SilverUpserter(IncrementalJob):
         copies = trip_copies(rows).select(*SILVER_TRIPS.names, F.lit(1).alias("copy_count"))
         earlier = self._versions(months_of(copies)).where(F.col("increment") < increment)
         newest = F.expr(f"row_number() OVER (PARTITION BY {', '.join(SORT_KEY)} ORDER BY increment DESC)")
-        rivals = sharing_keys(earlier, copies, TRIP_KEY).withColumn("age", newest).where("age = 1")
-        contest = rivals.unionByName(copies, allowMissingColumns=True)
+        screen = KeyScreen.of_repeats(copies, TRIP_KEY, earlier).staged()
+        contested, sole = screen.split(copies)
+        rivals = screen.caught(earlier).withColumn("age", newest).where("age = 1")
+        contest = rivals.unionByName(contested, allowMissingColumns=True)
         settled = keep_first_and_aggregate(
             contest, SORT_KEY, FIRST_LOAD, copy_count=F.sum("copy_count"), replaces=F.max("increment")
         )
-        versions = with_derived_columns(settled).withColumn("period", Periods().of("trip_date"))
+        period = Periods().of("trip_date")
+        changed = with_derived_columns(settled).withColumn("period", period).hint("rebalance", "period")
+        versions = changed.unionByName(sole.withColumn("period", period), allowMissingColumns=True)
         self._write(self._live_folder(), increment, versions)
 
     def read(self, months: Collection[date | None] | None = None) -> DataFrame:
@@ -70,15 +74,15 @@ class SilverUpserter(IncrementalJob):
             return
         (base, last), versions = numbers[-2:], self._versions(None)
         folded = _current(versions.where(F.col("increment") < last)).withColumn("replaces", F.lit(None).cast(BIGINT))
-        latest = versions.where(F.col("increment") == last)
+        latest = versions.where(f"increment = {last}").withColumn("replaces", F.when(F.isnotnull("replaces"), base))
         with self._compactions().release() as folder:
             self._increments(folder).overwrite(versions.limit(0))
-            self._write(folder, base, folded)
-            self._write(folder, last, latest.withColumn("replaces", F.when(F.isnotnull("replaces"), base)))
+            self._write(folder, base, folded.hint("rebalance", "period"))
+            self._write(folder, last, latest.hint("rebalance", "period"))
 
     def _write(self, folder: str, increment: int, versions: DataFrame) -> None:
         own = Table(self.spark, f"{self._increments(folder).path}/increment={increment}", _VERSIONS, "period")
-        own.overwrite(versions.hint("rebalance", "period"))
+        own.overwrite(versions)
 
     def _versions(self, months: Collection[date | None] | None) -> DataFrame:
         versions = self._increments(self._live_folder()).read_or_empty()
@@ -183,4 +187,5 @@ def months_of(trips: DataFrame) -> set[date | None]:
 def _current(versions: DataFrame) -> DataFrame:
     """The ``versions`` that none of the others replaces."""
     replaced = versions.where("replaces IS NOT NULL").select(*TRIP_KEY, F.col("replaces").alias("increment"))
-    return join_unique(versions, replaced, [*TRIP_KEY, "increment"], "left_anti")
+    doubtful, unchallenged = KeyScreen.of(replaced, replaced.columns).split(versions)
+    return join_unique(doubtful, replaced, replaced.columns, "left_anti").unionByName(unchallenged)
