@@ -180,3 +180,14 @@ def test_trips_that_came_once_are_stored_and_read_without_a_shuffle(spark, tmp_p
     assert work.shuffled < 250 * BULK
     expected = [("batch_01", 1, 1000), ("batch_01", 2, 10), ("batch_02", 1, 990)]
     assert rows_of(trips.groupBy("batch_id", "copy_count").count()) == expected
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_summary_is_recounted_without_shuffling_the_stored_trips(spark, tmp_path):
+    job = SummaryUpdater(spark, str(tmp_path))
+    increments = bulky_trips(spark, range(1000), batch=2), bulky_trips(spark, range(990, 2000))
+    with measuring(spark) as work:
+        for number, rows in enumerate(increments):
+            job.add(rows, number)
+    assert work.shuffled < 250 * BULK
+    assert rows_of(job.summary.read()) == [(date(2019, 1, 10), 10, 2000, 20000.0)]
