@@ -175,3 +175,14 @@ def test_a_correction_does_not_shuffle_the_trips_that_came_once(spark, lake, val
         replace_batch(lake, validated_star, "batch_01", rows)
     assert work.shuffled < 250 * BULK
     assert layer_counts(lake) == [("batch_01", 2000, 2000, 0, 2000, 20), ("batch_02", 1, 0, 0, 0, 10)]
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_rollback_does_not_shuffle_the_trips_of_other_batches(spark, lake):
+    rows = bulky_trips(spark, range(1000), batch=2).union(bulky_trips(spark, range(990, 2000)))
+    lake.bronze_trips.overwrite(rows)
+    build_silver(lake, rows, {})
+    with measuring(spark) as work:
+        fates = rows_of(roll_back_batch(lake, "batch_01"), "outcome", "new_batch_id")
+    assert work.shuffled < 250 * BULK
+    assert fates == [("REMOVED", None)] * 1000 + [("REPLACED", "batch_02")] * 10

@@ -12,6 +12,7 @@ from tripmart.jobs.lakehouse import Lakehouse, Star
 from tripmart.jobs.silver import refresh_batch, upsert_trips
 from tripmart.jobs.validation import Verdict, reroute_changed_batches, validate_batches
 from tripmart.operators.joins import join_unique
+from tripmart.operators.screens import KeyScreen
 from tripmart.parallel import together
 from tripmart.plans.rules import STANDARD_RULES, RowRules
 from tripmart.quality.suite import STANDARD_SUITE, Suite
@@ -95,5 +96,7 @@ def roll_back_batch(lake: Lakehouse, batch_id: str, rules: RowRules = STANDARD_R
     details = {name: f"new_{name}" for name in ("batch_id", "loaded_at", "total_amount")}
     successors = silver.read(silver.periods_of(withdrawn)).select(*TRIP_KEY, *details).withColumnsRenamed(details)
     outcome = F.when(F.isnull("new_batch_id"), "REMOVED").otherwise("REPLACED").alias("outcome")
-    fates = join_unique(withdrawn, successors, TRIP_KEY)
+    screen = KeyScreen.of_repeats(withdrawn, TRIP_KEY, successors).staged()
+    copied, sole = screen.split(withdrawn)
+    fates = join_unique(copied, screen.caught(successors), TRIP_KEY).unionByName(sole, allowMissingColumns=True)
     return fates.select(*TRIP_KEY, "old_total_amount", outcome, *details.values())

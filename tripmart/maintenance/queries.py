@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.jobs.lakehouse import Lakehouse
+from tripmart.jobs.silver import store_trips
 from tripmart.jobs.validation import route_batches
 from tripmart.maintenance import layout
 from tripmart.maintenance.deliveries import MERGE_REPORT, merge_batch, roll_back_batch
@@ -43,7 +44,7 @@ def batch_rollback(spark: SparkSession, data_dir: str, batch_id: str = "batch_04
     together(
         spark,
         lambda: lake.bronze_trips.overwrite(mart.raw_trips),
-        lambda: lake.silver_trips.overwrite(mart.silver_trips),
+        lambda: store_trips(lake.silver_trips, mart.raw_trips),
     )
     return roll_back_batch(lake, batch_id)
 
