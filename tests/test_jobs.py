@@ -17,6 +17,7 @@ from tripmart.jobs.drill import Interrupted, cut_off_after
 from tripmart.jobs.export import export_gold, read_tables, summarize_export
 from tripmart.jobs.inventory import count_batches
 from tripmart.jobs.lakehouse import Star
+from tripmart.jobs.silver import merge_delivery
 from tripmart.jobs.validation import BatchStopped
 from tripmart.jobs.warehouse import Warehouse
 from tripmart.parallel import for_each
@@ -169,6 +170,27 @@ def test_a_rerun_restores_a_silver_period_that_was_lost_in_a_crash(job, tmp_path
     assert served(job) == [(5.0, "NIGHT"), (7.0, "AFTERNOON")]
 
 
+def test_a_restart_keeps_the_silver_that_the_cut_off_run_had_finished(job, tmp_path):
+    second = deliver(tmp_path / "second", (13, 7), (14, -7))
+    with pytest.raises(Interrupted):
+        cut_off_after(job, "cleaned").process("second", second)
+    finished = set(job.lake.silver_trips.read().inputFiles())
+    assert job.process("second", second).bad_rows == 1
+    assert set(job.lake.silver_trips.read().inputFiles()) == finished
+    assert served(job) == [(5.0, "NIGHT"), (7.0, "AFTERNOON")]
+
+
+def test_a_finished_merge_is_redone_if_the_delivery_or_silver_has_changed(lake, tmp_path):
+    silver = lake.silver_trips
+    for fare in (5, 6):
+        ingest_trips(lake, {"b": deliver(tmp_path / str(fare), (8, fare), (8, fare))})
+        merge_delivery(lake, "b", is_new=fare == 5)
+        assert rows_of(silver.read(), "fare_amount") == [(fare,)]
+    silver.replace_periods(silver.read().where("false"), including=silver.periods_of(silver.read()))
+    merge_delivery(lake, "b")
+    assert rows_of(silver.read(), "fare_amount") == [(6,)]
+
+
 def test_an_export_replaces_the_previous_one_and_can_be_one_file_per_table(spark, star, tmp_path):
     export_gold(star, str(tmp_path))
     export_gold(star, str(tmp_path), single_file=True)

@@ -89,7 +89,7 @@ class BatchJob:
             with staging_scope(lake.spark):
                 together(
                     lake.spark,
-                    partial(silver.refresh_batch, lake, batch_id, is_new=batch_id not in loaded_before),
+                    partial(silver.merge_delivery, lake, batch_id, is_new=batch_id not in loaded_before),
                     partial(self._load_lookups, batch_id, lookups_folders.get(batch_id)),
                     *serving,
                 )

@@ -150,6 +150,11 @@ class Lakehouse:
         """Which periods of the silver and the good trips changed when."""
         return ChangeLog(self.spark, f"{self.root}/state/changes")
 
+    @property
+    def last_merge(self) -> Note:
+        """Digests of the ``delivery`` merged last and of the ``silver`` that it left, and the change ``before`` it."""
+        return Note(self.spark, f"{self.root}/state/last_merge")
+
     @property
     def reconciled(self) -> Note:
         """The ``last_change`` up to which good and quarantined trips are known to agree with silver."""

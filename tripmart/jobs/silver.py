@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.hashing import row_hash
 from tripmart.jobs.lakehouse import ChangeLog, Lakehouse
 from tripmart.operators.columns import union_all
 from tripmart.operators.dedupe import keep_first_and_aggregate
@@ -103,6 +106,36 @@ def refresh_batch(lake: Lakehouse, batch_id: str, is_new: bool = False) -> None:
     silver.replace_periods(_first_copies_by_period(silver, candidates), including=periods)
 
 
+def merge_delivery(lake: Lakehouse, batch_id: str, is_new: bool = False) -> None:
+    """``refresh_batch`` for a run that may be resuming one that was cut off.
+
+    If the last merge to finish was of the very same rows, and silver still has the files that it left, its
+    result stands and only its periods are announced again. Any other rerun chooses afresh from bronze.
+    """
+    last, before = lake.last_merge.read(), lake.changes.last_change()
+    digest = partial(_delivery_digest, lake, batch_id)
+    if not is_new and last.get("silver") == _silver_digest(lake) and last["delivery"] == digest():
+        lake.changes.record(lake.changes.since(last["before"]))
+        return
+    delivery, _ = together(lake.spark, digest, partial(refresh_batch, lake, batch_id, is_new))
+    lake.last_merge.write({"delivery": delivery, "silver": _silver_digest(lake), "before": before})
+
+
+def _delivery_digest(lake: Lakehouse, batch_id: str) -> str:
+    """Stands for a batch's bronze rows in any order. Hashes are added up, so that equal rows do not cancel out."""
+    rows = lake.bronze_trips.read_merged().where(F.col("batch_id") == batch_id).drop("source_path")
+    return _digest([batch_id, rows.dtypes, rows.agg(F.sum(row_hash(rows.columns).cast("decimal(38, 0)"))).first()[0]])
+
+
+def _silver_digest(lake: Lakehouse) -> str:
+    """Stands for the files of silver trips, which every write names anew."""
+    return _digest(sorted(lake.silver_trips.read().inputFiles()))
+
+
+def _digest(values: list) -> str:
+    return hashlib.sha256(repr(values).encode()).hexdigest()
+
+
 def _copies_to_reread(bronze: DataFrame, wanted: Column) -> DataFrame:
     """The ``wanted`` copies in ``bronze``. If it holds text they are staged, so that it is parsed only once."""
     copies = trip_copies(bronze).where(wanted)
