@@ -137,6 +137,16 @@ def test_a_new_batch_leaves_other_periods_alone_and_equals_a_full_rebuild(spark,
     assert_equals_rebuild()
 
 
+def test_new_lookups_are_modelled_beside_the_cleaning_of_trips_and_not_yet_released(spark, job, awkward_dir, tmp_path):
+    land_lookup_files(spark, Mart(spark, awkward_dir).next_lookups, f"{tmp_path}/next")
+    live = rows_of(job.lake.star().read("dim_taxi_zone"))
+    with pytest.raises(Interrupted):
+        cut_off_after(job, "cleaned").process("earlier", deliver(tmp_path / "earlier", (13, 7)), f"{tmp_path}/next")
+    assert rows_of(job.lake.star().read("dim_taxi_zone")) == live
+    prepared = rows_of(Star(spark, job.lake.gold.idle()).read("dim_taxi_zone"))
+    assert prepared == rows_of(gold.silver_dimensions(job.lake)("dim_taxi_zone")) != live
+
+
 def test_a_refresh_of_the_lookups_is_blocked_by_an_error_and_can_be_repeated(spark, job, awkward_dir, tmp_path):
     land_lookup_files(spark, Mart(spark, awkward_dir).next_lookups, f"{tmp_path}/next")
     ((key, zone),) = rows_of(job.warehouse.read("fact_trips"), "trip_fact_sk", "pickup_zone_sk")

@@ -24,6 +24,7 @@ from tripmart.jobs.validation import (
 )
 from tripmart.jobs.warehouse import Warehouse
 from tripmart.parallel import together
+from tripmart.plans.dimensions import KEYED_DIMENSIONS, LOOKUP_DIMENSIONS
 from tripmart.quality.suite import STANDARD_SUITE, Suite
 from tripmart.sources.scratch import staging_scope
 
@@ -90,7 +91,7 @@ class BatchJob:
                 together(
                     lake.spark,
                     partial(silver.merge_delivery, lake, batch_id, is_new=batch_id not in loaded_before),
-                    partial(self._load_lookups, batch_id, lookups_folders.get(batch_id)),
+                    partial(self._model_lookups, batch_id, lookups_folders.get(batch_id)),
                     *serving,
                 )
                 self.on_step("cleaned")
@@ -113,13 +114,16 @@ class BatchJob:
         self.serve_gold()
         return verdict
 
-    def release_gold(self, batch_id: str, periods: Collection[date | None] | None = None) -> Verdict:
+    def release_gold(
+        self, batch_id: str, periods: Collection[date | None] | None = None, ready: Collection[str] = ()
+    ) -> Verdict:
         """Validate a stored silver batch, and release a star with the good trips of all batches.
 
-        ``periods`` are those that the batch has trips in, if they are known. Raises ``BatchStopped``, after
-        log and quarantine are saved, if it has no good trip or a check cannot run.
+        ``periods`` are those that the batch has trips in, if they are known, and ``ready`` names the dimensions
+        that the next star already has. Raises ``BatchStopped``, after log and quarantine are saved, if the
+        batch has no good trip or a check cannot run.
         """
-        with self._next_star() as star:
+        with self._next_star(ready) as star:
             (verdict,) = validate_batches(self.lake, star, [batch_id], self.suite, periods)
             if verdict.decision != STOP_ERROR:
                 reroute_changed_batches(self.lake, self.suite.rules)
@@ -145,11 +149,11 @@ class BatchJob:
         self.on_step("served")
 
     @contextmanager
-    def _next_star(self) -> Iterator[Star]:
+    def _next_star(self, ready: Collection[str] = ()) -> Iterator[Star]:
         """Give a star with new dimensions to validate against; add the facts and release it unless that raises."""
         with self.lake.gold.release() as folder:
             star = Star(self.lake.spark, folder, self.lake.silver_trips.layout())
-            gold.store_dimensions(star, gold.silver_dimensions(self.lake))
+            gold.store_dimensions(star, gold.silver_dimensions(self.lake), set(KEYED_DIMENSIONS) - set(ready))
             yield star
             self.on_step("validated")
             gold.refresh_facts(self.lake, star)
@@ -157,10 +161,16 @@ class BatchJob:
 
     def _release_or_stop(self, batch_id: str, periods: Collection[date | None] | None) -> Verdict:
         try:
-            return self.release_gold(batch_id, periods)
+            return self.release_gold(batch_id, periods, ready=LOOKUP_DIMENSIONS)
         except BatchStopped as stop:
             return stop.verdict
 
+    def _model_lookups(self, batch_id: str, folder: str | None) -> None:
+        """Load the lookups and store their dimensions in the next star, which need not wait for the trips."""
+        self._load_lookups(batch_id, folder)
+        star = Star(self.lake.spark, self.lake.gold.idle())
+        gold.store_dimensions(star, gold.lookup_dimensions(self.lake), LOOKUP_DIMENSIONS)
+
     def _load_lookups(self, batch_id: str, folder: str | None) -> None:
         if folder is not None:
             bronze.ingest_lookups(self.lake, batch_id, folder)

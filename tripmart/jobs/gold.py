@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -38,14 +39,19 @@ def build_gold(lake: Lakehouse, trips: DataFrame | None = None) -> None:
         store_facts(star, lake.silver_trips.read() if trips is None else trips)
 
 
+def lookup_dimensions(lake: Lakehouse) -> Dimensions:
+    """The dimensions that the stored silver lookups define without any trips."""
+    return partial(build_dimension, lookup=lambda name: lake.silver_lookup(name).read())
+
+
 def silver_dimensions(lake: Lakehouse) -> Dimensions:
     """The dimensions as stored silver defines them."""
-    return partial(build_dimension, lookup=lambda name: lake.silver_lookup(name).read(), trips=_time_blocks(lake))
+    return partial(lookup_dimensions(lake), trips=_time_blocks(lake))
 
 
-def store_dimensions(star: Star, dimension: Dimensions) -> None:
-    """Replace the five dimensions that facts are keyed against."""
-    for_each(star.spark, lambda name: star.table(name).overwrite(dimension(name)), KEYED_DIMENSIONS)
+def store_dimensions(star: Star, dimension: Dimensions, names: Collection[str] = KEYED_DIMENSIONS) -> None:
+    """Replace the five dimensions that facts are keyed against, or those among them with these ``names``."""
+    for_each(star.spark, lambda name: star.table(name).overwrite(dimension(name)), names)
 
 
 def store_facts(star: Star, trips: DataFrame) -> None:

@@ -15,8 +15,10 @@ from tripmart.schemas import GOLD
 # Gives a dimension by its table name, whether it is stored or planned on the spot.
 Dimensions = Callable[[str], DataFrame]
 
+# The dimensions that follow from the lookups alone.
+LOOKUP_DIMENSIONS = ("dim_vendor", "dim_taxi_zone", "dim_rate_code", "dim_payment_type")
 # The dimensions that trips are keyed against. The date key is computed and needs no join.
-KEYED_DIMENSIONS = ("dim_vendor", "dim_taxi_zone", "dim_rate_code", "dim_payment_type", "dim_time_block")
+KEYED_DIMENSIONS = (*LOOKUP_DIMENSIONS, "dim_time_block")
 
 
 def dim_date(trips: DataFrame) -> DataFrame:
@@ -81,8 +83,8 @@ def dim_payment_type(payment_types: DataFrame) -> DataFrame:
     return _numbered(payment_types, "dim_payment_type", "payment_type_id")
 
 
-def build_dimension(name: str, lookup: Callable[[str], DataFrame], trips: DataFrame) -> DataFrame:
-    """The dimension ``name``, from silver ``trips`` and a function that gives each cleaned lookup."""
+def build_dimension(name: str, lookup: Callable[[str], DataFrame], trips: DataFrame | None = None) -> DataFrame:
+    """The dimension ``name``, from a function that gives each cleaned lookup or else from silver ``trips``."""
     builders = {
         "dim_date": lambda: dim_date(trips),
         "dim_vendor": lambda: dim_vendor(lookup("taxi_vendors"), lookup("vendor_name_changes")),

@@ -37,6 +37,10 @@ class Releases:
             raise FileNotFoundError(f"nothing has been released under {self.root}")
         return self._folder(number)
 
+    def idle(self) -> str:
+        """The folder that the next release will make live."""
+        return self._folder(self.count() + 1)
+
     @contextmanager
     def release(self) -> Iterator[str]:
         """Give the idle folder to write to, and make it live if the block ends without an error."""
