@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from pathlib import Path
+from threading import Semaphore
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tripmart.jobs.warehouse import Warehouse
 from tripmart.parallel import for_each
 from tripmart.plans.mart import Mart
 from tripmart.plans.rules import STANDARD_RULES
-from tripmart.plans.silver import clean_trips
+from tripmart.plans.silver import clean_trips, trip_copies
 from tripmart.quality.deliveries import UnreadableValues
 from tripmart.quality.suite import Suite
 from tripmart.schemas import GOLD
@@ -147,6 +148,26 @@ def test_new_lookups_are_modelled_beside_the_cleaning_of_trips_and_not_yet_relea
     assert prepared == rows_of(gold.silver_dimensions(job.lake)("dim_taxi_zone")) != live
 
 
+def test_the_next_batch_is_parsed_but_not_stored_while_one_is_validated(job, tmp_path, monkeypatch):
+    parsed, seen = Semaphore(0), []
+
+    def parse(rows):
+        parsed.release()
+        return trip_copies(rows)
+
+    def watch(step):
+        if step == "validated":
+            both_parsed = all(parsed.acquire(timeout=120) for _ in range(2))
+            seen.append((both_parsed, rows_of(job.lake.silver_trips.read(), "batch_id")))
+
+    monkeypatch.setattr("tripmart.jobs.silver.trip_copies", parse)
+    backlog = {"second": deliver(tmp_path / "second", (13, 7)), "third": deliver(tmp_path / "third", (13, 8), (14, -1))}
+    verdicts = replace(job, on_step=watch).catch_up(backlog)
+    assert seen == [(True, [("first",), ("first",), ("second",)])]
+    assert [(verdict.decision, verdict.total_rows) for verdict in verdicts] == [("GO", 1), ("STOP_ALL_BAD", 1)]
+    assert served(job) == [(5.0, "NIGHT"), (7.0, "AFTERNOON")]
+
+
 def test_a_refresh_of_the_lookups_is_blocked_by_an_error_and_can_be_repeated(spark, job, awkward_dir, tmp_path):
     land_lookup_files(spark, Mart(spark, awkward_dir).next_lookups, f"{tmp_path}/next")
     ((key, zone),) = rows_of(job.warehouse.read("fact_trips"), "trip_fact_sk", "pickup_zone_sk")

@@ -8,7 +8,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from itertools import pairwise
 
 from tripmart.jobs import bronze, gold, silver
 from tripmart.jobs.export import export_gold
@@ -71,34 +70,39 @@ class BatchJob:
         """Process a backlog, given as folders by batch id, in ascending order; stops do not end it.
 
         Every batch goes through the whole chain, with the lookups of one folder or of its own. Neighbours
-        overlap: while one batch is validated the next is ingested, and while it is served the next is cleaned.
+        overlap: while one batch is validated and modelled, the next is ingested, parsed and compared with
+        silver, and while it is served the next is stored there.
         """
         if not isinstance(lookups_folders, Mapping):
             lookups_folders = dict.fromkeys(trips_folders, lookups_folders)
-        lake, loaded_before, verdicts, serving = self.lake, set(), [], []
+        lake, verdicts, deciding = self.lake, [], []
 
-        def ingest(batch_id: str | None) -> None:
-            if batch_id is not None:
-                folder = {batch_id: trips_folders[batch_id]}
-                loaded_before.update(bronze.ingest_trips(lake, folder, self.strict, self.backdate))
-                self.on_step("ingested")
+        def prepare(batch_id: str) -> Callable[[], None]:
+            loaded_before = bronze.ingest_trips(lake, {batch_id: trips_folders[batch_id]}, self.strict, self.backdate)
+            self.on_step("ingested")
+            if deciding:
+                return silver.prepare_merge(lake, batch_id, is_new=not loaded_before)
+            # With no validation to overlap with, the whole merge runs beside the lookups.
+            return partial(silver.merge_delivery, lake, batch_id, is_new=not loaded_before)
 
-        with staging_scope(lake.spark):
-            ingest(min(trips_folders, default=None))
-        for batch_id, following in pairwise([*sorted(trips_folders), None]):
-            caught_up = lake.changes.last_change()
+        def decide(batch_id: str, periods: Collection[date | None] | None) -> None:
+            verdicts.append(self._release_or_stop(batch_id, periods))
+
+        def serve() -> None:
+            if verdicts and verdicts[-1].decision == GO:
+                self.serve_gold()
+
+        for batch_id in sorted(trips_folders):
             with staging_scope(lake.spark):
-                together(
-                    lake.spark,
-                    partial(silver.merge_delivery, lake, batch_id, is_new=batch_id not in loaded_before),
-                    partial(self._model_lookups, batch_id, lookups_folders.get(batch_id)),
-                    *serving,
-                )
+                merge, *_ = together(lake.spark, partial(prepare, batch_id), *deciding)
+                caught_up = lake.changes.last_change()
+                model_lookups = partial(self._model_lookups, batch_id, lookups_folders.get(batch_id))
+                together(lake.spark, merge, model_lookups, serve)
                 self.on_step("cleaned")
-                decide = partial(self._release_or_stop, batch_id, lake.changes.since(caught_up))
-                verdicts.append(together(lake.spark, decide, partial(ingest, following))[0])
-            serving = [self.serve_gold] if verdicts[-1].decision == GO else []
-        together(lake.spark, *serving)
+            deciding = [partial(decide, batch_id, lake.changes.since(caught_up))]
+        with staging_scope(lake.spark):
+            together(lake.spark, *deciding)
+        serve()
         return verdicts
 
     def refresh_lookups(self, lookups_folder: str, run_id: str = "lookup_refresh") -> Verdict:

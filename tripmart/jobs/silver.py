@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -57,13 +57,19 @@ def upsert_trips(silver: DatedTable, bronze: DataFrame, changes: ChangeLog | Non
     in any order of merges, and merging rows again changes nothing. Only trips that have several copies are
     shuffled, however large the batch. New trips are appended, and a period is rewritten only if it loses a trip.
     """
+    prepare_upsert(silver, bronze, changes)()
+
+
+def prepare_upsert(silver: DatedTable, bronze: DataFrame, changes: ChangeLog | None = None) -> Callable[[], None]:
+    """Parse the rows and choose the winners for ``upsert_trips``, and return the action that stores them.
+
+    Nothing changes until that is called, so others may go on reading silver. They must not write to it.
+    """
     period = F.struct(silver.period())
     copies, found = stage_observed(trip_copies(bronze), periods=F.collect_set(period))
     periods = {day for (day,) in found["periods"]}
     if not periods:
-        return
-    if changes:
-        changes.record(periods)
+        return lambda: None
 
     stored = silver.read(periods)
     screen = KeyScreen.of_repeats(copies, TRIP_KEY, stored).staged()
@@ -82,10 +88,15 @@ def upsert_trips(silver: DatedTable, bronze: DataFrame, changes: ChangeLog | Non
         settled = silver.gathered(chosen.where(in_periods).drop("_is_new", "_unopposed"))
         return settled.unionByName(sole.where(in_periods), allowMissingColumns=True)
 
-    silver.append(laid_out(winners.where("_is_new"), ~is_rewritten))
-    if rewritten:
-        _, bystanders = screen.split(silver.read(rewritten))
-        silver.replace_periods(bystanders.unionByName(laid_out(winners, is_rewritten)))
+    def store() -> None:
+        if changes:
+            changes.record(periods)
+        silver.append(laid_out(winners.where("_is_new"), ~is_rewritten))
+        if rewritten:
+            _, bystanders = screen.split(silver.read(rewritten))
+            silver.replace_periods(bystanders.unionByName(laid_out(winners, is_rewritten)))
+
+    return store
 
 
 def refresh_batch(lake: Lakehouse, batch_id: str, is_new: bool = False) -> None:
@@ -112,13 +123,33 @@ def merge_delivery(lake: Lakehouse, batch_id: str, is_new: bool = False) -> None
     If the last merge to finish was of the very same rows, and silver still has the files that it left, its
     result stands and only its periods are announced again. Any other rerun chooses afresh from bronze.
     """
-    last, before = lake.last_merge.read(), lake.changes.last_change()
-    digest = partial(_delivery_digest, lake, batch_id)
-    if not is_new and last.get("silver") == _silver_digest(lake) and last["delivery"] == digest():
-        lake.changes.record(lake.changes.since(last["before"]))
-        return
-    delivery, _ = together(lake.spark, digest, partial(refresh_batch, lake, batch_id, is_new))
-    lake.last_merge.write({"delivery": delivery, "silver": _silver_digest(lake), "before": before})
+    prepare_merge(lake, batch_id, is_new)()
+
+
+def prepare_merge(lake: Lakehouse, batch_id: str, is_new: bool = False) -> Callable[[], None]:
+    """Do the part of ``merge_delivery`` that changes no table, and return the rest as an action.
+
+    Silver trips and the batch's bronze rows must stay as they are until that is called.
+    """
+    if is_new:
+        delivered = lake.bronze_trips.read_merged().where(F.col("batch_id") == batch_id)
+        delivery, store = together(
+            lake.spark,
+            partial(_delivery_digest, lake, batch_id),
+            partial(prepare_upsert, lake.silver_trips, delivered, lake.changes),
+        )
+    else:
+        delivery, store = _delivery_digest(lake, batch_id), partial(refresh_batch, lake, batch_id)
+
+    def merge() -> None:
+        last, before = lake.last_merge.read(), lake.changes.last_change()
+        if not is_new and last.get("delivery") == delivery and last["silver"] == _silver_digest(lake):
+            lake.changes.record(lake.changes.since(last["before"]))
+            return
+        store()
+        lake.last_merge.write({"delivery": delivery, "silver": _silver_digest(lake), "before": before})
+
+    return merge
 
 
 def _delivery_digest(lake: Lakehouse, batch_id: str) -> str:
