@@ -23,6 +23,7 @@ from tripmart.llm.toxicity import score_toxicity, train_toxicity_chain
 TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 1024
+PASSAGE_WORDS = 50
 
 # The documents name their source but no repository, so each stands for one.
 SCANNER = SecretScanner(owner="source", repository="doc_id")
@@ -47,13 +48,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what is left of each document without the 400-byte strings that occur more than once."""
-    return RepeatRemover().remove(read_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        "n_bytes",
-        "n_removed",
-        F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
-    )
+    return _removal_digests(RepeatRemover().remove(read_table(spark, data_dir, "documents")))
+
+
+def repeats_and_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove repeated 400-byte strings, and also flag each document that shares 50 words in a row with another."""
+    removed = RepeatRemover().remove(read_table(spark, data_dir, "documents"), PASSAGE_WORDS)
+    return _removal_digests(removed, "shares_passage")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +99,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document with a classifier chain trained on the labels."""
     docs = read_table(spark, data_dir, "documents")
     return score_toxicity(docs, train_toxicity_chain(docs, read_table(spark, data_dir, "labels")))
+
+
+def _removal_digests(removed: DataFrame, *others: str) -> DataFrame:
+    return removed.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        *others,
+    )

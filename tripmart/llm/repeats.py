@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.arrays import GOLDEN_RATIO, eight_byte_view, mix, run_bounds, window_minima
 from tripmart.llm.bloom import screened_join
 from tripmart.llm.corpus import DOC, covered_length, keyed, merge_spans
+from tripmart.llm.passages import find_shared_passages
 from tripmart.llm.spill import Disk
 from tripmart.llm.suffix_sort import MAX_LCP, sort_suffixes
 from tripmart.llm.tasks import map_groups, map_slices, store
@@ -60,17 +61,25 @@ class RepeatRemover:
         if not 8 <= self.window_bytes <= MAX_LCP:
             raise ValueError(f"window_bytes must lie between 8 and {MAX_LCP}")
 
-    def remove(self, docs: DataFrame) -> DataFrame:
+    def remove(self, docs: DataFrame, passage_words: int | None = None) -> DataFrame:
         """Per row: ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` and the ``kept`` bytes.
 
         Texts are taken as UTF-8, so a cut may split a character. All occurrences go, the first too, and
         they may overlap or lie in one text, but never cross from one text to the next. A repeated row is
         another occurrence. Null, empty and other texts shorter than a window stay as they are.
+
+        With ``passage_words``, the column ``shares_passage`` follows: whether another row has that many of the
+        text's words in a row, in any case and punctuation. It also shows passages that are too short to be cut.
         """
         texts, disk = keyed(docs), self._disk(docs.sparkSession)
         placed = store(self._passages(texts, self._routed_stretches(texts)))
         found = placed.select("doc", "offset", "digest").join(self._repeats_in_passages(placed, disk), "digest")
         spans = merge_spans(found.selectExpr("doc", "offset + start AS start", "offset + end AS end"))
+        flags = []
+        if passage_words:
+            sharing = find_shared_passages(texts, passage_words).withColumn("shares_passage", F.lit(True))
+            spans = spans.join(sharing, "doc", "full")
+            flags.append(F.isnotnull("shares_passage").alias("shares_passage"))
 
         gaps = F.zip_with(
             F.array_prepend("spans.end", 0),
@@ -83,6 +92,7 @@ class RepeatRemover:
             covered_length("spans").alias("n_removed"),
             F.coalesce("spans", F.array()).alias("spans"),
             F.coalesce(F.array_join(gaps, "").cast("binary"), "text").alias("kept"),
+            *flags,
         )
 
     def _disk(self, spark: SparkSession) -> Disk:
